@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.branches import first_case
 from shelftalk.records import STARS
+from shelftalk.workspace import materialize
 
 _SUBJECT_WORD = r"\A\p{L}{3,}\z"
 
@@ -46,6 +47,10 @@ class Themes(NamedTuple):
         cases = [(word.isin(members), number) for number, members in enumerate(self.words, 1)]
         return first_case(cases) if cases else F.lit(None).cast("int")
 
+    def mentions(self, words: Column) -> Column:
+        """The theme number of every word in an array that has one."""
+        return F.array_compact(F.transform(words, self.of_word))
+
     def words_of(self, number: Column) -> Column:
         """The words of a theme as an array, null for a null number."""
         return F.try_element_at(F.lit(self.words).cast("array<array<string>>"), number)
@@ -98,6 +103,8 @@ def _average_linkage(similarity: np.ndarray, least: float) -> list[list[int]]:
 
 def find_themes(comments: DataFrame, settings: ThemeSettings = ThemeSettings()) -> Themes:
     """Discover themes from the array column ``words`` and the nullable ``stars``. Few comments may have none."""
+    # A text that a campaign posted many times would make a theme of its own words.
+    comments = materialize(comments.groupBy("words").agg(F.max("stars").alias("stars")), "distinct-comments")
     usage = _subject_words(comments, settings)
     vocabulary = list(usage)
     if len(vocabulary) < settings.min_theme_words:
@@ -105,7 +112,8 @@ def find_themes(comments: DataFrame, settings: ThemeSettings = ThemeSettings())
     # Rare words correlate strongly after meeting once or twice, so that much is taken off.
     counts = np.array(list(usage.values()), dtype=float)
     similarity = _correlations(comments, vocabulary) - 2 / np.sqrt(np.outer(counts, counts))
-    groups = _average_linkage(similarity, settings.min_correlation)
+    beyond_chance = 3 / np.sqrt(comments.count())
+    groups = _average_linkage(similarity, max(settings.min_correlation, beyond_chance))
     themes = [[vocabulary[at] for at in group] for group in groups if len(group) >= settings.min_theme_words]
     themes.sort(key=lambda theme: -sum(usage[word] for word in theme))
     return Themes(themes[: settings.max_themes])

@@ -8,6 +8,7 @@ This module travels to the workers inside the job, so it imports only the standa
 
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -113,19 +114,19 @@ class PageReader:
         """Where each selector's matches start and where each element ends. Position -1 is the whole page."""
         starts = {selector: [] for selector in self._selectors}
         ends = [len(tags)] * (len(tags) + 1)
-        open_names, open_at = [], []
+        stack, open_count = [], defaultdict(int)
         for at, (name, closes, has_children, _, matched) in enumerate(tags):
-            if closes:
-                if name in open_names:
-                    while open_names.pop() != name:
-                        ends[open_at.pop()] = at
-                    ends[open_at.pop()] = at
-                continue
             for selector in matched:
                 starts[selector].append(at)
             if has_children:
-                open_names.append(name)
-                open_at.append(at)
-            else:
+                stack.append((name, at))
+                open_count[name] += 1
+            elif not closes:
                 ends[at] = at
+            elif open_count[name]:
+                closed = None
+                while closed != name:
+                    closed, start = stack.pop()
+                    ends[start] = at
+                    open_count[closed] -= 1
         return starts, ends

@@ -27,7 +27,7 @@ def assign_topics(reviews: DataFrame, settings: ThemeSettings = ThemeSettings())
     per_theme = [F.size(mentions) - F.size(F.array_remove(mentions, at + 1)) for at in range(len(themes.words))]
     main = F.when(F.size(mentions) > 0, F.array_position(counts, F.array_max(counts))).cast("int")
     return (
-        comments.withColumn("mentions", F.array_compact(F.transform("words", themes.of_word)))
+        comments.withColumn("mentions", themes.mentions(F.col("words")))
         .withColumn("counts", F.array(*per_theme).cast("array<int>"))
         .select(
             *LINEAGE,
@@ -72,15 +72,16 @@ def aspect_passages(comments: DataFrame, themes: Themes) -> DataFrame:
 def rate_aspects(reviews: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
     """Rate each product from 1 to 5 on every discovered theme that its comments mention.
 
-    Each passage is scored from its own words, by a model that learned from the stars of whole reviews. So
-    "delivery was great, the motor is awful" raises one aspect and lowers another. Every review weighs the same
-    in ``aspect_rating``; ``mean_stars`` is what those reviews gave the product as a whole.
+    Each passage is scored from its own words, so "delivery was great, the motor is awful" raises one aspect
+    and lowers another. The model learns from reviews that keep to one theme, whose stars can only be about it.
+    Every review weighs the same in ``aspect_rating``; ``mean_stars`` is what those reviews gave overall.
     """
     comments = tokenized_comments(having_product(reviews), *PRODUCT, "stars", "comment")
     themes = find_themes(comments, settings)
-    passages = materialize(aspect_passages(comments, themes), "passages")
+    focused = comments.withColumn("one_theme", F.size(F.array_distinct(themes.mentions(F.col("words")))) == 1)
+    passages = materialize(aspect_passages(focused, themes), "passages")
     return (
-        StarModel.fit(passages.dropna(subset="stars"))
+        StarModel.fit(passages.where("one_theme").dropna(subset="stars"))
         .score(passages, "score")
         .groupBy(*LINEAGE, *PRODUCT, "aspect_id", "stars")
         .agg(F.count("*").alias("mentions"), F.avg("score").alias("score"))

@@ -13,7 +13,8 @@ from shelftalk.workspace import Workspace
 
 
 def _sold(reviews: DataFrame) -> DataFrame:
-    return distinct_reviews(reviews.where(is_given(F.col("seller"))), *PRODUCT, "seller", "stars")
+    """The reviews whose latest copy names a seller; earlier copies may name another."""
+    return distinct_reviews(reviews, *PRODUCT, "seller", "stars").where(is_given(F.col("seller")))
 
 
 def _stars_at(position: Column) -> Column:
