@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelftalk.collection import walk
 from shelftalk.collection.pages import index_pages, parse_pages
 from shelftalk.collection.policy import STANDARD, Policy
+from shelftalk.collection.rejects import find_rejects
 from shelftalk.collection.runs import pending_runs
 from shelftalk.operators.groups import lookup
 from shelftalk.schemas import LINEAGE, RECORD
@@ -84,8 +85,8 @@ class Crawl(Catalog):
         return self._review_pages[policy.lossless]
 
     def rejects(self, policy: Policy = STANDARD) -> DataFrame:
-        """See :func:`walk.rejects`."""
-        return walk.rejects(self.listing_pages, self.products, self.review_pages(policy))
+        """The pages, entries and reviews that the policy meets and cannot use."""
+        return find_rejects(self.listing_pages, self.products, self.review_pages(policy))
 
     def settle(self, policy: Policy = STANDARD) -> DataFrame:
         """See :meth:`Policy.settle`."""
@@ -104,8 +105,9 @@ class Crawl(Catalog):
         return _review_rows(looked_at, "run_date", "cutoff").where(policy.is_new()).drop("run_date", "cutoff")
 
     def _with_reviews(self, review_pages: DataFrame) -> DataFrame:
-        contents = self._parsed.where(F.col("reviews").isNotNull()).select("parse_id", "reviews")
-        return lookup(review_pages.where("is_read"), contents, ["parse_id"])
+        contents = self._parsed.where(F.isnotnull("reviews")).select("parse_id", "reviews")
+        # Review text compresses so well that its file size would wrongly recommend it for a broadcast.
+        return lookup(review_pages.where("is_read"), contents.hint("merge"), ["parse_id"])
 
 
 def _review_rows(pages: DataFrame, *carried: str) -> DataFrame:

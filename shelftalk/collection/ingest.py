@@ -44,10 +44,14 @@ def ingest(data: Dataset, sites: Iterable[str] = SITE_CODES, policy: Policy = ST
     return attempt
 
 
-def summarize(data: Dataset, attempt: int) -> DataFrame:
-    """Per feed, what the store's latest attempt did to it, worked out from what is written."""
+def summarize(data: Dataset, attempt: int, sites: Iterable[str] = SITE_CODES) -> DataFrame:
+    """Per feed, what the store's latest attempt at these sites did, worked out from what is written."""
     checkpoints, is_new = data.store.checkpoints(), F.col("attempt") == attempt
-    tried = pending_runs(data.runs, checkpoints.where(~is_new)).groupBy("feed_id").agg(F.count("*").alias("runs_tried"))
+    tried = (
+        pending_runs(data.runs.where(F.col("source").isin(*sites)), checkpoints.where(~is_new))
+        .groupBy("feed_id")
+        .agg(F.count("*").alias("runs_tried"))
+    )
     stored = (
         data.store.run_sizes()
         .groupBy("feed_id")

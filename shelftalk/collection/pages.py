@@ -4,13 +4,14 @@ Bodies are nearly all of the data. They are parsed in one scan, where they are r
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftalk.collection.rejects import review_flaws
 from shelftalk.collection.responses import body, first_answers, is_answer
 from shelftalk.functions.branches import first_case
 from shelftalk.operators.groups import lookup
@@ -28,7 +29,8 @@ _OPTIONAL_FIELDS = {
 }
 
 
-class PageType(NamedTuple):
+@dataclass(frozen=True)
+class PageType:
     """One kind of page on one site."""
 
     site: Site
@@ -41,7 +43,7 @@ class PageType(NamedTuple):
 
     def matches(self) -> Column:
         """Whether a capture is such a page."""
-        return (F.col("source") == self.site.code) & (F.col("kind") == self.kind)
+        return F.expr(f"source = '{self.site.code}' AND kind = '{self.kind}'")
 
 
 def answers_to_parse(captures: DataFrame, page_types: Sequence[PageType]) -> DataFrame:
@@ -72,13 +74,5 @@ def parse_pages(captures: DataFrame, runs: DataFrame, sites: Sequence[Site]) ->
 
 
 def index_pages(parsed: DataFrame) -> DataFrame:
-    """Each run's response for each URL, with only the positions of its broken and undated reviews."""
-
-    def positions(flags: Column) -> Column:
-        return F.array_compact(F.transform(flags, lambda flag, pos: F.when(flag, pos)))
-
-    broken = F.col("reviews.broken")
-    undated = F.zip_with(broken, "reviews.review_date", lambda is_broken, day: ~is_broken & day.isNull())
-    return first_answers(
-        parsed.withColumns({"broken_at": positions(broken), "undated_at": positions(undated)}).drop("reviews")
-    )
+    """Each run's response for each URL. Of its reviews only the ``flaws`` are kept, so the index is small."""
+    return first_answers(parsed.withColumn("flaws", review_flaws(F.col("reviews"))).drop("reviews"))

@@ -10,34 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftalk.functions.text import join_text
 from shelftalk.operators.groups import lookup
-from shelftalk.operators.paging import explode_range
+from shelftalk.operators.ordering import with_sum_before
+from shelftalk.operators.paging import chain_ends, explode_range
 from shelftalk.operators.partitions import union_all
 from shelftalk.schemas import PAGE, REVIEW_PAGE, VARIANT
 from shelftalk.sites import per_site
 from shelftalk.sites.base import ENTRY_CELLS, LISTING, PRODUCT_PAGE, REVIEWS, Site
 
-NO_RESPONSE, BAD_BODY, BAD_LINK, BAD_REVIEW, UNDATED = "no_response", "bad_body", "bad_link", "bad_review", "undated"
-FATAL_REASONS = (NO_RESPONSE, BAD_BODY, BAD_REVIEW)
-WHOLE_PAGE = -1  # the position of a problem that concerns no single entry or review
+_LISTING_PAGES_PER_BLOCK = 1024
 
 
-def _with_responses(rows: DataFrame, url: Column, pages: DataFrame, kind: str, *fields: str) -> DataFrame:
-    responses = pages.where(F.col("kind") == kind).select(*PAGE, "capture_id", "usable", *fields)
-    return lookup(rows.withColumn("url", url), responses, PAGE, "left").fillna(False, "usable")
-
-
-def _with_page_count(
-    rows: DataFrame, first_url: Column, pages: DataFrame, kind: str, sites: Sequence[Site]
-) -> DataFrame:
-    of_kind = pages.where(F.col("kind") == kind)
-    lengths = union_all(site.series_lengths(kind, of_kind.where(F.col("source") == site.code)) for site in sites)
-    return lookup(
-        rows.withColumn("first_url", first_url),
-        lengths.withColumnRenamed("url", "first_url"),
-        ["run_id", "first_url"],
-        "left",
-    ).drop("first_url")
+def listing_block() -> Column:
+    """Cuts a run's listing into stretches that one task can hold, however long the listing is."""
+    return F.floor(F.col("listing_page") / _LISTING_PAGES_PER_BLOCK)
 
 
 def listing_pages(runs: DataFrame, pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
@@ -48,9 +35,11 @@ def listing_pages(runs: DataFrame, pages: DataFrame, sites: Sequence[Site]) -> D
 
     first = F.lit(1)
     last = per_site(lambda site: site.last_listing_page(F.col("page_count")), sites)
-    counted = _with_page_count(runs, url(first), pages, LISTING, sites)
-    needed = explode_range(counted, "listing_page", first, last, keys=["run_id"]).drop("page_count")
-    return _with_responses(needed, url(F.col("listing_page")), pages, LISTING, "entries", "page_size", "entry_total")
+    series = _series(pages, LISTING, sites, "entry_total", F.col("page_size").alias("first_page_size"))
+    counted = lookup(runs.withColumn("first_url", url(first)), series, ["run_id", "first_url"], "left")
+    needed = explode_range(counted.drop("first_url"), "listing_page", first, last, keys=["run_id"])
+    answered = _with_response(needed, url(F.col("listing_page")), pages, LISTING, "entries", "page_size")
+    return answered.drop("page_count", "listing_url")
 
 
 def products(listing: DataFrame, pages: DataFrame, sites: Sequence[Site]) -> DataFrame:
@@ -59,27 +48,31 @@ def products(listing: DataFrame, pages: DataFrame, sites: Sequence[Site]) -> Dat
     That is its ``review_ref`` and, where the site tells it, the ``page_count`` of its reviews. On sites with
     product pages, ``url``, ``capture_id`` and ``usable`` describe that page; elsewhere ``url`` is null.
     """
+    if any(site.pads_listings for site in sites):
+        listing = _without_padding(listing)
     link, review_ref = F.col("link"), F.col("review_ref")
-    entries = (
-        union_all(site.trim_listing(listing.where(F.col("source") == site.code)) for site in sites)
-        .withColumnRenamed("url", "listed_at")
-        .select("run_id", "feed_id", "source", "host", "review_prefix", "listing_page", "listed_at", F.inline("entries"))
-        .withColumn("product_url", per_site(lambda site: site.product_url(link), sites))
-    )
+    run_columns = ["run_id", "feed_id", "source", "host", "review_prefix"]
+    entries = listing.select(
+        *run_columns, "listing_page", F.col("url").alias("listed_at"), F.inline("entries")
+    ).withColumn("product_url", per_site(lambda site: site.product_url(link), sites))
+
     has_page = per_site(lambda site: PRODUCT_PAGE in site.formats, sites)
-    linked = _with_responses(entries, F.when(has_page, F.col("product_url")), pages, PRODUCT_PAGE, "review_ref")
-    linked = linked.withColumn(
-        "review_ref", F.when(has_page, review_ref).otherwise(per_site(lambda site: site.review_ref(link), sites))
-    )
+    ref_in_link = per_site(lambda site: site.review_ref(link), sites)
     first_url = per_site(lambda site: site.review_page_url(review_ref, F.lit(site.first_review_page)), sites)
-    return _with_page_count(linked, first_url, pages, REVIEWS, sites).drop("host")
+    linked = (
+        _with_response(entries, F.when(has_page, F.col("product_url")), pages, PRODUCT_PAGE, "review_ref")
+        .withColumn("review_ref", F.when(has_page, review_ref).otherwise(ref_in_link))
+        .withColumn("first_url", first_url)
+    )
+    counted = lookup(linked, _series(pages, REVIEWS, sites), ["run_id", "first_url"], "left")
+    return counted.drop("host", "first_url")
 
 
 def review_pages(listed: DataFrame, pages: DataFrame, sites: Sequence[Site], lossless: bool) -> DataFrame:
-    """One row per review page that a listed variant needs; ``is_read`` tells whether its reviews are taken."""
+    """One row per review page that a listed variant needs; ``is_read`` tells if its reviews are taken."""
     plans = {site: site.review_pages(lossless) for site in sites}
     needed = explode_range(
-        listed.where(F.col("review_ref").isNotNull()).drop("capture_id", "usable"),
+        listed.dropna(subset="review_ref").drop("capture_id", "usable"),
         "page_no",
         per_site(lambda site: site.first_review_page, sites),
         per_site(lambda site: plans[site].last, sites),
@@ -87,26 +80,60 @@ def review_pages(listed: DataFrame, pages: DataFrame, sites: Sequence[Site], los
     ).where(per_site(lambda site: plans[site].needed, sites))
     url = per_site(lambda site: site.review_page_url(F.col("review_ref"), F.col("page_no")), sites)
     is_read = F.col("usable") & per_site(lambda site: plans[site].read, sites)
-    found = ["parse_id", "broken_at", "undated_at"]
-    return _with_responses(needed, url, pages, REVIEWS, *found).select(
-        *REVIEW_PAGE, "feed_id", "source", "url", "capture_id", "usable", is_read.alias("is_read"), *found, *ENTRY_CELLS
+    response = ["url", "capture_id", "usable", "parse_id", "flaws"]
+    return _with_response(needed, url, pages, REVIEWS, "parse_id", "flaws").select(
+        *REVIEW_PAGE, "feed_id", "source", *response, is_read.alias("is_read"), *ENTRY_CELLS
     )
 
 
-def rejects(listing: DataFrame, listed: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """The problems in the three tables above, once each however many entries lead to them."""
+def _with_response(rows: DataFrame, url: Column, pages: DataFrame, kind: str, *fields: str) -> DataFrame:
+    responses = pages.where(F.col("kind") == kind).select(*PAGE, "capture_id", "usable", *fields)
+    answered = lookup(rows.withColumn("url", url), responses, PAGE, "left")
+    return answered.fillna(False, "usable")
 
-    def problem(rows: DataFrame, reason: Column | str, pos: Column, url: str = "url") -> DataFrame:
-        return rows.select("run_id", F.col(url).alias("url"), pos.alias("pos"), "source", F.lit(reason).alias("reason"))
 
-    unusable = F.col("url").isNotNull() & ~F.col("usable")
-    why_unusable = F.when(F.col("capture_id").isNull(), NO_RESPONSE).otherwise(BAD_BODY)
-    dead_ends = listed.where(F.col("url").isNull() & F.col("review_ref").isNull())
-    read = reviewed.where("is_read")
-    problems = [
-        *(problem(rows.where(unusable), why_unusable, F.lit(WHOLE_PAGE)) for rows in (listing, listed, reviewed)),
-        problem(dead_ends, BAD_LINK, F.col("product_pos"), url="listed_at"),
-        problem(read, BAD_REVIEW, F.explode("broken_at")),
-        problem(read, UNDATED, F.explode("undated_at")),
-    ]
-    return union_all(problems).distinct().withColumn("fails_run", F.col("reason").isin(*FATAL_REASONS))
+def _series(pages: DataFrame, kind: str, sites: Sequence[Site], *declared: Column | str) -> DataFrame:
+    """The ``page_count`` of each series of pages, by its ``first_url``, with what else that page declares."""
+    of_kind = pages.where(F.col("kind") == kind)
+    counted = of_kind.where(F.isnotnull("page_count"))
+    return union_all(
+        [
+            counted.select("run_id", F.col("url").alias("first_url"), "page_count", *declared),
+            *(_linked_series(of_kind, kind, site) for site in sites if kind in site.linked_series),
+        ]
+    )
+
+
+def _linked_series(pages: DataFrame, kind: str, site: Site) -> DataFrame:
+    """Follow chains of "next" links. A listing just ends before a missing page; reviews still need it."""
+    parameter = site.linked_series[kind]
+    numbered_url = rf"(?s)\A(.*\Q{parameter}\E)([1-9][0-9]{{0,8}})\z"
+    numbered = pages.where((F.col("source") == site.code) & F.col("url").rlike(numbered_url)).withColumn(
+        "first_url", join_text(F.regexp_extract("url", numbered_url, 1), "1")
+    )
+    number = F.regexp_extract("url", numbered_url, 2).try_cast("int")
+    last = F.col("end_number")
+    if kind == LISTING:
+        last = F.when(F.col("end_found"), last).otherwise(last - 1)
+    ends = chain_ends(numbered, ["run_id", "first_url"], number, F.col("has_next"))
+    return ends.select("run_id", "first_url", last.alias("page_count"))
+
+
+def _without_padding(listing: DataFrame) -> DataFrame:
+    """Where a listing declares a total, cut each page to its own size and to what is left of that total.
+
+    An unusable page is taken to have been as large as the first.
+    """
+    declares_total = F.isnotnull("entry_total")
+    size = F.coalesce("page_size", "first_page_size")
+    counted = with_sum_before(
+        listing.where(declares_total),
+        "entries_before",
+        size,
+        keys=["run_id"],
+        block=listing_block(),
+        order=["listing_page"],
+    )
+    quota = F.least(size, F.col("entry_total") - F.col("entries_before"))
+    trimmed = counted.withColumn("entries", F.filter("entries", lambda entry: entry["product_pos"] < quota))
+    return trimmed.drop("entries_before").unionByName(listing.where(~declares_total))

@@ -9,13 +9,14 @@ NON_SPACE = r"\P{IsWhite_Space}"
 
 
 def whole_match(text: Column, pattern: str) -> Column:
-    """The first group of ``pattern`` if it matches all of the text, else the empty string."""
-    return F.regexp_extract(text, rf"\A{pattern}\z", 1)
+    """The first group of ``pattern`` if it matches all of the text, else null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{pattern}\z"), 1), 0)
 
 
 def fold(text: Column) -> Column:
     """Lower-case text in which the dotted and the dotless i are one letter."""
-    return F.lower(F.translate(text, "İIı", "iii"))
+    plain_i = F.lit("i")
+    return F.replace(F.lower(F.replace(text, F.lit("İ"), plain_i)), F.lit("ı"), plain_i)
 
 
 def words(text: Column) -> Column:
@@ -47,4 +48,4 @@ def digest(*texts: Column) -> Column:
 
 def join_text(*parts: Column | str) -> Column:
     """Concatenate columns and literal strings; null if any column is null."""
-    return F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in parts))
+    return F.concat(*map(F.lit, parts))

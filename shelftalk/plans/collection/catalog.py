@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftalk.collection.crawl import Catalog, Crawl
+from shelftalk.collection.walk import listing_block
 from shelftalk.operators.groups import first_per_key, lookup
 from shelftalk.operators.ordering import with_sum_before
 from shelftalk.records import product_key
@@ -14,7 +15,6 @@ from shelftalk.sources.tables import publish
 from shelftalk.workspace import materialize
 
 _POSITION = ["listing_page", "product_pos", "variant_pos"]
-_LISTING_PAGES_PER_BLOCK = 1024
 
 
 def listing_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def _listing_places(products: DataFrame) -> DataFrame:
         "items_before",
         F.lit(1),
         keys=["run_id"],
-        block=F.floor(F.col("listing_page") / _LISTING_PAGES_PER_BLOCK),
+        block=listing_block(),
         order=_POSITION,
     )
     return counted.select("feed_id", "run_id", "item", (F.col("items_before") + 1).cast("int").alias("place"))

@@ -60,7 +60,7 @@ def ingest_all_sites(
     """Collect the chosen sites on top of the existing reviews; report each feed's counts and new cutoff."""
     codes = [site.code for site in sites_named(sites)]
     data = with_own_store(spark, data_dir, store_dir, copy_reviews=True)
-    return summarize(data, ingest(data, codes))
+    return summarize(data, ingest(data, codes), codes)
 
 
 def ingest_first_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def predict_stars(reviews: DataFrame, model_dir: str, train_before: date = TRAIN
 
 
 def rating_from_text(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """:func:`predict_stars` over the store."""
+    """Learn to tell stars from a comment, and score the reviews that the model has not seen."""
     return predict_stars(stored_reviews(spark, data_dir), model_dir or new_location(spark, "star-model"))
 
 
@@ -61,7 +61,7 @@ def rate_by_text(reviews: DataFrame, folds: int = 3) -> DataFrame:
 
 
 def product_text_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return :func:`rate_by_text` of the store."""
+    """Write and return a rating of each product that is learned from what its buyers wrote."""
     return publish(rate_by_text(stored_reviews(spark, data_dir)), "text-rating", output_dir)
 
 
@@ -79,5 +79,5 @@ def predict_helpfulness(reviews: DataFrame, train_before: date = TRAIN_BEFORE) -
 
 
 def helpful_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`predict_helpfulness` over the store, to order new reviews before votes arrive."""
+    """The chance that readers will like each new review, to order reviews before votes arrive."""
     return predict_helpfulness(stored_reviews(spark, data_dir))

@@ -40,7 +40,7 @@ def assign_topics(reviews: DataFrame, settings: ThemeSettings = ThemeSettings())
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`assign_topics` over the store."""
+    """The themes that buyers write about: each review's main theme and its typical words."""
     return assign_topics(stored_reviews(spark, data_dir))
 
 
@@ -97,5 +97,5 @@ def rate_aspects(reviews: DataFrame, settings: ThemeSettings = ThemeSettings())
 
 
 def aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`rate_aspects` over the store."""
+    """Each product's rating on aspects learned from the comments, such as delivery or noise."""
     return rate_aspects(stored_reviews(spark, data_dir))

@@ -55,7 +55,7 @@ def check_json(captures: DataFrame) -> DataFrame:
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`check_json` over all captures."""
+    """Check every JSON response against its site's schema, and tell what it holds."""
     return check_json(Dataset(spark, data_dir).captures)
 
 
@@ -93,7 +93,7 @@ def selector_hits(captures: DataFrame) -> DataFrame:
 
 
 def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`selector_hits` over all captures."""
+    """Daily hit rates of the HTML selectors, whose drop shows that a site changed its markup."""
     return selector_hits(Dataset(spark, data_dir).captures)
 
 

@@ -29,7 +29,7 @@ def choose_responses(captures: DataFrame) -> DataFrame:
 
 
 def first_success(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`choose_responses` over all captures, those of unfinished runs too."""
+    """For every run and URL, the one attempt whose response counts and the failures before it."""
     return choose_responses(Dataset(spark, data_dir).captures)
 
 
@@ -60,7 +60,7 @@ def daily_reliability(captures: DataFrame) -> DataFrame:
 
 
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`daily_reliability` over all captures."""
+    """How many pages came at once, after retries or never, per site, page kind and day."""
     return daily_reliability(Dataset(spark, data_dir).captures)
 
 
@@ -83,6 +83,6 @@ def count_changes(captures: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`count_changes` over all finished runs, to tune how often feeds are crawled."""
+    """How many pages changed since their feed last got them, to tune how often feeds are crawled."""
     data = Dataset(spark, data_dir)
     return count_changes(data.captures, data.runs)

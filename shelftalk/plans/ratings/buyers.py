@@ -36,7 +36,7 @@ def segment_ratings(reviews: DataFrame) -> DataFrame:
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`segment_ratings` of hb, the only site that tells a buyer's age and city."""
+    """Ratings by buyers' age, city and verified purchase on hb, the only site that tells them."""
     return segment_ratings(stored_reviews(spark, data_dir).where(F.col("source") == "hb"))
 
 
@@ -64,7 +64,7 @@ def estimate_reach(reviews: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`estimate_reach` over all stored rows, copies included."""
+    """About how many different buyers and products each site has, per month and overall."""
     return estimate_reach(stored_reviews(spark, data_dir))
 
 
@@ -85,6 +85,6 @@ def estimate_delay(reviews: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def approx_collection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`estimate_delay` over all stored rows, copies included."""
+    """About how many days pass until a review is collected, per site and year; copies count."""
     data = Dataset(spark, data_dir)
     return estimate_delay(data.store.reviews(), data.runs)

@@ -35,7 +35,7 @@ def telling_words(reviews: DataFrame, limit: int = 50, min_low_count: int = 3) -
 
 
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`telling_words` of the store."""
+    """The 50 words that best set each site's bad reviews apart from its good ones."""
     return telling_words(stored_reviews(spark, data_dir))
 
 
@@ -57,5 +57,5 @@ def frequent_phrases(reviews: DataFrame, one_in: int = 200) -> DataFrame:
 
 
 def approx_complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`frequent_phrases` of the store."""
+    """The two-word phrases that recur most in the bad reviews of all sites."""
     return frequent_phrases(stored_reviews(spark, data_dir))

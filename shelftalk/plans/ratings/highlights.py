@@ -21,7 +21,7 @@ def most_reviewed(reviews: DataFrame, limit: int = 24) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`most_reviewed` products of the store."""
+    """Each site's 24 most reviewed products."""
     return most_reviewed(stored_reviews(spark, data_dir))
 
 
@@ -33,7 +33,7 @@ def newest(reviews: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def newest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`newest` reviews of the store."""
+    """Each product's ten newest reviews."""
     return newest(stored_reviews(spark, data_dir))
 
 
@@ -51,7 +51,7 @@ def most_helpful(reviews: DataFrame, limit: int = 3) -> DataFrame:
 
 
 def most_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`most_helpful` reviews of the store."""
+    """Each product's three most helpful favourable and critical reviews, by readers' votes."""
     return most_helpful(stored_reviews(spark, data_dir))
 
 
@@ -84,5 +84,5 @@ def bursts(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 
 
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`bursts` in the store."""
+    """Days on which a product suddenly got many reviews, with the signs of a paid campaign."""
     return bursts(stored_reviews(spark, data_dir))

@@ -48,7 +48,7 @@ def compare_sites(reviews: DataFrame) -> DataFrame:
 
 
 def cross_site_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`compare_sites` over the store."""
+    """The ratings that the same model gets on different marketplaces, side by side."""
     return compare_sites(stored_reviews(spark, data_dir))
 
 
@@ -76,7 +76,7 @@ def match_products(reviews: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`match_products` over the store."""
+    """Products of different sites whose titles nearly agree, to read their reviews together."""
     return match_products(stored_reviews(spark, data_dir))
 
 
@@ -106,5 +106,5 @@ def group_families(reviews: DataFrame) -> DataFrame:
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`group_families` over the store."""
+    """Families of products, linked by shared titles across sites, relistings and renamings."""
     return group_families(stored_reviews(spark, data_dir))

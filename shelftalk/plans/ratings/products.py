@@ -42,7 +42,7 @@ def rate_products(reviews: DataFrame) -> DataFrame:
 
 
 def product_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write and return :func:`rate_products` of the store."""
+    """Write and return every product's mean stars and star histogram, on one scale for all sites."""
     return publish(rate_products(stored_reviews(spark, data_dir)), "product-rating", output_dir)
 
 
@@ -110,7 +110,7 @@ def rank_products(reviews: DataFrame, prior_reviews: int = PRIOR_REVIEWS) -> Dat
 
 
 def product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`rank_products` of the store."""
+    """Each site's products ranked by a score in which a few good reviews do not beat many."""
     return rank_products(stored_reviews(spark, data_dir))
 
 
@@ -134,7 +134,7 @@ def compare_with_site(reviews: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def rating_vs_site_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`compare_with_site` for the store."""
+    """The rating that a site shows for each product, against the mean of its collected reviews."""
     data = Dataset(spark, data_dir)
     return compare_with_site(data.store.reviews(), data.runs)
 
@@ -158,7 +158,7 @@ def monthly_trend(reviews: DataFrame) -> DataFrame:
 
 
 def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`monthly_trend` of the store."""
+    """Each product's rating month by month, with a three-month and a lifetime mean."""
     return monthly_trend(stored_reviews(spark, data_dir))
 
 
@@ -180,5 +180,5 @@ def rate_colors(reviews: DataFrame) -> DataFrame:
 
 
 def color_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`rate_colors` of the store."""
+    """The rating of each colour variant, against that of its product as a whole."""
     return rate_colors(stored_reviews(spark, data_dir))

@@ -55,7 +55,7 @@ def score_sellers(reviews: DataFrame) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`score_sellers` of the store."""
+    """Each seller's reach, mean and median stars, and share of bad reviews over all sites."""
     return score_sellers(stored_reviews(spark, data_dir))
 
 
@@ -94,5 +94,5 @@ def adjust_for_sellers(reviews: DataFrame, iterations: int = 10, shrinkage: floa
 
 
 def seller_adjusted_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`adjust_for_sellers` over the store."""
+    """Product ratings net of the influence of their sellers."""
     return adjust_for_sellers(stored_reviews(spark, data_dir))

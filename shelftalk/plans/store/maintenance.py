@@ -98,7 +98,7 @@ def compact(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 def store_compact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """:func:`compact` the stored reviews and describe each site and month of the written table."""
+    """Rewrite the store into few files by site and review month, and describe each part."""
     written = compact(stored_reviews(spark, data_dir), output_dir or new_location(spark, "compact"), rows_per_file)
     return (
         written.groupBy("source", "review_month", "run_id", F.col("_metadata.file_name").alias("file_name"))

@@ -29,7 +29,7 @@ def profile_cells(reviews: DataFrame) -> DataFrame:
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`profile_cells` over all stored reviews."""
+    """How often each record cell of each site is null, empty, missing, never collected or given."""
     return profile_cells(Dataset(spark, data_dir).store.reviews())
 
 
@@ -57,7 +57,7 @@ def broken_rules(reviews: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def store_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`broken_rules` over all stored reviews."""
+    """The stored reviews that break a rule on date, rating, age or product."""
     data = Dataset(spark, data_dir)
     return broken_rules(data.store.reviews(), data.runs)
 

@@ -57,5 +57,5 @@ def typed_view(reviews: DataFrame) -> DataFrame:
 
 
 def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`typed_view` of every stored review."""
+    """Every stored review with its text cells read as dates, numbers and flags."""
     return typed_view(stored_reviews(spark, data_dir))

@@ -1,17 +1,14 @@
 """az: HTML listing, product and review pages, whose series are linked page by page."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelftalk.functions.cells import missing_unless, or_missing
 from shelftalk.functions.dates import turkish_date
 from shelftalk.functions.text import join_text, whole_match
 from shelftalk.operators.html import Element, Layout, attribute, exists, text
-from shelftalk.operators.paging import chain_ends
 from shelftalk.sites.base import LISTING, PRODUCT_PAGE, REVIEWS, PageContent, ReviewPages, Site
 
-# The query parameter that ends the URL of a numbered page.
-_PAGE_PARAMETER = {LISTING: "&page=", REVIEWS: "&pageNumber="}
 _VARIANT_LABEL = "Renk: "  # the variant text starts with a label of this length
 _VERIFIED_BADGE = "Onaylı alışveriş"
 _HELPFUL_VOTES = r"(Bir|[0-9]{1,9}|[0-9]{1,3}(?:\.[0-9]{3}){1,2}) kişi faydalı buldu"
@@ -63,6 +60,7 @@ class Az(Site):
     code = "az"
     formats = {LISTING: _LISTING, PRODUCT_PAGE: _PRODUCT, REVIEWS: _REVIEWS}
     first_review_page = 1
+    linked_series = {LISTING: "&page=", REVIEWS: "&pageNumber="}
     star_labels = tuple(f"5 üzerinden {stars},0 yıldız" for stars in range(1, 6))
 
     def read_listing(self, page: Column) -> PageContent:
@@ -92,31 +90,13 @@ class Az(Site):
         )
 
     def listing_page_url(self, number: Column) -> Column:
-        return join_text(F.col("listing_url"), _PAGE_PARAMETER[LISTING], number)
-
-    def series_lengths(self, kind: str, pages: DataFrame) -> DataFrame:
-        """Follow the chains. A listing just ends before a missing page; reviews still need that page."""
-        parameter = _PAGE_PARAMETER[kind]
-        numbered_url = rf"(?s)\A(.*){parameter}([1-9][0-9]{{0,8}})\z"
-        numbered = pages.select(
-            "run_id",
-            "has_next",
-            F.regexp_extract("url", numbered_url, 1).alias("series"),
-            F.regexp_extract("url", numbered_url, 2).try_cast("int").alias("page"),
-        ).where(F.col("page").isNotNull())
-        ends = chain_ends(numbered, ["run_id", "series"], F.col("page"), F.col("has_next"))
-        end_counts = F.col("end_found") | F.lit(kind == REVIEWS)
-        return ends.select(
-            "run_id",
-            join_text(F.col("series"), f"{parameter}1").alias("url"),
-            (F.col("end_number") - F.when(end_counts, 0).otherwise(1)).alias("page_count"),
-        )
+        return join_text(F.col("listing_url"), self.linked_series[LISTING], number)
 
     def product_url(self, link: Column) -> Column:
         return join_text(F.col("host"), "/", link)
 
     def review_page_url(self, review_ref: Column, number: Column) -> Column:
-        return join_text(reviews_url(review_ref), _PAGE_PARAMETER[REVIEWS], number)
+        return join_text(reviews_url(review_ref), self.linked_series[REVIEWS], number)
 
     def review_pages(self, lossless: bool) -> ReviewPages:
         return ReviewPages(last=F.coalesce("page_count", F.lit(1)))

@@ -7,14 +7,14 @@ visit, and how its review cells are written. The joins that follow those URLs ar
 from abc import ABC, abstractmethod
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelftalk.functions.cells import NOT_COLLECTED, whole_number
 from shelftalk.functions.dates import iso_date
 from shelftalk.functions.payloads import json_object
 from shelftalk.operators.html import Layout, html_struct
-from shelftalk.schemas import PAGE, RECORD
+from shelftalk.schemas import RECORD
 
 LISTING, PRODUCT_PAGE, REVIEWS = "listing", "product", "reviews"
 
@@ -62,6 +62,10 @@ class Site(ABC):
     # The record cells that this site's reviews inherit from their listing entry.
     inherited_cells: ClassVar[tuple[str, ...]] = ()
     first_review_page: ClassVar[int]
+    # Per kind of page that tells ``has_next`` and not a count, the parameter whose number ends its URL.
+    linked_series: ClassVar[dict[str, str]] = {}
+    # Whether listings hold advertisements beyond the ``page_size`` and ``entry_total`` that they declare.
+    pads_listings: ClassVar[bool] = False
     # Whether pages list reviews newest first, so that standard collection stops at the first old one.
     newest_first: ClassVar[bool] = True
     # Whether review pages report errors in their body, which makes any HTTP status an answer.
@@ -121,14 +125,6 @@ class Site(ABC):
         """The last listing page that a run needs."""
         return F.greatest(page_count, F.lit(1))
 
-    def series_lengths(self, kind: str, pages: DataFrame) -> DataFrame:
-        """The ``page_count`` of each series among the site's pages of a kind, by the URL of its first page."""
-        return pages.where(F.col("page_count").isNotNull()).select(*PAGE, "page_count")
-
-    def trim_listing(self, listing_pages: DataFrame) -> DataFrame:
-        """The site's listing pages with only those ``entries`` that count."""
-        return listing_pages
-
     def product_url(self, link: Column) -> Column:
         """The absolute URL of an entry's product."""
         return link

@@ -1,18 +1,15 @@
 """hb: JSON listings of products with variants, and JSON review pages per variant."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelftalk.functions.cells import missing_unless, or_missing
 from shelftalk.functions.text import join_text, whole_match
-from shelftalk.operators.groups import lookup
-from shelftalk.operators.ordering import with_sum_before
 from shelftalk.sites.base import LISTING, REVIEWS, PageContent, ReviewPages, Site
 
 REVIEWS_PER_PAGE = 10
 COLOR_PROPERTY = "Renk"
 WRITTEN_REVIEW = 1  # the contentType of a review that has text
-_LISTING_PAGES_PER_BLOCK = 1024
 
 # Properties and reactions are maps because an absent key and a null value mean different things.
 _LISTING = """
@@ -64,13 +61,14 @@ class Hb(Site):
     formats = {LISTING: _LISTING, REVIEWS: _REVIEWS}
     inherited_cells = ("color", "total_rating")
     first_review_page = 0
+    pads_listings = True
 
     def read_listing(self, page: Column) -> PageContent:
         page_size, total = _count(page["pageSize"]), _count(page["totalProductCount"])
         return PageContent(
             usable=page.isNotNull(),
             entries=F.flatten(F.array_compact(F.transform(page["products"], self._variants))),
-            page_count=F.ceil(F.try_divide(total, page_size)).cast("int"),
+            page_count=F.zeroifnull(F.ceil(F.try_divide(total, page_size))).cast("int"),
             page_size=page_size,
             entry_total=total,
         )
@@ -113,27 +111,6 @@ class Hb(Site):
     def listing_page_url(self, number: Column) -> Column:
         return join_text(F.col("listing_url"), "&page=", number)
 
-    def trim_listing(self, listing_pages: DataFrame) -> DataFrame:
-        """Cut each page to its own size and to what is left of the total on page 1; the rest is advertising.
-
-        An unusable page is taken to have been as large as page 1.
-        """
-        first_pages = listing_pages.where(F.col("listing_page") == 1).select(
-            "run_id", F.col("page_size").alias("first_size"), F.col("entry_total").alias("run_total")
-        )
-        size = F.coalesce("page_size", "first_size")
-        counted = with_sum_before(
-            lookup(listing_pages, first_pages, ["run_id"]),
-            "entries_before",
-            size,
-            keys=["run_id"],
-            block=F.floor(F.col("listing_page") / _LISTING_PAGES_PER_BLOCK),
-            order=["listing_page"],
-        )
-        quota = F.least(size, F.col("run_total") - F.col("entries_before"))
-        entries = F.filter("entries", lambda entry: entry["product_pos"] < quota)
-        return counted.withColumn("entries", entries).select(*listing_pages.columns)
-
     def product_url(self, link: Column) -> Column:
         """Listings give only a sku; the product's URL comes with each review."""
         return F.lit(None).cast("string")

@@ -1,6 +1,8 @@
 """The input tables of a crawl."""
 
-from functools import cached_property
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,54 +11,67 @@ from shelftalk.sources.store import ReviewStore
 from shelftalk.workspace import new_location
 
 
+@dataclass(frozen=True)
 class Dataset:
-    """A folder of Parquet tables named ``<table>.parquet``, each read lazily with its declared schema.
+    """A folder of Parquet tables named ``<table>.parquet``, each read with its declared schema.
 
     The review store lies in the same folder unless ``store_dir`` names another.
-    Assign a DataFrame to an attribute to take that table from somewhere else, such as a catalog.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
-        self.spark = spark
-        self.store = ReviewStore(spark, store_dir or data_dir)
-        self._data_dir = data_dir
+    spark: SparkSession
+    data_dir: str
+    store_dir: str | None = None
+    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    @cached_property
+    def using(self, **tables: DataFrame) -> Self:
+        """The same dataset with some tables taken from elsewhere, such as a catalog or a micro-batch."""
+        return replace(self, substitutes={**self.substitutes, **tables})
+
+    @property
+    def store(self) -> ReviewStore:
+        """The collected reviews and their checkpoints."""
+        return ReviewStore(self.spark, self.store_dir or self.data_dir)
+
+    @property
     def sites(self) -> DataFrame:
         """The host and review URL prefix of each marketplace."""
         return self._table("sites", schemas.SITES)
 
-    @cached_property
+    @property
     def feeds(self) -> DataFrame:
         """The tracked listings."""
         return self._table("feeds", schemas.FEEDS)
 
-    @cached_property
+    @property
     def runs(self) -> DataFrame:
         """The finished crawls of each feed."""
         return self._table("runs", schemas.RUNS)
 
-    @cached_property
+    @property
     def captures(self) -> DataFrame:
         """Every fetch attempt, with its status and body."""
         return self._table("captures", schemas.CAPTURES)
 
-    @cached_property
+    @property
     def sheet_rows(self) -> DataFrame:
         """The lines of the spreadsheets that were kept before the store."""
         return self._table("sheet_rows", schemas.SHEET_ROWS)
 
-    @cached_property
+    @property
     def pages(self) -> DataFrame:
         """Web pages from outside the marketplaces."""
         return self._table("pages", schemas.PAGES)
 
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self._data_dir}/{name}.parquet")
+        if name in self.substitutes:
+            return self.substitutes[name]
+        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
 
 
-def with_own_store(spark: SparkSession, data_dir: str, store_dir: str | None, *, copy_reviews: bool) -> Dataset:
-    """The folder's tables with a store that may be written to.
+def with_own_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None, *, copy_reviews: bool
+) -> Dataset:
+    """A read-only folder's tables, with a store elsewhere that may be written to.
 
     A new store starts from the folder's checkpoints, and from its reviews if asked. One that has been
     started before is continued as it is.

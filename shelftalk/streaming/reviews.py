@@ -1,7 +1,6 @@
 """Collect reviews, raise alerts and keep ratings current as new data is announced."""
 
 from collections.abc import Iterable
-from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +37,7 @@ class RunCollector(StreamJob):
         return stream.writeStream.foreachBatch(self._collect)
 
     def _collect(self, runs: DataFrame, _batch_id: int) -> None:
-        # Reading through a copy lists the tables anew, so that each batch sees the latest captures.
-        announced = copy(self._data)
-        announced.runs = runs.distinct()
-        ingest(announced, self._sites, self._policy)
+        ingest(self._data.using(runs=runs.distinct()), self._sites, self._policy)
 
     def result(self) -> DataFrame:
         return select_values(self._data.store.reviews(), *DATED_REVIEW_COLUMNS)
