@@ -11,6 +11,7 @@ from shelftalk.collection.pages import index_pages, parse_pages
 from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.rejects import find_rejects
 from shelftalk.collection.runs import pending_runs
+from shelftalk.functions.dates import age_on
 from shelftalk.operators.groups import lookup
 from shelftalk.schemas import LINEAGE, RECORD
 from shelftalk.sites import SITE_CODES, per_site, sites_named
@@ -99,10 +100,10 @@ class Crawl(Catalog):
     def new_reviews(self, policy: Policy = STANDARD, outcomes: DataFrame | None = None) -> DataFrame:
         """The reviews that the policy keeps. Pass the result of :meth:`settle` if it is at hand."""
         outcomes = self.settle(policy) if outcomes is None else outcomes
-        successes = outcomes.where("succeeds").select("run_id", "run_date", "cutoff")
+        successes = outcomes.where("succeeds").select("run_id", "cutoff")
         pages = self._with_reviews(lookup(self.review_pages(policy), successes, ["run_id"]))
         looked_at = pages.withColumn("reviews", F.slice("reviews", 1, policy.reviews_to_read()))
-        return _review_rows(looked_at, "run_date", "cutoff").where(policy.is_new()).drop("run_date", "cutoff")
+        return _review_rows(looked_at, "cutoff").where(policy.is_new()).drop("cutoff")
 
     def _with_reviews(self, review_pages: DataFrame) -> DataFrame:
         contents = self._parsed.where(F.isnotnull("reviews")).select("parse_id", "reviews")
@@ -111,12 +112,13 @@ class Crawl(Catalog):
 
 
 def _review_rows(pages: DataFrame, *carried: str) -> DataFrame:
-    """One row per sound review of the pages, completed with the cells of its listing entry."""
-    cells = (
-        F.coalesce(f"review.{name}", name).alias(name) if name in ENTRY_CELLS else f"review.{name}" for name in RECORD
-    )
+    """One row per sound review of the pages, completed with what its listing entry and its run tell."""
+    cells = {name: F.col(f"review.{name}") for name in RECORD}
+    cells |= {name: F.coalesce(cells[name], name).alias(name) for name in ENTRY_CELLS}
+    age = age_on(F.col("run_date"), F.col("review.born")).cast("string")
+    cells["buyer_age"] = F.coalesce(age, cells["buyer_age"]).alias("buyer_age")
     return (
         pages.select("*", F.posexplode("reviews").alias("pos", "review"))
         .where(~F.col("review.broken"))
-        .select(*LINEAGE, "source", "review.review_date", *cells, "feed_id", "url", *carried)
+        .select(*LINEAGE, *walk.RUN_DETAILS, "url", "review.review_date", *cells.values(), *carried)
     )

@@ -19,6 +19,7 @@ from shelftalk.schemas import PAGE, REVIEW_PAGE, VARIANT
 from shelftalk.sites import per_site
 from shelftalk.sites.base import ENTRY_CELLS, LISTING, PRODUCT_PAGE, REVIEWS, Site
 
+RUN_DETAILS = ["feed_id", "source", "run_date"]  # carried through every step
 _LISTING_PAGES_PER_BLOCK = 1024
 
 
@@ -51,10 +52,9 @@ def products(listing: DataFrame, pages: DataFrame, sites: Sequence[Site]) -> Dat
     if any(site.pads_listings for site in sites):
         listing = _without_padding(listing)
     link, review_ref = F.col("link"), F.col("review_ref")
-    run_columns = ["run_id", "feed_id", "source", "host", "review_prefix"]
-    entries = listing.select(
-        *run_columns, "listing_page", F.col("url").alias("listed_at"), F.inline("entries")
-    ).withColumn("product_url", per_site(lambda site: site.product_url(link), sites))
+    carried = ["run_id", *RUN_DETAILS, "host", "review_prefix", "listing_page"]
+    entries = listing.select(*carried, F.col("url").alias("listed_at"), F.inline("entries"))
+    entries = entries.withColumn("product_url", per_site(lambda site: site.product_url(link), sites))
 
     has_page = per_site(lambda site: PRODUCT_PAGE in site.formats, sites)
     ref_in_link = per_site(lambda site: site.review_ref(link), sites)
@@ -82,7 +82,7 @@ def review_pages(listed: DataFrame, pages: DataFrame, sites: Sequence[Site], los
     is_read = F.col("usable") & per_site(lambda site: plans[site].read, sites)
     response = ["url", "capture_id", "usable", "parse_id", "flaws"]
     return _with_response(needed, url, pages, REVIEWS, "parse_id", "flaws").select(
-        *REVIEW_PAGE, "feed_id", "source", *response, is_read.alias("is_read"), *ENTRY_CELLS
+        *REVIEW_PAGE, *RUN_DETAILS, *response, is_read.alias("is_read"), *ENTRY_CELLS
     )
 
 

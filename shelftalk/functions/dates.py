@@ -37,6 +37,16 @@ def turkish_date(text: Column) -> Column:
     return F.concat_ws("-", year, month, day).try_cast("date")
 
 
+def leading_year(text: Column) -> Column:
+    """The four digits that start the text, as a number."""
+    return F.regexp_substr(text, F.lit(r"\A[0-9]{4}")).cast("int")
+
+
+def age_on(day: Column, birth_year: Column) -> Column:
+    """The age that someone reaches in the year of ``day``; birthdays are ignored."""
+    return F.year(day) - birth_year
+
+
 def utc_day(timestamp: Column) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

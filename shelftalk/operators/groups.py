@@ -5,6 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_PREFILTER_BITS = 21
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys that is the same in any table, even one that holds them in narrower types."""
+    types = dict(rows.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``table`` onto ``rows`` so that a hot key of ``rows`` is split over many tasks.
@@ -13,10 +21,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     partitions, but only when no neighbouring aggregate or window shares the join's shuffle. Adding the keys'
     hash to the join condition gives the join a shuffle of its own, so the split is always possible.
     """
-    key_types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).cast(key_types[key]) for key in keys)).alias("key_hash")
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    key_hash = _key_hash(rows, keys)
+    left, right = rows.withColumn("key_hash", key_hash), table.withColumn("key_hash", key_hash)
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all rows whose key is in ``table``, and all rows of a few other keys, without shuffling ``rows``.
+
+    Only the distinct 21-bit hashes of the table's keys are broadcast, which is some two million numbers at
+    the very most. A larger table lets more strangers through, so use this only where they do no harm.
+    """
+    short_hash = F.shiftrightunsigned(_key_hash(rows, keys), 64 - _PREFILTER_BITS)
+    wanted = table.select(short_hash.alias("wanted_hash")).distinct()
+    return rows.join(F.broadcast(wanted), short_hash == F.col("wanted_hash"), "left_semi")
 
 
 def _pick(

@@ -4,8 +4,6 @@ Spark has no tolerant HTML function, so this is the one place where rows visit P
 It needs no shuffle, and only the extracted values come back.
 """
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -46,17 +44,19 @@ def _struct_of(fields: dict[str, Field]) -> StructType:
 
 
 def html_struct(html: Column, layout: Layout) -> Column:
-    """A struct of the layout's fields, with its records as the array ``records``. Null for null HTML."""
+    """A struct of the layout's fields, with its records as the array ``records``. Null for null HTML.
+
+    Spark serves all such columns of one projection in a single trip to Python.
+    """
     schema = _struct_of(layout.fields)
     if layout.record:
         schema.add("records", ArrayType(_struct_of(layout.record_fields)))
     arrow_type = to_arrow_type(schema)
 
     @F.arrow_udf(schema)
-    def read_html(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def read_html(pages: pa.Array) -> pa.Array:
         reader = PageReader(layout)
-        for batch in batches:
-            yield pa.array([None if page is None else reader.read(page) for page in batch.to_pylist()], arrow_type)
+        return pa.array([None if page is None else reader.read(page) for page in pages.to_pylist()], arrow_type)
 
     return read_html(html)
 

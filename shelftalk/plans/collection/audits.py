@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.collection.crawl import Crawl
 from shelftalk.collection.policy import ALLOW_REJECTS, LOSSLESS, STANDARD
-from shelftalk.operators.groups import first_per_key, lookup
+from shelftalk.operators.groups import first_per_key, lookup, prefilter
 from shelftalk.operators.partitions import union_all
 from shelftalk.records import select_values
 from shelftalk.schemas import ENTRY, LINEAGE, PAGE, REVIEW_PAGE
@@ -76,7 +76,7 @@ def fetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     yes = F.lit(True)
     mentions = union_all(
         [
-            lookup(data.captures.select(*PAGE, "capture_id", "kind"), runs, ["run_id"], "left_semi"),
+            prefilter(data.captures.select(*PAGE, "capture_id", "kind"), runs, ["run_id"]),
             crawl.review_pages().select(*PAGE, yes.alias("needed")),
             crawl.new_reviews(ALLOW_REJECTS).select(*PAGE, yes.alias("kept")),
         ]

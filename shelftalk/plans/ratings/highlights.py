@@ -1,10 +1,8 @@
-"""Short lists: the most reviewed products, the newest and most helpful reviews, and suspicious days."""
+"""Short lists: the most reviewed products, and the newest and most helpful reviews."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk.functions.cells import is_given
-from shelftalk.functions.text import digest, fold
 from shelftalk.operators.groups import top_per_key
 from shelftalk.records import HIGH_STARS, distinct_reviews, having_comment, having_product, product_titles
 from shelftalk.schemas import LINEAGE, PRODUCT
@@ -53,36 +51,3 @@ def most_helpful(reviews: DataFrame, limit: int = 3) -> DataFrame:
 def most_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's three most helpful favourable and critical reviews, by readers' votes."""
     return most_helpful(stored_reviews(spark, data_dir))
-
-
-def bursts(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
-    """Days on which a product got at least ``min_reviews``, and more than in the whole week before.
-
-    Many five-star reviews, few verified purchases and few different comments point to a paid campaign.
-    """
-    comment = F.col("comment")
-    worded = having_product(reviews).withColumn("wording", F.when(is_given(comment), digest(fold(comment))))
-    days = (
-        distinct_reviews(worded, *PRODUCT, "review_date", "stars", "verified", "wording")
-        .dropna(subset="review_date")
-        .groupBy(*PRODUCT, "review_date")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.count_if(F.col("stars") == 5).alias("five_star"),
-            F.count_if("verified").alias("verified_count"),
-            F.count_distinct("wording").alias("comment_variants"),
-        )
-    )
-    # However many reviews a product has, the window sees one row per day.
-    week = Window.partitionBy(*PRODUCT).orderBy(F.unix_date("review_date")).rangeBetween(-7, -1)
-    count = F.col("review_count")
-    return (
-        days.withColumn("week_before", F.zeroifnull(F.sum(count).over(week)))
-        .where((count >= min_reviews) & (count > F.col("week_before")))
-        .select(*PRODUCT, "review_date", count, "week_before", "five_star", "verified_count", "comment_variants")
-    )
-
-
-def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a product suddenly got many reviews, with the signs of a paid campaign."""
-    return bursts(stored_reviews(spark, data_dir))

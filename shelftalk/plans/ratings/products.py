@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftalk.collection.ingest import ingest
 from shelftalk.functions.cells import given
 from shelftalk.functions.text import fold
-from shelftalk.operators.groups import last_per_key, lookup
+from shelftalk.operators.groups import last_per_key, lookup, prefilter
 from shelftalk.operators.ordering import with_sum_before
 from shelftalk.records import STARS, distinct_reviews, having_product, product_titles, select_values, star_totals
 from shelftalk.schemas import LINEAGE, PRODUCT
@@ -60,9 +60,10 @@ def refresh_ratings(table: KeyedTable, earlier: DataFrame, added: DataFrame) ->
 
     Only touched products are rated again, from all their rows, since an added row may be a copy of an earlier one.
     """
-    touched = materialize(select_values(added, *PRODUCT).distinct(), "touched")
-    related = lookup(select_values(earlier, *earlier.columns, "product_key"), touched, PRODUCT, "left_semi")
-    return table.upsert(rating_summary(related.drop("product_key").unionByName(added)))
+    touched = select_values(added, *PRODUCT).distinct()
+    related = prefilter(select_values(earlier, *earlier.columns, "product_key"), touched, PRODUCT)
+    ratings = rating_summary(related.drop("product_key").unionByName(added))
+    return table.upsert(ratings.join(touched, PRODUCT, "left_semi"))
 
 
 def rating_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

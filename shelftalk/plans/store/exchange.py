@@ -1,10 +1,13 @@
 """Reviews leaving the store as CSV, and entering from the old spreadsheets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelftalk.operators.groups import lookup
+from shelftalk.records import select_values
 from shelftalk.sources.csv_export import read_csv, write_csv
 from shelftalk.sources.dataset import Dataset
-from shelftalk.sources.sheets import import_sheets
+from shelftalk.sources.sheets import IMPORTED, classify_rows, import_sheets, with_records
 from shelftalk.workspace import new_location
 
 
@@ -18,3 +21,24 @@ def store_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def sheet_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the old spreadsheets as a review table and a quarantine, and return the fate of every line."""
     return import_sheets(Dataset(spark, data_dir).sheet_rows, output_dir or new_location(spark, "sheets"))
+
+
+def sheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews of each old spreadsheet the store lacks, to tell which sheets can be retired.
+
+    A sheet cannot tell an empty cell from a null one, so the two count as equal here.
+    """
+    data = Dataset(spark, data_dir)
+    imported = with_records(classify_rows(data.sheet_rows)).where(F.col("status") == IMPORTED)
+    in_sheets = select_values(imported.fillna(""), "review_id", "sheet_id", "row_no", "source")
+    in_store = select_values(data.store.reviews().fillna(""), "review_id").distinct().withColumn("stored", F.lit(True))
+    missing_row = F.when(F.isnull("stored"), F.col("row_no"))
+    return (
+        lookup(in_sheets, in_store, ["review_id"], "left")
+        .groupBy("sheet_id", "source")
+        .agg(
+            F.count("*").alias("review_rows"),
+            F.count(missing_row).alias("missing_rows"),
+            F.min(missing_row).alias("first_missing_row"),
+        )
+    )

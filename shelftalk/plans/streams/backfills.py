@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelftalk.schemas import LINEAGE
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.streaming.fetches import ErrorRates, OutageDetector, ResponseTracker
-from shelftalk.streaming.job import REPLAY_BATCHES, scattered
+from shelftalk.streaming.job import REPLAY_BATCHES
 from shelftalk.streaming.reviews import LiveRatings, LowStarAlerts, RunCollector
 from shelftalk.workspace import new_location
 
@@ -21,28 +20,28 @@ def ingest_stream(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def stream_first_success(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The response of every run and URL, kept up to date while attempts arrive out of order."""
     job = ResponseTracker(spark, output_dir or new_location(spark, "responses"))
-    return job.replay(Dataset(spark, data_dir).captures, scattered("capture_id"))
+    return job.replay(Dataset(spark, data_dir).captures)
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each site's error and blocking rate per hour, in windows that start every 15 minutes."""
     job = ErrorRates(spark, output_dir or new_location(spark, "error-rates"))
-    return job.replay(Dataset(spark, data_dir).captures.drop("body"), scattered("capture_id"))
+    return job.replay(Dataset(spark, data_dir).captures.drop("body"))
 
 
 def stream_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The spells of at least three failures, at most a minute apart, that each run went through."""
     job = OutageDetector(spark, output_dir or new_location(spark, "outages"))
-    return job.replay(Dataset(spark, data_dir).captures.drop("body"), scattered("capture_id"))
+    return job.replay(Dataset(spark, data_dir).captures.drop("body"))
 
 
 def stream_low_star_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert per hb review with one or two stars, however often pages show it."""
     job = LowStarAlerts(spark, output_dir or new_location(spark, "alerts"))
-    return job.replay(Dataset(spark, data_dir).captures, scattered("capture_id"))
+    return job.replay(Dataset(spark, data_dir).captures)
 
 
 def stream_product_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product's rating, kept current while the stored reviews arrive in any order."""
     job = LiveRatings(spark, output_dir or new_location(spark, "live-ratings"))
-    return job.replay(Dataset(spark, data_dir).store.reviews(), scattered(*LINEAGE))
+    return job.replay(Dataset(spark, data_dir).store.reviews())

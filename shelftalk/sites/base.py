@@ -81,7 +81,7 @@ class Site(ABC):
         return html_struct(body, page_format) if isinstance(page_format, Layout) else json_object(body, page_format)
 
     def read(self, kind: str, page: Column) -> PageContent:
-        """Translate a decoded page. The capture's ``url`` and its run's ``run_date`` may be used."""
+        """Translate a decoded page. The capture's ``url`` column may be used."""
         return {LISTING: self.read_listing, PRODUCT_PAGE: self.read_product, REVIEWS: self.read_reviews}[kind](page)
 
     @abstractmethod
@@ -105,12 +105,16 @@ class Site(ABC):
             *(F.lit(fields.get(name)).cast(kind).alias(name) for name, kind in _ENTRY_FIELDS.items()),
         )
 
-    def review(self, broken: Column | bool = False, **cells: Column) -> Column:
-        """A review in the common shape. Cells neither passed nor inherited are marked as not collected."""
+    def review(self, *, broken: Column | bool = False, born: Column | None = None, **cells: Column) -> Column:
+        """A review in the common shape. Cells neither passed nor inherited are marked as not collected.
+
+        Where the year in which the buyer was ``born`` is known, the run's date turns it into ``buyer_age``.
+        """
         record = dict.fromkeys(RECORD, F.lit(NOT_COLLECTED))
         record |= dict.fromkeys(self.inherited_cells, F.lit(None).cast("string")) | cells
         return F.struct(
             F.lit(broken).alias("broken"),
+            F.lit(born).cast("int").alias("born"),
             self.review_date(cells["date"]).alias("review_date"),
             *(cell.alias(name) for name, cell in record.items()),
         )

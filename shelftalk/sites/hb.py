@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelftalk.functions.cells import missing_unless, or_missing
+from shelftalk.functions.cells import MISSING, missing_unless
+from shelftalk.functions.dates import leading_year
 from shelftalk.functions.text import join_text, whole_match
 from shelftalk.sites.base import LISTING, REVIEWS, PageContent, ReviewPages, Site
 
@@ -44,11 +45,6 @@ def _votes(reactions: Column, reaction: str) -> Column:
     return missing_unless(reactions.isNotNull(), count)
 
 
-def buyer_age(birth_date: Column, run_date: Column) -> Column:
-    """The year of the run less the year of birth; birthdays are ignored."""
-    return F.year(run_date) - F.regexp_extract(birth_date, r"\A[0-9]{4}", 0).try_cast("int")
-
-
 def listed_reviews(page: Column) -> Column:
     """The reviews of a decoded review page, as the site lists them."""
     return page["data"]["approvedUserContent"]["approvedUserContentList"]
@@ -101,7 +97,8 @@ class Hb(Site):
             votes_like=_votes(reactions, "clap"),
             votes_dislike=_votes(reactions, "thumbsdown"),
             rating=item["star"],
-            buyer_age=or_missing(buyer_age(customer["birthDate"], F.col("run_date")).cast("string")),
+            buyer_age=F.lit(MISSING),
+            born=leading_year(customer["birthDate"]),
             seller=missing_unless(order.isNotNull(), order["merchantName"]),
             verification=item["isPurchaseVerified"],
             buyer_location=missing_unless(order.isNotNull(), order["shippingAddressCity"]),

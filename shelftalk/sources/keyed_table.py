@@ -77,5 +77,5 @@ class KeyedTable:
         names = [path.rpartition("/")[2] for path in files.glob(self._spark, f"{self._root}/[0-9]*-*")]
         version = 1 + max((int(name.partition("-")[0]) for name in names), default=0)
         folder = f"{self._root}/{version:010d}-{kind}"
-        rows.write.parquet(folder)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self._scan([folder])

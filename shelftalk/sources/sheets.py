@@ -39,15 +39,16 @@ def classify_rows(sheet_rows: DataFrame) -> DataFrame:
     return lines.select(*_ROW, status.alias("status"), "cells")
 
 
-def import_sheets(sheet_rows: DataFrame, folder: str) -> DataFrame:
-    """Write the tables ``reviews`` and ``quarantine`` under ``folder``.
+def with_records(lines: DataFrame) -> DataFrame:
+    """Classified lines with the 15 record columns in place of ``cells``; they are null unless imported."""
+    record = _record(F.when(F.col("status") == IMPORTED, F.col("cells")))
+    return lines.select(*_ROW, "status", *(cell.alias(name) for name, cell in record.items()))
+
 
-    Returns every line with its status and, if it was imported, its record.
-    """
+def import_sheets(sheet_rows: DataFrame, folder: str) -> DataFrame:
+    """Write the tables ``reviews`` and ``quarantine`` under ``folder``, and return every line's fate."""
     lines = materialize(classify_rows(sheet_rows), "sheet-lines")
-    status = F.col("status")
-    record = _record(F.when(status == IMPORTED, F.col("cells")))
-    report = lines.select(*_ROW, status, *(cell.alias(name) for name, cell in record.items()))
+    report, status = with_records(lines), F.col("status")
     report.where(status == IMPORTED).drop("status").write.parquet(f"{folder}/reviews")
     lines.where(status.isin(BAD_SHEET, BAD_WIDTH)).write.parquet(f"{folder}/quarantine")
     return report

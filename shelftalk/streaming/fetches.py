@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelftalk.collection.responses import body_chars, first_answers, is_answer, is_failure
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.groups import lookup, prefilter
 from shelftalk.schemas import PAGE
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.streaming.job import StreamJob
@@ -111,8 +111,8 @@ class OutageDetector(StreamJob):
         return failures.writeStream.foreachBatch(self._add)
 
     def _add(self, failures: DataFrame, _batch_id: int) -> None:
-        touched = self._failures.upsert(failures.distinct()).select("run_id").distinct()
-        related = lookup(self._failures.read(), touched, ["run_id"], "left_semi")
+        added = self._failures.upsert(failures.distinct())
+        related = prefilter(self._failures.read(), added, ["run_id"])
         self._spells.upsert(failure_spells(related, self._gap_seconds, self._min_failures))
 
     def result(self) -> DataFrame:

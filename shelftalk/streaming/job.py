@@ -1,6 +1,8 @@
 """What all continuous jobs share: starting from saved progress, and catching up on a table at rest."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,23 @@ from shelftalk import files
 from shelftalk.workspace import Workspace
 
 REPLAY_BATCHES = 3
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Give a starting query one state store per core, unless the session chose a number of partitions.
+
+    Adaptive execution cannot resize state, so Spark's default of 200 suits neither a laptop nor a large cluster.
+    """
+    is_open = spark.conf.get(_STATE_PARTITIONS, None) is None
+    if is_open:
+        spark.conf.set(_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(_STATE_PARTITIONS)
 
 
 class StreamJob(ABC):
@@ -30,26 +49,23 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Run a batch ``every`` interval, or else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger)
+        with _state_sized_to_cluster(self.spark):
+            return writer.start()
 
-    def replay(self, rows: DataFrame, batch: Column) -> DataFrame:
+    def replay(self, rows: DataFrame, batch: Column | None = None) -> DataFrame:
         """Backfill the job from a table at rest, and return its result.
 
-        The rows are released unchanged, in the order of their ``batch`` numbers. The query stops after every
-        batch and resumes for the next, as it would if it were run on a schedule.
+        The rows are released unchanged in the order of their ``batch`` numbers; without any, they are dealt
+        out like cards. The query stops after every batch and resumes for the next, as it would on a schedule.
         """
+        batch = F.monotonically_increasing_id() % REPLAY_BATCHES if batch is None else batch
         with Workspace(self.spark) as workspace:
             waiting, landing = workspace.path("waiting"), workspace.path("landing")
-            label = F.format_string("%06d", batch)
-            rows.withColumn("batch", label).write.partitionBy("batch").parquet(waiting)
+            rows.withColumn("batch", F.format_string("%06d", batch)).write.partitionBy("batch").parquet(waiting)
             files.make_folder(self.spark, landing)
             stream = self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(landing)
             for number, folder in enumerate(files.glob(self.spark, f"{waiting}/batch=*")):
                 files.rename(self.spark, folder, f"{landing}/{number}")
                 self.start(stream).awaitTermination()
         return self.result()
-
-
-def scattered(*keys: str, batches: int = REPLAY_BATCHES) -> Column:
-    """Batch numbers for a replay in which rows arrive in no meaningful order."""
-    return F.pmod(F.xxhash64(*keys), batches)

@@ -11,8 +11,7 @@ from shelftalk.collection.ingest import ingest
 from shelftalk.collection.pages import PageType, decode_pages
 from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.responses import is_answer
-from shelftalk.functions.dates import utc_day
-from shelftalk.operators.groups import last_per_key, lookup
+from shelftalk.operators.groups import last_per_key, prefilter
 from shelftalk.records import LOW_STARS, having_product, select_values, star_totals
 from shelftalk.schemas import DATED_REVIEW_COLUMNS, LINEAGE, PRODUCT
 from shelftalk.sites import ALL_SITES, SITE_CODES
@@ -53,7 +52,7 @@ class LowStarAlerts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         page = PageType(ALL_SITES["hb"], REVIEWS)
-        answers = stream.where(page.matches() & is_answer()).withColumn("run_date", utc_day(F.col("fetched_at")))
+        answers = stream.where(page.matches() & is_answer())
         shown = page.site.read_reviews(F.col(page.name)).reviews
         reviews = having_product(decode_pages(answers, [page]).select("capture_id", "source", F.inline(shown)))
         alerts = (
@@ -89,9 +88,9 @@ class LiveRatings(StreamJob):
         return latest.writeStream.outputMode("update").foreachBatch(self._rate)
 
     def _rate(self, reviews: DataFrame, _batch_id: int) -> None:
-        touched = self._reviews.upsert(reviews).select(*PRODUCT).distinct()
+        changed = self._reviews.upsert(reviews)
         self._ratings.upsert(
-            lookup(self._reviews.read(), touched, PRODUCT, "left_semi")
+            prefilter(self._reviews.read(), changed, PRODUCT)
             .groupBy(*PRODUCT)
             .agg(F.count("*").alias("review_count"), *star_totals(), F.max("review_date").alias("newest_review_date"))
         )

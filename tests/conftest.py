@@ -12,7 +12,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward-1,sf0.01",
-        help="comma-separated inputs to run the jobs on: folders under TEST_DATA_DIR, or awkward-<seed>",
+        help="comma-separated inputs to run the jobs on: folders under TEST_DATA_DIR, awkward-<seed> or empty",
     )
 
 
@@ -30,6 +30,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.crossJoin.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -51,6 +54,8 @@ def tables(request, data_root, tmp_path_factory):
     kind, _, seed = request.param.partition("-")
     if kind == "awkward":
         return Tables.write(tmp_path_factory.mktemp(kind), **awkward_tables(int(seed)))
+    if kind == "empty":
+        return Tables.write(tmp_path_factory.mktemp(kind))
     return Tables(data_root / request.param)
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from shelftalk.collection.runs import read_cutoff
 from shelftalk.functions.cells import given, whole_number
-from shelftalk.functions.dates import day_first_date, iso_date, turkish_date, utc_day
+from shelftalk.functions.dates import age_on, day_first_date, iso_date, leading_year, turkish_date, utc_day
 from shelftalk.functions.payloads import json_object
 from shelftalk.functions.text import digest, word_pairs, word_set, words
-from shelftalk.sites import ALL_SITES, az, hb, sites_named, ty
+from shelftalk.sites import ALL_SITES, az, sites_named, ty
 
 AZ, N11, HB = ALL_SITES["az"], ALL_SITES["n11"], ALL_SITES["hb"]
 NEVER = date(1900, 1, 1)
@@ -62,7 +62,7 @@ CASES = {
     "hb site rating": (HB.site_rating, {"4.3": Decimal("4.30"), **dict.fromkeys(["4", "4.35", "4,3"])}),
     "variant label": (az.strip_label, {"Renk: Beyaz": "Beyaz", "Boyut: 9 kg": " 9 kg", "Renk": "", None: None}),
     "buyer age": (
-        lambda born: hb.buyer_age(born, F.lit(date(2022, 1, 1))),
+        lambda born: age_on(F.lit(date(2022, 1, 1)), leading_year(born)),
         {"1990-12-31": 32, "1990": 32, **dict.fromkeys(["199", "31.12.1990", None])},
     ),
     "url keys": (
