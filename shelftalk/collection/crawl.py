@@ -118,7 +118,7 @@ def _review_rows(pages: DataFrame, *carried: str) -> DataFrame:
     age = age_on(F.col("run_date"), F.col("review.born")).cast("string")
     cells["buyer_age"] = F.coalesce(age, cells["buyer_age"]).alias("buyer_age")
     return (
-        pages.select("*", F.posexplode("reviews").alias("pos", "review"))
+        pages.select("*", F.posexplode_outer("reviews").alias("pos", "review"))
         .where(~F.col("review.broken"))
         .select(*LINEAGE, *walk.RUN_DETAILS, "url", "review.review_date", *cells.values(), *carried)
     )

@@ -1,12 +1,10 @@
 """Tell stars from words: ridge regression on the words and two-word phrases that a text contains.
 
-Phrases let the model see negation, as in "kötü değil". With a fixed vocabulary the normal equations give the
-exact solution from a single pass over the training rows.
+Phrases let the model see negation, as in "kötü değil" (not bad). With a fixed vocabulary the normal equations
+give the exact solution without iterating over the training rows. Texts come as the array column ``words``.
 """
 
-from typing import Self
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -17,52 +15,45 @@ from shelftalk.records import STARS
 
 VOCABULARY_SIZE = 1000
 NEUTRAL_STARS = 3.0
-_RIDGE_PENALTY = 1.0  # weighs as much as this many training rows
+_RIDGE_PENALTY = 1.0  # weighs about as much as this many training rows
 
 
-def _terms() -> Column:
+def with_terms(texts: DataFrame) -> DataFrame:
+    """Add ``terms``, the distinct words and phrases of each text, which is what the model reads."""
     tokens = F.col("words")
-    return F.array_distinct(F.concat(tokens, word_pairs(tokens)))
-
-
-def common_terms(texts: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The words and phrases that occur in the most rows of the array column ``words``. Stars play no part."""
-    counts = texts.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
-
-
-class StarModel:
-    """Scores the array column ``words`` from 1 to 5."""
-
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
-
-    @classmethod
-    def fit(cls, rated: DataFrame, vocabulary: list[str] | None = None) -> Self:
-        """Learn from ``words`` and non-null ``stars``. With nothing to learn from, every text scores neutral."""
-        vocabulary = common_terms(rated) if vocabulary is None else vocabulary
-        rows = rated.count()
-        if not rows or not vocabulary:
-            neutral = SQLTransformer(statement=f"SELECT *, double({NEUTRAL_STARS}) AS prediction FROM __THIS__")
-            return cls(PipelineModel([neutral]))
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="present"),
-            Normalizer(inputCol="present", outputCol="features"),
-            LinearRegression(labelCol="stars", solver="normal", regParam=_RIDGE_PENALTY / rows, standardization=False),
-        ]
-        return cls(Pipeline(stages=stages).fit(rated.select("stars", _terms().alias("terms"))))
-
-    @classmethod
-    def load(cls, path: str) -> Self:
-        """Read a model that :meth:`save` wrote."""
-        return cls(PipelineModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Write the model to a new folder."""
-        self._pipeline.save(path)
-
-    def score(self, texts: DataFrame, name: str) -> DataFrame:
-        """Add the predicted stars as the column ``name``."""
-        within_scale = F.least(F.greatest("prediction", F.lit(min(STARS))), F.lit(max(STARS)))
-        scored = self._pipeline.transform(texts.withColumn("terms", _terms()))
-        return scored.select(*texts.columns, within_scale.alias(name))
+    return texts.withColumn("terms", F.array_union(tokens, word_pairs(tokens)))
+
+
+def fit_vectorizer(texts: DataFrame, size: int = VOCABULARY_SIZE) -> PipelineModel:
+    """Turn ``terms`` into ``features``: unit vectors over the commonest terms. Stars play no part."""
+    # A plain explode would make Spark work out the terms twice, once just to skip empty arrays.
+    counts = texts.select(F.explode_outer("terms").alias("term")).groupBy("term").count().dropna()
+    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
+    # Vectors need at least one place, even if no text has a word.
+    presence = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="terms", outputCol="present")
+    return PipelineModel([presence, Normalizer(inputCol="present", outputCol="features")])
+
+
+def fit_regression(vectors: DataFrame) -> Transformer:
+    """Learn a ``prediction`` from the ``features`` of rows with ``stars``; a neutral one if there are none."""
+    examples = vectors.select("stars", "features").dropna(subset="stars").persist()
+    try:
+        rows = examples.count()
+        if not rows:
+            return SQLTransformer(statement=f"SELECT *, double({NEUTRAL_STARS}) AS prediction FROM __THIS__")
+        penalty = _RIDGE_PENALTY / rows
+        ridge = LinearRegression(labelCol="stars", solver="normal", regParam=penalty, standardization=False)
+        return ridge.fit(examples)
+    finally:
+        examples.unpersist()
+
+
+def fit_star_model(texts: DataFrame) -> PipelineModel:
+    """The whole way from ``terms`` to a ``prediction``, ready to be saved."""
+    vectorizer = fit_vectorizer(texts)
+    return PipelineModel([*vectorizer.stages, fit_regression(vectorizer.transform(texts))])
+
+
+def predicted_stars() -> Column:
+    """A model's ``prediction``, held within the scale of stars."""
+    return F.least(F.greatest("prediction", F.lit(min(STARS))), F.lit(max(STARS)))

@@ -20,7 +20,7 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     return both_ways.groupBy("node").agg(first["node"].alias("label"))
 
 
-def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The edges between labels, once each and without loops."""
     for end in ("a", "b"):
         edges = lookup(edges, labels.toDF(end, f"label_{end}"), [end])
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     for seed in count():
         levels.append(workspace.keep(_choose_labels(edges, seed), "labels"))
-        edges = workspace.keep(_contract(edges, levels[-1]), "edges")
+        edges = workspace.keep(_merge_nodes(edges, levels[-1]), "edges")
         if edges.isEmpty():
             break
 

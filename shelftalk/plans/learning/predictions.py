@@ -2,12 +2,13 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.models.comments import tokenized_comments
 from shelftalk.models.helpfulness import predict_liked, text_measures
-from shelftalk.models.stars import StarModel, common_terms
+from shelftalk.models.stars import fit_regression, fit_star_model, fit_vectorizer, predicted_stars, with_terms
 from shelftalk.operators.partitions import union_all
 from shelftalk.records import distinct_reviews, having_product, star_totals
 from shelftalk.schemas import LINEAGE, PRODUCT
@@ -27,11 +28,11 @@ def _is_training(label: str, train_before: date) -> Column:
 
 def predict_stars(reviews: DataFrame, model_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Train on earlier rated comments, save the model, and score all other comments with the saved model."""
-    comments = tokenized_comments(reviews, "source", "stars", "review_date")
+    comments = with_terms(tokenized_comments(reviews, "source", "stars", "review_date"))
     is_training = _is_training("stars", train_before)
-    StarModel.fit(comments.where(is_training)).save(model_dir)
-    scored = StarModel.load(model_dir).score(comments.where(~is_training), "predicted_stars")
-    return scored.select(*LINEAGE, "source", "stars", "predicted_stars")
+    fit_star_model(comments.where(is_training)).save(model_dir)
+    scored = PipelineModel.load(model_dir).transform(comments.where(~is_training))
+    return scored.select(*LINEAGE, "source", "stars", predicted_stars().alias("predicted_stars"))
 
 
 def rating_from_text(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -45,18 +46,18 @@ def rate_by_text(reviews: DataFrame, folds: int = 3) -> DataFrame:
     Products are dealt into folds, and each fold is scored by a model of the other folds, so a product's own
     stars cannot raise its ``text_rating``.
     """
-    comments = tokenized_comments(having_product(reviews), *PRODUCT, "stars")
-    vocabulary = common_terms(comments)
+    comments = with_terms(tokenized_comments(having_product(reviews), *PRODUCT, "stars"))
+    vectors = fit_vectorizer(comments).transform(comments).select(*PRODUCT, "stars", "features")
+    vectors = materialize(vectors, "comment-vectors")
     fold = F.pmod(F.xxhash64(*PRODUCT), folds)
 
     def score_fold(number: int) -> DataFrame:
-        model = StarModel.fit(comments.where(fold != number).dropna(subset="stars"), vocabulary)
-        return model.score(comments.where(fold == number), "score")
+        return fit_regression(vectors.where(fold != number)).transform(vectors.where(fold == number))
 
     return (
         union_all(map(score_fold, range(folds)))
         .groupBy(*PRODUCT)
-        .agg(F.count("*").alias("comment_count"), *star_totals(), F.avg("score").alias("text_rating"))
+        .agg(F.count("*").alias("comment_count"), *star_totals(), F.avg(predicted_stars()).alias("text_rating"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.text import words
 from shelftalk.models.comments import tokenized_comments
-from shelftalk.models.stars import StarModel
+from shelftalk.models.stars import fit_star_model, predicted_stars, with_terms
 from shelftalk.models.themes import Themes, ThemeSettings, find_themes
 from shelftalk.records import having_product
 from shelftalk.schemas import LINEAGE, PRODUCT
@@ -79,12 +79,12 @@ def rate_aspects(reviews: DataFrame, settings: ThemeSettings = ThemeSettings())
     comments = tokenized_comments(having_product(reviews), *PRODUCT, "stars", "comment")
     themes = find_themes(comments, settings)
     focused = comments.withColumn("one_theme", F.size(F.array_distinct(themes.mentions(F.col("words")))) == 1)
-    passages = materialize(aspect_passages(focused, themes), "passages")
+    passages = with_terms(materialize(aspect_passages(focused, themes), "passages"))
     return (
-        StarModel.fit(passages.where("one_theme").dropna(subset="stars"))
-        .score(passages, "score")
+        fit_star_model(passages.where("one_theme"))
+        .transform(passages)
         .groupBy(*LINEAGE, *PRODUCT, "aspect_id", "stars")
-        .agg(F.count("*").alias("mentions"), F.avg("score").alias("score"))
+        .agg(F.count("*").alias("mentions"), F.avg(predicted_stars()).alias("score"))
         .groupBy(*PRODUCT, "aspect_id")
         .agg(
             themes.words_of(F.col("aspect_id")).alias("aspect_words"),

@@ -11,7 +11,8 @@ from shelftalk.sources.store import stored_reviews
 
 def most_reviewed(reviews: DataFrame, limit: int = 24) -> DataFrame:
     """Each site's products with the most reviews, as on the first page of a listing sorted that way."""
-    counts = distinct_reviews(having_product(reviews), *PRODUCT).groupBy(*PRODUCT).agg(F.count("*").alias("review_count"))
+    reviewed = distinct_reviews(having_product(reviews), *PRODUCT)
+    counts = reviewed.groupBy(*PRODUCT).agg(F.count("*").alias("review_count"))
     top = top_per_key(counts, ["source"], [F.desc("review_count"), "product_key"], limit)
     return top.join(product_titles(reviews), PRODUCT, "left").select(
         "source", "place", "product_key", "title", "review_count"

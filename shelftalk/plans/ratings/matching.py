@@ -94,7 +94,8 @@ def group_families(reviews: DataFrame) -> DataFrame:
     # No name holds a colon, so a product without any name is alone in its family.
     family = F.coalesce("label", "node", F.concat_ws(":", *PRODUCT))
     components = connected_components(renamings.toDF("a", "b"))
-    members = materialize(lookup(anchors, components, ["node"], "left").select(*PRODUCT, family.alias("family")), "members")
+    labelled = lookup(anchors, components, ["node"], "left")
+    members = materialize(labelled.select(*PRODUCT, family.alias("family")), "members")
     first_member = F.min(F.struct(*PRODUCT))
     families = members.groupBy("family").agg(
         first_member["source"].alias("family_source"),

@@ -124,7 +124,10 @@ def compare_with_site(reviews: DataFrame, runs: DataFrame) -> DataFrame:
     count = F.col("rated_count")
     gap = 2 * (F.col("site_rating") * count - F.col("star_sum"))
     verdict = (
-        F.when(count == 0, "unrated").when(gap > count, "site_higher").when(gap < -count, "site_lower").otherwise("close")
+        F.when(count == 0, "unrated")
+        .when(gap > count, "site_higher")
+        .when(gap < -count, "site_lower")
+        .otherwise("close")
     )
     return (
         last_per_key(dated, PRODUCT, ["seen_on", *LINEAGE])

@@ -70,7 +70,8 @@ typed AS (
            TRY_CAST(CASE WHEN source = 'hb' AND regexp_full_match(total_rating, '[0-9]\.[0-9]') THEN total_rating
                          WHEN source = 'az' AND regexp_full_match(total_rating, '5 üzerinden [0-9],[0-9]')
                          THEN replace(total_rating[13:], ',', '.') END AS DECIMAL(3, 2)) AS site_rating,
-           CASE WHEN comment NOT IN ('', 'NE', 'n/a') THEN lower(translate(comment, 'İIı', 'iii')) END AS folded_comment,
+           CASE WHEN comment NOT IN ('', 'NE', 'n/a')
+                THEN lower(translate(comment, 'İIı', 'iii')) END AS folded_comment,
            CASE WHEN product_title NOT IN ('', 'NE', 'n/a') THEN product_title END AS given_title,
            list_sort(list_distinct(regexp_extract_all(lower(translate(given_title, 'İIı', 'iii')), '[0-9\p{L}]+')))
                AS title_words

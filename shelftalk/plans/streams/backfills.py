@@ -38,7 +38,7 @@ def stream_outages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_low_star_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert per hb review with one or two stars, however often pages show it."""
     job = LowStarAlerts(spark, output_dir or new_location(spark, "alerts"))
-    return job.replay(Dataset(spark, data_dir).captures)
+    return job.replay(Dataset(spark, data_dir).captures.where(job.page_type.matches()))
 
 
 def stream_product_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,9 @@ class ResponseTracker(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "run_id bigint, url string, capture_id bigint, http_status int, fetched_at timestamp, body_chars bigint"
+        schema = (
+            "run_id bigint, url string, capture_id bigint, http_status int, fetched_at timestamp, body_chars bigint"
+        )
         self._responses = KeyedTable(spark, f"{folder}/responses", schema, PAGE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -101,7 +103,9 @@ class OutageDetector(StreamJob):
         super().__init__(spark, folder)
         self._gap_seconds, self._min_failures = gap_seconds, min_failures
         failure = "run_id bigint, capture_id bigint, source string, url string, fetched_at timestamp"
-        spell = "run_id bigint, started_at timestamp, source string, ended_at timestamp, failures bigint, url_count bigint"
+        spell = (
+            "run_id bigint, started_at timestamp, source string, ended_at timestamp, failures bigint, url_count bigint"
+        )
         self._failures = KeyedTable(spark, f"{folder}/failures", failure, ["run_id", "capture_id"])
         # Spells only grow and merge, so replacing all of a run's rows never leaves a stale one behind.
         self._spells = KeyedTable(spark, f"{folder}/spells", spell, ["run_id"])

@@ -48,10 +48,11 @@ class LowStarAlerts(StreamJob):
     hb review pages name their own product, so an alert need not wait for the listing or the end of the run.
     """
 
+    page_type = PageType(ALL_SITES["hb"], REVIEWS)
     _ALERT = "product_key string, buyer_name string, date string, comment string, capture_id bigint, stars int"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        page = PageType(ALL_SITES["hb"], REVIEWS)
+        page = self.page_type
         answers = stream.where(page.matches() & is_answer())
         shown = page.site.read_reviews(F.col(page.name)).reviews
         reviews = having_product(decode_pages(answers, [page]).select("capture_id", "source", F.inline(shown)))

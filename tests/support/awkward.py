@@ -23,7 +23,7 @@ HEADERS = (
     "productTitle commentTitle buyerName date comment votesLike votesDislike rating buyerAge seller "
     "verification color buyerLocation totalRating productURL"
 ).split()
-ODD_TEXTS = ["", " ", "NE", "n/a", "N/A", 'a,"b"\r\nc\\', "\r", "<b>iyi</b> &amp; 😡", " İYİ\tdeğil ", "null"]
+ODD_TEXTS = ["", " ", "NE", "n/a", "N/A", 'a,"b"\r\nc\\', "\r", "<b>iyi</b> &amp; 😡", " İYİ\tdeğil\u00a0", "null"]
 _FIRST_DAY = date(2023, 12, 24)
 _BROKEN_BODIES = [None, "", "<html>blocked</html>", '{"pageSize": 2', "[{}]", "null", "{} {}", "{}x", "{'a': 1}"]
 
@@ -89,7 +89,8 @@ class _Crawler:
                 data = self.rarely({"approvedUserContent": {"approvedUserContentList": items}}, None)
                 page = {"currentItemCount": self.rarely(3, 0, None, 2, 9), "data": data}
                 self.fetch("reviews", f"{prefix}{sku}&from={10 * page_no}&size=10&sortField=createdAt", page)
-        return {"customerReviewCount": declared, "customerReviewRating": self.rarely(4.0, 4.3, None), "variantList": variants}
+        rating = self.rarely(4.0, 4.3, None)
+        return {"customerReviewCount": declared, "customerReviewRating": rating, "variantList": variants}
 
     def hb_review(self, model):
         return {
@@ -122,7 +123,10 @@ class _Crawler:
             page = {"statusCode": self.rarely(200, 500, None), "result": result}
             self.fetch("reviews", f"{prefix}{model}?merchantId=9&culture=tr-TR&order=1&page={page_no}", page)
         link = f"/a-p-{model}?boutiqueId=1&merchantId=9"
-        return {"name": self.rarely(f"Ütü {model}", None), "url": self.rarely(link, None, "/a-p-1", f"{link}&x=1", f"{link}\n")}
+        return {
+            "name": self.rarely(f"Ütü {model}", None),
+            "url": self.rarely(link, None, "/a-p-1", f"{link}&x=1", f"{link}\n"),
+        }
 
     def ty_review(self):
         return {
@@ -159,7 +163,7 @@ class _Crawler:
 
     def az_review(self):
         day = self.day()
-        spelled = f"{day.day} {MONTHS[day.month - 1]} {day.year}"
+        spelled = f"{day.day} {MONTHS[day.month - 1]}\u00a0{day.year}"
         dates = [f"Yurtiçinde {spelled} tarihinde", f" {spelled}", spelled.lower(), f"7 {spelled}", f"{spelled},", ""]
         title = "a-size-base a-link-normal review-title a-color-base review-title-content a-text-bold"
         parts = [
@@ -183,16 +187,20 @@ class _Crawler:
         href = f"{host}/urun/{model}?m={self.pick(1, 2)}"
         self.fetch("product", href, f'<input id="productId" {"" if self.troubled() else f"value={model}"}>')
         for page_no in (1, 2, 3):
-            shown = self.pick("", "iki", "٢") if self.troubled() or page_no > 1 else self.pick(None, "0", "1", "\n02 ")
+            shown = self.pick("", "iki", "٢") if self.troubled() or page_no > 1 else self.pick(None, "0", "1", "\n02\u00a0")
             counter = "" if shown is None else f'<span class="pageCount">{shown}</span>'
             body = "".join(self.n11_review() for _ in range(3)) + counter
             self.fetch("reviews", f"{prefix}?page={page_no}&productId={model}", body)
-        return self.rarely(f'<a title=" Ütü {model}" href="{href}"></a>', "", f'<a href="{href}">', f'<a></a><a href="{href}">')
+        untitled = f'<a href="{href}">'
+        return self.rarely(f'<a title=" Ütü {model}" href="{href}"></a>', "", untitled, f"<a></a>{untitled}")
 
     def n11_review(self):
         day = self.pick("31.02.2024", "3.1.2024", "") if self.troubled() else f"\n {self.day():%d.%m/%Y} 14:05"
         classes = self.rarely(f'class=" rating  r{self.pick(20, 80)}"', "", 'class=""')
-        required = [f'<span class="userName">{self.pick("Deniz", "NE")}</span>', f'<div class="ratingCont"><span {classes}></div>']
+        required = [
+            f'<span class="userName">{self.pick("Deniz", "NE")}</span>',
+            f'<div class="ratingCont"><span {classes}></div>',
+        ]
         optional = [
             f'<span class="commentDate">{day}</span>',
             '<h5 class="commentTitle">Başlık</h5>',
@@ -212,8 +220,10 @@ def _stored_review(chance, run, position):
 
     source, model = run["source"], pick(0, 0, 0, 1, 2, 3, 4, 5)
     day = _FIRST_DAY - timedelta(days=pick(-400, -2, 0, 0, 0, 1, 7, 8, 40, 100))
-    spelled = {"az": f"Dün {day.day} {MONTHS[day.month - 1]} {day.year}", "n11": f"{day:%d/%m/%Y}"}.get(source, str(day))
-    votes = [f"{number} kişi faydalı buldu" for number in ("Bir", "12", "1.204", "1.20")] if source == "az" else ["0", "3"]
+    site_forms = {"az": f"Dün {day.day} {MONTHS[day.month - 1]} {day.year}", "n11": f"{day:%d/%m/%Y}"}
+    spelled = site_forms.get(source, str(day))
+    az_votes = [f"{number} kişi faydalı buldu" for number in ("Bir", "12", "1.204", "1.20")]
+    votes = az_votes if source == "az" else ["0", "3"]
     titles = ["Su Isıtıcı K1 2L Beyaz", "BEYAZ su-ISITICI 2l k1", "Su Isıtıcı K1 2L", "Ütü", "Ütü B2", "+ -"]
     return {
         **dict(zip(LINEAGE, (run["run_id"], *position), strict=True)),
@@ -229,7 +239,7 @@ def _stored_review(chance, run, position):
         "buyer_age": pick("7", "34", "120", "121", "-6", "NE", None, "x"),
         "seller": pick("Dükkan", "Dükkan", "dükkan", " ", "NE", "n/a", None),
         "verification": pick("true", "false", "True", "Onaylı alışveriş", "NE", None),
-        "color": pick("GRİ", " Gri ", "gri ", " ", "", "NE", "ne", None),
+        "color": pick("GRİ", " Gri ", "gri\u00a0", " ", "", "NE", "ne", None),
         "buyer_location": pick("Kent", "unknown", "", None),
         "total_rating": pick("3.5", "2.5", "4.35", "5 üzerinden 4,3", "n/a", None),
         "product_url": rarely(f"https://{source}.example/p{model}{pick('', '?m=1', '?m=2?x')}", None, "", "?x"),
@@ -270,7 +280,8 @@ def awkward_tables(seed):
     feeds, runs, checkpoints, reviews = [], [], [], []
     for feed_id in range(16):
         source = SITES[feed_id % 4]["source"]
-        feeds.append({"feed_id": feed_id, "source": source, "listing_url": f"https://{source}.example/s?q=%C3%{feed_id}"})
+        listing_url = f"https://{source}.example/s?q=%C3%{feed_id}"
+        feeds.append({"feed_id": feed_id, "source": source, "listing_url": listing_url})
         day, committed = _FIRST_DAY, [(), (0, 2), (0, 1), ()][feed_id // 4]
         for number in range(6 if feed_id < 12 else 0):
             day += timedelta(days=chance.choice([0, 1, 2, 3]))
@@ -283,7 +294,7 @@ def awkward_tables(seed):
                 cutoff = chance.choice([str(day)] * 6 + ["2023-12-01", "2024-01-01", "", None, f"{day} ", "2023-13-01"])
                 checkpoints += [{**run, "cutoff": cutoff}] * chance.choice([1, 2])
             if number > 0:
-                crawler.crawl(run, feeds[-1]["listing_url"], trouble=chance.choice([0, 0, 0, 0.02, 0.2]))
+                crawler.crawl(run, listing_url, trouble=chance.choice([0, 0, 0, 0.02, 0.2]))
     chance.shuffle(crawler.captures)
     return {
         "sites": SITES,
@@ -293,5 +304,5 @@ def awkward_tables(seed):
         "captures": crawler.captures,
         "reviews": reviews,
         "sheet_rows": _sheet_rows(chance),
-        "pages": [{"page_id": page_id, "url": "https://web.example", "html": html} for page_id, html in enumerate(_PAGES)],
+        "pages": [{"page_id": at, "url": "https://web.example", "html": html} for at, html in enumerate(_PAGES)],
     }

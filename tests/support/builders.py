@@ -28,14 +28,16 @@ def review_frame(spark, reviews):
 
 def capture(capture_id, status=200, seconds=0, **columns):
     defaults = {"source": "hb", "run_id": 1, "kind": "reviews", "url": "u", "body": None}
-    return defaults | {"capture_id": capture_id, "http_status": status, "fetched_at": NOON + timedelta(seconds=seconds)} | columns
+    attempt = {"capture_id": capture_id, "http_status": status, "fetched_at": NOON + timedelta(seconds=seconds)}
+    return defaults | attempt | columns
 
 
 def hb_page(*days, stars=5):
     """An hb review page with one review for each of these days of January 2024."""
     product = {"url": "https://hb.example/p"}
     items = [{"createdAt": f"2024-01-{day:02}T10:00:00+03:00", "star": stars, "product": product} for day in days]
-    return json.dumps({"currentItemCount": len(items), "data": {"approvedUserContent": {"approvedUserContentList": items}}})
+    data = {"approvedUserContent": {"approvedUserContentList": items}}
+    return json.dumps({"currentItemCount": len(items), "data": data})
 
 
 def hb_feed(folder, *runs, **other_tables):

@@ -120,7 +120,8 @@ class HbVisit(Visit):
         sku, properties = dig(variant, "sku"), dig(variant, "properties") or {}
         color = dig(properties, "Renk", "displayValue") if "Renk" in properties else "NE"
         declared, rating = entry.get("customerReviewCount") or 0, entry.get("customerReviewRating")
-        place, _ = self.listed(number, pos, variant_pos, sku=sku, color=color, review_count=declared, total_rating=rating)
+        details = {"sku": sku, "color": color, "review_count": declared, "total_rating": rating}
+        place, _ = self.listed(number, pos, variant_pos, **details)
         if sku is None:
             self.problems[self.listing_pages[-1]["url"], pos] = "bad_link"
             return
@@ -178,7 +179,8 @@ class TyVisit(Visit):
             page = self.need(url, json_object, self.listing_pages, listing_page=number)
             for pos, entry in enumerate(dig(page, "result", "products") or []):
                 link = dig(entry, "url")
-                inherited = {"product_title": dig(entry, "name"), "product_url": None if link is None else self.host + link}
+                product_url = None if link is None else self.host + link
+                inherited = {"product_title": dig(entry, "name"), "product_url": product_url}
                 place, row = self.listed(number, pos, **inherited, product_id=None, merchant_id=None, total_pages=None)
                 keys = re.search(r"-([0-9]+)\?boutiqueId=[0-9]+&merchantId=([0-9]+)\Z", link or "")
                 if not keys:
@@ -301,7 +303,8 @@ class N11Visit(Visit):
         page_no = last = 1
         while page_no <= last:
             url = f"{self.prefix}?page={page_no}&productId={row['product_id']}"
-            page = self.need(url, self.counted if page_no == 1 else _parse_html, self.review_pages, **place, page_no=page_no)
+            decode = self.counted if page_no == 1 else _parse_html
+            page = self.need(url, decode, self.review_pages, **place, page_no=page_no)
             if page is not None and page_no == 1:
                 counter = page.first("span", "pageCount")
                 row["page_count"] = int(counter.text) if counter else None

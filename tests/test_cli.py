@@ -18,7 +18,8 @@ def test_load_collect_rate_and_export(tmp_path):
     (tmp_path / "landing").write_text("\n".join(json.dumps(row, default=str) for row in tables.rows["captures"]))
 
     main(["load", landing, tables.path, loaded])
-    main(["collect", tables.path, "--loaded", loaded, "--store", store, "--sites", "hb", "--lossless", "--output", report])
+    choices = ["--sites", "hb", "--lossless"]
+    main(["collect", tables.path, "--loaded", loaded, "--store", store, *choices, "--output", report])
     main(["run", "product_rating", store, "--output", rating])
     main(["export", store, export])
 

@@ -132,7 +132,8 @@ def test_listing_changes(spark, tables):
             before, now = places(earlier), places(later)
             for item in before | now:
                 change = {"item": item, "place": now.get(item), "previous_place": before.get(item)}
-                change |= {"previous_run_id": earlier.run["run_id"], "movement": movement(now.get(item), before.get(item))}
+                change["movement"] = movement(now.get(item), before.get(item))
+                change["previous_run_id"] = earlier.run["run_id"]
                 expected.append(later.ids | change)
     assert_rows(catalog.listing_changes(spark, tables.path), expected)
 

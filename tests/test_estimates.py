@@ -16,7 +16,10 @@ def dated(tables):
 
 def test_product_families(spark, tables):
     products = grouped([row for row in stored(tables.rows) if row["product_url"] is not None], product)
-    names = {key: {frozenset(words_of(row["product_title"])) for row in rows} - {frozenset()} for key, rows in products.items()}
+    names = {
+        key: {frozenset(words_of(row["product_title"])) for row in rows} - {frozenset()}
+        for key, rows in products.items()
+    }
     bearers = grouped([(name, key) for key in names for name in names[key]], lambda pair: pair[0])
     expected = []
     for key in products:
@@ -68,7 +71,8 @@ def test_seller_adjusted_rating(spark, tables):
 
 def test_distinct_counts_are_within_five_percent(spark, tables):
     rows = [row for row in dated(tables) if row["day"]]
-    groups = grouped(rows, lambda row: (row["source"], row["month"])) | grouped(rows, lambda row: (row["source"], "all"))
+    groups = grouped(rows, lambda row: (row["source"], row["month"]))
+    groups |= grouped(rows, lambda row: (row["source"], "all"))
     found = rows_of(buyers.approx_distinct_counts(spark, tables.path))
     assert sorted((row["source"], row["review_month"]) for row in found) == sorted(groups)
     for estimate in found:
@@ -82,15 +86,17 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, tables):
     run_dates = {run["run_id"]: run["run_date"] for run in tables.rows["runs"]}
-    groups = grouped([row for row in dated(tables) if row["day"]], lambda row: (row["source"], run_dates[row["run_id"]].year))
+    rows = [row | {"run_date": run_dates[row["run_id"]]} for row in dated(tables) if row["day"]]
+    groups = grouped(rows, lambda row: (row["source"], row["run_date"].year))
     found = rows_of(buyers.approx_collection_delay(spark, tables.path))
     assert len(found) == len(groups)
     for estimate in found:
-        delays = sorted((run_dates[row["run_id"]] - row["day"]).days for row in groups[estimate["source"], estimate["run_year"]])
+        delays = sorted((row["run_date"] - row["day"]).days for row in groups[estimate["source"], estimate["run_year"]])
         size = len(delays)
         assert estimate["review_count"] == size
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
-            assert estimate[name] in {day for at, day in enumerate(delays, 1) if abs(at - share * size) <= 0.005 * size + 1}
+            near = {delay for at, delay in enumerate(delays, 1) if abs(at - share * size) <= 0.005 * size + 1}
+            assert estimate[name] in near
 
 
 def test_compacted_table_is_described_by_site_and_month(spark, tables):

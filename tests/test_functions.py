@@ -22,7 +22,7 @@ CASES = {
         {
             "5 Aralık 2022 tarihinde": date(2022, 12, 5),
             "Türkiye'de 17 Şubat 2021 tarihinde": date(2021, 2, 17),
-            "\n 05 Mart 2020": date(2020, 3, 5),
+            "\n 05\u00a0Mart\u00a02020": date(2020, 3, 5),
             **dict.fromkeys(["5 December 2022", "5 aralık 2022", "30 Şubat 2020", "1 5 Mart 2020", "5 Mart 20201"]),
             **dict.fromkeys(["iki söz 5 Mart 2020", "005 Mart 2020", "5 Mart 0000", "NE", "", None]),
         },
@@ -43,12 +43,21 @@ CASES = {
     ),
     "cutoff": (
         read_cutoff,
-        {"2022-12-21": date(2022, 12, 21), **dict.fromkeys(["", None, "2022-12-21\n", "2022-02-30", "2022-1-001"], NEVER)},
+        {
+            "2022-12-21": date(2022, 12, 21),
+            **dict.fromkeys(["", None, "2022-12-21\n", "2022-02-30", "2022-1-001"], NEVER),
+        },
+    ),
+    "whole number": (
+        whole_number,
+        {"0": 0, "007": 7, **dict.fromkeys(["1234567890", "-1", "1\n", " 1", "٣", "", None])},
     ),
-    "whole number": (whole_number, {"0": 0, "007": 7, **dict.fromkeys(["1234567890", "-1", "1\n", " 1", "٣", "", None])}),
     "given": (given, {" ": " ", "ne": "ne", "N/A": "N/A", **dict.fromkeys(["", "NE", "n/a", None])}),
     "az stars": (AZ.stars, {"5 üzerinden 4,0 yıldız": 4, **dict.fromkeys(["5 üzerinden 4,5 yıldız", "4", None])}),
-    "n11 stars": (N11.stars, {"rating r100": 5, "rating r20": 1, **dict.fromkeys(["rating r0", "rating r90", "rating"])}),
+    "n11 stars": (
+        N11.stars,
+        {"rating r100": 5, "rating r20": 1, "rating r0": None, "rating r90": None, "rating": None},
+    ),
     "az likes": (
         AZ.likes,
         {

@@ -8,12 +8,16 @@ import pytest
 
 from shelftalk.plans.learning import predictions, topics
 from tests.support.builders import review, review_frame
-from tests.support.cells import day_of, grouped, is_given, latest_copies, lineage, mean, product, stars_of, stored
+from tests.support.cells import day_of, grouped, is_given, latest_copies, mean, product, stars_of, stored
 from tests.support.tables import assert_rows, rows_of
 
 LATER = "2024-07-01"
 # Made-up comments are put together from these words.
-SUBJECTS = {"delivery": ["kargo", "kurye", "paket", "kutu"], "noise": ["ses", "motor", "fan", "uğultu"], "price": ["fiyat", "kupon", "taksit", "ücret"]}
+SUBJECTS = {
+    "delivery": ["kargo", "kurye", "paket", "kutu"],
+    "noise": ["ses", "motor", "fan", "uğultu"],
+    "price": ["fiyat", "kupon", "taksit", "ücret"],
+}
 OPINIONS = {1: ["berbat", "rezalet", "bozuk"], 5: ["harika", "mükemmel", "şahane"]}
 FILLER = ["bugün", "evde", "sonra", "annem", "yine", "aslında"]
 
@@ -28,7 +32,10 @@ def remarks(chance, subject, stars):
 def opinionated(count):
     chance = random.Random(5)
     drawn = [(chance.choice(list(SUBJECTS)), chance.choice([1, 5])) for _ in range(count)]
-    return [review(f"p{at % 12}", stars, comment=remarks(chance, subject, stars)) for at, (subject, stars) in enumerate(drawn)]
+    return [
+        review(f"p{at % 12}", stars, comment=remarks(chance, subject, stars))
+        for at, (subject, stars) in enumerate(drawn)
+    ]
 
 
 def is_early(row):
@@ -50,9 +57,11 @@ def test_predicted_stars_beat_the_training_mean(spark, sample, tmp_path):
 
 
 def test_predictions_follow_the_comment_and_not_its_stars(spark, tmp_path):
-    unseen = [review(stars=stars, comment=text, date=LATER) for text in ("ses berbat", "Harika!", "???") for stars in (1, 5)]
+    texts = ("ses berbat", "Harika!", "???")
+    unseen = [review(stars=stars, comment=text, date=LATER) for text in texts for stars in (1, 5)]
     result = predictions.predict_stars(review_frame(spark, unseen + opinionated(200)), str(tmp_path / "model"))
-    bad, same_bad, good, same_good, unknown, same_unknown = (row.predicted_stars for row in result.orderBy("pos").collect())
+    scores = [row.predicted_stars for row in result.orderBy("pos").collect()]
+    bad, same_bad, good, same_good, unknown, same_unknown = scores
     assert (bad, good, unknown) == (same_bad, same_good, same_unknown)
     assert bad < unknown < good
 
@@ -66,7 +75,8 @@ def test_stars_are_predicted_with_little_or_no_training(spark, tmp_path, trainin
 
 
 def test_text_ratings_track_the_stars(spark, sample):
-    reviews = [row for row in latest_copies(stored(sample.rows)).values() if is_given(row["comment"]) and row["product_url"]]
+    commented = [row for row in latest_copies(stored(sample.rows)).values() if is_given(row["comment"])]
+    reviews = [row for row in commented if row["product_url"] is not None]
     result = predictions.product_text_rating(spark, sample.path)
     expected = [
         {
@@ -96,7 +106,8 @@ def test_helpfulness_ranks_liked_reviews_first(spark, sample):
     def liked(row):
         return int(row["votes_like"]) > 0 if (row["votes_like"] or "").isdigit() else None
 
-    reviews = [row | {"liked": liked(row)} for row in latest_copies(stored(sample.rows)).values() if row["source"] != "az"]
+    counted = [row for row in latest_copies(stored(sample.rows)).values() if row["source"] != "az"]
+    reviews = [row | {"liked": liked(row)} for row in counted]
     result = predictions.helpful_review_model(spark, sample.path)
     assert_rows(result.drop("probability"), [row for row in reviews if row["liked"] is None or not is_early(row)])
 
@@ -108,7 +119,8 @@ def test_helpfulness_ranks_liked_reviews_first(spark, sample):
 @pytest.mark.parametrize("votes", [[], ["0"], ["1", "2"], ["0", "3"]])
 def test_helpfulness_ignores_the_votes_of_scored_reviews_and_needs_no_training(spark, votes):
     unseen = [review(date=LATER, rating=None, votes_like=likes) for likes in ("0", "9", None)]
-    result = predictions.predict_helpfulness(review_frame(spark, unseen + [review(votes_like=likes) for likes in votes]))
+    training = [review(votes_like=likes) for likes in votes]
+    result = predictions.predict_helpfulness(review_frame(spark, unseen + training))
     (probability,) = {row.probability for row in result.collect()}
     assert 0 <= probability <= 1
 

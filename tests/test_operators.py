@@ -48,7 +48,8 @@ def test_lookup_matches_keys_of_different_width_and_never_null(spark):
 
 
 def test_sum_before_carries_across_blocks(rows):
-    summed = with_sum_before(rows, "before", F.col("value"), keys=["key"], block=F.floor(F.col("at") / 16), order=["at"])
+    block = F.floor(F.col("at") / 16)
+    summed = with_sum_before(rows, "before", F.col("value"), keys=["key"], block=block, order=["at"])
     assert_rows(summed, [row | {"before": sum(other["value"] for other in earlier(row))} for row in ROWS])
 
 
@@ -97,14 +98,16 @@ def test_components_of_no_edges(spark):
 def test_similar_sets_miss_no_pair(spark, threshold):
     chance, vocabulary = random.Random(4), [f"w{number}" for number in range(40)]
     bases = [set(chance.sample(vocabulary, size)) for size in range(1, 31)]
-    sets = {frozenset(base ^ set(chance.sample(vocabulary, edits))) for base in bases for edits in (0, 1, 1, 1, 2, 3, 5)}
+    edit_counts = (0, 1, 1, 1, 2, 3, 5)
+    sets = {frozenset(base ^ set(chance.sample(vocabulary, edits))) for base in bases for edits in edit_counts}
     names = {members: " ".join(sorted(members)) for members in sets if members}
     expected = {
         frozenset((names[a], names[b])): len(a & b) / len(a | b)
         for a, b in combinations(names, 2)
         if Fraction(len(a & b), len(a | b)) >= Fraction(str(threshold))
     }
-    found = similar_sets(spark.createDataFrame([(name,) for name in names.values()], "name string"), threshold).collect()
+    frame = spark.createDataFrame([(name,) for name in names.values()], "name string")
+    found = similar_sets(frame, threshold).collect()
     assert len(found) == len(expected) > 20
     assert {frozenset((row.name_a, row.name_b)): row.similarity for row in found} == expected
 

@@ -90,7 +90,8 @@ def test_reports_and_vacuum_work_on_a_written_store(spark, tmp_path):
 
     assert review_count(spark, store.root).first().feed_reviews == 1
     report = store_vacuum(spark, store.root, str(tmp_path / "clean")).drop("source")
-    assert sorted(map(tuple, report.collect())) == [(1, "abandoned", 1, 0), (2, "committed", 3, 1), (3, "pending", 1, 1)]
+    expected = [(1, "abandoned", 1, 0), (2, "committed", 3, 1), (3, "pending", 1, 1)]
+    assert sorted(map(tuple, report.collect())) == expected
     assert stored_days(ReviewStore(spark, str(tmp_path / "clean"))) == stored_days(store) == [(2, 1)]
 
 
@@ -124,7 +125,8 @@ def test_keyed_table_survives_repeats_interruptions_and_snapshots(spark, tmp_pat
         expected |= changes
         if step == 1:
             unfinished = spark.createDataFrame([(1, "never")], schema).write
-            unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/{3:010d}-changes")
+            unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            unfinished.parquet(f"{tmp_path}/0000000003-changes")
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
@@ -140,8 +142,9 @@ def test_merging_the_same_reviews_again_changes_nothing(spark, tmp_path):
 
 
 def test_export_files_are_ordered_plain_csv_and_read_back_exactly(spark, tmp_path):
-    texts = [None, "\0", "﻿x", "#x", "\\N", '""', "productTitle", *ODD_TEXTS]
-    rows = numbered(review(source=source, product_title=text, comment=text) for text in texts * 4 for source in ("hb", "az"))
+    texts = [None, "\0", "\ufeffx", "#x", "\\N", '""', "productTitle", *ODD_TEXTS]
+    cells = [{"product_title": text, "comment": text} for text in texts * 4]
+    rows = numbered(review(source=source, **pair) for pair in cells for source in ("hb", "az"))
     folder = tmp_path / "export"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_csv(spark.createDataFrame(rows[::-1], schemas.REVIEWS), str(folder), rows_per_file=5)
@@ -173,10 +176,12 @@ def test_compaction_keeps_every_row_and_the_file_limit(spark, tmp_path):
 
 def test_sheet_import_writes_reviews_and_quarantine(spark, tmp_path):
     lines = [(1, 1, HEADERS), (1, 2, ["x"] * 15), (1, 3, ["short"]), (1, 4, None), (2, 1, ["y"] * 15)]
-    import_sheets(spark.createDataFrame([(*line[:2], "hb", line[2]) for line in lines], schemas.SHEET_ROWS), str(tmp_path))
+    rows = [(sheet_id, row_no, "hb", cells) for sheet_id, row_no, cells in lines]
+    import_sheets(spark.createDataFrame(rows, schemas.SHEET_ROWS), str(tmp_path))
     assert pq.read_table(tmp_path / "reviews")["comment"].to_pylist() == ["x"]
     quarantine = pq.read_table(tmp_path / "quarantine").to_pylist()
-    assert sorted((row["status"], row["cells"]) for row in quarantine) == [("bad_sheet", ["y"] * 15), ("bad_width", ["short"])]
+    expected = [("bad_sheet", ["y"] * 15), ("bad_width", ["short"])]
+    assert sorted((row["status"], row["cells"]) for row in quarantine) == expected
 
 
 def test_every_landed_line_gets_one_outcome(spark, tmp_path):

@@ -51,8 +51,13 @@ def test_a_late_failure_joins_two_spells(spark, tmp_path):
 
 
 def test_a_review_seen_again_raises_no_second_alert(spark, tmp_path):
-    first = [capture(1, body=hb_page(3, 3, stars=1)), capture(2, body=hb_page(4)), capture(3, 500, body=hb_page(5, stars=1))]
-    alerts = feed(LowStarAlerts(spark, str(tmp_path)), schemas.CAPTURES, first, [capture(4, body=hb_page(3, 6, stars=2))])
+    first = [
+        capture(1, body=hb_page(3, 3, stars=1)),
+        capture(2, body=hb_page(4)),
+        capture(3, 500, body=hb_page(5, stars=1)),
+    ]
+    second = [capture(4, body=hb_page(3, 6, stars=2))]
+    alerts = feed(LowStarAlerts(spark, str(tmp_path)), schemas.CAPTURES, first, second)
     assert sorted((row["date"], row["capture_id"], row["stars"]) for row in alerts) == [
         ("2024-01-03", 1, 1),
         ("2024-01-06", 4, 2),
