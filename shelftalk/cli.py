@@ -38,7 +38,7 @@ def _collect(options: Namespace) -> None:
     if options.store:
         data = with_own_store(spark, options.data, options.store, copy_reviews=True)
     if options.loaded:
-        data = data.using(captures=read_loaded(spark, options.loaded))
+        data = data.using(captures=read_loaded(spark, options.loaded, with_held_back=True))
     policy = Policy(options.lossless, options.allow_rejects)
     if options.follow:
         announced = spark.readStream.schema(schemas.RUNS).parquet(f"{options.data}/runs.parquet")

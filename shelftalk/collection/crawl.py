@@ -36,7 +36,7 @@ class Catalog:
         """The pending runs, with their feed's ``cutoff`` and the parts that their URLs are made of."""
         chosen = self._data.runs.where(F.col("source").isin([site.code for site in self._sites]))
         pending = pending_runs(chosen, self._data.store.checkpoints())
-        feeds = self._data.feeds.join(self._data.sites, "source")
+        feeds = self._data.feeds.join(F.broadcast(self._data.sites), "source")  # one row per site
         return self._keep(feeds.join(pending, ["feed_id", "source"]), "runs")
 
     @cached_property
@@ -48,12 +48,12 @@ class Catalog:
 
     @cached_property
     def listing_pages(self) -> DataFrame:
-        """See :func:`walk.listing_pages`."""
+        """The listing pages that each run needs, with their responses."""
         return self._keep(walk.listing_pages(self.runs, self.pages, self._sites), "listing-pages")
 
     @cached_property
     def products(self) -> DataFrame:
-        """See :func:`walk.products`."""
+        """The variants of all listing entries, with what leads to their reviews."""
         return self._keep(walk.products(self.listing_pages, self.pages, self._sites), "products")
 
 
@@ -66,6 +66,7 @@ class Crawl(Catalog):
     def __init__(self, data: Dataset, sites: Iterable[str] = SITE_CODES, workspace: Workspace | None = None):
         super().__init__(data, sites, workspace)
         self._review_pages: dict[bool, DataFrame] = {}
+        self._outcomes: dict[Policy, DataFrame] = {}
 
     @cached_property
     def _parsed(self) -> DataFrame:
@@ -79,7 +80,7 @@ class Crawl(Catalog):
         return self._keep(index_pages(self._parsed), "pages")
 
     def review_pages(self, policy: Policy = STANDARD) -> DataFrame:
-        """See :func:`walk.review_pages`."""
+        """The review pages that each listed variant needs under the policy, with their responses."""
         if policy.lossless not in self._review_pages:
             needed = walk.review_pages(self.products, self.pages, self._sites, policy.lossless)
             self._review_pages[policy.lossless] = self._keep(needed, "review-pages")
@@ -89,18 +90,19 @@ class Crawl(Catalog):
         """The pages, entries and reviews that the policy meets and cannot use."""
         return find_rejects(self.listing_pages, self.products, self.review_pages(policy))
 
-    def settle(self, policy: Policy = STANDARD) -> DataFrame:
-        """See :meth:`Policy.settle`."""
-        return self._keep(policy.settle(self.runs, self.rejects(policy)), "outcomes")
+    def outcomes(self, policy: Policy = STANDARD) -> DataFrame:
+        """Whether each run ``succeeds`` under the policy, the ``cutoff`` it starts from and the one it leaves."""
+        if policy not in self._outcomes:
+            self._outcomes[policy] = self._keep(policy.settle(self.runs, self.rejects(policy)), "outcomes")
+        return self._outcomes[policy]
 
     def reviews(self) -> DataFrame:
-        """Every review on the pages that standard collection reads, old or new, with its ``feed_id``."""
+        """Every review on the pages that standard collection reads, old or new, also in runs that fail."""
         return _review_rows(self._with_reviews(self.review_pages()))
 
-    def new_reviews(self, policy: Policy = STANDARD, outcomes: DataFrame | None = None) -> DataFrame:
-        """The reviews that the policy keeps. Pass the result of :meth:`settle` if it is at hand."""
-        outcomes = self.settle(policy) if outcomes is None else outcomes
-        successes = outcomes.where("succeeds").select("run_id", "cutoff")
+    def new_reviews(self, policy: Policy = STANDARD) -> DataFrame:
+        """The reviews that the policy keeps."""
+        successes = self.outcomes(policy).where("succeeds").select("run_id", "cutoff")
         pages = self._with_reviews(lookup(self.review_pages(policy), successes, ["run_id"]))
         looked_at = pages.withColumn("reviews", F.slice("reviews", 1, policy.reviews_to_read()))
         return _review_rows(looked_at, "cutoff").where(policy.is_new()).drop("cutoff")

@@ -1,7 +1,6 @@
 """Append the new reviews of pending runs to the store and advance their feeds' cutoffs."""
 
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +10,16 @@ from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.runs import feed_cutoffs, or_first_cutoff, pending_runs
 from shelftalk.sites import SITE_CODES
 from shelftalk.sources.dataset import Dataset
+from shelftalk.sources.store import ReviewStore
 from shelftalk.workspace import Workspace
 
 
-class Staged(NamedTuple):
-    """An attempt whose reviews are written, and the checkpoints that will make them count."""
-
-    attempt: int
-    checkpoints: DataFrame
-
-
-def stage(data: Dataset, workspace: Workspace, sites: Iterable[str] = SITE_CODES, policy: Policy = STANDARD) -> Staged:
-    """Write the quarantine and the new reviews to ``data.store``, which readers do not see yet."""
-    crawl = Crawl(data, sites, workspace)
-    attempt = data.store.begin()
-    outcomes = crawl.settle(policy)
-    data.store.quarantine(attempt, crawl.rejects(policy))
-    data.store.append(attempt, crawl.new_reviews(policy, outcomes))
-    checkpoints = outcomes.where("succeeds").select("run_id", "feed_id", F.col("next_cutoff").alias("cutoff"))
-    return Staged(attempt, checkpoints)
+def stage(crawl: Crawl, store: ReviewStore, attempt: int, policy: Policy = STANDARD) -> DataFrame:
+    """Write an attempt's quarantine and new reviews, and return the checkpoints that would make them count."""
+    store.quarantine(attempt, crawl.rejects(policy))
+    store.append(attempt, crawl.new_reviews(policy))
+    successes = crawl.outcomes(policy).where("succeeds")
+    return successes.select("run_id", "feed_id", F.col("next_cutoff").alias("cutoff"))
 
 
 def ingest(data: Dataset, sites: Iterable[str] = SITE_CODES, policy: Policy = STANDARD) -> int:
@@ -38,9 +28,12 @@ def ingest(data: Dataset, sites: Iterable[str] = SITE_CODES, policy: Policy = ST
     Checkpoints are written last, so the job may be stopped anywhere and simply run again. A run that fails
     stores nothing and is tried again by later calls, until a later run of its feed has been committed.
     """
+    store = data.store
+    attempt = store.begin()
     with Workspace(data.spark) as workspace:
-        attempt, checkpoints = stage(data, workspace, sites, policy)
-        data.store.commit(attempt, checkpoints)
+        crawl = Crawl(data, sites, workspace)
+        if not crawl.runs.isEmpty():
+            store.commit(attempt, stage(crawl, store, attempt, policy))
     return attempt
 
 

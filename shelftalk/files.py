@@ -10,10 +10,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at ``path``."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or Hadoop glob."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -36,9 +36,8 @@ def missed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     ``below_old`` on its page. Both collections are worked out from one parse of the captures.
     """
     crawl = Crawl(Dataset(spark, data_dir))
-    outcomes = crawl.settle(STANDARD)
     in_feed = ["review_id", "feed_id"]
-    kept = select_values(crawl.new_reviews(STANDARD, outcomes), *in_feed).distinct()
+    kept = select_values(crawl.new_reviews(STANDARD), *in_feed).distinct()
     wanted = select_values(crawl.new_reviews(LOSSLESS), *in_feed, *LINEAGE, "source", "review_date")
     missed = lookup(wanted, kept, in_feed, "left_anti")
     cause = (
@@ -47,7 +46,7 @@ def missed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("below_old")
     )
     return (
-        lookup(missed, outcomes.select("run_id", "cutoff"), ["run_id"])
+        lookup(missed, crawl.outcomes(STANDARD).select("run_id", "cutoff"), ["run_id"])
         .join(crawl.review_pages(STANDARD).select(*REVIEW_PAGE, "is_read"), REVIEW_PAGE, "left")
         .select(*LINEAGE, "feed_id", "source", "review_date", cause.alias("cause"))
     )

@@ -82,7 +82,7 @@ def ingest_restart(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """A recovery drill: stop between reviews and checkpoints, start again, and return all stored reviews."""
     stopped = with_own_store(spark, data_dir, store_dir, copy_reviews=True)
     with Workspace(spark) as workspace:
-        stage(stopped, workspace)
+        stage(Crawl(stopped, workspace=workspace), stopped.store, stopped.store.begin())
     restarted = Dataset(spark, data_dir, stopped.store.root)
     ingest(restarted)
     return restarted.store.reviews()
@@ -97,4 +97,4 @@ def ingest_rejects(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def cutoff_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of collection: whether each pending run would succeed, and its cutoff before and after."""
-    return Crawl(Dataset(spark, data_dir)).settle()
+    return Crawl(Dataset(spark, data_dir)).outcomes()

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk import schemas
-from shelftalk.collection.responses import body_chars
 from shelftalk.functions.payloads import json_object
 from shelftalk.operators.groups import lookup
 
@@ -50,7 +49,7 @@ def sort_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
         lookup(_distinct_lines(lines), finished, ["run_id"], "left")
         .select(*_CAPTURE, "raw_line", outcomes)
         .where(F.col("line_count") > 0)
-        .withColumn("body_chars", body_chars() * F.col("line_count"))
+        .withColumn("body_chars", F.zeroifnull(F.length("body")) * F.col("line_count"))
         .withColumn("body", F.when(F.col("outcome") != REPEAT, F.col("body")))
         .fillna(UNKNOWN, ["source", "kind"])
     )
@@ -72,6 +71,11 @@ def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_WRITTEN).parquet(folder)
 
 
-def read_loaded(spark: SparkSession, folder: str) -> DataFrame:
-    """The capture table of a load, ready to be a dataset's ``captures``."""
-    return read_outcomes(spark, folder).where(F.col("outcome") == LOADED).select(*_CAPTURE)
+def read_loaded(spark: SparkSession, folder: str, *, with_held_back: bool = False) -> DataFrame:
+    """The capture table of a load.
+
+    Collection looks only at announced runs. Give it the held-back captures too, and it takes them up as soon
+    as their run is announced.
+    """
+    outcomes = [LOADED, UNFINISHED] if with_held_back else [LOADED]
+    return read_outcomes(spark, folder).where(F.col("outcome").isin(outcomes)).select(*_CAPTURE)

@@ -35,7 +35,7 @@ class ReviewStore:
 
     def is_started(self) -> bool:
         """Whether any attempt has been committed here."""
-        return bool(files.glob(self.spark, f"{self._path('checkpoints')}/attempt=*/*.parquet"))
+        return files.exists(self.spark, f"{self._path('checkpoints')}/attempt=*/*.parquet")
 
     def checkpoints(self) -> DataFrame:
         """The marks of committed runs, each with the ``attempt`` that wrote it."""
@@ -74,7 +74,7 @@ class ReviewStore:
     def begin(self) -> int:
         """Number a new attempt to write."""
         table = self._path("reviews")
-        if files.is_file(self.spark, table) or files.glob(self.spark, f"{table}/*.parquet"):
+        if files.is_file(self.spark, table) or files.exists(self.spark, f"{table}/*.parquet"):
             raise ValueError(f"{table} is a plain table; load it into a new store before adding to it")
         return time.time_ns() // 1000
 

@@ -187,7 +187,8 @@ class _Crawler:
         href = f"{host}/urun/{model}?m={self.pick(1, 2)}"
         self.fetch("product", href, f'<input id="productId" {"" if self.troubled() else f"value={model}"}>')
         for page_no in (1, 2, 3):
-            shown = self.pick("", "iki", "٢") if self.troubled() or page_no > 1 else self.pick(None, "0", "1", "\n02\u00a0")
+            unreadable = self.troubled() or page_no > 1
+            shown = self.pick("", "iki", "٢") if unreadable else self.pick(None, "0", "1", "\n02\u00a0")
             counter = "" if shown is None else f'<span class="pageCount">{shown}</span>'
             body = "".join(self.n11_review() for _ in range(3)) + counter
             self.fetch("reviews", f"{prefix}?page={page_no}&productId={model}", body)

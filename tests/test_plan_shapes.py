@@ -42,6 +42,13 @@ def test_bodies_are_read_once_and_never_shuffled(spark, parsed):
     assert not any("body" in columns for columns in moved)
 
 
+def test_runs_sites_and_page_kinds_reach_the_capture_scan(spark, parsed):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        pushed = scanned(parsed, "PushedFilters")
+    for condition in ("GreaterThanOrEqual(run_id", "EqualTo(source,hb)", "EqualTo(kind,reviews)"):
+        assert condition in pushed
+
+
 def test_the_page_index_reads_no_review_text(parsed):
     read = scanned(index_pages(materialize(parsed, "parsed")), "ReadSchema")
     assert "reviews:array<struct<broken:boolean,review_date:date>>" in read

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shelftalk import schemas
+from shelftalk.collection.crawl import Crawl
 from shelftalk.collection.ingest import ingest, stage
 from shelftalk.collection.policy import LOSSLESS, STANDARD
 from shelftalk.plans.collection.ingestion import ingest_all_sites
@@ -57,8 +58,7 @@ def test_a_restart_replaces_leftovers_even_with_nothing(spark, tmp_path):
     root = str(tmp_path / "store")
     before = hb_feed(tmp_path / "before", (5, [hb_page(4, 3)]), (9, [hb_page(8)]), reviews=numbered([review()]))
     stopped = with_own_store(spark, before.path, root, copy_reviews=True)
-    with Workspace(spark) as workspace:
-        stage(stopped, workspace, ["hb"])
+    stage(Crawl(stopped, ["hb"]), stopped.store, stopped.store.begin())
     assert (stopped.store.written_rows().count(), stored_days(stopped.store)) == (4, [])
 
     after = hb_feed(tmp_path / "after", (5, [hb_page()]), (9, [hb_page(8)]))
@@ -66,6 +66,10 @@ def test_a_restart_replaces_leftovers_even_with_nothing(spark, tmp_path):
     ingest(restarted, ["hb"])
     assert stored_days(restarted.store) == [(2, 8)]
 
+    written = set(Path(root).rglob("*"))
+    ingest(restarted, ["hb"])
+    assert set(Path(root).rglob("*")) == written
+
 
 @pytest.mark.parametrize(
     ("policy", "expected"),
@@ -200,6 +204,7 @@ def test_every_landed_line_gets_one_outcome(spark, tmp_path):
         ("unfinished", "hb", "reviews", 1, 0),
     ]
     assert_rows(read_loaded(spark, folder), [good])
+    assert_rows(read_loaded(spark, folder, with_held_back=True), [good, early])
     assert {row.raw_line for row in read_outcomes(spark, folder).collect()} == {None, *broken}
 
 
