@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelftalk.collection.rejects import review_flaws
 from shelftalk.collection.responses import body, first_answers, is_answer
 from shelftalk.functions.branches import first_case
-from shelftalk.operators.groups import prefilter
+from shelftalk.operators.groups import prefilter, within_span
 from shelftalk.operators.partitions import spread
 from shelftalk.sites.base import PageContent, Site
 
@@ -65,9 +65,7 @@ def parse_pages(captures: DataFrame, runs: DataFrame, sites: Sequence[Site]) ->
     Answers of a few other runs may come along. The walk starts from the runs and so never reaches them.
     """
     page_types = [PageType(site, kind) for site in sites for kind in site.formats]
-    # The span of the runs reaches the scan, which can then skip the files of older runs without reading them.
-    first_run, last_run = runs.agg(F.min("run_id"), F.max("run_id")).first()
-    answers = answers_to_parse(captures.where(F.col("run_id").between(first_run, last_run)), page_types)
+    answers = answers_to_parse(within_span(captures, runs, "run_id"), page_types)
     decoded = decode_pages(prefilter(answers, runs, ["run_id"]), page_types)
     contents = [(page.matches(), page.site.read(page.kind, F.col(page.name))._asdict()) for page in page_types]
 

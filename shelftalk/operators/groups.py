@@ -37,6 +37,15 @@ def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(wanted), short_hash == F.col("wanted_hash"), "left_semi")
 
 
+def within_span(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key lies between the lowest and the highest in ``table``, which is read now.
+
+    Unlike a join, this reaches the scan, which can then skip whole files where the key rises with time.
+    """
+    lowest, highest = table.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def _pick(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -84,12 +84,15 @@ class ReviewStore:
         writer.partitionBy("source").parquet(self._path("reviews", attempt))
 
     def commit(self, attempt: int, checkpoints: DataFrame) -> None:
-        """Mark an attempt's runs as stored.
+        """Mark an attempt's runs as stored, all at once, by renaming a folder that readers ignore.
 
-        A feed's marks share one file, so a commit that is cut short takes all of a feed's runs or none.
+        Object stores rename file by file. A feed's marks share one file, so even there a commit that is cut
+        short takes all of a feed's runs or none.
         """
+        staged = f"{self._path('checkpoints')}/_staged-{attempt}"
         marks = checkpoints.select("run_id", "feed_id", F.col("cutoff").cast("string"))
-        marks.repartition("feed_id").write.parquet(self._path("checkpoints", attempt))
+        marks.repartition("feed_id").write.parquet(staged)
+        files.rename(self.spark, staged, self._path("checkpoints", attempt))
 
     def quarantine(self, attempt: int, rejects: DataFrame) -> None:
         """Record the problems that are not on record yet; a failing run meets the same ones on every retry."""

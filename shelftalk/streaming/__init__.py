@@ -1 +1 @@
-"""Continuous jobs. None uses a watermark, because no row may be dropped for being late."""
+"""Continuous jobs. Unless asked to, none drops a row for being late."""

@@ -5,23 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelftalk.collection.responses import body_chars, first_answers, is_answer, is_failure
-from shelftalk.operators.groups import lookup, prefilter
+from shelftalk.operators.groups import lookup, prefilter, within_span
 from shelftalk.schemas import PAGE
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.streaming.job import StreamJob
 
 BLOCKING_STATUSES = (403, 429)
 
+_RESPONSES = "run_id bigint, url string, capture_id bigint, http_status int, fetched_at timestamp, body_chars bigint"
+_RATES = "source string, window_start timestamp, attempts bigint, failures bigint, blocked bigint, failure_rate double"
+_FAILURES = "run_id bigint, capture_id bigint, source string, url string, fetched_at timestamp"
+_SPELLS = "run_id bigint, started_at timestamp, source string, ended_at timestamp, failures bigint, url_count bigint"
+
 
 class ResponseTracker(StreamJob):
     """Keeps each run's response per URL. An earlier attempt that arrives later takes over the row."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = (
-            "run_id bigint, url string, capture_id bigint, http_status int, fetched_at timestamp, body_chars bigint"
-        )
-        self._responses = KeyedTable(spark, f"{folder}/responses", schema, PAGE)
+        self._responses = KeyedTable(spark, f"{folder}/responses", _RESPONSES, PAGE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         answers = stream.where(is_answer()).select(
@@ -34,28 +36,30 @@ class ResponseTracker(StreamJob):
 
 
 class ErrorRates(StreamJob):
-    """Keeps each site's failed and blocked attempts per sliding window."""
+    """Keeps each site's failed and blocked attempts per hour, in windows that start every 15 minutes.
+
+    Every attempt counts however late it comes, so state grows for ever. A ``max_lateness`` such as
+    ``"2 days"`` lets Spark forget older state, and ignore attempts that come later than that.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, length: str = "1 hour", step: str = "15 minutes"):
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
         super().__init__(spark, folder)
-        self._window = (length, step)
-        schema = (
-            "source string, window_start timestamp, attempts bigint, failures bigint, blocked bigint, "
-            "failure_rate double"
-        )
-        self._rates = KeyedTable(spark, f"{folder}/rates", schema, ["source", "window_start"])
+        self._max_lateness = max_lateness
+        self._rates = KeyedTable(spark, f"{folder}/rates", _RATES, ["source", "window_start"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        attempts = stream.select("capture_id", "source", "http_status", "fetched_at")
+        if self._max_lateness:
+            attempts = attempts.withWatermark("fetched_at", self._max_lateness)
         rates = (
-            stream.select("capture_id", "source", "http_status", "fetched_at")
-            .dropDuplicates(["capture_id"])
-            .withColumn("window_start", F.window("fetched_at", *self._window)["start"])
-            .groupBy("source", "window_start")
+            attempts.dropDuplicates(["capture_id", "fetched_at"])
+            .groupBy("source", F.window("fetched_at", "1 hour", "15 minutes"))
             .agg(
                 F.count("*").alias("attempts"),
                 F.count_if(is_failure()).alias("failures"),
                 F.count_if(F.col("http_status").isin(*BLOCKING_STATUSES)).alias("blocked"),
             )
+            .select("source", F.col("window.start").alias("window_start"), "attempts", "failures", "blocked")
             .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
         )
         return self._rates.stream_writer(rates)
@@ -102,13 +106,9 @@ class OutageDetector(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60, min_failures: int = 3):
         super().__init__(spark, folder)
         self._gap_seconds, self._min_failures = gap_seconds, min_failures
-        failure = "run_id bigint, capture_id bigint, source string, url string, fetched_at timestamp"
-        spell = (
-            "run_id bigint, started_at timestamp, source string, ended_at timestamp, failures bigint, url_count bigint"
-        )
-        self._failures = KeyedTable(spark, f"{folder}/failures", failure, ["run_id", "capture_id"])
+        self._failures = KeyedTable(spark, f"{folder}/failures", _FAILURES, ["run_id", "capture_id"])
         # Spells only grow and merge, so replacing all of a run's rows never leaves a stale one behind.
-        self._spells = KeyedTable(spark, f"{folder}/spells", spell, ["run_id"])
+        self._spells = KeyedTable(spark, f"{folder}/spells", _SPELLS, ["run_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         failures = stream.where(is_failure()).select("run_id", "capture_id", "source", "url", "fetched_at")
@@ -116,7 +116,7 @@ class OutageDetector(StreamJob):
 
     def _add(self, failures: DataFrame, _batch_id: int) -> None:
         added = self._failures.upsert(failures.distinct())
-        related = prefilter(self._failures.read(), added, ["run_id"])
+        related = prefilter(within_span(self._failures.read(), added, "run_id"), added, ["run_id"])
         self._spells.upsert(failure_spells(related, self._gap_seconds, self._min_failures))
 
     def result(self) -> DataFrame:

@@ -20,6 +20,13 @@ from shelftalk.sources.dataset import Dataset
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.streaming.job import StreamJob
 
+_ALERTS = "product_key string, buyer_name string, date string, comment string, capture_id bigint, stars int"
+_LATEST_COPIES = "review_id binary, source string, product_key string, stars int, review_date date"
+_RATINGS = (
+    "source string, product_key string, review_count bigint, rated_count bigint, mean_stars double, "
+    "newest_review_date date"
+)
+
 
 class RunCollector(StreamJob):
     """Collects runs into a dataset's store as they are announced, each feed's in ``run_id`` order.
@@ -49,7 +56,6 @@ class LowStarAlerts(StreamJob):
     """
 
     page_type = PageType(ALL_SITES["hb"], REVIEWS)
-    _ALERT = "product_key string, buyer_name string, date string, comment string, capture_id bigint, stars int"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         page = self.page_type
@@ -65,7 +71,7 @@ class LowStarAlerts(StreamJob):
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._ALERT).parquet(*files.glob(self.spark, f"{self.folder}/alerts"))
+        return self.spark.read.schema(_ALERTS).parquet(*files.glob(self.spark, f"{self.folder}/alerts"))
 
 
 class LiveRatings(StreamJob):
@@ -77,11 +83,8 @@ class LiveRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        product = "source string, product_key string"
-        review = f"review_id binary, {product}, stars int, review_date date"
-        rating = f"{product}, review_count bigint, rated_count bigint, mean_stars double, newest_review_date date"
-        self._reviews = KeyedTable(spark, f"{folder}/reviews", review, ["review_id", *PRODUCT])
-        self._ratings = KeyedTable(spark, f"{folder}/ratings", rating, PRODUCT)
+        self._reviews = KeyedTable(spark, f"{folder}/reviews", _LATEST_COPIES, ["review_id", *PRODUCT])
+        self._ratings = KeyedTable(spark, f"{folder}/ratings", _RATINGS, PRODUCT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         copies = select_values(having_product(stream), "review_id", *PRODUCT, "stars", "review_date", *LINEAGE)

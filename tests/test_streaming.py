@@ -39,6 +39,13 @@ def test_error_rates_count_repeats_once_and_keep_very_late_rows(spark, tmp_path)
     assert len(rates) == 8
 
 
+def test_error_rates_can_be_told_to_ignore_very_late_rows(spark, tmp_path):
+    year = 365 * 86_400
+    batches = [capture(1, seconds=year)], [capture(2, seconds=year)], [capture(3), capture(1, seconds=year)]
+    rates = feed(ErrorRates(spark, str(tmp_path), max_lateness="2 days"), schemas.CAPTURES, *batches)
+    assert [row["attempts"] for row in rates] == [2, 2, 2, 2]
+
+
 def test_a_late_failure_joins_two_spells(spark, tmp_path):
     def failures(*seconds):
         return [capture(int(second), 503, second, url=f"u{second > 100}") for second in seconds]
