@@ -5,8 +5,8 @@ Words of praise or blame also keep company, so they are set aside first: they ar
 have an unusual spread of stars. Filler belongs to no theme, because it goes with nothing in particular once
 the length of comments is allowed for.
 
-Spark makes one pass for the word statistics and one for the words' correlations. Only that matrix, whose size
-the vocabulary fixes, is clustered locally.
+Spark works out the word statistics and the words' correlations over all comments, without iterating. Only
+that matrix, whose size the vocabulary fixes, is clustered locally.
 """
 
 from typing import NamedTuple
@@ -37,6 +37,9 @@ class ThemeSettings(NamedTuple):
     min_correlation: float = 0.1
 
 
+DEFAULT_SETTINGS = ThemeSettings()
+
+
 class Themes(NamedTuple):
     """The words of each theme, most used first. Themes are numbered from 1, most written about first."""
 
@@ -61,16 +64,18 @@ def _subject_words(comments: DataFrame, settings: ThemeSettings) -> dict[str, in
     stars = F.col("stars")
     histogram = [F.count_if(stars == value) for value in STARS]
     overall = comments.agg(*histogram).first()
+    usual_shares = [count / max(sum(overall), 1) for count in overall]
     rated = F.count(stars)
-    gaps = (F.abs(F.try_divide(seen, rated) - usual / max(sum(overall), 1)) for seen, usual in zip(histogram, overall))
+    gaps = (F.abs(F.try_divide(seen, rated) - usual) for seen, usual in zip(histogram, usual_shares, strict=True))
     # A rare word strays from the overall spread by chance alone, by about one over the root of its count.
     distance = sum(gaps) / 2 - F.try_divide(F.lit(1), F.sqrt(rated))
     subjects = (
         comments.select(stars, F.explode(F.array_distinct("words")).alias("word"))
+        .where(F.col("word").rlike(_SUBJECT_WORD))
         .groupBy("word")
         .agg(F.count("*").alias("comments"), F.zeroifnull(distance).alias("distance"))
         .where(F.col("comments") >= settings.min_comments_per_word)
-        .where(F.when(F.col("distance") < settings.opinion_distance, F.col("word").rlike(_SUBJECT_WORD)))
+        .where(F.col("distance") < settings.opinion_distance)
         .orderBy(F.desc("comments"), "word")
     )
     return {row.word: row.comments for row in subjects.take(settings.vocabulary_size)}
@@ -101,7 +106,7 @@ def _average_linkage(similarity: np.ndarray, least: float) -> list[list[int]]:
     return [sorted(group) for group in groups.values()]
 
 
-def find_themes(comments: DataFrame, settings: ThemeSettings = ThemeSettings()) -> Themes:
+def find_themes(comments: DataFrame, settings: ThemeSettings = DEFAULT_SETTINGS) -> Themes:
     """Discover themes from the array column ``words`` and the nullable ``stars``. Few comments may have none."""
     # A text that a campaign posted many times would make a theme of its own words.
     comments = materialize(comments.groupBy("words").agg(F.max("stars").alias("stars")), "distinct-comments")

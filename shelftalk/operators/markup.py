@@ -11,9 +11,10 @@ from bisect import bisect_right
 from collections import defaultdict
 from functools import lru_cache
 from html import unescape
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What lies between a page's texts: a comment, a whole script or style, a start tag, or any other tag.
 _MARKUP = re.compile(
     r"""(<(?: !--.*?(?:-->|\Z)
             | script(?=[\s/>]).*?(?:</script\s*>|\Z)
@@ -52,7 +53,7 @@ class Field(NamedTuple):
     """What to read from the element reached by taking the first match at each step of ``path``."""
 
     path: tuple[Element, ...]
-    reads: str
+    reads: Literal["text", "attribute", "exists"]
     attribute: str | None = None
 
 
@@ -64,6 +65,14 @@ class Layout(NamedTuple):
     record_fields: dict[str, Field] | None = None
 
 
+class _Tag(NamedTuple):
+    name: str
+    closes: bool
+    has_children: bool
+    attributes: dict[str, str]
+    selected_by: tuple[Element, ...]
+
+
 class PageReader:
     """Reads one layout from pages, with a single pass over each page however many fields there are."""
 
@@ -74,18 +83,17 @@ class PageReader:
         # A site's pages repeat the same few tags, so nearly every tag is answered from this cache.
         self._tag = lru_cache(maxsize=2048)(self._read_tag)
 
-    def _read_tag(self, markup: str) -> tuple:
-        """A piece of markup as (name, closes, has children, attributes, matching selectors)."""
+    def _read_tag(self, markup: str) -> _Tag:
         head = _TAG_NAME.match(markup)
         name, at, attributes = head[2].lower(), head.end(), {}
         if head[1] or not name[:1].isalpha():
-            return name, bool(head[1]), False, attributes, ()
+            return _Tag(name, closes=bool(head[1]), has_children=False, attributes={}, selected_by=())
         while found := _ATTRIBUTE.match(markup, at):
             attributes[found[1].lower()] = unescape(found[2] or found[3] or found[4] or "")
             at = found.end()
         is_leaf = name in _VOID_TAGS or name in ("script", "style") or markup.endswith("/>", at)
         matched = tuple(selector for selector in self._selectors if selector.matches(name, attributes))
-        return name, False, not is_leaf, attributes, matched
+        return _Tag(name, closes=False, has_children=not is_leaf, attributes=attributes, selected_by=matched)
 
     def read(self, html: str) -> dict:
         """The page's fields, with those of its records under the key ``records``."""
@@ -93,7 +101,7 @@ class PageReader:
         texts, tags = pieces[::2], list(map(self._tag, pieces[1::2]))
         starts, ends = self._index(tags)
 
-        def value(field: Field, at: int):
+        def value(field: Field, at: int) -> str | bool | None:
             for step in field.path:
                 found = starts[step]
                 following = bisect_right(found, at)
@@ -102,7 +110,7 @@ class PageReader:
                 at = found[following]
             if field.reads == "text":
                 return "".join(map(unescape, texts[at + 1 : ends[at] + 1]))
-            return True if field.reads == "exists" else tags[at][3].get(field.attribute)
+            return True if field.reads == "exists" else tags[at].attributes.get(field.attribute)
 
         page = {name: value(field, -1) for name, field in self._layout.fields.items()}
         if self._layout.record:
@@ -110,7 +118,7 @@ class PageReader:
             page["records"] = [{name: value(field, at) for name, field in fields} for at in starts[self._layout.record]]
         return page
 
-    def _index(self, tags: list[tuple]) -> tuple[dict[Element, list[int]], list[int]]:
+    def _index(self, tags: list[_Tag]) -> tuple[dict[Element, list[int]], list[int]]:
         """Where each selector's matches start and where each element ends. Position -1 is the whole page."""
         starts = {selector: [] for selector in self._selectors}
         ends = [len(tags)] * (len(tags) + 1)

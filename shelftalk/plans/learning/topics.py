@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftalk.functions.text import words
 from shelftalk.models.comments import tokenized_comments
 from shelftalk.models.stars import fit_star_model, predicted_stars, with_terms
-from shelftalk.models.themes import Themes, ThemeSettings, find_themes
+from shelftalk.models.themes import DEFAULT_SETTINGS, Themes, ThemeSettings, find_themes
 from shelftalk.records import having_product
 from shelftalk.schemas import LINEAGE, PRODUCT
 from shelftalk.sources.store import stored_reviews
@@ -15,7 +15,7 @@ from shelftalk.workspace import materialize
 _CLAUSE_BREAK = r"[.,;!?\r\n]+"
 
 
-def assign_topics(reviews: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
+def assign_topics(reviews: DataFrame, settings: ThemeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Discover themes, and give each review with a comment the one whose words it uses most.
 
     ``topic_words`` are that theme's typical words and ``topic_share`` its part of the comment's theme words.
@@ -69,7 +69,7 @@ def aspect_passages(comments: DataFrame, themes: Themes) -> DataFrame:
     )
 
 
-def rate_aspects(reviews: DataFrame, settings: ThemeSettings = ThemeSettings()) -> DataFrame:
+def rate_aspects(reviews: DataFrame, settings: ThemeSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Rate each product from 1 to 5 on every discovered theme that its comments mention.
 
     Each passage is scored from its own words, so "delivery was great, the motor is awful" raises one aspect

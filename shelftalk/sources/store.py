@@ -8,7 +8,7 @@
 
 Every attempt to add reviews writes folders of its own, and a row counts only once the same attempt has
 marked its run. A restart therefore replaces whatever a stopped attempt left, even with nothing, and no file
-is ever rewritten or removed. Use one writer per site at a time.
+is ever rewritten or removed. Use one writer per site at a time; one that was overtaken is refused its commit.
 
 Plain ``reviews.parquet`` and ``checkpoints.parquet`` tables read as a store that cannot be appended to.
 """
@@ -92,6 +92,8 @@ class ReviewStore:
         staged = f"{self._path('checkpoints')}/_staged-{attempt}"
         marks = checkpoints.select("run_id", "feed_id", F.col("cutoff").cast("string"))
         marks.repartition("feed_id").write.parquet(staged)
+        if self.is_started() and self._is_overtaken(marks):
+            raise RuntimeError(f"another writer committed some of these runs to {self.root} first; collect again")
         files.rename(self.spark, staged, self._path("checkpoints", attempt))
 
     def quarantine(self, attempt: int, rejects: DataFrame) -> None:
@@ -109,6 +111,10 @@ class ReviewStore:
             self.append(attempt, reviews)
         self.commit(attempt, checkpoints)
 
+    def _is_overtaken(self, marks: DataFrame) -> bool:
+        latest = self.checkpoints().groupBy("feed_id").agg(F.max("run_id").alias("last_run_id"))
+        return not marks.join(latest, "feed_id").where(F.col("run_id") <= F.col("last_run_id")).isEmpty()
+
     def _marks(self) -> DataFrame:
         return self.checkpoints().select(*_MARK, "feed_id").distinct()
 
@@ -124,5 +130,7 @@ class ReviewStore:
 
 
 def stored_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """The committed reviews of the store at ``root``."""
+    """The committed reviews under ``root``. The folder must exist, lest a wrong path give an empty report."""
+    if not files.exists(spark, root):
+        raise FileNotFoundError(root)
     return ReviewStore(spark, root).reviews()

@@ -11,8 +11,8 @@ from tests.support.tables import Tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward-1,sf0.01",
-        help="comma-separated inputs to run the jobs on: folders under TEST_DATA_DIR, awkward-<seed> or empty",
+        default="sf0.01+awkward-1",
+        help="comma-separated inputs: a folder under TEST_DATA_DIR, awkward-<seed>, <folder>+awkward-<seed> or empty",
     )
 
 
@@ -51,12 +51,17 @@ def data_root():
 @pytest.fixture(scope="session")
 def tables(request, data_root, tmp_path_factory):
     """Each of the inputs chosen with --tables."""
-    kind, _, seed = request.param.partition("-")
-    if kind == "awkward":
-        return Tables.write(tmp_path_factory.mktemp(kind), **awkward_tables(int(seed)))
-    if kind == "empty":
-        return Tables.write(tmp_path_factory.mktemp(kind))
-    return Tables(data_root / request.param)
+    folder = tmp_path_factory.mktemp("tables")
+    if request.param == "empty":
+        return Tables.write(folder)
+    name, generated, seed = request.param.partition("awkward-")
+    if not generated:
+        return Tables(data_root / name)
+    if not name:
+        return Tables.write(folder, **awkward_tables(int(seed)))
+    given = Tables(data_root / name.removesuffix("+")).rows
+    extra = awkward_tables(int(seed), given["sites"]) | {"sites": []}
+    return Tables.write(folder, **{table: rows + extra[table] for table, rows in given.items()})
 
 
 @pytest.fixture(scope="session")

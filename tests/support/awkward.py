@@ -35,10 +35,9 @@ class _Crawler:
         self.chance, self.pick = chance, lambda *options: chance.choice(options)
         self.captures, self._ids = [], count(1)
 
-    def crawl(self, run, listing_url, trouble):
+    def crawl(self, run, site, listing_url, trouble):
         self.run, self.trouble = run, trouble
         self.clock = datetime.combine(run["run_date"], datetime.min.time(), UTC) + timedelta(hours=23, minutes=50)
-        site = next(site for site in SITES if site["source"] == run["source"])
         getattr(self, run["source"])(listing_url, site["host"], site["review_prefix"])
 
     def troubled(self):
@@ -274,13 +273,14 @@ _PAGES = [
 ]
 
 
-def awkward_tables(seed):
+def awkward_tables(seed, sites=SITES):
     """The rows of every table. Feeds have untroubled and troubled runs, and odd checkpoints."""
     chance, run_ids = random.Random(seed), count(1)
     crawler = _Crawler(chance)
     feeds, runs, checkpoints, reviews = [], [], [], []
     for feed_id in range(16):
-        source = SITES[feed_id % 4]["source"]
+        site = sites[feed_id % 4]
+        source = site["source"]
         listing_url = f"https://{source}.example/s?q=%C3%{feed_id}"
         feeds.append({"feed_id": feed_id, "source": source, "listing_url": listing_url})
         day, committed = _FIRST_DAY, [(), (0, 2), (0, 1), ()][feed_id // 4]
@@ -295,15 +295,15 @@ def awkward_tables(seed):
                 cutoff = chance.choice([str(day)] * 6 + ["2023-12-01", "2024-01-01", "", None, f"{day} ", "2023-13-01"])
                 checkpoints += [{**run, "cutoff": cutoff}] * chance.choice([1, 2])
             if number > 0:
-                crawler.crawl(run, listing_url, trouble=chance.choice([0, 0, 0, 0.02, 0.2]))
+                crawler.crawl(run, site, listing_url, trouble=chance.choice([0, 0, 0, 0.02, 0.2]))
     chance.shuffle(crawler.captures)
     return {
-        "sites": SITES,
+        "sites": sites,
         "feeds": feeds,
         "runs": runs,
         "checkpoints": checkpoints,
         "captures": crawler.captures,
         "reviews": reviews,
         "sheet_rows": _sheet_rows(chance),
-        "pages": [{"page_id": at, "url": "https://web.example", "html": html} for at, html in enumerate(_PAGES)],
+        "pages": [{"page_id": -at, "url": "https://web.example", "html": html} for at, html in enumerate(_PAGES, 1)],
     }

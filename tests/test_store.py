@@ -22,7 +22,7 @@ from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.landing import load_captures, read_loaded, read_outcomes
 from shelftalk.sources.sheets import import_sheets
-from shelftalk.sources.store import ReviewStore
+from shelftalk.sources.store import ReviewStore, stored_reviews
 from shelftalk.sources.tables import publish
 from shelftalk.workspace import Workspace, shared_root
 from tests.support.awkward import HEADERS, ODD_TEXTS
@@ -39,7 +39,8 @@ def test_a_missing_store_is_empty_with_the_full_schema(spark, tmp_path):
     store = ReviewStore(spark, str(tmp_path / "nothing"))
     assert (store.reviews().columns, store.reviews().count()) == (schemas.REVIEW_COLUMNS, 0)
     assert store.checkpoints().isEmpty()
-    assert not (tmp_path / "nothing").exists()
+    with pytest.raises(FileNotFoundError):
+        stored_reviews(spark, store.root)
 
 
 def test_a_second_call_appends_nothing_and_the_given_tables_stay(spark, tmp_path):
@@ -99,6 +100,17 @@ def test_reports_and_vacuum_work_on_a_written_store(spark, tmp_path):
     assert stored_days(ReviewStore(spark, str(tmp_path / "clean"))) == stored_days(store) == [(2, 1)]
 
 
+def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
+    store, marks = ReviewStore(spark, str(tmp_path)), spark.createDataFrame([(1, 1, None)], schemas.CHECKPOINTS)
+    slow, fast = store.begin(), store.begin()
+    for attempt in (slow, fast):
+        store.append(attempt, review_frame(spark, [review()]))
+    store.commit(fast, marks)
+    with pytest.raises(RuntimeError, match="another writer"):
+        store.commit(slow, marks)
+    assert stored_days(store) == [(1, 1)]
+
+
 def test_appends_keep_files_within_the_row_limit(spark, tmp_path):
     store = ReviewStore(spark, str(tmp_path), rows_per_file=501)
     store.append(store.begin(), review_frame(spark, [review()] * 1100).coalesce(1))
