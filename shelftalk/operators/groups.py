@@ -26,6 +26,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece_rows: int = 64) -> DataFrame:
+    """An inner join for keys that may be hot on both sides, whose result would swamp the task of that key.
+
+    A key's right rows are salted into pieces of about ``piece_rows``, and its left rows are repeated for each
+    piece. Every matching pair still appears once, and ordinary keys stay in one piece.
+    """
+    pieces = F.col("pieces")
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
+    salted = lookup(right, sizes, keys).withColumn("piece", F.pmod(F.xxhash64(*right.columns), pieces))
+    repeated = lookup(left, sizes, keys).withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    # Only a shuffle deals the pieces out; a broadcast would leave them in the task that made them.
+    return repeated.join(salted.hint("merge"), [*keys, "pieces", "piece"]).drop("pieces", "piece")
+
+
 def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep all rows whose key is in ``table``, and all rows of a few other keys, without shuffling ``rows``.
 

@@ -1,10 +1,11 @@
-"""An exact Jaccard self-join of word sets.
+"""An exact Jaccard self-join of word sets that never compares all sets with a word in common.
 
-Sets are ordered rarest word first. Two sets that overlap enough must then share two words among their first
-few (the generalised prefix filter of Wang, Li and Feng, SIGMOD 2012), so only sets with such a word pair in
-common are compared. Words that most sets have bring no candidates together, and no match is missed.
+A short set can only be similar to a set that contains it, so those pairs come from an equi-join on subsets,
+which has no false candidates. Longer sets are ordered rarest word first; two that overlap enough must then share
+two words among their first few (the generalised prefix filter of Wang, Li and Feng, SIGMOD 2012).
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +16,71 @@ from shelftalk.operators.groups import lookup
 from shelftalk.workspace import materialize
 
 
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of different sets whose Jaccard similarity is at least ``threshold``, between 0.5 and 1.
+
+    ``sets`` holds each set once, as its sorted words joined by spaces in the column ``name``.
+    Returns ``name_a``, ``name_b`` and ``similarity``, one row per unordered pair.
+    """
+    least = Fraction(str(threshold))
+    if not Fraction(1, 2) < least < 1:
+        raise ValueError(f"the threshold must be above 0.5 and below 1; got {threshold}")
+    # Up to this size, swapping a single word already takes a set below the threshold.
+    short = math.ceil((1 + least) / (1 - least)) - 1
+    sized = sets.select("name", F.split("name", " ").alias("words")).withColumn("size", F.size("words"))
+    return _subset_pairs(sized, least, short).unionByName(_overlapping_pairs(sized.where(F.col("size") > short), least))
+
+
+def _reaches(shared: Column, either: Column, least: Fraction) -> Column:
+    return shared * least.denominator >= either * least.numerator
+
+
+def _subset_pairs(sets: DataFrame, least: Fraction, short: int) -> DataFrame:
+    """The pairs whose smaller set is short. It is then the larger one without one or, at most, two words."""
+    size, first, second = F.col("size"), F.col("first"), F.col("second")
+    rest = F.array_except("words", F.array(first, second))
+    second_choices = F.when(_reaches(size - 2, size, least), F.col("words")).otherwise(F.array(first))
+    subsets = (
+        sets.where(size <= short + 2)
+        .withColumn("first", F.explode("words"))
+        .withColumn("second", F.explode(second_choices))
+        .where((first <= second) & (F.size(rest) <= short) & _reaches(F.size(rest), size, least))
+        .select(F.array_join(rest, " "), "name", F.size(rest) / size)
+        .toDF("name_a", "name_b", "similarity")
+    )
+    return lookup(subsets, sets.select(F.col("name").alias("name_a")), ["name_a"], "left_semi")
+
+
+def _overlapping_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs among long sets: candidates that share a signature, checked word by word."""
+    ordered = materialize(_rarest_first(sets), "word-sets")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    pairs = (
+        _signatures(ordered, 2 * least / (1 + least))
+        .toDF("signature", "id_a", "size_a")
+        .join(_signatures(ordered, least).toDF("signature", "id_b", "size_b"), "signature")
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
+        .where(_reaches(size_a, size_b, least))
+        .select("id_a", "id_b")
+        .distinct()
+    )
+    for side in ("a", "b"):
+        pairs = lookup(pairs, ordered.select("id", "words").toDF(f"id_{side}", f"words_{side}"), [f"id_{side}"])
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    either = F.size("words_a") + F.size("words_b") - shared
+    names = (F.array_join(F.sort_array(f"words_{side}"), " ").alias(f"name_{side}") for side in ("a", "b"))
+    return pairs.where(_reaches(shared, either, least)).select(*names, (shared / either).alias("similarity"))
+
+
 def _rarest_first(sets: DataFrame) -> DataFrame:
     """Each set's ``id``, ``size`` and ``words``, the latter ordered by how few sets have them."""
-    members = sets.select(digest(F.col("name")).alias("id"), F.explode(F.split("name", " ")).alias("word"))
+    members = sets.select(digest(F.col("name")).alias("id"), "size", F.explode("words").alias("word"))
     frequency = members.groupBy("word").agg(F.count("*").alias("sets"))
     in_order = F.sort_array(F.collect_list(F.struct("sets", "word")))["word"]
-    return lookup(members, frequency, ["word"]).groupBy("id").agg(in_order.alias("words"), F.count("*").alias("size"))
+    return lookup(members, frequency, ["word"]).groupBy("id", "size").agg(in_order.alias("words"))
 
 
-def _signatures(ordered: DataFrame, least_shared: Fraction, side: str) -> DataFrame:
+def _signatures(ordered: DataFrame, least_shared: Fraction) -> DataFrame:
     """The word pairs of which a set shares at least one with any set that has this fraction of its words."""
     size = F.col("size")
     overlap = F.ceil(size * least_shared.numerator / least_shared.denominator)
@@ -31,37 +88,5 @@ def _signatures(ordered: DataFrame, least_shared: Fraction, side: str) -> DataFr
         ordered.select("id", size, F.slice("words", 1, (size - overlap + 2).cast("int")).alias("prefix"))
         .select("*", F.posexplode("prefix").alias("at", "first"))
         .select("*", F.explode(F.slice("prefix", F.col("at") + 2, F.size("prefix"))).alias("second"))
-        .select(F.xxhash64("first", "second").alias("signature"), F.col("id").alias(side), size.alias(f"{side}_size"))
-    )
-
-
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of different sets whose Jaccard similarity is at least ``threshold``, which must exceed 0.5.
-
-    ``sets`` holds each set once, as its sorted words joined by spaces in the column ``name``.
-    Returns ``name_a``, ``name_b`` and ``similarity``, one row per unordered pair.
-    """
-    least = Fraction(str(threshold))
-    if not Fraction(1, 2) < least <= 1:
-        raise ValueError(f"the threshold must be above 0.5 and at most 1; got {threshold}")
-    ordered = materialize(_rarest_first(sets), "word-sets")
-    small_size, large_size = F.col("small_size"), F.col("large_size")
-    pairs = (
-        _signatures(ordered, 2 * least / (1 + least), "small")
-        .join(_signatures(ordered, least, "large"), "signature")
-        .where((small_size < large_size) | ((small_size == large_size) & (F.col("small") < F.col("large"))))
-        .where(small_size * least.denominator >= large_size * least.numerator)
-        .select("small", "large")
-        .distinct()
-    )
-    for side in ("small", "large"):
-        pairs = lookup(pairs, ordered.select(F.col("id").alias(side), F.col("words").alias(f"{side}_words")), [side])
-
-    def name(words: str) -> Column:
-        return F.array_join(F.sort_array(words), " ")
-
-    shared = F.size(F.array_intersect("small_words", "large_words"))
-    either = F.size("small_words") + F.size("large_words") - shared
-    return pairs.where(shared * least.denominator >= either * least.numerator).select(
-        name("small_words").alias("name_a"), name("large_words").alias("name_b"), (shared / either).alias("similarity")
+        .select(F.xxhash64("first", "second").alias("signature"), "id", size)
     )

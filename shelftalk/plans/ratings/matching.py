@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftalk.functions.cells import given
 from shelftalk.functions.text import word_set
 from shelftalk.operators.components import connected_components
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.groups import lookup, salted_join
 from shelftalk.operators.similarity import similar_sets
 from shelftalk.records import distinct_reviews, having_product, product_titles, select_values
 from shelftalk.schemas import PRODUCT
@@ -70,7 +70,7 @@ def match_products(reviews: DataFrame, threshold: float = 0.8) -> DataFrame:
     wanted = lookup(products.toDF("source_a", "product_key_a", "name_a"), links, ["name_a"]).withColumn(
         "source_b", F.explode(later_sites)
     )
-    return lookup(wanted, products.toDF("source_b", "product_key_b", "name_b"), ["name_b", "source_b"]).select(
+    return salted_join(wanted, products.toDF("source_b", "product_key_b", "name_b"), ["name_b", "source_b"]).select(
         "source_a", "product_key_a", "source_b", "product_key_b", "similarity"
     )
 

@@ -43,5 +43,5 @@ def stream_low_star_alerts(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_product_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product's rating, kept current while the stored reviews arrive in any order."""
-    job = LiveRatings(spark, output_dir or new_location(spark, "live-ratings"))
-    return job.replay(Dataset(spark, data_dir).store.reviews())
+    store = Dataset(spark, data_dir).store
+    return LiveRatings(store, output_dir or new_location(spark, "live-ratings")).replay(store.written_rows())

@@ -10,6 +10,15 @@ from shelftalk import schemas
 from shelftalk.sources.store import ReviewStore
 from shelftalk.workspace import new_location
 
+_SCHEMAS = {
+    "sites": schemas.SITES,
+    "feeds": schemas.FEEDS,
+    "runs": schemas.RUNS,
+    "captures": schemas.CAPTURES,
+    "sheet_rows": schemas.SHEET_ROWS,
+    "pages": schemas.PAGES,
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -25,6 +34,8 @@ class Dataset:
 
     def using(self, **tables: DataFrame) -> Self:
         """The same dataset with some tables taken from elsewhere, such as a catalog or a micro-batch."""
+        if unknown := tables.keys() - _SCHEMAS.keys():
+            raise ValueError(f"only {', '.join(_SCHEMAS)} can be substituted; got {sorted(unknown)}")
         return replace(self, substitutes={**self.substitutes, **tables})
 
     @property
@@ -35,37 +46,37 @@ class Dataset:
     @property
     def sites(self) -> DataFrame:
         """The host and review URL prefix of each marketplace."""
-        return self._table("sites", schemas.SITES)
+        return self._table("sites")
 
     @property
     def feeds(self) -> DataFrame:
         """The tracked listings."""
-        return self._table("feeds", schemas.FEEDS)
+        return self._table("feeds")
 
     @property
     def runs(self) -> DataFrame:
         """The finished crawls of each feed."""
-        return self._table("runs", schemas.RUNS)
+        return self._table("runs")
 
     @property
     def captures(self) -> DataFrame:
         """Every fetch attempt, with its status and body."""
-        return self._table("captures", schemas.CAPTURES)
+        return self._table("captures")
 
     @property
     def sheet_rows(self) -> DataFrame:
         """The lines of the spreadsheets that were kept before the store."""
-        return self._table("sheet_rows", schemas.SHEET_ROWS)
+        return self._table("sheet_rows")
 
     @property
     def pages(self) -> DataFrame:
         """Web pages from outside the marketplaces."""
-        return self._table("pages", schemas.PAGES)
+        return self._table("pages")
 
-    def _table(self, name: str, schema: str) -> DataFrame:
+    def _table(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
 
 def with_own_store(

@@ -45,6 +45,10 @@ class ReviewStore:
         """Every review row on disk with its ``attempt``, leftovers of stopped attempts included."""
         return self._read("reviews", schemas.REVIEWS)
 
+    def stream_rows(self) -> DataFrame:
+        """The :meth:`written_rows` of a started store as a stream."""
+        return self.spark.readStream.schema(self.written_rows().schema).parquet(self._path("reviews"))
+
     def live_rows(self) -> DataFrame:
         """The written rows, less those that another attempt has replaced by committing their run."""
         marks = self._marks().select("run_id", F.col("attempt").alias("committed_by"))
@@ -56,6 +60,10 @@ class ReviewStore:
         rows = self.written_rows()
         if attempt is not None:
             rows = rows.where(F.col("attempt") == attempt)
+        return self.committed(rows)
+
+    def committed(self, rows: DataFrame) -> DataFrame:
+        """Those of the :meth:`written_rows`, at rest or as a stream, that the present checkpoints make count."""
         return lookup(rows, self.checkpoints(), _MARK, "left_semi").select(*schemas.REVIEW_COLUMNS)
 
     def reviews_with_feed(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +18,7 @@ from shelftalk.sites import ALL_SITES, SITE_CODES
 from shelftalk.sites.base import REVIEWS
 from shelftalk.sources.dataset import Dataset
 from shelftalk.sources.keyed_table import KeyedTable
+from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.job import StreamJob
 
 _ALERTS = "product_key string, buyer_name string, date string, comment string, capture_id bigint, stars int"
@@ -75,19 +76,22 @@ class LowStarAlerts(StreamJob):
 
 
 class LiveRatings(StreamJob):
-    """Keeps every product's rating current over a stream of stored reviews.
+    """Keeps every product's rating current over a stream of a store's written rows.
 
     Streaming state holds the latest copy of each review, as a few numbers under its fingerprint. Each batch
-    upserts the reviews that it met and rates their products again.
+    upserts the reviews that it met and rates their products again. The checkpoints are read when the query
+    starts, so start it after each collection and let it stop once it has caught up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._reviews = KeyedTable(spark, f"{folder}/reviews", _LATEST_COPIES, ["review_id", *PRODUCT])
-        self._ratings = KeyedTable(spark, f"{folder}/ratings", _RATINGS, PRODUCT)
+    def __init__(self, store: ReviewStore, folder: str):
+        super().__init__(store.spark, folder)
+        self._store = store
+        self._reviews = KeyedTable(self.spark, f"{folder}/reviews", _LATEST_COPIES, ["review_id", *PRODUCT])
+        self._ratings = KeyedTable(self.spark, f"{folder}/ratings", _RATINGS, PRODUCT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        copies = select_values(having_product(stream), "review_id", *PRODUCT, "stars", "review_date", *LINEAGE)
+        stored = having_product(self._store.committed(stream))
+        copies = select_values(stored, "review_id", *PRODUCT, "stars", "review_date", *LINEAGE)
         latest = last_per_key(copies, ["review_id"], LINEAGE).drop(*LINEAGE)
         return latest.writeStream.outputMode("update").foreachBatch(self._rate)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftalk.operators.components import connected_components
-from shelftalk.operators.groups import first_per_key, last_per_key, lookup, top_per_key
+from shelftalk.operators.groups import first_per_key, last_per_key, lookup, salted_join, top_per_key
 from shelftalk.operators.ordering import with_row_numbers, with_sum_before
 from shelftalk.operators.paging import chain_ends, explode_range
 from shelftalk.operators.similarity import similar_sets
@@ -47,6 +47,11 @@ def test_lookup_matches_keys_of_different_width_and_never_null(spark):
     assert dict(lookup(facts, table, ["key"], "left").collect()) == {1: "one", 2: None, None: None}
 
 
+def test_salted_join_gives_every_pair_once(rows):
+    joined = salted_join(rows, rows.select("key", F.col("at").alias("other")), ["key"], piece_rows=16)
+    assert_rows(joined, [row | {"other": other["at"]} for row in ROWS for other in ROWS if row["key"] == other["key"]])
+
+
 def test_sum_before_carries_across_blocks(rows):
     block = F.floor(F.col("at") / 16)
     summed = with_sum_before(rows, "before", F.col("value"), keys=["key"], block=block, order=["at"])
@@ -94,7 +99,7 @@ def test_components_of_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "a string, b string")).isEmpty()
 
 
-@pytest.mark.parametrize("threshold", [0.55, 0.8, 0.9])
+@pytest.mark.parametrize("threshold", [0.55, 0.6, 0.7, 0.8, 0.9])
 def test_similar_sets_miss_no_pair(spark, threshold):
     chance, vocabulary = random.Random(4), [f"w{number}" for number in range(40)]
     bases = [set(chance.sample(vocabulary, size)) for size in range(1, 31)]

@@ -13,7 +13,7 @@ from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.fetches import ErrorRates, OutageDetector, ResponseTracker
 from shelftalk.streaming.reviews import LiveRatings, LowStarAlerts, RunCollector
-from tests.support.builders import NOON, capture, hb_feed, hb_page, numbered, review
+from tests.support.builders import NOON, capture, hb_feed, hb_page, review, review_frame
 from tests.support.cells import grouped, product
 from tests.support.sequential import hb_records, json_object
 from tests.support.tables import rows_of
@@ -87,11 +87,22 @@ def test_alerts_cover_every_bad_review(spark, tables):
     assert not expected
 
 
-def test_live_ratings_take_the_stars_of_the_highest_lineage(spark, tmp_path):
-    batches = [numbered([review(stars=stars, run_id=run_id)]) for stars, run_id in ((2, 5), (4, 9), (1, 7))]
-    other = numbered([review("other", 3)])
-    ratings = feed(LiveRatings(spark, str(tmp_path)), schemas.REVIEWS, batches[0] + other, *batches[1:])
-    assert sorted((row["review_count"], row["mean_stars"]) for row in ratings) == [(1, 3.0), (1, 4.0)]
+def test_live_ratings_take_the_stars_of_the_highest_committed_lineage(spark, tmp_path):
+    store = ReviewStore(spark, str(tmp_path / "store"))
+    job = LiveRatings(store, str(tmp_path / "job"))
+
+    def collect(run_id, reviews, *, commit=True):
+        attempt = store.begin()
+        store.append(attempt, review_frame(spark, [row | {"run_id": run_id} for row in reviews]))
+        if commit:
+            store.commit(attempt, spark.createDataFrame([(run_id, run_id, None)], schemas.CHECKPOINTS))
+        job.start(store.stream_rows()).awaitTermination()
+        return sorted((row.review_count, row.mean_stars) for row in job.result().collect())
+
+    assert collect(5, [review(stars=2), review("other", 3)]) == [(1, 2.0), (1, 3.0)]
+    assert collect(9, [review(stars=4)]) == [(1, 3.0), (1, 4.0)]
+    assert collect(7, [review(stars=1)]) == [(1, 3.0), (1, 4.0)]
+    assert collect(11, [review(stars=5), review()], commit=False) == [(1, 3.0), (1, 4.0)]
 
 
 def crash_once_after(monkeypatch, owner, method):
