@@ -1,4 +1,4 @@
-"""Backfills: each replays a whole table through a continuous job, in several batches with restarts between."""
+"""Backfills: each streams a whole table through a continuous job, in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,29 +19,34 @@ def ingest_stream(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 def stream_first_success(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The response of every run and URL, kept up to date while attempts arrive out of order."""
+    data = Dataset(spark, data_dir)
     job = ResponseTracker(spark, output_dir or new_location(spark, "responses"))
-    return job.replay(Dataset(spark, data_dir).captures)
+    return job.backfill(data.captures, data.path("captures"))
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each site's error and blocking rate per hour, in windows that start every 15 minutes."""
+    data = Dataset(spark, data_dir)
     job = ErrorRates(spark, output_dir or new_location(spark, "error-rates"))
-    return job.replay(Dataset(spark, data_dir).captures.drop("body"))
+    return job.backfill(data.captures.drop("body"), data.path("captures"))
 
 
 def stream_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The spells of at least three failures, at most a minute apart, that each run went through."""
+    data = Dataset(spark, data_dir)
     job = OutageDetector(spark, output_dir or new_location(spark, "outages"))
-    return job.replay(Dataset(spark, data_dir).captures.drop("body"))
+    return job.backfill(data.captures.drop("body"), data.path("captures"))
 
 
 def stream_low_star_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert per hb review with one or two stars, however often pages show it."""
+    data = Dataset(spark, data_dir)
     job = LowStarAlerts(spark, output_dir or new_location(spark, "alerts"))
-    return job.replay(Dataset(spark, data_dir).captures.where(job.page_type.matches()))
+    return job.backfill(data.captures.where(job.page_type.matches()), data.path("captures"))
 
 
 def stream_product_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every product's rating, kept current while the stored reviews arrive in any order."""
-    store = Dataset(spark, data_dir).store
-    return LiveRatings(store, output_dir or new_location(spark, "live-ratings")).replay(store.written_rows())
+    """Every product's rating, kept current while the store's rows arrive in any order."""
+    data = Dataset(spark, data_dir)
+    job = LiveRatings(data.store, output_dir or new_location(spark, "live-ratings"))
+    return job.backfill(data.store.written_rows(), data.path("reviews"))

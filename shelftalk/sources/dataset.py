@@ -38,6 +38,10 @@ class Dataset:
             raise ValueError(f"only {', '.join(_SCHEMAS)} can be substituted; got {sorted(unknown)}")
         return replace(self, substitutes={**self.substitutes, **tables})
 
+    def path(self, table: str) -> str:
+        """Where a table of the folder lies."""
+        return f"{self.data_dir}/{table}.parquet"
+
     @property
     def store(self) -> ReviewStore:
         """The collected reviews and their checkpoints."""
@@ -76,7 +80,7 @@ class Dataset:
     def _table(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
 
 
 def with_own_store(

@@ -64,7 +64,7 @@ class ReviewStore:
 
     def committed(self, rows: DataFrame) -> DataFrame:
         """Those of the :meth:`written_rows`, at rest or as a stream, that the present checkpoints make count."""
-        return lookup(rows, self.checkpoints(), _MARK, "left_semi").select(*schemas.REVIEW_COLUMNS)
+        return lookup(_numbered(rows), self.checkpoints(), _MARK, "left_semi").select(*schemas.REVIEW_COLUMNS)
 
     def reviews_with_feed(self) -> DataFrame:
         """The stored reviews, with the ``feed_id`` and ``attempt`` of their runs."""
@@ -132,9 +132,12 @@ class ReviewStore:
     def _read(self, table: str, schema: str) -> DataFrame:
         path = self._path(table)
         paths = [path] if files.exists(self.spark, path) else []
-        rows = self.spark.read.schema(f"{schema}, attempt bigint").parquet(*paths)
-        # Plain tables have no attempt folders; all their rows count as attempt 0.
-        return rows.fillna(0, "attempt")
+        return _numbered(self.spark.read.schema(f"{schema}, attempt bigint").parquet(*paths))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Plain tables have no attempt folders; all their rows count as attempt 0."""
+    return rows.fillna(0, "attempt")
 
 
 def stored_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -162,6 +162,7 @@ def hb_records(page, year):
 
 
 class TyVisit(Visit):
+    # The JSON key of each cell.
     KEYS = {
         "comment_title": "commentTitle",
         "buyer_name": "userFullName",
@@ -205,6 +206,7 @@ class TyVisit(Visit):
 
 
 def az_elements(block):
+    """The elements that hold an az review's cells, by the site's markup."""
     title = "a-size-base a-link-normal review-title a-color-base review-title-content a-text-bold"
     return {
         "comment_title": block.first("a", title).first("span"),
@@ -219,6 +221,7 @@ def az_elements(block):
 
 
 class AzVisit(Visit):
+    # The classes of a listing entry and of the mark on the last listing page.
     ENTRY = "a-link-normal s-underline-text s-underline-link-text s-link-style a-text-normal"
     LAST_LISTING = "s-pagination-item s-pagination-next s-pagination-disabled"
 
@@ -275,6 +278,7 @@ class AzVisit(Visit):
 
 
 def n11_elements(item):
+    """The elements that hold an n11 review's cells, by the site's markup."""
     return {
         "comment_title": item.first("h5", "commentTitle"),
         "buyer_name": item.first("span", "userName"),

@@ -7,16 +7,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelftalk import schemas
-from shelftalk.plans.streams.backfills import stream_low_star_alerts
+from shelftalk.plans.sql import sql_for
+from shelftalk.plans.streams import backfills
 from shelftalk.sources.dataset import Dataset
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.fetches import ErrorRates, OutageDetector, ResponseTracker
+from shelftalk.streaming.job import StreamJob
 from shelftalk.streaming.reviews import LiveRatings, LowStarAlerts, RunCollector
 from tests.support.builders import NOON, capture, hb_feed, hb_page, review, review_frame
 from tests.support.cells import grouped, product
 from tests.support.sequential import hb_records, json_object
-from tests.support.tables import rows_of
+from tests.support.tables import assert_rows, rows_of
 
 
 def feed(job, schema, *batches):
@@ -81,7 +83,7 @@ def test_alerts_cover_every_bad_review(spark, tables):
         if cells["rating"] in ("1", "2") and cells["product_url"] is not None
     ]
     expected = grouped(sightings, lambda row: tuple(row[name] for name in fields))
-    for alert in rows_of(stream_low_star_alerts(spark, tables.path)):
+    for alert in rows_of(backfills.stream_low_star_alerts(spark, tables.path)):
         occurrences = expected.pop(tuple(alert[name] for name in fields))
         assert (alert["capture_id"], alert["stars"]) in {row["seen"] for row in occurrences}
     assert not expected
@@ -105,6 +107,15 @@ def test_live_ratings_take_the_stars_of_the_highest_committed_lineage(spark, tmp
     assert collect(11, [review(stars=5), review()], commit=False) == [(1, 3.0), (1, 4.0)]
 
 
+@pytest.mark.parametrize("job", [backfills.stream_outages, backfills.stream_product_rating])
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, sample, tmp_path, monkeypatch, job):
+    for name in ("captures.parquet", "reviews.parquet", "checkpoints.parquet"):
+        spark.read.parquet(f"{sample.path}/{name}").repartition(6).write.parquet(str(tmp_path / name))
+    monkeypatch.delattr(StreamJob, "replay")
+    assert_rows(job(spark, str(tmp_path), str(tmp_path / "job")), sample.sql(sql_for(job)))
+    assert len(list((tmp_path / "job" / "progress" / "commits").glob("[0-9]*"))) == 3
+
+
 def crash_once_after(monkeypatch, owner, method):
     original = getattr(owner, method)
 
