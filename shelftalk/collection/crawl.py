@@ -12,7 +12,7 @@ from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.rejects import find_rejects
 from shelftalk.collection.runs import pending_runs
 from shelftalk.functions.dates import age_on
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.schemas import LINEAGE, RECORD
 from shelftalk.sites import SITE_CODES, per_site, sites_named
 from shelftalk.sites.base import ENTRY_CELLS, REVIEWS

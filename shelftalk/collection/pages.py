@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelftalk.collection.rejects import review_flaws
 from shelftalk.collection.responses import body, first_answers, is_answer
 from shelftalk.functions.branches import first_case
-from shelftalk.operators.groups import prefilter, within_span
+from shelftalk.operators.joins import prefilter, within_span
 from shelftalk.operators.partitions import spread
 from shelftalk.sites.base import PageContent, Site
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelftalk.functions.dates import iso_date
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 
 COMMITTED, PENDING, ABANDONED = "committed", "pending", "abandoned"
 FIRST_CUTOFF = "1900-01-01"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.text import join_text
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordering import with_sum_before
 from shelftalk.operators.paging import chain_ends, explode_range
 from shelftalk.operators.partitions import union_all

@@ -17,7 +17,6 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.branches import first_case
 from shelftalk.records import STARS
 from shelftalk.workspace import materialize
 
@@ -47,8 +46,10 @@ class Themes(NamedTuple):
 
     def of_word(self, word: Column) -> Column:
         """The number of the word's theme, null if it has none."""
-        cases = [(word.isin(members), number) for number, members in enumerate(self.words, 1)]
-        return first_case(cases) if cases else F.lit(None).cast("int")
+        numbers = {member: number for number, members in enumerate(self.words, 1) for member in members}
+        table = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values()))).cast("map<string,int>")
+        # Spark searches a map key by key, so a set test first turns away the many words without a theme.
+        return F.when(word.isin(list(numbers)), table[word])
 
     def mentions(self, words: Column) -> Column:
         """The theme number of every word in an array that has one."""

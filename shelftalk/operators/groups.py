@@ -1,64 +1,10 @@
-"""Per-key operators for keys that may hold a large share of all rows."""
+"""Pick a few rows per key without ever gathering a key's rows in one task."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PREFILTER_BITS = 21
-
-
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash of the keys that is the same in any table, even one that holds them in narrower types."""
-    types = dict(rows.dtypes)
-    return F.expr(f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})")
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``table`` onto ``rows`` so that a hot key of ``rows`` is split over many tasks.
-
-    Spark broadcasts ``table`` if its measured size allows. Otherwise adaptive execution splits oversized
-    partitions, but only when no neighbouring aggregate or window shares the join's shuffle. Adding the keys'
-    hash to the join condition gives the join a shuffle of its own, so the split is always possible.
-    """
-    key_hash = _key_hash(rows, keys)
-    left, right = rows.withColumn("key_hash", key_hash), table.withColumn("key_hash", key_hash)
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
-
-
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece_rows: int = 64) -> DataFrame:
-    """An inner join for keys that may be hot on both sides, whose result would swamp the task of that key.
-
-    A key's right rows are salted into pieces of about ``piece_rows``, and its left rows are repeated for each
-    piece. Every matching pair still appears once, and ordinary keys stay in one piece.
-    """
-    pieces = F.col("pieces")
-    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
-    salted = lookup(right, sizes, keys).withColumn("piece", F.pmod(F.xxhash64(*right.columns), pieces))
-    repeated = lookup(left, sizes, keys).withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    # Only a shuffle deals the pieces out; a broadcast would leave them in the task that made them.
-    return repeated.join(salted.hint("merge"), [*keys, "pieces", "piece"]).drop("pieces", "piece")
-
-
-def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep all rows whose key is in ``table``, and all rows of a few other keys, without shuffling ``rows``.
-
-    Only the distinct 21-bit hashes of the table's keys are broadcast, which is some two million numbers at
-    the very most. A larger table lets more strangers through, so use this only where they do no harm.
-    """
-    short_hash = F.shiftrightunsigned(_key_hash(rows, keys), 64 - _PREFILTER_BITS)
-    wanted = table.select(short_hash.alias("wanted_hash")).distinct()
-    return rows.join(F.broadcast(wanted), short_hash == F.col("wanted_hash"), "left_semi")
-
-
-def within_span(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key lies between the lowest and the highest in ``table``, which is read now.
-
-    Unlike a join, this reaches the scan, which can then skip whole files where the key rises with time.
-    """
-    lowest, highest = table.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))
-
 
 def _pick(
     choose: Callable[[Column, Column], Column],

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.workspace import materialize
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.text import digest
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.workspace import materialize
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelftalk.collection.crawl import Crawl
 from shelftalk.collection.policy import ALLOW_REJECTS, LOSSLESS, STANDARD
-from shelftalk.operators.groups import first_per_key, lookup, prefilter
+from shelftalk.operators.groups import first_per_key
+from shelftalk.operators.joins import lookup, prefilter
 from shelftalk.operators.partitions import union_all
 from shelftalk.records import select_values
 from shelftalk.schemas import ENTRY, LINEAGE, PAGE, REVIEW_PAGE

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelftalk.collection.crawl import Catalog, Crawl
 from shelftalk.collection.walk import listing_block
-from shelftalk.operators.groups import first_per_key, lookup
+from shelftalk.operators.groups import first_per_key
+from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordering import with_sum_before
 from shelftalk.records import product_key
 from shelftalk.schemas import DATED_REVIEW_COLUMNS, ENTRY, REVIEW_PAGE, VARIANT

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftalk.collection.responses import HTTP_OK, body, body_chars, first_answers, is_answer
 from shelftalk.functions.dates import utc_day
 from shelftalk.functions.text import digest
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.schemas import PAGE
 from shelftalk.sources.dataset import Dataset
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.cells import given
 from shelftalk.functions.text import join_text
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.records import MAX_AGE, distinct_reviews, select_values
 from shelftalk.sources.dataset import Dataset
 from shelftalk.sources.store import stored_reviews

@@ -26,10 +26,9 @@ def telling_words(reviews: DataFrame, limit: int = 50, min_low_count: int = 3) -
     )
     site_totals = comments.groupBy("source").agg(F.count_if(is_low).alias("lows"), F.count_if(is_high).alias("highs"))
     lift = F.col("ratio") * (F.col("highs") + 2) / (F.col("lows") + 2)
-    # One row per site is broadcast.
     return (
         top_per_key(counts, ["source"], [F.desc("ratio"), "word"], limit)
-        .join(F.broadcast(site_totals), "source")
+        .join(F.broadcast(site_totals), "source")  # one row per site
         .select("source", "place", "word", "low_count", "high_count", lift.alias("lift"))
     )
 

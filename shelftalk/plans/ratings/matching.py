@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftalk.functions.cells import given
 from shelftalk.functions.text import word_set
 from shelftalk.operators.components import connected_components
-from shelftalk.operators.groups import lookup, salted_join
+from shelftalk.operators.joins import lookup, salted_join
 from shelftalk.operators.similarity import similar_sets
 from shelftalk.records import distinct_reviews, having_product, product_titles, select_values
 from shelftalk.schemas import PRODUCT

@@ -1,12 +1,13 @@
 """Ratings of products."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftalk.collection.ingest import ingest
 from shelftalk.functions.cells import given
 from shelftalk.functions.text import fold
-from shelftalk.operators.groups import last_per_key, lookup, prefilter
+from shelftalk.operators.groups import last_per_key
+from shelftalk.operators.joins import lookup, prefilter
 from shelftalk.operators.ordering import with_sum_before
 from shelftalk.records import STARS, distinct_reviews, having_product, product_titles, select_values, star_totals
 from shelftalk.schemas import LINEAGE, PRODUCT
@@ -24,6 +25,11 @@ def _rated(reviews: DataFrame, *names: str) -> DataFrame:
     return distinct_reviews(having_product(reviews), *PRODUCT, "stars", *names).dropna(subset="stars")
 
 
+def _tally(rated: DataFrame, *within: Column) -> DataFrame:
+    """The count, mean and ``star_sum`` of each product's stars, divided further by ``within``."""
+    return rated.groupBy(*PRODUCT, *within).agg(*star_totals(), F.sum("stars").alias("star_sum"))
+
+
 def rate_products(reviews: DataFrame) -> DataFrame:
     """Each product's title, star histogram and mean stars, overall and among verified purchases."""
     stars = F.col("stars")
@@ -90,14 +96,15 @@ def rank_products(reviews: DataFrame, prior_reviews: int = PRIOR_REVIEWS) -> Dat
 
     Equal scores share a place. Places come from counts per score, so no site is sorted in one task.
     """
-    totals = _rated(reviews).groupBy(*PRODUCT).agg(*star_totals(), F.sum("stars").alias("star_sum"))
-    totals = materialize(totals, "star-totals")
+    totals = materialize(_tally(_rated(reviews)), "star-totals")
     site_means = totals.groupBy("source").agg((F.sum("star_sum") / F.sum("rated_count")).alias("site_mean"))
     score = (F.col("star_sum") + prior_reviews * F.col("site_mean")) / (F.col("rated_count") + prior_reviews)
-    # One row per site.
-    scored = totals.join(F.broadcast(site_means), "source").withColumns(
-        {"score": score, "level": F.round(score, SCORE_DECIMALS)}
+    scored = (
+        totals.join(F.broadcast(site_means), "source")  # one row per site
+        .withColumn("score", score)
+        .withColumn("level", F.round("score", SCORE_DECIMALS))
     )
+    # Scores lie between 1 and 5, so there are at most 4,001 blocks of a thousand levels each.
     levels = with_sum_before(
         scored.groupBy("source", "level").count(),
         "products_above",
@@ -119,7 +126,6 @@ def compare_with_site(reviews: DataFrame, runs: DataFrame) -> DataFrame:
     """Whether the rating that a site last showed is within half a star of the collected reviews' mean."""
     shown = select_values(having_product(reviews), *PRODUCT, *LINEAGE, "site_rating").dropna(subset="site_rating")
     dated = lookup(shown, runs.select("run_id", F.col("run_date").alias("seen_on")), ["run_id"])
-    collected = _rated(reviews).groupBy(*PRODUCT).agg(*star_totals(), F.sum("stars").alias("star_sum"))
     # Twice the gap times the count is a decimal, so a gap of exactly half a star is not lost to floating point.
     count = F.col("rated_count")
     gap = 2 * (F.col("site_rating") * count - F.col("star_sum"))
@@ -131,7 +137,7 @@ def compare_with_site(reviews: DataFrame, runs: DataFrame) -> DataFrame:
     )
     return (
         last_per_key(dated, PRODUCT, ["seen_on", *LINEAGE])
-        .join(collected, PRODUCT, "left")
+        .join(_tally(_rated(reviews)), PRODUCT, "left")
         .fillna(0, "rated_count")
         .select(*PRODUCT, "site_rating", "seen_on", count, "mean_stars", verdict.alias("verdict"))
     )
@@ -145,12 +151,8 @@ def rating_vs_site_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend(reviews: DataFrame) -> DataFrame:
     """Each product's mean stars per month, over the last three calendar months, and since its first review."""
-    months = (
-        _rated(reviews, "review_date")
-        .dropna(subset="review_date")
-        .groupBy(*PRODUCT, F.trunc("review_date", "month").alias("month_start"))
-        .agg(*star_totals(), F.sum("stars").alias("star_sum"))
-    )
+    dated = _rated(reviews, "review_date").dropna(subset="review_date")
+    months = _tally(dated, F.trunc("review_date", "month").alias("month_start"))
     # However many reviews a product has, the window sees one row per month.
     by_month = Window.partitionBy(*PRODUCT).orderBy(12 * F.year("month_start") + F.month("month_start"))
     frames = {
@@ -168,12 +170,8 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_colors(reviews: DataFrame) -> DataFrame:
     """Each colour's mean stars and share of reviews, beside the mean of its whole product."""
-    colors = (
-        _rated(reviews, "color")
-        .groupBy(*PRODUCT, F.trim(fold(given(F.col("color")))).alias("color_key"))
-        .agg(*star_totals(), F.sum("stars").alias("star_sum"))
-    )
-    colors = materialize(colors, "color-totals")
+    color_key = F.trim(fold(given(F.col("color")))).alias("color_key")
+    colors = materialize(_tally(_rated(reviews, "color"), color_key), "color-totals")
     products = colors.groupBy(*PRODUCT).agg(
         F.sum("rated_count").alias("product_count"), (F.sum("star_sum") / F.sum("rated_count")).alias("product_mean")
     )

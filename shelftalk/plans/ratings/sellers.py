@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.branches import first_case
 from shelftalk.functions.cells import is_given
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.records import LOW_STARS, STARS, distinct_reviews, having_product
 from shelftalk.schemas import PRODUCT
 from shelftalk.sources.store import stored_reviews

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.records import select_values
 from shelftalk.sources.csv_export import read_csv, write_csv
 from shelftalk.sources.dataset import Dataset

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelftalk.collection.crawl import Crawl
 from shelftalk.collection.runs import ABANDONED, run_states
-from shelftalk.operators.groups import last_per_key, lookup
+from shelftalk.operators.groups import last_per_key
+from shelftalk.operators.joins import lookup
 from shelftalk.records import distinct_reviews, select_values
 from shelftalk.schemas import LINEAGE, RECORD, REVIEW_COLUMNS
 from shelftalk.sources.dataset import Dataset

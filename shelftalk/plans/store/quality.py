@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.collection.runs import feed_cutoffs, or_first_cutoff, pending_runs
 from shelftalk.functions.cells import MISSING, NOT_COLLECTED, given, is_given
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.records import MAX_AGE, select_values
 from shelftalk.schemas import LINEAGE, RECORD
 from shelftalk.sources.dataset import Dataset

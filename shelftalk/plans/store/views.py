@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.collection.runs import earlier_runs, run_states
 from shelftalk.functions.cells import MISSING, given
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordering import with_row_numbers
 from shelftalk.records import VALUES
 from shelftalk.schemas import LINEAGE, RECORD
@@ -30,8 +30,8 @@ def review_count(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = data.store.run_sizes().groupBy("feed_id").agg(F.sum("stored_rows").alias("feed_reviews"))
     feeds = data.feeds.join(sizes, "feed_id", "left").fillna(0, "feed_reviews")
     site_totals = feeds.groupBy("source").agg(F.sum("feed_reviews").alias("site_reviews"))
-    # One row per site.
-    return feeds.join(F.broadcast(site_totals), "source").select("feed_id", "source", "feed_reviews", "site_reviews")
+    counted = feeds.join(F.broadcast(site_totals), "source")  # one row per site
+    return counted.select("feed_id", "source", "feed_reviews", "site_reviews")
 
 
 def append_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelftalk import schemas
 from shelftalk.functions.payloads import json_object
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 
 MALFORMED, REPEAT, UNFINISHED, LOADED = "malformed", "repeat", "unfinished", "loaded"
 UNKNOWN = "unknown"

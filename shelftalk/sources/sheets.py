@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 from shelftalk.schemas import RECORD, SHEET_HEADERS
 from shelftalk.workspace import materialize
 

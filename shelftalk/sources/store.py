@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk import files, schemas
-from shelftalk.operators.groups import lookup
+from shelftalk.operators.joins import lookup
 
 ROWS_PER_FILE = 2_000_000
 _MARK = ["run_id", "attempt"]

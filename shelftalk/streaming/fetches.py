@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelftalk.collection.responses import body_chars, first_answers, is_answer, is_failure
-from shelftalk.operators.groups import lookup, prefilter, within_span
+from shelftalk.operators.joins import lookup, prefilter, within_span
 from shelftalk.schemas import PAGE
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.streaming.job import StreamJob

@@ -11,7 +11,8 @@ from shelftalk.collection.ingest import ingest
 from shelftalk.collection.pages import PageType, decode_pages
 from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.responses import is_answer
-from shelftalk.operators.groups import last_per_key, prefilter
+from shelftalk.operators.groups import last_per_key
+from shelftalk.operators.joins import prefilter
 from shelftalk.records import LOW_STARS, having_product, select_values, star_totals
 from shelftalk.schemas import DATED_REVIEW_COLUMNS, LINEAGE, PRODUCT
 from shelftalk.sites import ALL_SITES, SITE_CODES

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftalk.operators.components import connected_components
-from shelftalk.operators.groups import first_per_key, last_per_key, lookup, salted_join, top_per_key
+from shelftalk.operators.groups import first_per_key, last_per_key, top_per_key
+from shelftalk.operators.joins import lookup, salted_join
 from shelftalk.operators.ordering import with_row_numbers, with_sum_before
 from shelftalk.operators.paging import chain_ends, explode_range
 from shelftalk.operators.similarity import similar_sets

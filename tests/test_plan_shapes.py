@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftalk.collection.pages import index_pages, parse_pages
-from shelftalk.operators.groups import lookup, prefilter
+from shelftalk.operators.joins import lookup, prefilter
 from shelftalk.operators.paging import explode_range
 from shelftalk.operators.partitions import task_slots
 from shelftalk.plans.monitoring.fetches import fetch_reliability
@@ -92,6 +92,7 @@ def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
 
 
 def test_one_long_series_is_shared_by_the_tasks(spark):
-    numbers = explode_range(spark.range(1), "page", F.lit(1), F.lit(1_000_000), keys=["id"])
+    series, fair_share = spark.range(1), 250_000
+    numbers = explode_range(series, "page", F.lit(1), F.lit(fair_share * task_slots(series)), keys=["id"])
     sizes = [row["count"] for row in numbers.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) <= 2 * 1_000_000 / task_slots(numbers)
+    assert max(sizes) <= 2 * fair_share
