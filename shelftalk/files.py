@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder, 0 if there is none."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob, in name order."""
     system, location = _locate(spark, pattern)

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from shelftalk import files, schemas
 from shelftalk.operators.joins import lookup
+from shelftalk.workspace import materialize
 
 ROWS_PER_FILE = 2_000_000
+SMALL_CHECKPOINT_BYTES = 8 * 2**20  # within Spark's default limit for broadcasts
 _MARK = ["run_id", "attempt"]
 
 
@@ -56,11 +58,20 @@ class ReviewStore:
         return rows.where(F.col("attempt") == F.coalesce("committed_by", "attempt")).drop("committed_by")
 
     def reviews(self, attempt: int | None = None) -> DataFrame:
-        """The stored reviews, which are the rows of committed runs; or only those that one attempt added."""
+        """The stored reviews, which are the rows of committed runs; or only those that one attempt added.
+
+        Checkpoints grow with history. Once they are too large to broadcast, joining them would shuffle every
+        review. The runs without a checkpoint are then looked up first, from ids alone, and left out instead;
+        they are only as many as have been stopped since the last vacuum.
+        """
         rows = self.written_rows()
         if attempt is not None:
             rows = rows.where(F.col("attempt") == attempt)
-        return self.committed(rows)
+        if files.size(self.spark, self._path("checkpoints")) <= SMALL_CHECKPOINT_BYTES:
+            return self.committed(rows)
+        runs = rows.select(*_MARK).distinct().join(self._marks(), _MARK, "left")
+        leftovers = materialize(runs.where(F.isnull("feed_id")).select(*_MARK), "leftovers")
+        return lookup(rows, leftovers, _MARK, "left_anti").select(*schemas.REVIEW_COLUMNS)
 
     def committed(self, rows: DataFrame) -> DataFrame:
         """Those of the :meth:`written_rows`, at rest or as a stream, that the present checkpoints make count."""

@@ -13,9 +13,12 @@ from shelftalk.plans.monitoring.fetches import fetch_reliability
 from shelftalk.plans.ratings import buyers, complaints, highlights
 from shelftalk.plans.store.views import review_count
 from shelftalk.sites import ALL_SITES
+from shelftalk.sources import store
 from shelftalk.sources.dataset import Dataset
 from shelftalk.workspace import materialize
+from tests.support.cells import stored
 from tests.support.session import plan_of, settings
+from tests.support.tables import assert_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -59,6 +62,14 @@ def test_counting_reads_no_text(spark, sample, job, column):
     assert column not in scanned(job(spark, sample.path), "ReadSchema")
 
 
+def test_reviews_are_not_shuffled_when_checkpoints_outgrow_a_broadcast(spark, sample, monkeypatch):
+    monkeypatch.setattr(store, "SMALL_CHECKPOINT_BYTES", 0)
+    reviews = store.stored_reviews(spark, sample.path)
+    assert_rows(reviews, stored(sample.rows))
+    assert "checkpoints" not in scanned(reviews, "Location")
+    assert "hashpartitioning" not in plan_of(reviews)
+
+
 def test_a_site_filter_reaches_the_scan(spark, sample):
     assert "EqualTo(source,hb)" in scanned(buyers.buyer_segments(spark, sample.path), "PushedFilters")
 
