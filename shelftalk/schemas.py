@@ -39,10 +39,8 @@ CAPTURES = (
     "capture_id bigint, source string, run_id bigint, kind string, url string, "
     "http_status int, fetched_at timestamp, body string"
 )
-REVIEWS = (
-    "run_id bigint, listing_page int, product_pos int, variant_pos int, page_no int, pos int, source string, "
-    + ", ".join(f"{cell} string" for cell in RECORD)
-)
+LINEAGE_FIELDS = "run_id bigint, listing_page int, product_pos int, variant_pos int, page_no int, pos int"
+REVIEWS = ", ".join([LINEAGE_FIELDS, *(f"{name} string" for name in ("source", *RECORD))])
 REJECTS = "run_id bigint, url string, pos int, source string, reason string, fails_run boolean"
 SHEET_ROWS = "sheet_id bigint, row_no int, source string, cells array<string>"
 PAGES = "page_id bigint, url string, html string"

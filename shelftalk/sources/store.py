@@ -74,7 +74,7 @@ class ReviewStore:
         return lookup(rows, leftovers, _MARK, "left_anti").select(*schemas.REVIEW_COLUMNS)
 
     def committed(self, rows: DataFrame) -> DataFrame:
-        """Those of the :meth:`written_rows`, at rest or as a stream, that the present checkpoints make count."""
+        """Those of some :meth:`written_rows` that the present checkpoints make count."""
         return lookup(_numbered(rows), self.checkpoints(), _MARK, "left_semi").select(*schemas.REVIEW_COLUMNS)
 
     def reviews_with_feed(self) -> DataFrame:

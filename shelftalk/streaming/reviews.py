@@ -14,7 +14,7 @@ from shelftalk.collection.responses import is_answer
 from shelftalk.operators.groups import last_per_key
 from shelftalk.operators.joins import prefilter
 from shelftalk.records import LOW_STARS, having_product, select_values, star_totals
-from shelftalk.schemas import DATED_REVIEW_COLUMNS, LINEAGE, PRODUCT
+from shelftalk.schemas import DATED_REVIEW_COLUMNS, LINEAGE, LINEAGE_FIELDS, PRODUCT
 from shelftalk.sites import ALL_SITES, SITE_CODES
 from shelftalk.sites.base import REVIEWS
 from shelftalk.sources.dataset import Dataset
@@ -23,7 +23,7 @@ from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.job import StreamJob
 
 _ALERTS = "product_key string, buyer_name string, date string, comment string, capture_id bigint, stars int"
-_LATEST_COPIES = "review_id binary, source string, product_key string, stars int, review_date date"
+_LATEST_COPIES = f"review_id binary, source string, product_key string, stars int, review_date date, {LINEAGE_FIELDS}"
 _RATINGS = (
     "source string, product_key string, review_count bigint, rated_count bigint, mean_stars double, "
     "newest_review_date date"
@@ -79,9 +79,9 @@ class LowStarAlerts(StreamJob):
 class LiveRatings(StreamJob):
     """Keeps every product's rating current over a stream of a store's written rows.
 
-    Streaming state holds the latest copy of each review, as a few numbers under its fingerprint. Each batch
-    upserts the reviews that it met and rates their products again. The checkpoints are read when the query
-    starts, so start it after each collection and let it stop once it has caught up.
+    A table holds the latest copy of each review, as a few numbers under its fingerprint. Each batch is merged
+    into it, and the products that the batch touches are rated again. Rows that are not committed when their
+    batch runs are ignored, so start the job after each collection and let it stop once it has caught up.
     """
 
     def __init__(self, store: ReviewStore, folder: str):
@@ -91,13 +91,14 @@ class LiveRatings(StreamJob):
         self._ratings = KeyedTable(self.spark, f"{folder}/ratings", _RATINGS, PRODUCT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        stored = having_product(self._store.committed(stream))
-        copies = select_values(stored, "review_id", *PRODUCT, "stars", "review_date", *LINEAGE)
-        latest = last_per_key(copies, ["review_id"], LINEAGE).drop(*LINEAGE)
-        return latest.writeStream.outputMode("update").foreachBatch(self._rate)
-
-    def _rate(self, reviews: DataFrame, _batch_id: int) -> None:
-        changed = self._reviews.upsert(reviews)
+        # A stateful query runs without adaptive execution, and could not split the join for a very large run.
+        return stream.writeStream.foreachBatch(self._rate)
+
+    def _rate(self, rows: DataFrame, _batch_id: int) -> None:
+        known = self._reviews.read()
+        arrived = select_values(having_product(self._store.committed(rows)), *known.columns)
+        rivals = known.join(arrived.select("review_id").distinct(), "review_id", "left_semi")
+        changed = self._reviews.upsert(last_per_key(rivals.unionByName(arrived), ["review_id"], LINEAGE))
         self._ratings.upsert(
             prefilter(self._reviews.read(), changed, PRODUCT)
             .groupBy(*PRODUCT)

@@ -138,6 +138,17 @@ def test_a_batch_that_is_upserted_twice_counts_once(spark, tmp_path, monkeypatch
     assert [row.attempts for row in job.result().collect()] == [1, 1, 1, 1]
 
 
+def test_ratings_catch_up_after_a_crash_between_their_two_tables(spark, tmp_path, monkeypatch):
+    store = ReviewStore(spark, str(tmp_path / "store"))
+    store.load(spark.createDataFrame([(1, 1, None)], schemas.CHECKPOINTS), review_frame(spark, [review(stars=2)]))
+    job = LiveRatings(store, str(tmp_path / "job"))
+    crash_once_after(monkeypatch, KeyedTable, "upsert")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        job.start(store.stream_rows()).awaitTermination()
+    job.start(store.stream_rows()).awaitTermination()
+    assert [(row.review_count, row.mean_stars) for row in job.result().collect()] == [(1, 2.0)]
+
+
 @pytest.mark.parametrize("step", ["append", "commit"])
 def test_a_replayed_batch_of_runs_is_stored_once(spark, tmp_path, monkeypatch, step):
     tables = hb_feed(tmp_path / "data", (5, [hb_page(4)]), (9, [hb_page(8, 4)]))
