@@ -6,6 +6,8 @@ size on which to decide whether the result may be broadcast.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 from uuid import uuid4
 
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftalk.files import TemporaryFolder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,6 +35,17 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/shelftalk-{name}-{uuid4().hex}"
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 class Workspace:
     """A private scratch folder. It is removed on leaving a ``with`` block, or else with the application."""
 
@@ -45,7 +60,8 @@ class Workspace:
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute ``rows`` now and return them as a written table."""
         path = self.path(name)
-        rows.write.parquet(path)
+        with _releasing_shuffles(rows.sparkSession):
+            rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
