@@ -14,7 +14,7 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """Each text as bytes, whose ``split`` and ``lower`` know only ASCII white space and letters."""
-    return texts.cast(pa.binary()).to_pylist()
+    return texts.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -22,6 +22,12 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def cut_bytes(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """The pieces of ``data`` between consecutive offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges ``start, ..., start + size - 1``, one range after the other."""
     offsets = offsets_of(sizes)

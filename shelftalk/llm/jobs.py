@@ -3,13 +3,23 @@
 Each job reads its whole table and returns an auditable digest of what the operator did.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftalk.llm.embedding_dedup import embedding_groups
 from shelftalk.llm.frames import text_or_empty
+from shelftalk.llm.language_id import identify_languages, train_language_model
 from shelftalk.llm.main_text import extract_main_text
+from shelftalk.llm.packing import pack_documents
+from shelftalk.llm.repeated_passages import remove_repeated_passages
+from shelftalk.llm.sentence_pieces import decode_pieces, encode_pieces
 from shelftalk.llm.sharding import assign_shards, shard_of
 from shelftalk.llm.simhash import near_duplicate_groups
+from shelftalk.llm.top_k import quantize, top_inner_products
+from shelftalk.llm.toxicity import score_toxicity, train_toxicity_model
+from shelftalk.llm.training import is_held_out
 from shelftalk.operators.partitions import spread
 from shelftalk.workspace import materialize
 
@@ -19,6 +29,56 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of SentencePiece ids, and digests of those ids and of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    pieces = decode_pieces(encode_pieces(spread(read_table(spark, data_dir, "documents")), model), model)
+    return pieces.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, from a model that has not seen the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out()))
+    identified = identify_languages(spread(docs), model)
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs.where(~is_held_out()), read_table(spark, data_dir, "labels"))
+    return score_toxicity(spread(docs), model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of these documents lies in sequences of 2,048 tokens."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    return pack_documents(docs, tokenizer, end_id=1, capacity=2048, with_ids=False)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packing plan of all documents."""
+    return packing_plan(spread(read_table(spark, data_dir, "documents")), tokenizer_dir)
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to 50-word passages of earlier ones, and a digest of the rest."""
+    docs = remove_repeated_passages(spread(read_table(spark, data_dir, "documents")), window=50)
+    single_spaced = F.trim(F.regexp_replace(text_or_empty("text"), r"\s{2,}|[\t-\r]", " "))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, and its length."""
     pages = extract_main_text(spread(read_table(spark, data_dir, "pages")))
@@ -31,6 +91,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def nearest_by_inner_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best of all embeddings, in steps of 1/64, for every embedding whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantize(F.col("embedding"), 64))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group among those of its label, at a cosine of 0.98."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """A manifest of every document's size, checksum, shard and slot, and its shard once one more is appended."""
     content = text_or_empty("text").cast("binary")
