@@ -30,12 +30,13 @@ def extract_main_text(pages: DataFrame, html: str = "html", *, sigma: float = 1.
         raise ValueError(f"sigma must be positive; got {sigma}")
 
     def articles(sources: pa.Array) -> list:
-        return [[_main_text(source.decode(errors="replace"), sigma) for source in utf8(sources)]]
+        return [[article_of(source.decode(errors="replace"), sigma) for source in utf8(sources)]]
 
     return annotate(pages, html, "text string", articles)
 
 
-def _main_text(html: str, sigma: float) -> str:
+def article_of(html: str, sigma: float = 1.0) -> str:
+    """The main text of one page."""
     lines, boxes = read_lines(html)
     _settle_furniture(lines, boxes)
     prose = np.array([0 if line.box.furniture else line.prose for line in lines])
