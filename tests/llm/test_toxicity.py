@@ -31,7 +31,8 @@ def test_backpropagation_matches_numerical_gradients():
         return np.logaddexp(0, (1 - 2 * labels) * network.logits(table, words, counts)).mean()
 
     for values, gradient in [(table, d_table), *((network.weights[name], gradients[name]) for name in gradients)]:
-        nudge, before = 1e-7 * random.normal(size=values.shape), loss()
+        # The padding vector and the tails of narrow filters are fixed at zero, and are no weights.
+        nudge, before = 1e-7 * random.normal(size=values.shape) * (values != 0), loss()
         values += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
