@@ -1,28 +1,48 @@
 """Strict JSON decoding."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelftalk.functions.text import join_text
 
 _STRICT = {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No text can know this key, so none can close its envelope early.
+_SEAL = f"seal_{uuid4().hex}"
 
 
-def json_object(text: Column, schema: str) -> Column:
-    """Decode text that is exactly one JSON object fitting the DDL ``schema``; null for anything else.
+def _in_envelope(text: Column, schema: str) -> Column:
+    """Decode the text as the ``objects`` of an envelope.
 
     ``from_json`` alone stops at the first value and so accepts trailing junk or two responses run together.
-    Decoding the text inside an envelope makes the parser read to its very end in the same pass.
+    To reach the envelope's seal, the parser has to read the text to its very end.
     """
-    envelope = F.from_json(
-        join_text('{"objects":[', text, '],"closed":true}'),
-        f"objects array<struct<{schema}>>, closed boolean, error string",
-        _STRICT,
-    )
+    envelope = join_text('{"objects":[', text, f'],"{_SEAL}":true}}')
+    return F.from_json(envelope, f"objects array<struct<{schema}>>, {_SEAL} boolean, error string", _STRICT)
+
 
-    def only_object(decoded: Column) -> Column:
-        is_whole = decoded["error"].isNull() & decoded["closed"] & (F.size(decoded["objects"]) == 1)
-        return F.when(is_whole, decoded["objects"][0])
+def _is_flawless(envelope: Column) -> Column:
+    return envelope["error"].isNull() & envelope[_SEAL] & (F.size(envelope["objects"]) == 1)
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """Decode text that is exactly one JSON object by the DDL ``schema``; null for anything else.
+
+    A value of the wrong type reads as null. Only text that does not decode cleanly is parsed a second time, to
+    tell that case from broken syntax.
+    """
+
+    def only_object(envelope: Column) -> Column:
+        found = F.get(envelope["objects"], 0)
+        is_one_object = F.exists(F.array(_in_envelope(text, f"{_SEAL} string")), _is_flawless)
+        readable_part = F.coalesce(found, F.from_json(F.lit("{}"), schema))
+        return F.when(_is_flawless(envelope), found).when(is_one_object, readable_part)
 
     # Passing the envelope through a lambda decodes it once, however many of its fields are read.
-    return F.transform(F.array(envelope), only_object)[0]
+    return F.transform(F.array(_in_envelope(text, schema)), only_object)[0]
+
+
+def json_int(value: Column) -> Column:
+    """A number that was decoded as text, be it written ``24``, ``24.0`` or ``"24"``. Null if no int can hold it."""
+    return value.try_cast("double").try_cast("int")

@@ -8,6 +8,7 @@ from shelftalk.collection.responses import body, first_answers
 from shelftalk.functions.branches import first_case
 from shelftalk.functions.cells import missing_unless, or_missing
 from shelftalk.functions.dates import utc_day
+from shelftalk.functions.payloads import json_int
 from shelftalk.operators import html
 from shelftalk.operators.html import Element, Layout
 from shelftalk.schemas import PAGE
@@ -20,7 +21,7 @@ WATCHED_CELLS = ("comment_title", "buyer_name", "date", "comment", "votes_like",
 
 def _verdict(page: Column, items: Column, declared: Column | None = None, site_error: Column | bool = False) -> Column:
     item_count = F.zeroifnull(F.array_size(items))
-    declared_count = F.lit(None).cast("int") if declared is None else F.zeroifnull(declared)
+    declared_count = F.lit(None).cast("int") if declared is None else F.zeroifnull(json_int(declared))
     status = (
         F.when(page.isNull(), "malformed")
         .when(F.lit(site_error), "site_error")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.cells import MISSING, missing_unless
 from shelftalk.functions.dates import leading_year
+from shelftalk.functions.payloads import json_int
 from shelftalk.functions.text import join_text, whole_match
 from shelftalk.sites.base import LISTING, REVIEWS, PageContent, ReviewPages, Site
 
@@ -14,15 +15,15 @@ WRITTEN_REVIEW = 1  # the contentType of a review that has text
 
 # Properties and reactions are maps because an absent key and a null value mean different things.
 _LISTING = """
-    pageSize int, totalProductCount int,
+    pageSize string, totalProductCount string,
     products array<struct<
-        customerReviewCount int, customerReviewRating string,
+        customerReviewCount string, customerReviewRating string,
         variantList array<struct<sku string, properties map<string, string>>>>>
 """
 _REVIEWS = """
-    currentItemCount int,
+    currentItemCount string,
     data struct<approvedUserContent struct<approvedUserContentList array<struct<
-        createdAt string, contentType int, star string, isPurchaseVerified string,
+        createdAt string, contentType string, star string, isPurchaseVerified string,
         product struct<name string, url string>,
         customer struct<name string, surname string, birthDate string>,
         review struct<content string>,
@@ -32,7 +33,7 @@ _REVIEWS = """
 
 
 def _count(value: Column) -> Column:
-    return F.greatest(value, F.lit(0))
+    return F.greatest(json_int(value), F.lit(0))
 
 
 def _color(properties: Column) -> Column:
@@ -65,7 +66,7 @@ class Hb(Site):
             usable=page.isNotNull(),
             entries=F.flatten(F.array_compact(F.transform(page["products"], self._variants))),
             page_count=F.zeroifnull(F.ceil(F.try_divide(total, page_size))).cast("int"),
-            page_size=page_size,
+            page_size=F.when(page.isNotNull(), page_size),
             entry_total=total,
         )
 
@@ -78,7 +79,7 @@ class Hb(Site):
                 link=variant["sku"],
                 color=_color(variant["properties"]),
                 total_rating=product["customerReviewRating"],
-                review_count=F.zeroifnull(product["customerReviewCount"]),
+                review_count=F.zeroifnull(json_int(product["customerReviewCount"])),
             ),
         )
 
@@ -93,7 +94,7 @@ class Hb(Site):
             product_title=product["name"],
             buyer_name=missing_unless(F.coalesce(*names).isNotNull(), F.concat_ws(" ", *names)),
             date=F.substring(item["createdAt"], 1, 10),
-            comment=missing_unless(item["contentType"] == WRITTEN_REVIEW, item["review"]["content"]),
+            comment=missing_unless(json_int(item["contentType"]) == WRITTEN_REVIEW, item["review"]["content"]),
             votes_like=_votes(reactions, "clap"),
             votes_dislike=_votes(reactions, "thumbsdown"),
             rating=item["star"],

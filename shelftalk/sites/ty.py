@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelftalk.functions.payloads import json_int
 from shelftalk.functions.text import join_text
 from shelftalk.sites.base import LISTING, REVIEWS, PageContent, ReviewPages, Site
 
@@ -14,8 +15,8 @@ _PRODUCT_LINK = r"-([0-9]+)\?boutiqueId=[0-9]+&merchantId=([0-9]+)\z"
 
 _LISTING = "result struct<products array<struct<name string, url string>>>"
 _REVIEWS = """
-    statusCode int,
-    result struct<productReviews struct<totalPages int, content array<struct<
+    statusCode string,
+    result struct<productReviews struct<totalPages string, content array<struct<
         commentTitle string, userFullName string, commentDateISOtype string, comment string,
         reviewLikeCount string, rate string, sellerName string, trusted string>>>>
 """
@@ -34,7 +35,7 @@ def review_result(page: Column) -> Column:
 
 def reports_success(page: Column) -> Column:
     """Whether a decoded review page has the status 200 in its body. Never null."""
-    return page["statusCode"].eqNullSafe(200)
+    return json_int(page["statusCode"]).eqNullSafe(200)
 
 
 class Ty(Site):
@@ -59,7 +60,7 @@ class Ty(Site):
         return PageContent(
             usable=page.isNotNull(),
             reviews=F.when(succeeded, F.transform(result["content"], self._record)),
-            page_count=F.when(succeeded & is_first, F.zeroifnull(result["totalPages"])),
+            page_count=F.when(succeeded & is_first, F.zeroifnull(json_int(result["totalPages"]))),
         )
 
     def _record(self, item: Column) -> Column:

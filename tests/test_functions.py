@@ -87,10 +87,10 @@ CASES = {
     "json object": (
         lambda text: json_object(text, "a int").isNotNull(),
         {
-            **dict.fromkeys(['{"a": 1}', ' {"other": [1]}\n', "{}"], True),
+            **dict.fromkeys(['{"a": 1}', ' {"other": [1]}\n', "{}", '{"a": "one"}', '{"a": [1, {}]}'], True),
             # Made-up broken responses.
             **dict.fromkeys(['{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "[{}]", "{'a': 1}", '{"b": NaN}'], False),
-            **dict.fromkeys(['{"a": "one"}', "{}]}", "null", "1", "", None], False),
+            **dict.fromkeys(['{}],"closed":true} junk', '{"a": "one"} x', "{}]}", "null", "1", "", None], False),
         },
     ),
 }
