@@ -6,29 +6,43 @@ two words among their first few (the generalised prefix filter of Wang, Li and F
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.text import digest
-from shelftalk.operators.joins import lookup
+from shelftalk.operators.joins import lookup, salted_join
 from shelftalk.workspace import materialize
 
+# The side of a set that may be paired with any other.
+_ANY_SIDE = "*"
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+
+def similar_sets(sets: DataFrame, threshold: float, sides: Sequence[str] = ()) -> DataFrame:
     """The pairs of different sets whose Jaccard similarity is at least ``threshold``, between 0.5 and 1.
 
     ``sets`` holds each set once, as its sorted words joined by spaces in the column ``name``.
     Returns ``name_a``, ``name_b`` and ``similarity``, one row per unordered pair.
+
+    If ``sides`` are named, each set has those on which it occurs in the array column ``sides``. Two sets that occur
+    only on one and the same side are then no pair, and never become a candidate either.
     """
     least = Fraction(str(threshold))
     if not Fraction(1, 2) < least < 1:
         raise ValueError(f"the threshold must be above 0.5 and below 1; got {threshold}")
     # Up to this size, swapping a single word already takes a set below the threshold.
     short = math.ceil((1 + least) / (1 - least)) - 1
-    sized = sets.select("name", F.split("name", " ").alias("words")).withColumn("size", F.size("words"))
-    return _subset_pairs(sized, least, short).unionByName(_overlapping_pairs(sized.where(F.col("size") > short), least))
+    side = F.when(F.size("sides") == 1, F.get("sides", 0)).otherwise(_ANY_SIDE) if sides else F.lit(_ANY_SIDE)
+    words = F.split("name", " ")
+    sized = sets.select("name", side.alias("side"), words.alias("words"), F.size(words).alias("size"))
+    long_pairs = _overlapping_pairs(sized.where(F.col("size") > short), least, sides)
+    return _subset_pairs(sized, least, short).unionByName(long_pairs)
+
+
+def _may_pair(side: Column, other: Column) -> Column:
+    return (side != other) | (side == _ANY_SIDE)
 
 
 def _reaches(shared: Column, either: Column, least: Fraction) -> Column:
@@ -45,20 +59,27 @@ def _subset_pairs(sets: DataFrame, least: Fraction, short: int) -> DataFrame:
         .withColumn("first", F.explode("words"))
         .withColumn("second", F.explode(second_choices))
         .where((first <= second) & (F.size(rest) <= short) & _reaches(F.size(rest), size, least))
-        .select(F.array_join(rest, " "), "name", F.size(rest) / size)
-        .toDF("name_a", "name_b", "similarity")
+        .select(F.array_join(rest, " "), "name", F.size(rest) / size, "side")
+        .toDF("name_a", "name_b", "similarity", "side_b")
     )
-    return lookup(subsets, sets.select(F.col("name").alias("name_a")), ["name_a"], "left_semi")
+    found = lookup(subsets, sets.select("name", "side").toDF("name_a", "side_a"), ["name_a"])
+    return found.where(_may_pair(F.col("side_a"), F.col("side_b"))).select("name_a", "name_b", "similarity")
+
+
+def _candidates(ordered: DataFrame, least: Fraction, sides: Sequence[str]) -> DataFrame:
+    """The sets that share a signature. The wanted side is part of the join key, and a hot signature is salted."""
+    other_sides = F.filter(F.lit([*sides, _ANY_SIDE]), lambda other: _may_pair(F.col("side_a"), other))
+    smaller = _signatures(ordered, 2 * least / (1 + least)).toDF("signature", "id_a", "size_a", "side_a")
+    larger = _signatures(ordered, least).toDF("signature", "id_b", "size_b", "side_b")
+    return salted_join(smaller.withColumn("side_b", F.explode(other_sides)), larger, ["signature", "side_b"])
 
 
-def _overlapping_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
+def _overlapping_pairs(sets: DataFrame, least: Fraction, sides: Sequence[str]) -> DataFrame:
     """The pairs among long sets: candidates that share a signature, checked word by word."""
     ordered = materialize(_rarest_first(sets), "word-sets")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     pairs = (
-        _signatures(ordered, 2 * least / (1 + least))
-        .toDF("signature", "id_a", "size_a")
-        .join(_signatures(ordered, least).toDF("signature", "id_b", "size_b"), "signature")
+        _candidates(ordered, least, sides)
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
         .where(_reaches(size_a, size_b, least))
         .select("id_a", "id_b")
@@ -73,11 +94,11 @@ def _overlapping_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's ``id``, ``size`` and ``words``, the latter ordered by how few sets have them."""
-    members = sets.select(digest(F.col("name")).alias("id"), "size", F.explode("words").alias("word"))
+    """Each set's ``id``, ``size``, ``side`` and ``words``, the latter ordered by how few sets have them."""
+    members = sets.select(digest(F.col("name")).alias("id"), "size", "side", F.explode("words").alias("word"))
     frequency = members.groupBy("word").agg(F.count("*").alias("sets"))
     in_order = F.sort_array(F.collect_list(F.struct("sets", "word")))["word"]
-    return lookup(members, frequency, ["word"]).groupBy("id", "size").agg(in_order.alias("words"))
+    return lookup(members, frequency, ["word"]).groupBy("id", "size", "side").agg(in_order.alias("words"))
 
 
 def _signatures(ordered: DataFrame, least_shared: Fraction) -> DataFrame:
@@ -85,8 +106,8 @@ def _signatures(ordered: DataFrame, least_shared: Fraction) -> DataFrame:
     size = F.col("size")
     overlap = F.ceil(size * least_shared.numerator / least_shared.denominator)
     return (
-        ordered.select("id", size, F.slice("words", 1, (size - overlap + 2).cast("int")).alias("prefix"))
+        ordered.select("id", size, "side", F.slice("words", 1, (size - overlap + 2).cast("int")).alias("prefix"))
         .select("*", F.posexplode("prefix").alias("at", "first"))
         .select("*", F.explode(F.slice("prefix", F.col("at") + 2, F.size("prefix"))).alias("second"))
-        .select(F.xxhash64("first", "second").alias("signature"), "id", size)
+        .select(F.xxhash64("first", "second").alias("signature"), "id", size, "side")
     )

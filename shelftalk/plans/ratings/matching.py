@@ -59,10 +59,10 @@ def match_products(reviews: DataFrame, threshold: float = 0.8) -> DataFrame:
     site, so every row that those joins make is a row of the result.
     """
     products = materialize(_current_names(reviews), "product-names")
-    names = products.select("name").distinct()
+    names = products.groupBy("name").agg(F.collect_set("source").alias("sides"))
     both_ways = F.stack(F.lit(2), "name_a", "name_b", "name_b", "name_a").alias("name_a", "name_b")
     links = (
-        similar_sets(names, threshold)
+        similar_sets(names, threshold, SITE_CODES)
         .select(both_ways, "similarity")
         .union(names.select("name", "name", F.lit(1.0)))
     )

@@ -7,6 +7,7 @@ from itertools import combinations, count, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from shelftalk.operators import similarity
 from shelftalk.operators.components import connected_components
 from shelftalk.operators.groups import first_per_key, last_per_key, top_per_key
 from shelftalk.operators.joins import lookup, salted_join
@@ -118,6 +119,27 @@ def test_similar_sets_miss_no_pair(spark, threshold):
     assert {frozenset((row.name_a, row.name_b)): row.similarity for row in found} == expected
 
 
+def candidates_of_lookalikes(spark, monkeypatch, sides, count):
+    """The rows of the signature join for titles that differ in one word, dealt evenly to these sides."""
+    joined, find = [], similarity._candidates
+    monkeypatch.setattr(similarity, "_candidates", lambda *arguments: joined.append(find(*arguments)) or joined[0])
+    name = F.concat(F.lit(" ".join("abcdefghijklmnopqrs") + " x"), "id")
+    side = F.get(F.lit(sides), (F.col("id") % len(sides)).cast("int"))
+    similar_sets(spark.range(count).select(name.alias("name"), F.array(side).alias("sides")), 0.8, ["hb", "ty"])
+    return joined[0]
+
+
+def test_lookalikes_of_one_side_never_become_candidates(spark, monkeypatch):
+    assert candidates_of_lookalikes(spark, monkeypatch, ["hb"], 20_000).count() == 0
+
+
+def test_a_hot_signature_is_spread_over_tasks(spark, monkeypatch):
+    candidates = candidates_of_lookalikes(spark, monkeypatch, ["hb", "ty"], 2000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [row["count"] for row in candidates.groupBy("signature", F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_similar_sets_refuse_a_threshold_that_the_filter_cannot_serve(spark):
     with pytest.raises(ValueError, match="threshold"):
         similar_sets(spark.createDataFrame([], "name string"), 0.5)
