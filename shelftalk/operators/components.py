@@ -28,13 +28,13 @@ def _merge_nodes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges.select(*ends).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """For undirected edges between columns ``a`` and ``b``: each ``node`` and the ``label`` of its component.
 
     A label is one of the component's nodes. Every iteration shrinks the graph by a constant factor, whether
     it is a long chain or one huge star, and is written to the workspace so that plans do not grow.
     """
-    workspace = Workspace(edges.sparkSession)
+    workspace = workspace or Workspace(edges.sparkSession)
     edges = workspace.keep(edges.select("a", "b"), "edges")
     levels = []
     for seed in count():

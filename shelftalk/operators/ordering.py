@@ -54,10 +54,19 @@ def with_row_numbers(rows: DataFrame, name: str, *, keys: Sequence[str], order:
         ),
         "sorted",
     )
+    return number_placed_rows(placed, name, keys=keys)
+
+
+def number_placed_rows(placed: DataFrame, name: str, *, keys: Sequence[str]) -> DataFrame:
+    """Replace ``block`` and ``slot`` of a written table by each key's row numbers, from 1 in that order.
+
+    A key's slots must be consecutive within each block. The rows stay where they are; only a shift per block moves.
+    """
     piece = [*keys, "block"]
     shifts = (
         placed.groupBy(*piece)
         .agg(F.count("*").alias("size"), F.min("slot").alias("first_slot"))
         .select(*piece, (_sum_of_earlier(F.col("size"), keys, ["block"]) - F.col("first_slot")).alias("shift"))
     )
-    return lookup(placed, shifts, piece).select(*rows.columns, (F.col("slot") + F.col("shift") + 1).alias(name))
+    shifted = lookup(placed, materialize(shifts, "shifts"), piece)
+    return shifted.select(*placed.drop("block", "slot").columns, (F.col("slot") + F.col("shift") + 1).alias(name))

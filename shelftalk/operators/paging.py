@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.operators.partitions import task_slots
+from shelftalk.operators.partitions import shuffle_width
 
 _NUMBERS_PER_BLOCK = 4096
 
@@ -20,7 +20,7 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column, *, ke
         rows.withColumns({"range_start": first.cast("long"), "range_end": last.cast("long")})
         .where(start <= end)
         .withColumn("range_start", F.explode(F.sequence(start, end, F.lit(_NUMBERS_PER_BLOCK))))
-        .repartition(task_slots(rows), *keys, start)
+        .repartition(shuffle_width(rows), *keys, start)
     )
     numbers = F.sequence(start.cast("int"), F.least(end, start + (_NUMBERS_PER_BLOCK - 1)).cast("int"))
     return blocks.select(*rows.columns, F.explode(numbers).alias(name))

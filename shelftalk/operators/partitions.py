@@ -11,6 +11,14 @@ def task_slots(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of shuffle partitions that the session chose for its data, and at least one per core.
+
+    It is for shuffles of small rows that stand for much work, which adaptive execution would merge by their bytes.
+    """
+    return max(task_slots(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that costly per-row work follows.
 

@@ -8,6 +8,7 @@ size on which to decide whether the result may be broadcast.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 from uuid import uuid4
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftalk.files import TemporaryFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,12 +48,24 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all intermediate tables that are made inside the block when it ends. Use results before that."""
+    folder = TemporaryFolder(spark, _scope.get() or shared_root(spark))
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 class Workspace:
-    """A private scratch folder. It is removed on leaving a ``with`` block, or else with the application."""
+    """A private scratch folder. It is removed on leaving a ``with`` block, or else with its scope or application."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = TemporaryFolder(spark, shared_root(spark))
+        self._folder = TemporaryFolder(spark, _scope.get() or shared_root(spark))
 
     def path(self, name: str) -> str:
         """An unused path inside the workspace."""
@@ -72,5 +86,5 @@ class Workspace:
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` now and return them as a table that lasts as long as the application."""
+    """Compute ``rows`` now and return them as a table that lasts as long as the scope, or else the application."""
     return Workspace(rows.sparkSession).keep(rows, name)

@@ -76,6 +76,7 @@ def assert_rows(frame, expected):
     found, wanted = ordered(rows_of(frame)), ordered(expected)
     for found_row, wanted_row in zip(found, wanted, strict=False):
         if found_row != wanted_row:
-            close = {name: pytest.approx(value, rel=1e-9) for name, value in wanted_row.items() if name not in exact}
+            inexact = (name for name in wanted_row if name not in exact and wanted_row[name] is not None)
+            close = {name: pytest.approx(wanted_row[name], rel=1e-9) for name in inexact}
             assert found_row == wanted_row | close
     assert len(found) == len(wanted)
