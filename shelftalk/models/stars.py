@@ -1,11 +1,11 @@
-"""Tell stars from words: ridge regression on the words and two-word phrases that a text contains.
+"""Tell stars from words: ridge regression on all the words and two-word phrases that a text contains.
 
-Phrases let the model see negation, as in "kötü değil" (not bad). With a fixed vocabulary the normal equations
-give the exact solution without iterating over the training rows. Texts come as the array column ``words``.
+Phrases let the model see negation, as in "kötü değil" (not bad). Terms are hashed, so there is no vocabulary to
+gather or to cut off. Texts come as the array column ``words``.
 """
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from shelftalk.functions.text import word_pairs
 from shelftalk.records import STARS
 
-VOCABULARY_SIZE = 1000
+TERM_BUCKETS = 1 << 17
 NEUTRAL_STARS = 3.0
 _RIDGE_PENALTY = 1.0  # weighs about as much as this many training rows
+_SOLVER = {"solver": "l-bfgs", "maxIter": 15, "tol": 1e-3}
 
 
 def with_terms(texts: DataFrame) -> DataFrame:
@@ -24,13 +25,9 @@ def with_terms(texts: DataFrame) -> DataFrame:
     return texts.withColumn("terms", F.array_union(tokens, word_pairs(tokens)))
 
 
-def fit_vectorizer(texts: DataFrame, size: int = VOCABULARY_SIZE) -> PipelineModel:
-    """Turn ``terms`` into ``features``: unit vectors over the commonest terms. Stars play no part."""
-    # A plain explode would make Spark work out the terms twice, once just to skip empty arrays.
-    counts = texts.select(F.explode_outer("terms").alias("term")).groupBy("term").count().dropna()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(size)]
-    # Vectors need at least one place, even if no text has a word.
-    presence = CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="terms", outputCol="present")
+def vectorizer(buckets: int = TERM_BUCKETS) -> PipelineModel:
+    """Turn ``terms`` into ``features``: unit vectors over hash buckets. There is nothing to fit."""
+    presence = HashingTF(numFeatures=buckets, binary=True, inputCol="terms", outputCol="present")
     return PipelineModel([presence, Normalizer(inputCol="present", outputCol="features")])
 
 
@@ -41,17 +38,16 @@ def fit_regression(vectors: DataFrame) -> Transformer:
         rows = examples.count()
         if not rows:
             return SQLTransformer(statement=f"SELECT *, double({NEUTRAL_STARS}) AS prediction FROM __THIS__")
-        penalty = _RIDGE_PENALTY / rows
-        ridge = LinearRegression(labelCol="stars", solver="normal", regParam=penalty, standardization=False)
+        ridge = LinearRegression(labelCol="stars", regParam=_RIDGE_PENALTY / rows, standardization=False, **_SOLVER)
         return ridge.fit(examples)
     finally:
         examples.unpersist()
 
 
-def fit_star_model(texts: DataFrame) -> PipelineModel:
+def fit_star_model(texts: DataFrame, buckets: int = TERM_BUCKETS) -> PipelineModel:
     """The whole way from ``terms`` to a ``prediction``, ready to be saved."""
-    vectorizer = fit_vectorizer(texts)
-    return PipelineModel([*vectorizer.stages, fit_regression(vectorizer.transform(texts))])
+    hashing = vectorizer(buckets)
+    return PipelineModel([*hashing.stages, fit_regression(hashing.transform(texts))])
 
 
 def predicted_stars() -> Column:

@@ -5,20 +5,22 @@ Words of praise or blame also keep company, so they are set aside first: they ar
 have an unusual spread of stars. Filler belongs to no theme, because it goes with nothing in particular once
 the length of comments is allowed for.
 
-Spark works out the word statistics and the words' correlations over all comments, without iterating. Only
-that matrix, whose size the vocabulary fixes, is clustered locally.
+Word counts, word pairs and the themes themselves are all tables, so neither words nor themes are limited in number.
 """
 
+import math
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelftalk.operators.components import connected_components
+from shelftalk.operators.groups import top_per_key
+from shelftalk.operators.joins import lookup
+from shelftalk.operators.ordering import with_row_numbers
 from shelftalk.records import STARS
-from shelftalk.workspace import materialize
+from shelftalk.schemas import LINEAGE
+from shelftalk.workspace import Workspace, materialize
 
 _SUBJECT_WORD = r"\A\p{L}{3,}\z"
 
@@ -26,100 +28,131 @@ _SUBJECT_WORD = r"\A\p{L}{3,}\z"
 class ThemeSettings(NamedTuple):
     """The knobs of theme discovery."""
 
-    max_themes: int = 12
     min_theme_words: int = 3
-    vocabulary_size: int = 500
     min_comments_per_word: int = 8
     # The total variation distance from the overall spread of stars at which a word counts as an opinion.
     opinion_distance: float = 0.1
-    # The mean correlation at which two groups of words still merge.
+    # The correlation from which two words can be linked.
     min_correlation: float = 0.1
+    # A word is linked to its closest partner, and to any of this many closest that feel the same about it.
+    partners: int = 4
+    # Longer comments are read as consecutive parts, since words that stand far apart share no subject.
+    part_words: int = 100
+    typical_words: int = 20
 
 
 DEFAULT_SETTINGS = ThemeSettings()
 
 
 class Themes(NamedTuple):
-    """The words of each theme, most used first. Themes are numbered from 1, most written about first."""
-
-    words: list[list[str]]
-
-    def of_word(self, word: Column) -> Column:
-        """The number of the word's theme, null if it has none."""
-        numbers = {member: number for number, members in enumerate(self.words, 1) for member in members}
-        table = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values()))).cast("map<string,int>")
-        # Spark searches a map key by key, so a set test first turns away the many words without a theme.
-        return F.when(word.isin(list(numbers)), table[word])
-
-    def mentions(self, words: Column) -> Column:
-        """The theme number of every word in an array that has one."""
-        return F.array_compact(F.transform(words, self.of_word))
-
-    def words_of(self, number: Column) -> Column:
-        """The words of a theme as an array, null for a null number."""
-        return F.try_element_at(F.lit(self.words).cast("array<array<string>>"), number)
-
-
-def _subject_words(comments: DataFrame, settings: ThemeSettings) -> dict[str, int]:
-    """The most used words that say little about the stars, each with its number of comments."""
-    stars = F.col("stars")
-    histogram = [F.count_if(stars == value) for value in STARS]
-    overall = comments.agg(*histogram).first()
-    usual_shares = [count / max(sum(overall), 1) for count in overall]
-    rated = F.count(stars)
-    gaps = (F.abs(F.try_divide(seen, rated) - usual) for seen, usual in zip(histogram, usual_shares, strict=True))
+    """Each ``word`` with its ``theme_id``, and each theme's typical ``theme_words``, most used first.
+
+    Themes are numbered from 1, most written about first.
+    """
+
+    members: DataFrame
+    labels: DataFrame
+
+    def attach(self, comments: DataFrame) -> DataFrame:
+        """Add to each comment the map ``themes``, from those of its ``words`` that have a theme to its number."""
+        used = comments.select(*LINEAGE, F.explode(F.array_distinct("words")).alias("word"))
+        entries = F.map_from_entries(F.collect_set(F.struct("word", "theme_id")))
+        found = lookup(used, self.members, ["word"]).groupBy(*LINEAGE).agg(entries.alias("themes"))
+        return comments.join(found, LINEAGE, "left")
+
+
+def _parts(comments: DataFrame, size: int) -> DataFrame:
+    """The different ``words`` and the log ``length`` of each part of each different comment."""
+    # A text that a campaign posted many times would make a theme of its own words.
+    distinct = comments.groupBy("words").agg(F.max("stars").alias("stars"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(size))
+    part = F.slice("words", F.col("start"), size)
+    return distinct.withColumn("start", F.explode(starts)).select(
+        "stars",
+        F.array_distinct(part).alias("words"),
+        F.log1p(F.size(part)).alias("length"),
+        F.monotonically_increasing_id().alias("part"),
+    )
+
+
+def _star_counts() -> list[Column]:
+    return [F.count_if(F.col("stars") == value) for value in STARS]
+
+
+def _subject_words(uses: DataFrame, overall: Row, settings: ThemeSettings) -> DataFrame:
+    """The words that say little about the stars, with their number of ``uses`` and how that goes with length."""
+    usual_shares = [count / max(sum(overall.stars), 1) for count in overall.stars]
+    rated = F.count("stars")
+    gaps = (F.abs(F.try_divide(seen, rated) - usual) for seen, usual in zip(_star_counts(), usual_shares, strict=True))
     # A rare word strays from the overall spread by chance alone, by about one over the root of its count.
     distance = sum(gaps) / 2 - F.try_divide(F.lit(1), F.sqrt(rated))
-    subjects = (
-        comments.select(stars, F.explode(F.array_distinct("words")).alias("word"))
-        .where(F.col("word").rlike(_SUBJECT_WORD))
+    standard_length = (F.col("length") - overall.mean_length) / max(overall.length_spread, 1e-9)
+    return (
+        uses.where(F.col("word").rlike(_SUBJECT_WORD))
         .groupBy("word")
-        .agg(F.count("*").alias("comments"), F.zeroifnull(distance).alias("distance"))
-        .where(F.col("comments") >= settings.min_comments_per_word)
-        .where(F.col("distance") < settings.opinion_distance)
-        .orderBy(F.desc("comments"), "word")
+        .agg(
+            F.count("*").alias("uses"),
+            (F.sum(standard_length) / overall.parts).alias("with_length"),
+            F.zeroifnull(distance).alias("distance"),
+        )
+        .where((F.col("uses") >= settings.min_comments_per_word) & (F.col("distance") < settings.opinion_distance))
+        .drop("distance")
+    )
+
+
+def _correlations(uses: DataFrame, subjects: DataFrame, parts: int) -> DataFrame:
+    """For words ``a`` and ``b`` that ever meet, the ``similarity`` of their presence among parts of one length."""
+    present = lookup(uses, subjects, ["word"], "left_semi").groupBy("part").agg(F.collect_list("word").alias("words"))
+    pairs = present.select("words", F.explode("words").alias("a")).select("a", F.explode("words").alias("b"))
+    pairs = pairs.where(F.col("a") < F.col("b")).groupBy("a", "b").count()
+    for side in "ab":
+        pairs = lookup(pairs, subjects.toDF(side, f"uses_{side}", f"with_length_{side}"), [side])
+
+    def unexplained(side: str) -> Column:
+        share = F.col(f"uses_{side}") / parts
+        return F.sqrt(F.greatest(share * (1 - share) - F.col(f"with_length_{side}") ** 2, F.lit(1e-15)))
+
+    both = F.col("uses_a").cast("double") * F.col("uses_b")
+    covariance = (F.col("count") - both / parts) / parts - F.col("with_length_a") * F.col("with_length_b")
+    # Rare words correlate strongly after meeting once or twice, so that much is taken off.
+    similarity = covariance / (unexplained("a") * unexplained("b")) - 2 / F.sqrt(both)
+    return pairs.select("a", "b", similarity.alias("similarity"))
+
+
+def _links(pairs: DataFrame, partners: int) -> DataFrame:
+    """The pairs that hold themes together. A word that only leans towards a second theme does not join the two."""
+    both_ways = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "other"), "similarity")
+    return (
+        top_per_key(both_ways, ["word"], [F.desc("similarity"), "other"], partners)
+        .groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
+        .agg(((F.count("*") == 2) | (F.min("place") == 1)).alias("holds"))
+        .where("holds")
     )
-    return {row.word: row.comments for row in subjects.take(settings.vocabulary_size)}
-
-
-def _correlations(comments: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How the words' presence correlates among comments of the same length."""
-    presence = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True)
-    measured = presence.transform(comments.select("words", F.log1p(F.size("words")).alias("length")))
-    vectors = VectorAssembler(inputCols=["length", "present"], outputCol="vector").transform(measured)
-    matrix = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
-    with_length = matrix[0, 1:]
-    unexplained = np.sqrt(np.maximum(1 - with_length**2, np.finfo(float).eps))
-    return (matrix[1:, 1:] - np.outer(with_length, with_length)) / np.outer(unexplained, unexplained)
-
-
-def _average_linkage(similarity: np.ndarray, least: float) -> list[list[int]]:
-    """Merge the two most similar groups for as long as their mean similarity is at least ``least``."""
-    groups = {at: [at] for at in range(len(similarity))}
-    mean = similarity.copy()
-    np.fill_diagonal(mean, -np.inf)
-    while mean.max() >= least:
-        kept, merged = np.unravel_index(mean.argmax(), mean.shape)
-        sizes = [len(groups[kept]), len(groups[merged])]
-        mean[kept] = mean[:, kept] = np.average(mean[[kept, merged]], axis=0, weights=sizes)
-        mean[merged] = mean[:, merged] = -np.inf
-        groups[kept] += groups.pop(merged)
-    return [sorted(group) for group in groups.values()]
 
 
 def find_themes(comments: DataFrame, settings: ThemeSettings = DEFAULT_SETTINGS) -> Themes:
     """Discover themes from the array column ``words`` and the nullable ``stars``. Few comments may have none."""
-    # A text that a campaign posted many times would make a theme of its own words.
-    comments = materialize(comments.groupBy("words").agg(F.max("stars").alias("stars")), "distinct-comments")
-    usage = _subject_words(comments, settings)
-    vocabulary = list(usage)
-    if len(vocabulary) < settings.min_theme_words:
-        return Themes([])
-    # Rare words correlate strongly after meeting once or twice, so that much is taken off.
-    counts = np.array(list(usage.values()), dtype=float)
-    similarity = _correlations(comments, vocabulary) - 2 / np.sqrt(np.outer(counts, counts))
-    beyond_chance = 3 / np.sqrt(comments.count())
-    groups = _average_linkage(similarity, max(settings.min_correlation, beyond_chance))
-    themes = [[vocabulary[at] for at in group] for group in groups if len(group) >= settings.min_theme_words]
-    themes.sort(key=lambda theme: -sum(usage[word] for word in theme))
-    return Themes(themes[: settings.max_themes])
+    with Workspace(comments.sparkSession) as workspace:
+        parts = workspace.keep(_parts(comments, settings.part_words), "parts")
+        overall = parts.agg(
+            F.greatest(F.count("*"), F.lit(1)).alias("parts"),
+            F.zeroifnull(F.avg("length")).alias("mean_length"),
+            F.zeroifnull(F.stddev_pop("length")).alias("length_spread"),
+            F.array(*_star_counts()).alias("stars"),
+        ).first()
+        uses = parts.select("part", "stars", "length", F.explode("words").alias("word"))
+        subjects = workspace.keep(_subject_words(uses, overall, settings), "subjects")
+        least = max(settings.min_correlation, 3 / math.sqrt(overall.parts))
+        pairs = _correlations(uses, subjects, overall.parts).where(F.col("similarity") >= least)
+        groups = connected_components(_links(pairs, settings.partners), workspace).toDF("word", "label")
+        grouped = workspace.keep(groups.join(subjects, "word"), "grouped")
+
+        sizes = grouped.groupBy("label").agg(F.count("*").alias("size"), (-F.sum("uses")).alias("rarity"))
+        large = sizes.where(F.col("size") >= settings.min_theme_words).select("label", "rarity")
+        numbers = with_row_numbers(large, "number", keys=[], order=["rarity", "label"])
+        numbered = lookup(grouped, numbers, ["label"]).withColumn("theme_id", F.col("number").cast("int"))
+        members = materialize(numbered.select("word", "uses", "theme_id"), "theme-words")
+    typical = top_per_key(members, ["theme_id"], [F.desc("uses"), "word"], settings.typical_words)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = materialize(typical.groupBy("theme_id").agg(in_order.alias("theme_words")), "themes")
+    return Themes(members.drop("uses"), labels)

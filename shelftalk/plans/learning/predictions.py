@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.models.comments import tokenized_comments
 from shelftalk.models.helpfulness import predict_liked, text_measures
-from shelftalk.models.stars import fit_regression, fit_star_model, fit_vectorizer, predicted_stars, with_terms
+from shelftalk.models.stars import fit_regression, fit_star_model, predicted_stars, vectorizer, with_terms
 from shelftalk.operators.partitions import union_all
 from shelftalk.records import distinct_reviews, having_product, star_totals
 from shelftalk.schemas import LINEAGE, PRODUCT
@@ -47,7 +47,7 @@ def rate_by_text(reviews: DataFrame, folds: int = 3) -> DataFrame:
     stars cannot raise its ``text_rating``.
     """
     comments = with_terms(tokenized_comments(having_product(reviews), *PRODUCT, "stars"))
-    vectors = fit_vectorizer(comments).transform(comments).select(*PRODUCT, "stars", "features")
+    vectors = vectorizer().transform(comments).select(*PRODUCT, "stars", "features")
     vectors = materialize(vectors, "comment-vectors")
     fold = F.pmod(F.xxhash64(*PRODUCT), folds)
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelftalk.functions.text import words
 from shelftalk.models.comments import tokenized_comments
 from shelftalk.models.stars import fit_star_model, predicted_stars, with_terms
-from shelftalk.models.themes import DEFAULT_SETTINGS, Themes, ThemeSettings, find_themes
+from shelftalk.models.themes import DEFAULT_SETTINGS, ThemeSettings, find_themes
+from shelftalk.operators.joins import lookup
 from shelftalk.records import having_product
 from shelftalk.schemas import LINEAGE, PRODUCT
 from shelftalk.sources.store import stored_reviews
@@ -23,20 +24,15 @@ def assign_topics(reviews: DataFrame, settings: ThemeSettings = DEFAULT_SETTINGS
     """
     comments = tokenized_comments(reviews, *PRODUCT, "stars")
     themes = find_themes(comments, settings)
-    mentions, counts = F.col("mentions"), F.col("counts")
-    per_theme = [F.size(mentions) - F.size(F.array_remove(mentions, at + 1)) for at in range(len(themes.words))]
-    main = F.when(F.size(mentions) > 0, F.array_position(counts, F.array_max(counts))).cast("int")
-    return (
-        comments.withColumn("mentions", themes.mentions(F.col("words")))
-        .withColumn("counts", F.array(*per_theme).cast("array<int>"))
-        .select(
-            *LINEAGE,
-            *PRODUCT,
-            main.alias("topic_id"),
-            themes.words_of(main).alias("topic_words"),
-            F.try_divide(F.array_max(counts), F.size(mentions)).alias("topic_share"),
-        )
+    used = comments.select(*LINEAGE, F.explode("words").alias("word"))
+    mentions = lookup(used, themes.members, ["word"]).groupBy(*LINEAGE, "theme_id").count()
+    main = mentions.groupBy(*LINEAGE).agg(
+        F.max_by("theme_id", F.struct("count", -F.col("theme_id"))).alias("topic_id"),
+        (F.max("count") / F.sum("count")).alias("topic_share"),
     )
+    assigned = comments.join(main, LINEAGE, "left")
+    labelled = lookup(assigned, themes.labels.toDF("topic_id", "topic_words"), ["topic_id"], "left")
+    return labelled.select(*LINEAGE, *PRODUCT, "topic_id", "topic_words", "topic_share")
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +40,8 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_topics(stored_reviews(spark, data_dir))
 
 
-def aspect_passages(comments: DataFrame, themes: Themes) -> DataFrame:
-    """One row per mention of a theme in ``comment``, with its ``aspect_id`` and the ``words`` said about it.
+def aspect_passages(comments: DataFrame) -> DataFrame:
+    """One row per mention of one of a comment's ``themes``, with its ``aspect_id`` and the ``words`` said about it.
 
     A passage runs from the mention to the next one or to the end of the clause. Whatever opens a clause goes
     with its first mention.
@@ -53,7 +49,7 @@ def aspect_passages(comments: DataFrame, themes: Themes) -> DataFrame:
     clause, marks = F.col("clause"), F.col("marks")
 
     def mark(word: Column, at: Column) -> Column:
-        return F.struct(themes.of_word(word).alias("aspect_id"), (at + 1).alias("at"))
+        return F.struct(F.try_element_at("themes", word).alias("aspect_id"), (at + 1).alias("at"))
 
     def passage(found: Column, number: Column) -> Column:
         opening = F.slice(clause, 1, F.when(number == 0, found["at"] - 1).otherwise(0))
@@ -61,9 +57,9 @@ def aspect_passages(comments: DataFrame, themes: Themes) -> DataFrame:
         said = F.concat(opening, F.slice(clause, found["at"] + 1, end - found["at"]))
         return F.struct(found["aspect_id"].alias("aspect_id"), said.alias("words"))
 
-    kept = [name for name in comments.columns if name not in ("comment", "words")]
+    kept = [name for name in comments.columns if name not in ("comment", "words", "themes")]
     return (
-        comments.select(*kept, F.explode(F.transform(F.split("comment", _CLAUSE_BREAK), words)).alias("clause"))
+        comments.withColumn("clause", F.explode(F.transform(F.split("comment", _CLAUSE_BREAK), words)))
         .withColumn("marks", F.filter(F.transform(clause, mark), lambda found: found["aspect_id"].isNotNull()))
         .select(*kept, F.inline(F.transform(marks, passage)))
     )
@@ -78,22 +74,24 @@ def rate_aspects(reviews: DataFrame, settings: ThemeSettings = DEFAULT_SETTINGS)
     """
     comments = tokenized_comments(having_product(reviews), *PRODUCT, "stars", "comment")
     themes = find_themes(comments, settings)
-    focused = comments.withColumn("one_theme", F.size(F.array_distinct(themes.mentions(F.col("words")))) == 1)
-    passages = with_terms(materialize(aspect_passages(focused, themes), "passages"))
-    return (
+    focused = themes.attach(comments).withColumn("one_theme", F.size(F.array_distinct(F.map_values("themes"))) == 1)
+    passages = with_terms(materialize(aspect_passages(focused), "passages"))
+    ratings = (
         fit_star_model(passages.where("one_theme"))
         .transform(passages)
         .groupBy(*LINEAGE, *PRODUCT, "aspect_id", "stars")
         .agg(F.count("*").alias("mentions"), F.avg(predicted_stars()).alias("score"))
         .groupBy(*PRODUCT, "aspect_id")
         .agg(
-            themes.words_of(F.col("aspect_id")).alias("aspect_words"),
             F.count("*").alias("review_count"),
             F.sum("mentions").alias("mention_count"),
             F.avg("score").alias("aspect_rating"),
             F.avg("stars").alias("mean_stars"),
         )
     )
+    return lookup(ratings, themes.labels.toDF("aspect_id", "aspect_words"), ["aspect_id"]).select(
+        *PRODUCT, "aspect_id", "aspect_words", "review_count", "mention_count", "aspect_rating", "mean_stars"
+    )
 
 
 def aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

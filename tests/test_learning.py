@@ -38,6 +38,11 @@ def opinionated(count):
     ]
 
 
+def made_up_words(count):
+    chance = random.Random(count)
+    return ["".join(chance.choices("abcdefghjklmnoprstuvyz", k=8)) for _ in range(count)]
+
+
 def is_early(row):
     day = day_of(row["source"], row["date"])
     return day is not None and day < predictions.TRAIN_BEFORE
@@ -74,6 +79,15 @@ def test_stars_are_predicted_with_little_or_no_training(spark, tmp_path, trainin
     assert all(1 <= score <= 5 for score in scores)
 
 
+def test_a_rare_opinion_word_moves_a_prediction(spark, tmp_path):
+    chance, common = random.Random(6), made_up_words(1200)
+    filler = [review(stars=4, comment=" ".join(chance.sample(common, 30))) for _ in range(600)]
+    unseen = [review(comment=text, date=LATER) for text in ("felaket", "bilinmeyen")]
+    reviews = review_frame(spark, unseen + filler + [review(stars=1, comment="felaket")] * 4)
+    rare, unknown = predictions.predict_stars(reviews, str(tmp_path / "model")).orderBy("pos").collect()
+    assert rare.predicted_stars < unknown.predicted_stars - 1
+
+
 def test_text_ratings_track_the_stars(spark, sample):
     commented = [row for row in latest_copies(stored(sample.rows)).values() if is_given(row["comment"])]
     reviews = [row for row in commented if row["product_url"] is not None]
@@ -135,6 +149,30 @@ def test_topics_recover_the_subjects_and_leave_out_opinions_and_filler(spark):
     assert all(set(row.topic_words) & set(reviews[row.pos]["comment"].split()) for row in found[2:])
 
 
+def test_every_theme_is_found_however_many_there_are_and_however_rare_their_words(spark):
+    chance, filler, subjects = random.Random(7), made_up_words(520), made_up_words(64)
+    themes = [subjects[at : at + 4] for at in range(0, 64, 4)]
+    on_topic = [chance.sample(theme, 3) + chance.sample(filler, 7) for theme in themes for _ in range(30)]
+    texts = on_topic + [chance.sample(filler, 10) for _ in range(2500)]
+    found = topics.assign_topics(review_frame(spark, [review(comment=" ".join(text)) for text in texts]))
+    found = found.where(found.pos < len(on_topic)).collect()
+    assert {row.topic_id for row in found} == set(range(1, 17))
+    assert all(set(themes[row.pos // 30]) <= set(row.topic_words) for row in found)
+
+
+def test_topics_and_aspects_of_the_sample(spark, sample):
+    commented = [row for row in latest_copies(stored(sample.rows)).values() if is_given(row["comment"])]
+    found = rows_of(topics.review_topics(spark, sample.path))
+    themes = {row["topic_id"]: set(row["topic_words"]) for row in found if row["topic_id"]}
+    assert len(found) == len(commented)
+    assert mean(row["topic_id"] is not None for row in found) > 0.7
+    assert sum(bool(words & {"kargo", "fiyat", "servis"}) for words in themes.values()) == 3
+
+    aspects = [row for row in rows_of(topics.aspect_ratings(spark, sample.path)) if row["mean_stars"]]
+    assert all(1 <= row["aspect_rating"] <= 5 and row["review_count"] <= row["mention_count"] for row in aspects)
+    assert correlation([row["aspect_rating"] for row in aspects], [row["mean_stars"] for row in aspects]) > 0.5
+
+
 def test_aspects_of_one_product_are_rated_apart(spark):
     mixed = [review("mixed", 3, comment="Kargo harika motor berbat. Rezalet ses!")] * 3
     ratings = topics.rate_aspects(review_frame(spark, mixed + opinionated(600)))
