@@ -1,12 +1,19 @@
 """The words and phrases of bad reviews."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.functions.text import word_pairs, words
 from shelftalk.operators.groups import top_per_key
 from shelftalk.records import HIGH_STARS, LOW_STARS, distinct_reviews, having_comment
 from shelftalk.sources.store import stored_reviews
+from shelftalk.workspace import materialize
+
+
+def _tallies(comments: DataFrame, terms: Column, name: str, keys: list[str], *counts: Column) -> DataFrame:
+    """Count the comments that have each term. All have the null term, so one pass gives the totals too."""
+    term = F.explode(F.array_append(F.array_distinct(terms), F.lit(None).cast("string")))
+    return materialize(comments.withColumn(name, term).groupBy(*keys, name).agg(*counts), "tallies")
 
 
 def telling_words(reviews: DataFrame, limit: int = 50, min_low_count: int = 3) -> DataFrame:
@@ -16,15 +23,17 @@ def telling_words(reviews: DataFrame, limit: int = 50, min_low_count: int = 3) -
     """
     comments = distinct_reviews(having_comment(reviews), "source", "stars", "comment")
     is_low, is_high = F.col("stars").isin(*LOW_STARS), F.col("stars").isin(*HIGH_STARS)
-    counts = (
-        comments.where(is_low | is_high)
-        .select("source", "stars", F.explode(F.array_distinct(words(F.col("comment")))).alias("word"))
-        .groupBy("source", "word")
-        .agg(F.count_if(is_low).alias("low_count"), F.count_if(is_high).alias("high_count"))
-        .where(F.col("low_count") >= min_low_count)
-        .withColumn("ratio", (F.col("low_count") + 1) / (F.col("high_count") + 1))
+    tallies = _tallies(
+        comments.where(is_low | is_high),
+        words(F.col("comment")),
+        "word",
+        ["source"],
+        F.count_if(is_low).alias("low_count"),
+        F.count_if(is_high).alias("high_count"),
     )
-    site_totals = comments.groupBy("source").agg(F.count_if(is_low).alias("lows"), F.count_if(is_high).alias("highs"))
+    counts = tallies.where(F.isnotnull("word") & (F.col("low_count") >= min_low_count))
+    counts = counts.withColumn("ratio", (F.col("low_count") + 1) / (F.col("high_count") + 1))
+    site_totals = tallies.where(F.isnull("word")).drop("word").toDF("source", "lows", "highs")
     lift = F.col("ratio") * (F.col("highs") + 2) / (F.col("lows") + 2)
     return (
         top_per_key(counts, ["source"], [F.desc("ratio"), "word"], limit)
@@ -45,12 +54,11 @@ def frequent_phrases(reviews: DataFrame, one_in: int = 200) -> DataFrame:
     reviews, so no sketch is used and ``support_estimate`` has no error.
     """
     low = distinct_reviews(having_comment(reviews), "stars", "comment").where(F.col("stars").isin(*LOW_STARS))
+    worded, support = low.select(words(F.col("comment")).alias("words")), F.count("*").alias("support_estimate")
+    tallies = _tallies(worded, word_pairs(F.col("words")), "phrase", [], support)
     return (
-        low.select(words(F.col("comment")).alias("words"))
-        .select(F.explode(F.array_distinct(word_pairs(F.col("words")))).alias("phrase"))
-        .groupBy("phrase")
-        .agg(F.count("*").alias("support_estimate"))
-        .withColumn("low_reviews", low.agg(F.count("*")).scalar())
+        tallies.where(F.isnotnull("phrase"))
+        .withColumn("low_reviews", tallies.where(F.isnull("phrase")).drop("phrase").scalar())
         .where(F.col("support_estimate") * one_in >= F.col("low_reviews"))
     )
 
