@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from shelftalk import schemas
 from shelftalk.collection.ingest import ingest, summarize
 from shelftalk.collection.policy import Policy
+from shelftalk.collection.replay import replay_runs
 from shelftalk.plans.registry import all_jobs
 from shelftalk.sites import SITE_CODES
-from shelftalk.sources.csv_export import write_csv
+from shelftalk.sources.csv_export import append_csv, start_sites, write_csv
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.landing import load_captures, read_loaded
+from shelftalk.sources.sheets import backfill_sheets
 from shelftalk.sources.store import stored_reviews
 from shelftalk.streaming.reviews import RunCollector
+from shelftalk.workspace import scratch_scope
 
 _ROWS_SHOWN = 20
 
@@ -32,11 +36,14 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(_ROWS_SHOWN, truncate=60)
 
 
-def _collect(options: Namespace) -> None:
-    spark = _session()
-    data = Dataset(spark, options.data)
+def _dataset(options: Namespace) -> Dataset:
     if options.store:
-        data = with_own_store(spark, options.data, options.store, copy_reviews=True)
+        return with_own_store(_session(), options.data, options.store, inherit_reviews=True)
+    return Dataset(_session(), options.data)
+
+
+def _collect(options: Namespace) -> None:
+    spark, data = _session(), _dataset(options)
     if options.loaded:
         data = data.using(captures=read_loaded(spark, options.loaded, with_held_back=True))
     policy = Policy(options.lossless, options.allow_rejects)
@@ -47,18 +54,42 @@ def _collect(options: Namespace) -> None:
         _deliver(summarize(data, ingest(data, options.sites, policy), options.sites), options.output)
 
 
+def _set_cutoff(options: Namespace) -> None:
+    data = _dataset(options)
+    feeds = data.feeds.where(F.col("feed_id").isin(options.feeds))
+    if unknown := set(options.feeds) - {feed.feed_id for feed in feeds.collect()}:
+        raise SystemExit(f"no such feeds: {sorted(unknown)}")
+    data.store.set_cutoffs(feeds.withColumn("cutoff", F.lit(options.date)))
+
+
+def _replay(options: Namespace) -> None:
+    data = _dataset(options)
+    runs = data.runs.where(F.col("run_id").isin(options.runs)) if options.runs else data.runs
+    replay_runs(data, runs, Policy(lossless=options.lossless))
+
+
+def _backfill(options: Namespace) -> None:
+    data = _dataset(options)
+    backfill_sheets(data.sheet_rows, data.store)
+
+
 def _load(options: Namespace) -> None:
     spark = _session()
     _deliver(load_captures(spark, options.landing, Dataset(spark, options.data).runs, options.output), None)
 
 
 def _export(options: Namespace) -> None:
-    reviews = stored_reviews(_session(), options.store)
-    write_csv(reviews.where(F.col("source").isin(*options.sites)), options.output)
+    reviews = stored_reviews(_session(), options.store).where(F.col("source").isin(*options.sites))
+    if options.append:
+        start_sites(_session(), options.output, options.sites)
+        append_csv(reviews, options.output)
+    else:
+        write_csv(reviews, options.output, sites=options.sites)
 
 
 def _run(options: Namespace) -> None:
-    _deliver(all_jobs()[options.job](_session(), options.data), options.output)
+    with scratch_scope(_session()):
+        _deliver(all_jobs()[options.job](_session(), options.data), options.output)
 
 
 def _list_jobs(_options: Namespace) -> None:
@@ -70,12 +101,13 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelftalk", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     data = {"help": "the folder of input tables"}
+    store = {"help": "keep the store here; it continues the data folder's, which is read in place"}
     sites = {"nargs": "+", "choices": SITE_CODES, "default": SITE_CODES, "help": "default: all"}
     output = {"help": f"write the result here as Parquet instead of showing {_ROWS_SHOWN} rows"}
 
     collect = commands.add_parser("collect", help="store the new reviews of pending runs")
     collect.add_argument("data", **data)
-    collect.add_argument("--store", help="keep the store here; it starts as a copy of the data folder's")
+    collect.add_argument("--store", **store)
     collect.add_argument("--sites", **sites)
     collect.add_argument("--lossless", action="store_true", help="keep same-day and out-of-order reviews too")
     collect.add_argument("--allow-rejects", action="store_true", help="commit runs in spite of bad pages")
@@ -85,6 +117,25 @@ def _parser() -> ArgumentParser:
     arrival.add_argument("--follow", metavar="INTERVAL", help="keep looking for new runs, e.g. '10 minutes'")
     collect.set_defaults(command=_collect)
 
+    cutoff = commands.add_parser("cutoff", help="make feeds go on from a date of your choice")
+    cutoff.add_argument("data", **data)
+    cutoff.add_argument("date", type=date.fromisoformat, help="reviews after this day count as new")
+    cutoff.add_argument("--feeds", nargs="+", type=int, required=True)
+    cutoff.add_argument("--store", **store)
+    cutoff.set_defaults(command=_set_cutoff)
+
+    replay = commands.add_parser("replay", help="parse committed runs again and replace their rows")
+    replay.add_argument("data", **data)
+    replay.add_argument("--runs", nargs="+", type=int, help="default: all")
+    replay.add_argument("--lossless", action="store_true", help="for runs that were collected with this option")
+    replay.add_argument("--store", **store)
+    replay.set_defaults(command=_replay)
+
+    backfill = commands.add_parser("backfill", help="add the reviews of old spreadsheets to the store")
+    backfill.add_argument("data", **data)
+    backfill.add_argument("--store", **store)
+    backfill.set_defaults(command=_backfill)
+
     load = commands.add_parser("load", help="turn landed JSON-lines files into a capture table")
     load.add_argument("landing", help="the folder of uploaded files")
     load.add_argument("data", **data)
@@ -95,6 +146,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("store", help="the folder of the store")
     export.add_argument("output", help="a new folder for the files")
     export.add_argument("--sites", **sites)
+    export.add_argument("--append", action="store_true", help="start a growing export, or add the runs that it lacks")
     export.set_defaults(command=_export)
 
     run = commands.add_parser("run", help="run one of the ready-made jobs")

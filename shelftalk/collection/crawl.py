@@ -24,20 +24,27 @@ class Catalog:
     """The listings and products that a dataset's pending runs saw on the chosen sites.
 
     Each table is computed on first use and written to the workspace, so later steps never repeat it.
+    Other ``runs`` than the pending ones may be given, each with the ``cutoff`` to start from.
     """
 
-    def __init__(self, data: Dataset, sites: Iterable[str] = SITE_CODES, workspace: Workspace | None = None):
+    def __init__(
+        self,
+        data: Dataset,
+        sites: Iterable[str] = SITE_CODES,
+        workspace: Workspace | None = None,
+        runs: DataFrame | None = None,
+    ):
         self._data = data
+        self._runs = pending_runs(data.runs, data.store.checkpoints()) if runs is None else runs
         self._sites = sites_named(sites)
         self._keep = (workspace or Workspace(data.spark)).keep
 
     @cached_property
     def runs(self) -> DataFrame:
-        """The pending runs, with their feed's ``cutoff`` and the parts that their URLs are made of."""
-        chosen = self._data.runs.where(F.col("source").isin([site.code for site in self._sites]))
-        pending = pending_runs(chosen, self._data.store.checkpoints())
+        """The runs, with their feed's ``cutoff`` and the parts that their URLs are made of."""
+        chosen = self._runs.where(F.col("source").isin([site.code for site in self._sites]))
         feeds = self._data.feeds.join(F.broadcast(self._data.sites), "source")  # one row per site
-        return self._keep(feeds.join(pending, ["feed_id", "source"]), "runs")
+        return self._keep(feeds.join(chosen, ["feed_id", "source"]), "runs")
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -63,8 +70,15 @@ class Crawl(Catalog):
     The walk joins only URLs and counts. Review text is written once, when parsed, and joined once, at the end.
     """
 
-    def __init__(self, data: Dataset, sites: Iterable[str] = SITE_CODES, workspace: Workspace | None = None):
-        super().__init__(data, sites, workspace)
+    def __init__(
+        self,
+        data: Dataset,
+        sites: Iterable[str] = SITE_CODES,
+        workspace: Workspace | None = None,
+        runs: DataFrame | None = None,
+    ):
+        super().__init__(data, sites, workspace, runs)
+        self._rejects: dict[bool, DataFrame] = {}
         self._review_pages: dict[bool, DataFrame] = {}
         self._outcomes: dict[Policy, DataFrame] = {}
 
@@ -88,7 +102,10 @@ class Crawl(Catalog):
 
     def rejects(self, policy: Policy = STANDARD) -> DataFrame:
         """The pages, entries and reviews that the policy meets and cannot use."""
-        return find_rejects(self.listing_pages, self.products, self.review_pages(policy))
+        if policy.lossless not in self._rejects:
+            found = find_rejects(self.listing_pages, self.products, self.review_pages(policy))
+            self._rejects[policy.lossless] = self._keep(found, "rejects")
+        return self._rejects[policy.lossless]
 
     def outcomes(self, policy: Policy = STANDARD) -> DataFrame:
         """Whether each run ``succeeds`` under the policy, the ``cutoff`` it starts from and the one it leaves."""
@@ -96,14 +113,17 @@ class Crawl(Catalog):
             self._outcomes[policy] = self._keep(policy.settle(self.runs, self.rejects(policy)), "outcomes")
         return self._outcomes[policy]
 
-    def reviews(self) -> DataFrame:
-        """Every review on the pages that standard collection reads, old or new, also in runs that fail."""
-        return _review_rows(self._with_reviews(self.review_pages()))
+    def reviews(self, policy: Policy = STANDARD) -> DataFrame:
+        """Every review on the pages that the policy reads, old or new, also in runs that fail."""
+        return _review_rows(self._with_reviews(self.review_pages(policy)))
 
     def new_reviews(self, policy: Policy = STANDARD) -> DataFrame:
         """The reviews that the policy keeps."""
-        successes = self.outcomes(policy).where("succeeds").select("run_id", "cutoff")
-        pages = self._with_reviews(lookup(self.review_pages(policy), successes, ["run_id"]))
+        return self.reviews_after(self.outcomes(policy).where("succeeds"), policy)
+
+    def reviews_after(self, runs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+        """The reviews that the policy would keep in these runs, each from its given ``cutoff``."""
+        pages = self._with_reviews(lookup(self.review_pages(policy), runs.select("run_id", "cutoff"), ["run_id"]))
         looked_at = pages.withColumn("reviews", F.slice("reviews", 1, policy.reviews_to_read()))
         return _review_rows(looked_at, "cutoff").where(policy.is_new()).drop("cutoff")
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shelftalk.collection.rejects import review_flaws
 from shelftalk.collection.responses import body, first_answers, is_answer
 from shelftalk.functions.branches import first_case
-from shelftalk.operators.joins import prefilter, within_span
 from shelftalk.operators.partitions import spread
 from shelftalk.sites.base import PageContent, Site
+from shelftalk.sources.captures import captures_of
 
 _CAPTURE_KEYS = ["run_id", "source", "kind", "url", "capture_id"]
 # Types of the page fields that some sites never fill.
@@ -60,13 +60,9 @@ def decode_pages(answers: DataFrame, page_types: Sequence[PageType]) -> DataFram
 
 
 def parse_pages(captures: DataFrame, runs: DataFrame, sites: Sequence[Site]) -> DataFrame:
-    """One row per answer that the runs got, with the fields of ``PageContent`` in place of its body.
-
-    Answers of a few other runs may come along. The walk starts from the runs and so never reaches them.
-    """
+    """One row per answer that the runs got, with the fields of ``PageContent`` in place of its body."""
     page_types = [PageType(site, kind) for site in sites for kind in site.formats]
-    answers = answers_to_parse(within_span(captures, runs, "run_id"), page_types)
-    decoded = decode_pages(prefilter(answers, runs, ["run_id"]), page_types)
+    decoded = decode_pages(captures_of(answers_to_parse(captures, page_types), runs), page_types)
     contents = [(page.matches(), page.site.read(page.kind, F.col(page.name))._asdict()) for page in page_types]
 
     def field(name: str) -> Column:

@@ -24,16 +24,19 @@ def read_cutoff(text: Column) -> Column:
     return or_first_cutoff(F.when(F.length(text) == len("yyyy-MM-dd"), iso_date(text)))
 
 
+def _latest_cutoff() -> Column:
+    """The cutoff that the last of some runs left, or the last one that was set by hand after that run."""
+    return F.max(F.struct("run_id", "revision", read_cutoff(F.col("cutoff")).alias("day")))["day"].alias("cutoff")
+
+
 def earlier_runs() -> WindowSpec:
     """The runs before this one in its feed. A feed runs once at a time, so the calendar bounds them."""
     return Window.partitionBy("feed_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def feed_cutoffs(checkpoints: DataFrame) -> DataFrame:
-    """The ``last_run_id`` and ``cutoff`` of each feed that has a committed run."""
-    return checkpoints.groupBy("feed_id").agg(
-        F.max("run_id").alias("last_run_id"), F.max_by(read_cutoff(F.col("cutoff")), "run_id").alias("cutoff")
-    )
+    """The ``last_run_id`` and ``cutoff`` of each feed that has a checkpoint."""
+    return checkpoints.groupBy("feed_id").agg(F.max("run_id").alias("last_run_id"), _latest_cutoff())
 
 
 def pending_runs(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def pending_runs(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 def run_states(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Every run's ``state``, with the last committed run before it and the ``cutoff`` which that one left."""
-    marks = checkpoints.groupBy("run_id").agg(F.max(read_cutoff(F.col("cutoff"))).alias("cutoff"))
+    marks = checkpoints.groupBy("run_id").agg(_latest_cutoff())
     mark = F.when(F.col("cutoff").isNotNull(), F.struct("run_id", "cutoff"))
     whole_feed = earlier_runs().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     previous = F.last(mark, ignorenulls=True).over(earlier_runs())

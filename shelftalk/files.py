@@ -1,5 +1,6 @@
 """Folder operations on whichever Hadoop file system a path belongs to (HDFS, object store or local)."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or under a folder, 0 if there is none."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same from anywhere."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+    return system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file and its parent folders. An existing file is refused."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -47,14 +62,23 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for folders that the caller has itself created in this application."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 class TemporaryFolder:
     """A folder that this object creates under ``parent`` and that lasts until the application ends."""
 
+    _PREFIX = "/shelftalk-scratch-"
+
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/shelftalk-scratch-{uuid4().hex}"
+        self.path = f"{parent}{self._PREFIX}{uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if self._PREFIX not in parent:
+            self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         """Remove the folder now, without waiting for the application to end."""

@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PREFILTER_BITS = 21
-
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the keys, cast to their types in ``rows`` so that both sides of a join agree on it."""
@@ -41,17 +39,6 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece_ro
     return repeated.join(salted.hint("merge"), [*keys, "pieces", "piece"]).drop("pieces", "piece")
 
 
-def prefilter(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep all rows whose key is in ``table``, and all rows of a few other keys, without shuffling ``rows``.
-
-    Only the distinct 21-bit hashes of the table's keys are broadcast, which is some two million numbers at
-    the very most. A larger table lets more strangers through, so use this only where they do no harm.
-    """
-    short_hash = F.shiftrightunsigned(_key_hash(rows, keys), 64 - _PREFILTER_BITS)
-    wanted = table.select(short_hash.alias("wanted_hash")).distinct()
-    return rows.join(F.broadcast(wanted), short_hash == F.col("wanted_hash"), "left_semi")
-
-
 def within_span(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key lies between the lowest and the highest in ``table``, which is read now.
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from shelftalk.collection.crawl import Crawl
 from shelftalk.collection.policy import ALLOW_REJECTS, LOSSLESS, STANDARD
-from shelftalk.operators.groups import first_per_key
-from shelftalk.operators.joins import lookup, prefilter
+from shelftalk.operators.groups import first_per_key, last_per_key
+from shelftalk.operators.joins import lookup
 from shelftalk.operators.partitions import union_all
 from shelftalk.records import select_values
-from shelftalk.schemas import ENTRY, LINEAGE, PAGE, REVIEW_PAGE
+from shelftalk.schemas import ENTRY, LINEAGE, PAGE, PRODUCT, REVIEW_PAGE
 from shelftalk.sites.base import REVIEWS
+from shelftalk.sources.captures import captures_of
 from shelftalk.sources.dataset import Dataset
+from shelftalk.workspace import Workspace, materialize
 
 
 def review_count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,28 @@ def late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_seen.join(stored, "review_id", "left_anti").select(*reported)
 
 
+def vanished_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored reviews that a feed's last complete look at their product no longer shows.
+
+    A look is a pending run that lossless collection would commit. The append-only store would go on counting
+    such reviews, although they were deleted or edited.
+    """
+    data, in_feed = Dataset(spark, data_dir), ["feed_id", "review_id"]
+    with Workspace(spark) as workspace:
+        crawl = Crawl(data, workspace=workspace)
+        shown = lookup(crawl.reviews(LOSSLESS), crawl.outcomes(LOSSLESS).where("succeeds"), ["run_id"], "left_semi")
+        sightings = select_values(shown, *in_feed, *PRODUCT, "run_id").groupBy(*in_feed, *PRODUCT)
+        seen = materialize(sightings.agg(F.max("run_id").alias("seen_run_id")), "sightings")
+    looks = seen.groupBy("feed_id", *PRODUCT).agg(F.max("seen_run_id").alias("look_run_id"))
+    reported = [*LINEAGE, "feed_id", *PRODUCT, "review_date", "stars"]
+    stored = last_per_key(select_values(data.store.reviews_with_feed(), "review_id", *reported), in_feed, LINEAGE)
+    return (
+        lookup(stored.join(seen.drop(*PRODUCT), in_feed, "left"), looks, ["feed_id", *PRODUCT])
+        .where(~F.col("seen_run_id").eqNullSafe(F.col("look_run_id")))
+        .select(*reported, "look_run_id", F.coalesce("seen_run_id", "run_id").alias("last_seen_run_id"))
+    )
+
+
 def fetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pending run, how many review URLs were fetched, were needed, and brought new reviews."""
     data = Dataset(spark, data_dir)
@@ -76,7 +100,7 @@ def fetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     yes = F.lit(True)
     mentions = union_all(
         [
-            prefilter(data.captures.select(*PAGE, "capture_id", "kind"), runs, ["run_id"]),
+            captures_of(data.captures, runs).select(*PAGE, "capture_id", "kind"),
             crawl.review_pages().select(*PAGE, yes.alias("needed")),
             crawl.new_reviews(ALLOW_REJECTS).select(*PAGE, yes.alias("kept")),
         ]

@@ -19,7 +19,7 @@ from shelftalk.workspace import Workspace, new_location
 def _collect(
     spark: SparkSession, data_dir: str, store_dir: str | None, sites: Sequence[str], policy: Policy = STANDARD
 ) -> DataFrame:
-    data = with_own_store(spark, data_dir, store_dir, copy_reviews=False)
+    data = with_own_store(spark, data_dir, store_dir, inherit_reviews=False)
     attempt = ingest(data, sites, policy)
     return select_values(data.store.reviews(attempt), *DATED_REVIEW_COLUMNS)
 
@@ -59,7 +59,7 @@ def ingest_all_sites(
 ) -> DataFrame:
     """Collect the chosen sites on top of the existing reviews; report each feed's counts and new cutoff."""
     codes = [site.code for site in sites_named(sites)]
-    data = with_own_store(spark, data_dir, store_dir, copy_reviews=True)
+    data = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)
     return summarize(data, ingest(data, codes), codes)
 
 
@@ -80,7 +80,7 @@ def ingest_first_load(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def ingest_restart(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop between reviews and checkpoints, start again, and return all stored reviews."""
-    stopped = with_own_store(spark, data_dir, store_dir, copy_reviews=True)
+    stopped = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)
     with Workspace(spark) as workspace:
         stage(Crawl(stopped, workspace=workspace), stopped.store, stopped.store.begin())
     restarted = Dataset(spark, data_dir, stopped.store.root)

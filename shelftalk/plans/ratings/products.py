@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from shelftalk.collection.ingest import ingest
 from shelftalk.functions.cells import given
 from shelftalk.functions.text import fold
-from shelftalk.operators.groups import last_per_key
-from shelftalk.operators.joins import lookup, prefilter
+from shelftalk.operators.groups import first_per_key, last_per_key
+from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordering import with_sum_before
 from shelftalk.records import STARS, distinct_reviews, having_product, product_titles, select_values, star_totals
 from shelftalk.schemas import LINEAGE, PRODUCT
 from shelftalk.sources.dataset import Dataset, with_own_store
-from shelftalk.sources.keyed_table import KeyedTable
+from shelftalk.sources.ratings import RatingTables
 from shelftalk.sources.store import stored_reviews
 from shelftalk.sources.tables import publish
 from shelftalk.workspace import materialize, new_location
@@ -52,36 +52,13 @@ def product_rating(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(rate_products(stored_reviews(spark, data_dir)), "product-rating", output_dir)
 
 
-def rating_summary(reviews: DataFrame) -> DataFrame:
-    """Each product's number of reviews and mean stars."""
-    return (
-        distinct_reviews(having_product(reviews), *PRODUCT, "stars")
-        .groupBy(*PRODUCT)
-        .agg(F.count("*").alias("review_count"), F.avg("stars").alias("mean_stars"))
-    )
-
-
-def refresh_ratings(table: KeyedTable, earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """Bring a table of :func:`rating_summary` up to date with added reviews, and return the rows rewritten.
-
-    Only touched products are rated again, from all their rows, since an added row may be a copy of an earlier one.
-    """
-    touched = select_values(added, *PRODUCT).distinct()
-    related = prefilter(select_values(earlier, *earlier.columns, "product_key"), touched, PRODUCT)
-    ratings = rating_summary(related.drop("product_key").unionByName(added))
-    return table.upsert(ratings.join(touched, PRODUCT, "left_semi"))
-
-
 def rating_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the rating table, collect all sites' new reviews, and update the products that they touch."""
     folder = output_dir or new_location(spark, "rating-refresh")
-    earlier = stored_reviews(spark, data_dir)
-    summary = rating_summary(earlier)
-    table = KeyedTable(spark, f"{folder}/ratings", summary.schema, PRODUCT)
-    before = table.replace(summary).select(*PRODUCT, F.col("review_count").alias("count_before"))
-    data = with_own_store(spark, data_dir, f"{folder}/store", copy_reviews=False)
-    ingest(data)
-    touched = refresh_ratings(table, earlier, data.store.reviews()).select(*PRODUCT, F.lit(True).alias("touched"))
+    data = with_own_store(spark, data_dir, f"{folder}/store", inherit_reviews=True)
+    table = RatingTables(spark, folder)
+    before = table.merge(data.store.reviews()).select(*PRODUCT, F.col("review_count").alias("count_before"))
+    touched = table.merge(data.store.reviews(ingest(data))).select(*PRODUCT, F.lit(True).alias("touched"))
     return (
         table.read()
         .join(touched, PRODUCT, "left")
@@ -168,6 +145,34 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_trend(stored_reviews(spark, data_dir))
 
 
+def clearest_shifts(reviews: DataFrame, min_side: int = 5) -> DataFrame:
+    """The day that splits each product's dated ratings most clearly, with at least ``min_side`` on either side.
+
+    The score is the change in mean stars over its standard error at unit variance. Ties go to the earliest day.
+    """
+    days = _tally(_rated(reviews, "review_date").dropna(subset="review_date"), F.col("review_date").alias("shift_date"))
+    in_order = Window.partitionBy(*PRODUCT).orderBy("shift_date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    count, stars = F.sum("rated_count"), F.sum("star_sum")
+    before, after = F.col("count_before"), F.col("count_after")
+    score = (F.col("mean_after") - F.col("mean_before")) * F.sqrt(before.cast("double") * after / (before + after))
+    splits = (
+        days.withColumns({"count_before": count.over(earlier), "count_after": count.over(ever) - count.over(earlier)})
+        .withColumn("mean_before", stars.over(earlier) / before)
+        .withColumn("mean_after", (stars.over(ever) - stars.over(earlier)) / after)
+        .where((before >= min_side) & (after >= min_side))
+        .select(*PRODUCT, "shift_date", before, after, "mean_before", "mean_after", score.alias("shift_score"))
+        .withColumn("faintness", -F.round(F.abs("shift_score"), SCORE_DECIMALS))
+    )
+    return first_per_key(splits, PRODUCT, ["faintness", "shift_date"]).drop("faintness")
+
+
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each product's rating changed most clearly, to date a quality problem or its cure."""
+    return clearest_shifts(stored_reviews(spark, data_dir))
+
+
 def rate_colors(reviews: DataFrame) -> DataFrame:
     """Each colour's mean stars and share of reviews, beside the mean of its whole product."""
     color_key = F.trim(fold(given(F.col("color")))).alias("color_key")

@@ -1,15 +1,27 @@
 """Reviews leaving the store as CSV, and entering from the old spreadsheets."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.operators.joins import lookup
-from shelftalk.records import select_values
-from shelftalk.sources.csv_export import read_csv, write_csv
-from shelftalk.sources.dataset import Dataset
-from shelftalk.sources.sheets import IMPORTED, classify_rows, import_sheets, with_records
+from shelftalk.schemas import LINEAGE, RECORD
+from shelftalk.sources.csv_export import append_csv, read_csv, read_deliveries, read_headers, start_sites, write_csv
+from shelftalk.sources.dataset import Dataset, with_own_store
+from shelftalk.sources.sheets import (
+    IMPORTED,
+    backfill_sheets,
+    classify_rows,
+    import_sheets,
+    sheet_origin,
+    with_records,
+    with_stored_flag,
+)
 from shelftalk.workspace import new_location
 
+FIRST_DELIVERY_BEFORE = date(2024, 6, 1)
+
 
 def store_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each site's stored reviews as ordered CSV files, and return what those files hold."""
@@ -18,23 +30,41 @@ def store_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return read_csv(spark, folder)
 
 
+def export_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_before: date = FIRST_DELIVERY_BEFORE
+) -> DataFrame:
+    """Keep each site's CSV download current: headers, then the older runs, then all that it still lacks.
+
+    Returns what the files hold, the headers as row 0. Called again on the same folder, it adds only new runs.
+    """
+    data, folder = Dataset(spark, data_dir), output_dir or new_location(spark, "export")
+    start_sites(spark, folder, [site.source for site in data.sites.select("source").collect()])
+    reviews, older_runs = data.store.reviews(), data.runs.where(F.col("run_date") < first_before)
+    append_csv(lookup(reviews, older_runs, ["run_id"], "left_semi"), folder)
+    append_csv(reviews, folder)
+    return read_headers(spark, folder).unionByName(read_deliveries(spark, folder))
+
+
 def sheet_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the old spreadsheets as a review table and a quarantine, and return the fate of every line."""
     return import_sheets(Dataset(spark, data_dir).sheet_rows, output_dir or new_location(spark, "sheets"))
 
 
-def sheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many reviews of each old spreadsheet the store lacks, to tell which sheets can be retired.
+def sheet_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add the old spreadsheets' reviews to the store, and return it with each row's lineage or place in a sheet."""
+    data = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)
+    backfill_sheets(data.sheet_rows, data.store)
+    lineage = (F.when(F.isnull("sheet_id"), F.col(name)).alias(name) for name in LINEAGE)
+    return data.store.reviews().withColumns(sheet_origin()).select(*lineage, "sheet_id", "row_no", "source", *RECORD)
 
-    A sheet cannot tell an empty cell from a null one, so the two count as equal here.
-    """
-    data = Dataset(spark, data_dir)
+
+def sheet_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """How many reviews of each old spreadsheet the store lacks, to tell which sheets can be retired."""
+    data = Dataset(spark, data_dir, store_dir)
     imported = with_records(classify_rows(data.sheet_rows)).where(F.col("status") == IMPORTED)
-    in_sheets = select_values(imported.fillna(""), "review_id", "sheet_id", "row_no", "source")
-    in_store = select_values(data.store.reviews().fillna(""), "review_id").distinct().withColumn("stored", F.lit(True))
-    missing_row = F.when(F.isnull("stored"), F.col("row_no"))
+    missing_row = F.when(~F.col("stored"), F.col("row_no"))
     return (
-        lookup(in_sheets, in_store, ["review_id"], "left")
+        with_stored_flag(imported, data.store.reviews())
         .groupBy("sheet_id", "source")
         .agg(
             F.count("*").alias("review_rows"),

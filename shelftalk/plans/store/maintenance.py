@@ -21,10 +21,13 @@ _MUTABLE_CELLS = ["votes_like", "votes_dislike", "rating"]
 
 def store_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each review once, as its latest copy, with the number of its copies and of the feeds storing it."""
-    rows = select_values(ReviewStore(spark, data_dir).reviews_with_feed(), "review_id", "feed_id", *REVIEW_COLUMNS)
-    totals = F.count("*").alias("copies"), F.count_distinct("feed_id").alias("feed_count")
-    latest = last_per_key(rows, ["review_id"], LINEAGE, *totals)
-    return publish(latest.drop("review_id", "feed_id"), "distinct-reviews", output_dir)
+    store = ReviewStore(spark, data_dir)
+    rows = select_values(store.reviews(), "review_id", *REVIEW_COLUMNS)
+    latest = last_per_key(rows, ["review_id"], LINEAGE, F.count("*").alias("copies"))
+    # Feeds are counted apart, because a distinct count beside the text would shuffle the text twice.
+    in_feeds = select_values(store.reviews_with_feed(), "review_id", "feed_id")
+    feeds = in_feeds.groupBy("review_id").agg(F.count_distinct("feed_id").alias("feed_count"))
+    return publish(latest.join(feeds.hint("merge"), "review_id").drop("review_id"), "distinct-reviews", output_dir)
 
 
 def merge_reviews(table: KeyedTable, incoming: DataFrame) -> None:

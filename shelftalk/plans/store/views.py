@@ -25,12 +25,16 @@ def cutoff_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored reviews of every feed and of its site, 0 where there are none."""
+    """The number of stored reviews of every feed and of its site, 0 where there are none.
+
+    Reviews imported from spreadsheets count for their site and for no feed.
+    """
     data = Dataset(spark, data_dir)
-    sizes = data.store.run_sizes().groupBy("feed_id").agg(F.sum("stored_rows").alias("feed_reviews"))
-    feeds = data.feeds.join(sizes, "feed_id", "left").fillna(0, "feed_reviews")
-    site_totals = feeds.groupBy("source").agg(F.sum("feed_reviews").alias("site_reviews"))
-    counted = feeds.join(F.broadcast(site_totals), "source")  # one row per site
+    runs = data.store.written_rows().groupBy("run_id", "attempt", "source").count()
+    stored = runs.join(data.store.marks(), ["run_id", "attempt"])
+    feed_totals = stored.groupBy("feed_id").agg(F.sum("count").alias("feed_reviews"))
+    site_totals = F.broadcast(stored.groupBy("source").agg(F.sum("count").alias("site_reviews")))  # one row per site
+    counted = data.feeds.join(feed_totals, "feed_id", "left").join(site_totals, "source", "left").fillna(0)
     return counted.select("feed_id", "source", "feed_reviews", "site_reviews")
 
 
@@ -38,7 +42,7 @@ def append_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored review's lasting row number in its feed, and how many rows the feed's earlier runs hold."""
     store = ReviewStore(spark, data_dir)
     rows_before = F.zeroifnull(F.sum("stored_rows").over(earlier_runs())).alias("rows_before")
-    runs = store.run_sizes().select("run_id", "feed_id", rows_before)
+    runs = store.run_sizes().dropna(subset="feed_id").select("run_id", "feed_id", rows_before)
     in_run = with_row_numbers(store.reviews().select(*LINEAGE), "row_in_run", keys=LINEAGE[:1], order=LINEAGE[1:])
     row_no = (F.col("rows_before") + F.col("row_in_run")).alias("row_no")
     return lookup(in_run, runs, ["run_id"]).select(*LINEAGE, "feed_id", row_no, "rows_before")

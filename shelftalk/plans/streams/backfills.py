@@ -1,18 +1,20 @@
-"""Backfills: each streams a whole table through a continuous job, in several batches."""
+"""Backfills: each streams a whole table through a continuous job, which stops and resumes between batches."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelftalk.collection.responses import body_chars
 from shelftalk.sources.dataset import Dataset, with_own_store
+from shelftalk.sources.ratings import rating_inputs
 from shelftalk.streaming.fetches import ErrorRates, OutageDetector, ResponseTracker
 from shelftalk.streaming.job import REPLAY_BATCHES
-from shelftalk.streaming.reviews import LiveRatings, LowStarAlerts, RunCollector
+from shelftalk.streaming.reviews import LowStarAlerts, RatingCatchUp, RunCollector
 from shelftalk.workspace import new_location
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Collect all sites as their runs are announced, and return every row that was appended."""
-    data = with_own_store(spark, data_dir, store_dir, copy_reviews=False)
+    data = with_own_store(spark, data_dir, store_dir, inherit_reviews=False)
     in_feed_order = F.ntile(REPLAY_BATCHES).over(Window.partitionBy("feed_id").orderBy("run_id"))
     return RunCollector(data).replay(data.runs, in_feed_order)
 
@@ -21,32 +23,32 @@ def stream_first_success(spark: SparkSession, data_dir: str, output_dir: str | N
     """The response of every run and URL, kept up to date while attempts arrive out of order."""
     data = Dataset(spark, data_dir)
     job = ResponseTracker(spark, output_dir or new_location(spark, "responses"))
-    return job.backfill(data.captures, data.path("captures"))
+    return job.replay(data.captures.withColumn("body_chars", body_chars()).drop("body"))
 
 
 def stream_fetch_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each site's error and blocking rate per hour, in windows that start every 15 minutes."""
     data = Dataset(spark, data_dir)
     job = ErrorRates(spark, output_dir or new_location(spark, "error-rates"))
-    return job.backfill(data.captures.drop("body"), data.path("captures"))
+    return job.replay(data.captures.drop("body"))
 
 
 def stream_outages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The spells of at least three failures, at most a minute apart, that each run went through."""
     data = Dataset(spark, data_dir)
     job = OutageDetector(spark, output_dir or new_location(spark, "outages"))
-    return job.backfill(data.captures.drop("body"), data.path("captures"))
+    return job.replay(data.captures.drop("body"))
 
 
 def stream_low_star_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert per hb review with one or two stars, however often pages show it."""
     data = Dataset(spark, data_dir)
     job = LowStarAlerts(spark, output_dir or new_location(spark, "alerts"))
-    return job.backfill(data.captures.where(job.page_type.matches()), data.path("captures"))
+    return job.replay(data.captures.where(job.page_type.matches()))
 
 
 def stream_product_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product's rating, kept current while the store's rows arrive in any order."""
     data = Dataset(spark, data_dir)
-    job = LiveRatings(data.store, output_dir or new_location(spark, "live-ratings"))
-    return job.backfill(data.store.written_rows(), data.path("reviews"))
+    job = RatingCatchUp(data.store, output_dir or new_location(spark, "live-ratings"))
+    return job.replay(rating_inputs(data.store.written_rows(), "attempt"))

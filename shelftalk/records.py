@@ -21,10 +21,10 @@ def product_key() -> Column:
     return F.substring_index("product_url", "?", 1)
 
 
-def review_id() -> Column:
+def review_id(prepare: Callable[[Column], Column] = lambda cell: cell) -> Column:
     """A fingerprint shared by all copies of a review. Sites give no id, and votes change between visits."""
     cells = map(F.col, ("buyer_name", "date", "comment_title", "comment"))
-    return digest(F.col("source"), product_key(), *cells)
+    return digest(*map(prepare, (F.col("source"), product_key(), *cells)))
 
 
 def review_date() -> Column:

@@ -1,16 +1,26 @@
 """Reviews as CSV under their spreadsheet headers, in order and without loss.
 
 Files are UTF-8 with doubled quotes. A null is an empty field and the empty string is ``""``, so no text has
-to be set aside as a null marker.
+to be set aside as a null marker. Names have a fixed width, so name order is row order however many there are::
+
+    <folder>/source=<site>/<delivery>-<task>-<file>.csv
+    <folder>/_deliveries/<delivery>/runs/      the runs that each delivery of a growing export brought
 """
 
+import re
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk.operators.ordering import with_sum_before
+from shelftalk import files
+from shelftalk.operators.joins import lookup
+from shelftalk.operators.ordering import number_placed_rows
 from shelftalk.schemas import LINEAGE, RECORD, SHEET_HEADERS
+from shelftalk.sites import SITE_CODES
+from shelftalk.sources.tables import publish
+from shelftalk.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000  # what a spreadsheet program can still open
 _DIALECT = {
@@ -21,31 +31,96 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SPARK_FILE = re.compile(r"/(source=[^/]+)/part-([0-9]+)-[^/]*[.-]c([0-9]+)\.csv\Z")
+_DIGITS = 10
 
 
-def write_csv(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write one ``source=<site>`` folder per site, whose files in name order hold the rows in lineage order.
+def _file_name(delivery: int, task: int, number: int) -> str:
+    return "-".join(f"{part:0{_DIGITS}d}" for part in (delivery, task, number)) + ".csv"
 
-    The sort is by range, so a site that holds most reviews is still written by many tasks.
-    """
+
+def _write_sorted(reviews: DataFrame, folder: str, rows_per_file: int) -> None:
+    """The sort is by range, so a site that holds most reviews is still written by many tasks."""
     cells = (F.col(name).alias(header) for name, header in SHEET_HEADERS.items())
     writer = reviews.orderBy("source", *LINEAGE).select("source", *cells).write
     writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).partitionBy("source").csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back: ``source``, ``row_no`` by place in the site's files, and the record."""
+def _hand_over(spark: SparkSession, written: str, folder: str, delivery: int) -> None:
+    """Give the files that still have Spark's names their place in the export."""
+    for path in files.glob(spark, f"{written}/source=*/part-*.csv"):
+        site, task, number = _SPARK_FILE.search(path).groups()
+        files.make_folder(spark, f"{folder}/{site}")
+        files.rename(spark, path, f"{folder}/{site}/{_file_name(delivery, int(task), int(number))}")
+
+
+def start_sites(spark: SparkSession, folder: str, sites: Iterable[str]) -> None:
+    """Give each site that has no file yet one with only the headers."""
+    for site in sites:
+        if not files.exists(spark, f"{folder}/source={site}/*.csv"):
+            headers = ",".join(SHEET_HEADERS.values())
+            files.write_text(spark, f"{folder}/source={site}/{_file_name(0, 0, 0)}", f"{headers}\n")
+
+
+def write_csv(
+    reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, sites: Iterable[str] = SITE_CODES
+) -> None:
+    """Write a new export with the rows in lineage order. Any of ``sites`` without a review gets only the headers."""
+    _write_sorted(reviews, folder, rows_per_file)
+    _hand_over(reviews.sparkSession, folder, folder, 1)
+    start_sites(reviews.sparkSession, folder, sites)
+
+
+def append_csv(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Add the runs that a growing export lacks, as new files after all it holds.
+
+    A delivery's files and its note of runs are written aside and take effect together, by one rename. If a call
+    stops before that, it has delivered nothing; if after, the next call finishes moving the files.
+    """
+    spark, notes = reviews.sparkSession, f"{folder}/_deliveries"
+    deliveries = files.glob(spark, f"{notes}/[0-9]*")
+    if not deliveries and files.exists(spark, f"{folder}/source=*/{1:0{_DIGITS}d}-*"):
+        raise ValueError(f"{folder} was exported in one go and has no note of its runs; start a new folder")
+    if deliveries:
+        _hand_over(spark, f"{deliveries[-1]}/files", folder, len(deliveries))
+    delivered = spark.read.schema("run_id bigint").parquet(*(f"{delivery}/runs" for delivery in deliveries))
+    staged, number = f"{notes}/staged-{uuid4().hex}", len(deliveries) + 1
+    new_runs = publish(reviews.select("run_id").distinct().exceptAll(delivered), "runs", f"{staged}/runs")
+    _write_sorted(lookup(reviews, new_runs, ["run_id"], "left_semi"), f"{staged}/files", rows_per_file)
+    files.rename(spark, staged, f"{notes}/{number:0{_DIGITS}d}")
+    _hand_over(spark, f"{notes}/{number:0{_DIGITS}d}/files", folder, number)
+
+
+def _lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in (*SHEET_HEADERS.values(), "source"))
     # Spark reads an empty field as null in any case; a marker that no cell holds keeps "" from joining it.
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST")
-    # Multi-line files are never split, so ids rise with the lines of each file.
-    lines = reader.csv(folder).select(
-        "source",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("line_id"),
-        *(F.col(header).alias(name) for name, header in SHEET_HEADERS.items()),
+    file_name = F.col("_metadata.file_name")
+    return (
+        reader.options(**options)
+        .csv(folder)
+        .select(
+            "source",
+            file_name.alias("block"),
+            F.substring(file_name, 1, _DIGITS).cast("int").alias("delivery"),
+            *(F.col(header).alias(name) for name, header in SHEET_HEADERS.items()),
+        )
     )
-    counted = with_sum_before(
-        lines, "rows_before", F.lit(1), keys=["source"], block=F.col("file_name"), order=["line_id"]
-    )
-    return counted.select("source", (F.col("rows_before") + 1).alias("row_no"), *RECORD)
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an export back: ``source``, ``row_no`` by place in the site's files, ``delivery``, and the record."""
+    # Multi-line files are never split, so the lines of each file get consecutive ids.
+    placed = materialize(_lines(spark, folder).withColumn("slot", F.monotonically_increasing_id()), "lines")
+    return number_placed_rows(placed, "row_no", keys=["source"]).select("source", "row_no", "delivery", *RECORD)
+
+
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read an export back: ``source``, ``row_no`` and the record."""
+    return read_deliveries(spark, folder).drop("delivery")
+
+
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The line of each header-only file, as row 0 in the shape of :func:`read_deliveries`."""
+    lines = _lines(spark, folder, header=False, pathGlobFilter=_file_name(0, 0, 0))
+    return lines.select("source", F.lit(0).cast("long").alias("row_no"), "delivery", *RECORD)

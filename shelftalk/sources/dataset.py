@@ -6,7 +6,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftalk import schemas
+from shelftalk import files, schemas
+from shelftalk.sources.captures import RUN_BUCKET
 from shelftalk.sources.store import ReviewStore
 from shelftalk.workspace import new_location
 
@@ -64,7 +65,7 @@ class Dataset:
 
     @property
     def captures(self) -> DataFrame:
-        """Every fetch attempt, with its status and body."""
+        """Every fetch attempt, with its status and body, and its ``run_bucket`` if the table is laid out by that."""
         return self._table("captures")
 
     @property
@@ -80,19 +81,17 @@ class Dataset:
     def _table(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        layout = f", {RUN_BUCKET} int" if files.exists(self.spark, f"{self.path(name)}/{RUN_BUCKET}=*") else ""
+        return self.spark.read.schema(_SCHEMAS[name] + layout).parquet(self.path(name))
 
 
-def with_own_store(
-    spark: SparkSession, data_dir: str, store_dir: str | None, *, copy_reviews: bool
-) -> Dataset:
+def with_own_store(spark: SparkSession, data_dir: str, store_dir: str | None, *, inherit_reviews: bool) -> Dataset:
     """A read-only folder's tables, with a store elsewhere that may be written to.
 
-    A new store starts from the folder's checkpoints, and from its reviews if asked. One that has been
-    started before is continued as it is.
+    A new store continues the folder's checkpoints, and its reviews if asked, without copying either. One that has
+    been started before is taken as it is.
     """
     data = Dataset(spark, data_dir, store_dir or new_location(spark, "store"))
     if not data.store.is_started():
-        given = ReviewStore(spark, data_dir)
-        data.store.load(given.checkpoints(), given.live_rows() if copy_reviews else None)
+        data.store.continue_from(ReviewStore(spark, data_dir), with_reviews=inherit_reviews)
     return data

@@ -1,81 +1,153 @@
 """Upserts on plain Parquet.
 
-An upsert writes only the changed rows, as a new numbered folder, and readers lay those over the last full
-snapshot. Folders count once Spark has marked them complete and are never touched again, so an upsert that
-was interrupted or is repeated does no harm. Folders before the last snapshot may be expired at leisure.
+Rows are hashed into buckets. An upsert writes only the changed rows, as a new numbered folder, and readers lay those
+over each bucket's last snapshot. Folders count once Spark has marked them complete and are never rewritten, so an
+upsert that was interrupted or is repeated does no harm::
+
+    <root>/<version>-whole/bucket_of_<n>=<b>/      all rows of the table
+    <root>/<version>-snapshot/bucket_of_<n>=<b>/   all rows of the buckets that it holds
+    <root>/<version>-changes/bucket_of_<n>=<b>/    the rows of one upsert
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelftalk import files
+from shelftalk.operators.joins import lookup
+
+_WHOLE, _SNAPSHOT, _CHANGES = "whole", "snapshot", "changes"
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+def _holds_changes(layer: str) -> bool:
+    return layer.rpartition("/")[0].endswith(_CHANGES)
 
 
 class KeyedTable:
     """A table with one writer, in which an upsert replaces all rows of the non-null keys that it holds.
 
-    After ``max_changes`` upserts a new snapshot is written, which bounds the work of reading.
+    ``bucket_keys``, by default all keys, spread the rows over ``buckets`` that can be read apart. A bucket gets a
+    new snapshot after ``max_changes`` upserts have touched it, which bounds the work of reading. What this object
+    wrote is removed once two later snapshots cover it; what earlier writers left is never touched.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, keys: Sequence[str], max_changes: int = 16
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        *,
+        buckets: int = 1,
+        bucket_keys: Sequence[str] | None = None,
     ):
         self._spark = spark
         self._root = root
         self._schema = schema
         self._keys = list(keys)
         self._max_changes = max_changes
+        self._buckets, self._bucket_keys = buckets, list(bucket_keys or keys)
+        self._bucket_column = f"bucket_of_{buckets}"
+        self._own_layers: dict[str, set[str]] = {}
 
     def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not affect the result. Empty before the first write."""
-        snapshot, changes = self._current()
-        if not changes:
-            return self._scan(snapshot)
-        latest = self._scan(changes) if len(changes) == 1 else self._latest(changes)
-        if not snapshot:
-            return latest
-        untouched = self._scan(snapshot).join(self._scan(changes), self._keys, "left_anti")
-        return latest.unionByName(untouched)
+        """The rows as they are now, readable until two more snapshots are written. Empty before the first write."""
+        return self._merge(generations[-1] for generations in self._history().values())
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose bucket keys are in ``wanted``. No file of any other bucket is opened."""
+        touched = {row[0] for row in wanted.select(self._bucket()).distinct().collect()}
+        rows = self._merge(generations[-1] for bucket, generations in self._history().items() if bucket in touched)
+        return lookup(rows, wanted.select(self._bucket_keys).distinct(), self._bucket_keys, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(rows, _SNAPSHOT)
+        written = self._write(rows, _WHOLE)
+        self._retire()
+        return written
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` in place of any with the same keys, and return them as written."""
         written = self._write(rows, _CHANGES)
-        if len(self._current()[1]) >= self._max_changes:
-            self.replace(self.read())
+        current = [generations[-1] for generations in self._history().values()]
+        if worn := [layers for layers in current if sum(map(_holds_changes, layers)) >= self._max_changes]:
+            self._write(self._merge(worn), _SNAPSHOT)
+            self._retire()
         return written
 
     def stream_writer(self, aggregate: DataFrame) -> DataStreamWriter:
         """A sink that upserts the rows of a streaming aggregate which each batch has changed."""
         return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: self.upsert(changed))
 
-    def _current(self) -> tuple[list[str], list[str]]:
-        """The last complete snapshot, if any, and the complete folders of changes after it."""
-        folders = [mark.removesuffix("/_SUCCESS") for mark in files.glob(self._spark, f"{self._root}/*/_SUCCESS")]
-        after = max((at + 1 for at, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)), default=0)
-        return folders[:after][-1:], folders[after:]
+    def _bucket(self) -> Column:
+        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self._bucket_keys))
+        return F.pmod(key_hash, F.lit(self._buckets))
+
+    def _history(self) -> dict[int, list[list[str]]]:
+        """Each bucket's complete folders in generations, oldest first: a snapshot, and the changes that follow it."""
+        layers = defaultdict(list)
+        for layer in files.glob(self._spark, f"{self._root}/[0-9]*/bucket_of_*"):
+            layers[layer.rpartition("/")[0]].append(layer)
+        history = defaultdict(lambda: [[]])
+        for mark in files.glob(self._spark, f"{self._root}/[0-9]*/_SUCCESS"):
+            folder = mark.removesuffix("/_SUCCESS")
+            if folder.endswith(_WHOLE):
+                for generations in history.values():
+                    generations.append([])
+            for layer in layers[folder]:
+                layout, _, bucket = layer.rpartition("=")
+                if not layout.endswith(f"/{self._bucket_column}"):
+                    raise ValueError(f"{self._root} was not written with {self._buckets} buckets")
+                if folder.endswith(_SNAPSHOT):
+                    history[int(bucket)].append([])
+                history[int(bucket)][-1].append(layer)
+        return history
+
+    def _merge(self, generations: Iterable[list[str]]) -> DataFrame:
+        layers = [layer for generation in generations for layer in generation]
+        changes = list(filter(_holds_changes, layers))
+        snapshots = [layer for layer in layers if not _holds_changes(layer)]
+        if not changes:
+            return self._scan(snapshots)
+        if not snapshots:
+            return self._latest(changes)
+        untouched = self._scan(snapshots).join(self._scan(changes), self._keys, "left_anti")
+        return self._latest(changes).unionByName(untouched)
 
     def _latest(self, changes: list[str]) -> DataFrame:
-        version = F.regexp_extract("_metadata.file_path", rf"([0-9]+)-{_CHANGES}/[^/]+\z", 1).cast("long")
+        if len({layer.rpartition("/")[0] for layer in changes}) == 1:
+            return self._scan(changes)
+        version = F.regexp_extract("_metadata.file_path", rf"([0-9]+)-{_CHANGES}/[^/]+/[^/]+\z", 1).cast("long")
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("table_version")))
         ranked = self._scan(changes).withColumn("table_version", version).withColumn("version_age", age)
         return ranked.where(F.col("version_age") == 1).drop("table_version", "version_age")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
+    def _scan(self, layers: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*layers)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         names = [path.rpartition("/")[2] for path in files.glob(self._spark, f"{self._root}/[0-9]*-*")]
         version = 1 + max((int(name.partition("-")[0]) for name in names), default=0)
         folder = f"{self._root}/{version:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self._scan([folder])
+        rows = rows.withColumn(self._bucket_column, self._bucket())
+        gathered = rows.hint("rebalance", self._bucket_column) if self._buckets > 1 else rows
+        writer = gathered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(self._bucket_column).parquet(folder)
+        self._own_layers[folder] = set(files.glob(self._spark, f"{folder}/bucket_of_*"))
+        return self._scan(self._own_layers[folder])
+
+    def _retire(self) -> None:
+        recent = {layer for history in self._history().values() for generation in history[-2:] for layer in generation}
+        for folder, layers in list(self._own_layers.items()):
+            for layer in layers - recent:
+                files.remove(self._spark, layer)
+            layers &= recent
+            # Even an empty whole table has a meaning: it hides all that came before.
+            if not layers and not folder.endswith(_WHOLE):
+                files.remove(self._spark, folder)
+                del self._own_layers[folder]

@@ -1,11 +1,13 @@
 """Load the JSON-lines files that crawlers upload into a capture table.
 
-One pass sorts every line into a folder by its outcome, and within it by site and page kind::
+One pass sorts every line into a folder by its outcome, and within it by site, page kind and run bucket::
 
-    <folder>/outcome=loaded/source=<site>/kind=<kind>/   the capture table
+    <folder>/outcome=loaded/source=<site>/kind=<kind>/run_bucket=<n>/
+                                                         the capture table
     <folder>/outcome=unfinished/...                      held back until their run is announced
     <folder>/outcome=repeat/...                          a tally of the extra copies of each capture
-    <folder>/outcome=malformed/...                       quarantined with their raw text
+    <folder>/outcome=malformed/...                       no JSON object; quarantined with their raw text
+    <folder>/outcome=incomplete/...                      objects that lack a column; quarantined likewise
 """
 
 from functools import reduce
@@ -17,33 +19,36 @@ from pyspark.sql import functions as F
 from shelftalk import schemas
 from shelftalk.functions.payloads import json_object
 from shelftalk.operators.joins import lookup
+from shelftalk.sources.captures import RUN_BUCKET, run_bucket
 
 MALFORMED, REPEAT, UNFINISHED, LOADED = "malformed", "repeat", "unfinished", "loaded"
-UNKNOWN = "unknown"
+INCOMPLETE, UNKNOWN = "incomplete", "unknown"
 _REQUIRED = ["capture_id", "source", "run_id", "kind", "url", "fetched_at"]
 _CAPTURE = ["capture_id", "source", "run_id", "kind", "url", "http_status", "fetched_at", "body"]
-_WRITTEN = f"{schemas.CAPTURES}, raw_line string, line_count bigint, body_chars bigint, outcome string"
+_TALLY = "raw_line string, line_count bigint, body_chars bigint, outcome string"
+_WRITTEN = f"{schemas.CAPTURES}, {_TALLY}, {RUN_BUCKET} int"
 
 
 def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per capture or malformed text, with its number of ``copies``."""
+    """One row per capture or unusable text, with its number of ``copies``."""
     capture = F.col("capture")
     is_capture = reduce(and_, (capture[name].isNotNull() for name in _REQUIRED))
     return (
         lines.select("value", json_object(F.col("value"), schemas.CAPTURES).alias("capture"))
-        .select(F.when(is_capture, capture).alias("capture"), F.when(~is_capture, F.col("value")).alias("raw_line"))
-        .groupBy(capture["capture_id"], "raw_line")
+        .withColumn("flaw", F.when(capture.isNull(), MALFORMED).when(~is_capture, INCOMPLETE))
+        .withColumns({"capture": F.when(is_capture, capture), "raw_line": F.when(~is_capture, F.col("value"))})
+        .groupBy(capture["capture_id"], "raw_line", "flaw")
         .agg(F.any_value(capture).alias("capture"), F.count("*").alias("copies"))
-        .select("capture.*", "raw_line", "copies")
+        .select("capture.*", "raw_line", "flaw", "copies")
     )
 
 
 def sort_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Give every line of the column ``value`` an outcome. A row stands for ``line_count`` equal lines."""
     finished = runs.select("run_id", F.lit(True).alias("finished"))
-    copies, is_malformed = F.col("copies"), F.col("raw_line").isNotNull()
-    first_copy = F.when(is_malformed, MALFORMED).when(F.col("finished"), LOADED).otherwise(UNFINISHED)
-    repeats = F.when(is_malformed, 0).otherwise(copies - 1)
+    copies = F.col("copies")
+    first_copy = F.coalesce("flaw", F.when(F.col("finished"), LOADED).otherwise(UNFINISHED))
+    repeats = F.when(F.isnotnull("flaw"), 0).otherwise(copies - 1)
     outcomes = F.stack(F.lit(2), first_copy, copies - repeats, F.lit(REPEAT), repeats).alias("outcome", "line_count")
     return (
         lookup(_distinct_lines(lines), finished, ["run_id"], "left")
@@ -51,14 +56,15 @@ def sort_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
         .where(F.col("line_count") > 0)
         .withColumn("body_chars", F.zeroifnull(F.length("body")) * F.col("line_count"))
         .withColumn("body", F.when(F.col("outcome") != REPEAT, F.col("body")))
+        .withColumn(RUN_BUCKET, F.when(F.col("outcome").isin(LOADED, UNFINISHED), run_bucket()))
         .fillna(UNKNOWN, ["source", "kind"])
     )
 
 
 def load_captures(spark: SparkSession, landing: str, runs: DataFrame, folder: str) -> DataFrame:
     """Load the files under ``landing`` into the new ``folder``, and count what it holds by outcome and page."""
-    lines = spark.read.text(landing)
-    sort_lines(lines, runs).write.partitionBy("outcome", "source", "kind").parquet(folder)
+    layout = ["outcome", "source", "kind", RUN_BUCKET]
+    sort_lines(spark.read.text(landing), runs).hint("rebalance", *layout).write.partitionBy(*layout).parquet(folder)
     return (
         read_outcomes(spark, folder)
         .groupBy("outcome", "source", "kind")
@@ -78,4 +84,4 @@ def read_loaded(spark: SparkSession, folder: str, *, with_held_back: bool = Fals
     as their run is announced.
     """
     outcomes = [LOADED, UNFINISHED] if with_held_back else [LOADED]
-    return read_outcomes(spark, folder).where(F.col("outcome").isin(outcomes)).select(*_CAPTURE)
+    return read_outcomes(spark, folder).where(F.col("outcome").isin(outcomes)).select(*_CAPTURE, RUN_BUCKET)

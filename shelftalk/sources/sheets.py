@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelftalk import files
 from shelftalk.operators.joins import lookup
+from shelftalk.records import review_id
 from shelftalk.schemas import RECORD, SHEET_HEADERS
-from shelftalk.workspace import materialize
+from shelftalk.sources.store import ReviewStore
+from shelftalk.workspace import materialize, scratch_scope
 
 BAD_SHEET, HEADER, BLANK, BAD_WIDTH, IMPORTED = "bad_sheet", "header", "blank", "bad_width", "imported"
 _ROW = ["sheet_id", "row_no", "source"]
+# Imports are stored as runs with ids from here on, which sort before those of all crawls.
+_FIRST_IMPORT_RUN = -(2**63)
 _TOKEN_LIST = r"\A\[(?:'[^']*'(?:, *'[^']*')*+)?\]\z"
 
 
@@ -52,3 +57,50 @@ def import_sheets(sheet_rows: DataFrame, folder: str) -> DataFrame:
     report.where(status == IMPORTED).drop("status").write.parquet(f"{folder}/reviews")
     lines.where(status.isin(BAD_SHEET, BAD_WIDTH)).write.parquet(f"{folder}/quarantine")
     return report
+
+
+def with_stored_flag(records: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add whether each record of a sheet is ``stored`` among the reviews.
+
+    A sheet cannot tell an empty cell from a null one, so the two count as equal here.
+    """
+    loose_id = review_id(lambda cell: F.nullif(cell, F.lit("")))
+    known = reviews.select(loose_id.alias("review_id"), F.lit(True).alias("stored")).distinct()
+    found = lookup(records.withColumn("review_id", loose_id), known, ["review_id"], "left")
+    return found.drop("review_id").fillna(False, "stored")
+
+
+def backfill_sheets(sheet_rows: DataFrame, store: ReviewStore) -> None:
+    """Add to the store the sheets' reviews that it lacks, and new bad lines to its ``sheet_rejects`` table.
+
+    The rows form one run that belongs to no feed, so no cutoff moves. See :func:`sheet_origin` for their lineage.
+    """
+    spark, attempt, status = store.spark, store.begin(), F.col("status")
+    with scratch_scope(spark):
+        lines = materialize(classify_rows(sheet_rows), "sheet-lines")
+        quarantine = f"{store.root}/sheet_rejects.parquet"
+        on_record = spark.read.schema(lines.schema).parquet(*files.glob(spark, quarantine))
+        rejects = lines.where(status.isin(BAD_SHEET, BAD_WIDTH)).join(on_record, _ROW, "left_anti")
+        rejects.write.parquet(f"{quarantine}/attempt={attempt}")
+
+        records = with_stored_flag(with_records(lines).where(status == IMPORTED), store.reviews())
+        lineage = {
+            "run_id": F.lit(_FIRST_IMPORT_RUN + attempt),
+            "listing_page": F.shiftright("sheet_id", 32).cast("int"),
+            "product_pos": (F.pmod("sheet_id", F.lit(2**32)) - 2**31).cast("int"),
+            "variant_pos": F.lit(0),
+            "page_no": F.lit(0),
+            "pos": F.col("row_no"),
+        }
+        missing = materialize(records.where(~F.col("stored")).withColumns(lineage), "missing")
+        if not missing.isEmpty():
+            store.append(attempt, missing)
+            mark = {"run_id": lineage["run_id"], "feed_id": F.lit(None).cast("long"), "cutoff": F.lit(None)}
+            store.commit(attempt, spark.range(1).withColumns(mark))
+
+
+def sheet_origin() -> dict[str, Column]:
+    """The ``sheet_id`` and ``row_no`` that the lineage of an imported review spells; null for collected ones."""
+    is_imported = F.col("run_id") < _FIRST_IMPORT_RUN // 2
+    sheet_id = F.shiftleft(F.col("listing_page").cast("long"), 32) + (F.col("product_pos") + F.lit(2**31))
+    return {"sheet_id": F.when(is_imported, sheet_id), "row_no": F.when(is_imported, F.col("pos"))}

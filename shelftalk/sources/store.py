@@ -5,11 +5,13 @@
     <root>/reviews.parquet/attempt=<n>/source=<site>/   review rows
     <root>/checkpoints.parquet/attempt=<n>/             one mark per run that attempt <n> stored
     <root>/rejects.parquet/attempt=<n>/                 pages, entries and reviews that were set aside
+    <root>/<table>.base                                 the root of an older store whose table this one continues
 
-Every attempt to add reviews writes folders of its own, and a row counts only once the same attempt has
-marked its run. A restart therefore replaces whatever a stopped attempt left, even with nothing, and no file
-is ever rewritten or removed. Use one writer per site at a time; one that was overtaken is refused its commit.
+Every attempt to add reviews writes folders of its own, and a run's rows are those of the last attempt that marked
+it. A restart therefore replaces whatever a stopped attempt left, even with nothing, and no file is ever rewritten
+or removed. Use one writer per site at a time; one that was overtaken is refused its commit.
 
+A checkpoint with a ``revision`` marks nothing: it is a cutoff that was set by hand after the feed's last run.
 Plain ``reviews.parquet`` and ``checkpoints.parquet`` tables read as a store that cannot be appended to.
 """
 
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 
 from shelftalk import files, schemas
 from shelftalk.operators.joins import lookup
+from shelftalk.operators.partitions import union_all
 from shelftalk.workspace import materialize
 
 ROWS_PER_FILE = 2_000_000
-SMALL_CHECKPOINT_BYTES = 8 * 2**20  # within Spark's default limit for broadcasts
 _MARK = ["run_id", "attempt"]
+_CHECKPOINTS = f"{schemas.CHECKPOINTS}, revision bigint"
 
 
 class ReviewStore:
@@ -36,55 +39,60 @@ class ReviewStore:
         self._rows_per_file = rows_per_file
 
     def is_started(self) -> bool:
-        """Whether any attempt has been committed here."""
-        return files.exists(self.spark, f"{self._path('checkpoints')}/attempt=*/*.parquet")
+        """Whether any attempt has been committed here, or the store continues another."""
+        own_marks = f"{self._path('checkpoints')}/attempt=*/*.parquet"
+        return files.exists(self.spark, own_marks) or files.exists(self.spark, self._pointer("checkpoints"))
 
     def checkpoints(self) -> DataFrame:
-        """The marks of committed runs, each with the ``attempt`` that wrote it."""
-        return self._read("checkpoints", schemas.CHECKPOINTS)
+        """The marks of committed runs and the cutoffs set by hand, each with the ``attempt`` that wrote it."""
+        return self._read("checkpoints", _CHECKPOINTS)
+
+    def stream_checkpoints(self) -> DataFrame:
+        """The :meth:`checkpoints` of a started store as a stream. A run's rows are complete when its mark arrives."""
+        if not files.exists(self.spark, self._path("checkpoints")):
+            files.make_folder(self.spark, self._path("checkpoints"))
+        reader = self.spark.readStream.schema(_CHECKPOINTS).option("recursiveFileLookup", True)
+        attempt = F.regexp_extract("_metadata.file_path", r"/attempt=([0-9]+)/[^/]+\z", 1).try_cast("long")
+        # Only as a pattern may a stream's path name a plain table of a single file.
+        streams = (reader.parquet(f"{path[:-1]}[{path[-1]}]") for path in self._layers("checkpoints"))
+        return _numbered(union_all(stream.withColumn("attempt", attempt) for stream in streams))
+
+    def marks(self) -> DataFrame:
+        """Each committed run with its ``feed_id``, and the ``attempt`` whose rows count."""
+        commits = self.checkpoints().where(F.isnull("revision"))
+        return commits.groupBy("run_id", "feed_id").agg(F.max("attempt").alias("attempt"))
 
     def written_rows(self) -> DataFrame:
         """Every review row on disk with its ``attempt``, leftovers of stopped attempts included."""
         return self._read("reviews", schemas.REVIEWS)
 
-    def stream_rows(self) -> DataFrame:
-        """The :meth:`written_rows` of a started store as a stream."""
-        return self.spark.readStream.schema(self.written_rows().schema).parquet(self._path("reviews"))
-
     def live_rows(self) -> DataFrame:
         """The written rows, less those that another attempt has replaced by committing their run."""
-        marks = self._marks().select("run_id", F.col("attempt").alias("committed_by"))
+        marks = self.marks().select("run_id", F.col("attempt").alias("committed_by"))
         rows = lookup(self.written_rows(), marks, ["run_id"], "left")
         return rows.where(F.col("attempt") == F.coalesce("committed_by", "attempt")).drop("committed_by")
 
     def reviews(self, attempt: int | None = None) -> DataFrame:
         """The stored reviews, which are the rows of committed runs; or only those that one attempt added.
 
-        Checkpoints grow with history. Once they are too large to broadcast, joining them would shuffle every
-        review. The runs without a checkpoint are then looked up first, from ids alone, and left out instead;
-        they are only as many as have been stopped since the last vacuum.
+        Marks grow with history, and joining them would shuffle every review. The runs without a mark are looked up
+        first, from ids alone, and left out instead; they are only as many as have been stopped since the last vacuum.
         """
         rows = self.written_rows()
         if attempt is not None:
             rows = rows.where(F.col("attempt") == attempt)
-        if files.size(self.spark, self._path("checkpoints")) <= SMALL_CHECKPOINT_BYTES:
-            return self.committed(rows)
-        runs = rows.select(*_MARK).distinct().join(self._marks(), _MARK, "left")
-        leftovers = materialize(runs.where(F.isnull("feed_id")).select(*_MARK), "leftovers")
-        return lookup(rows, leftovers, _MARK, "left_anti").select(*schemas.REVIEW_COLUMNS)
-
-    def committed(self, rows: DataFrame) -> DataFrame:
-        """Those of some :meth:`written_rows` that the present checkpoints make count."""
-        return lookup(_numbered(rows), self.checkpoints(), _MARK, "left_semi").select(*schemas.REVIEW_COLUMNS)
+        mentions = union_all([rows.select(*_MARK), self.marks().select(*_MARK, F.lit(True).alias("marked"))])
+        leftovers = mentions.groupBy(*_MARK).agg(F.count("marked").alias("marks")).where(F.col("marks") == 0)
+        return lookup(rows, materialize(leftovers, "leftovers"), _MARK, "left_anti").select(*schemas.REVIEW_COLUMNS)
 
     def reviews_with_feed(self) -> DataFrame:
-        """The stored reviews, with the ``feed_id`` and ``attempt`` of their runs."""
-        return lookup(self.written_rows(), self._marks(), _MARK)
+        """The stored reviews, with the ``feed_id`` and ``attempt`` of their runs. Imported reviews have no feed."""
+        return lookup(self.written_rows(), self.marks(), _MARK)
 
     def run_sizes(self) -> DataFrame:
         """Each committed run with its ``feed_id``, ``attempt`` and number of ``stored_rows``."""
         sizes = self.written_rows().groupBy(*_MARK).agg(F.count("*").alias("stored_rows"))
-        return self._marks().join(sizes, _MARK, "left").fillna(0, "stored_rows")
+        return self.marks().join(sizes, _MARK, "left").fillna(0, "stored_rows")
 
     def rejects(self) -> DataFrame:
         """The quarantine, each problem with the ``attempt`` that first met it."""
@@ -94,7 +102,7 @@ class ReviewStore:
         """Number a new attempt to write."""
         table = self._path("reviews")
         if files.is_file(self.spark, table) or files.exists(self.spark, f"{table}/*.parquet"):
-            raise ValueError(f"{table} is a plain table; load it into a new store before adding to it")
+            raise ValueError(f"{table} is a plain table; continue it in a new store before adding to it")
         return time.time_ns() // 1000
 
     def append(self, attempt: int, reviews: DataFrame) -> None:
@@ -103,17 +111,25 @@ class ReviewStore:
         writer.partitionBy("source").parquet(self._path("reviews", attempt))
 
     def commit(self, attempt: int, checkpoints: DataFrame) -> None:
-        """Mark an attempt's runs as stored, all at once, by renaming a folder that readers ignore.
-
-        Object stores rename file by file. A feed's marks share one file, so even there a commit that is cut
-        short takes all of a feed's runs or none.
-        """
-        staged = f"{self._path('checkpoints')}/_staged-{attempt}"
+        """Mark an attempt's runs as stored, all at once. They must be later than their feeds' committed runs."""
         marks = checkpoints.select("run_id", "feed_id", F.col("cutoff").cast("string"))
-        marks.repartition("feed_id").write.parquet(staged)
-        if self.is_started() and self._is_overtaken(marks):
-            raise RuntimeError(f"another writer committed some of these runs to {self.root} first; collect again")
-        files.rename(self.spark, staged, self._path("checkpoints", attempt))
+        self._publish(attempt, marks, must_be_new=True)
+
+    def recommit(self, attempt: int, runs: DataFrame) -> None:
+        """Let an attempt's rows replace those of these committed runs, all at once. No cutoff changes."""
+        marks = self.checkpoints().where(F.isnull("revision")).join(runs, "run_id", "left_semi")
+        self._publish(attempt, marks.drop("attempt").distinct())
+
+    def set_cutoffs(self, cutoffs: DataFrame) -> None:
+        """Make each ``feed_id`` go on from its ``cutoff``, earlier or later. No run or review changes its state."""
+        wanted = cutoffs.select(F.col("feed_id").cast("long"), F.col("cutoff").try_cast("date")).distinct()
+        unclear = (F.count("*") > 1) | (F.count("cutoff") == 0)
+        if not wanted.groupBy("feed_id").agg(unclear.alias("unclear")).where("unclear").isEmpty():
+            raise ValueError("give every feed exactly one calendar date")
+        attempt = self.begin()
+        revised = wanted.join(self._last_runs(), "feed_id", "left").withColumnRenamed("last_run_id", "run_id")
+        columns = {"cutoff": F.col("cutoff").cast("string"), "revision": F.lit(attempt)}
+        self._publish(attempt, revised.withColumns(columns))
 
     def quarantine(self, attempt: int, rejects: DataFrame) -> None:
         """Record the problems that are not on record yet; a failing run meets the same ones on every retry."""
@@ -121,29 +137,59 @@ class ReviewStore:
             rejects = rejects.join(self.rejects(), ["run_id", "url", "pos", "reason"], "left_anti")
         rejects.write.parquet(self._path("rejects", attempt))
 
-    def load(self, checkpoints: DataFrame, reviews: DataFrame | None = None) -> None:
-        """Start a new store from checkpoints that were kept elsewhere, with or without their review rows."""
+    def continue_from(self, base: "ReviewStore", *, with_reviews: bool = True) -> None:
+        """Start a new store on top of another, which is read where it lies and must not change any more."""
+        self._require_new()
+        base_root = files.absolute(self.spark, base.root)
+        if base_root != files.absolute(self.spark, self.root):
+            for table in ["reviews"] * with_reviews + ["checkpoints"]:
+                files.write_text(self.spark, self._pointer(table), base_root)
+
+    def load(self, checkpoints: DataFrame, reviews: DataFrame) -> None:
+        """Start a new store as a copy of checkpoints and review rows that were kept elsewhere."""
+        self._require_new()
+        attempt = self.begin()
+        self.append(attempt, reviews)
+        self._publish(attempt, checkpoints.drop("attempt"))
+
+    def _require_new(self) -> None:
         if self.is_started():
             raise ValueError(f"{self.root} already holds a store")
-        attempt = self.begin()
-        if reviews is not None:
-            self.append(attempt, reviews)
-        self.commit(attempt, checkpoints)
 
-    def _is_overtaken(self, marks: DataFrame) -> bool:
-        latest = self.checkpoints().groupBy("feed_id").agg(F.max("run_id").alias("last_run_id"))
-        return not marks.join(latest, "feed_id").where(F.col("run_id") <= F.col("last_run_id")).isEmpty()
+    def _publish(self, attempt: int, checkpoints: DataFrame, *, must_be_new: bool = False) -> None:
+        """Add checkpoints by renaming a folder that readers ignore.
+
+        Object stores rename file by file. A feed's marks share one file, so even there a commit that is cut
+        short takes all of a feed's runs or none.
+        """
+        staged = f"{self._path('checkpoints')}/_staged-{attempt}"
+        checkpoints.repartition("feed_id").write.parquet(staged)
+        if must_be_new and self.is_started() and self._is_overtaken(checkpoints):
+            raise RuntimeError(f"another writer committed some of these runs to {self.root} first; collect again")
+        files.rename(self.spark, staged, self._path("checkpoints", attempt))
+
+    def _last_runs(self) -> DataFrame:
+        return self.checkpoints().groupBy("feed_id").agg(F.max("run_id").alias("last_run_id"))
 
-    def _marks(self) -> DataFrame:
-        return self.checkpoints().select(*_MARK, "feed_id").distinct()
+    def _is_overtaken(self, marks: DataFrame) -> bool:
+        return not marks.join(self._last_runs(), "feed_id").where(F.col("run_id") <= F.col("last_run_id")).isEmpty()
 
     def _path(self, table: str, attempt: int | None = None) -> str:
         return f"{self.root}/{table}.parquet" + ("" if attempt is None else f"/attempt={attempt}")
 
+    def _pointer(self, table: str) -> str:
+        return f"{self.root}/{table}.base"
+
+    def _layers(self, table: str) -> list[str]:
+        """Where a table's rows lie: in the stores that this one continues, and here."""
+        own = [self._path(table)] if files.exists(self.spark, self._path(table)) else []
+        if not files.exists(self.spark, self._pointer(table)):
+            return own
+        return ReviewStore(self.spark, files.read_text(self.spark, self._pointer(table)))._layers(table) + own
+
     def _read(self, table: str, schema: str) -> DataFrame:
-        path = self._path(table)
-        paths = [path] if files.exists(self.spark, path) else []
-        return _numbered(self.spark.read.schema(f"{schema}, attempt bigint").parquet(*paths))
+        reader = self.spark.read.schema(f"{schema}, attempt bigint")
+        return _numbered(union_all([reader.parquet(path) for path in self._layers(table)] or [reader.parquet()]))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

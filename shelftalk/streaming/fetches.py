@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelftalk.collection.responses import body_chars, first_answers, is_answer, is_failure
-from shelftalk.operators.joins import lookup, prefilter, within_span
+from shelftalk.operators.joins import lookup
 from shelftalk.schemas import PAGE
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.streaming.job import StreamJob
 
 BLOCKING_STATUSES = (403, 429)
+RUN_BUCKETS = 8
 
 _RESPONSES = "run_id bigint, url string, capture_id bigint, http_status int, fetched_at timestamp, body_chars bigint"
 _RATES = "source string, window_start timestamp, attempts bigint, failures bigint, blocked bigint, failure_rate double"
@@ -19,16 +20,18 @@ _SPELLS = "run_id bigint, started_at timestamp, source string, ended_at timestam
 
 
 class ResponseTracker(StreamJob):
-    """Keeps each run's response per URL. An earlier attempt that arrives later takes over the row."""
+    """Keeps each run's response per URL. An earlier attempt that arrives later takes over the row.
+
+    Attempts come with their ``body``, or with just its length as ``body_chars``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._responses = KeyedTable(spark, f"{folder}/responses", _RESPONSES, PAGE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        answers = stream.where(is_answer()).select(
-            *PAGE, "capture_id", "http_status", "fetched_at", body_chars().alias("body_chars")
-        )
+        measured = stream if "body_chars" in stream.columns else stream.withColumn("body_chars", body_chars())
+        answers = measured.where(is_answer()).select(*PAGE, "capture_id", "http_status", "fetched_at", "body_chars")
         return self._responses.stream_writer(first_answers(answers))
 
     def result(self) -> DataFrame:
@@ -103,10 +106,13 @@ class OutageDetector(StreamJob):
     to a table of failures, and the spells of the runs that it touches are worked out again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60, min_failures: int = 3):
+    def __init__(
+        self, spark: SparkSession, folder: str, gap_seconds: int = 60, min_failures: int = 3, buckets: int = RUN_BUCKETS
+    ):
         super().__init__(spark, folder)
         self._gap_seconds, self._min_failures = gap_seconds, min_failures
-        self._failures = KeyedTable(spark, f"{folder}/failures", _FAILURES, ["run_id", "capture_id"])
+        layout = {"buckets": buckets, "bucket_keys": ["run_id"]}
+        self._failures = KeyedTable(spark, f"{folder}/failures", _FAILURES, ["run_id", "capture_id"], **layout)
         # Spells only grow and merge, so replacing all of a run's rows never leaves a stale one behind.
         self._spells = KeyedTable(spark, f"{folder}/spells", _SPELLS, ["run_id"])
 
@@ -116,7 +122,7 @@ class OutageDetector(StreamJob):
 
     def _add(self, failures: DataFrame, _batch_id: int) -> None:
         added = self._failures.upsert(failures.distinct())
-        related = prefilter(within_span(self._failures.read(), added, "run_id"), added, ["run_id"])
+        related = self._failures.read_matching(added)
         self._spells.upsert(failure_spells(related, self._gap_seconds, self._min_failures))
 
     def result(self) -> DataFrame:

@@ -53,23 +53,12 @@ class StreamJob(ABC):
         with _state_sized_to_cluster(self.spark):
             return writer.start()
 
-    def backfill(self, table: DataFrame, path: str) -> DataFrame:
-        """Catch up, in a few batches, on a Parquet ``table`` that was read from ``path``; return the result.
-
-        A table of many files is streamed where it lies. Only one with too few files to cut up is copied.
-        """
-        files_per_batch = len(table.inputFiles()) // REPLAY_BATCHES
-        if not files_per_batch:
-            return self.replay(table)
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-        self.start(reader.parquet(path)).awaitTermination()
-        return self.result()
-
     def replay(self, rows: DataFrame, batch: Column | None = None) -> DataFrame:
         """Feed rows at rest to the job by way of a landing folder, and return its result.
 
         The rows are released unchanged in the order of their ``batch`` numbers; without any, they are dealt
         out like cards. The query stops after every batch and resumes for the next, as it would on a schedule.
+        The rows are written once, so give only the columns that the job reads.
         """
         batch = F.monotonically_increasing_id() % REPLAY_BATCHES if batch is None else batch
         with Workspace(self.spark) as workspace:

@@ -11,23 +11,17 @@ from shelftalk.collection.ingest import ingest
 from shelftalk.collection.pages import PageType, decode_pages
 from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.responses import is_answer
-from shelftalk.operators.groups import last_per_key
-from shelftalk.operators.joins import prefilter
-from shelftalk.records import LOW_STARS, having_product, select_values, star_totals
-from shelftalk.schemas import DATED_REVIEW_COLUMNS, LINEAGE, LINEAGE_FIELDS, PRODUCT
+from shelftalk.operators.joins import lookup, within_span
+from shelftalk.records import LOW_STARS, having_product, select_values
+from shelftalk.schemas import DATED_REVIEW_COLUMNS
 from shelftalk.sites import ALL_SITES, SITE_CODES
 from shelftalk.sites.base import REVIEWS
 from shelftalk.sources.dataset import Dataset
-from shelftalk.sources.keyed_table import KeyedTable
+from shelftalk.sources.ratings import PRODUCT_BUCKETS, RatingTables
 from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.job import StreamJob
 
 _ALERTS = "product_key string, buyer_name string, date string, comment string, capture_id bigint, stars int"
-_LATEST_COPIES = f"review_id binary, source string, product_key string, stars int, review_date date, {LINEAGE_FIELDS}"
-_RATINGS = (
-    "source string, product_key string, review_count bigint, rated_count bigint, mean_stars double, "
-    "newest_review_date date"
-)
 
 
 class RunCollector(StreamJob):
@@ -77,33 +71,32 @@ class LowStarAlerts(StreamJob):
 
 
 class LiveRatings(StreamJob):
-    """Keeps every product's rating current over a stream of a store's written rows.
+    """Keeps every product's rating current over a store's ``stream_checkpoints``, while collection goes on.
 
-    A table holds the latest copy of each review, as a few numbers under its fingerprint. Each batch is merged
-    into it, and the products that the batch touches are rated again. Rows that are not committed when their
-    batch runs are ignored, so start the job after each collection and let it stop once it has caught up.
+    Reviews are written before their checkpoint, so the job follows the checkpoints and fetches each committed run's
+    rows. It only adds and updates reviews: after runs have been replayed, start it afresh in a new folder.
     """
 
-    def __init__(self, store: ReviewStore, folder: str):
+    def __init__(self, store: ReviewStore, folder: str, buckets: int = PRODUCT_BUCKETS):
         super().__init__(store.spark, folder)
         self._store = store
-        self._reviews = KeyedTable(self.spark, f"{folder}/reviews", _LATEST_COPIES, ["review_id", *PRODUCT])
-        self._ratings = KeyedTable(self.spark, f"{folder}/ratings", _RATINGS, PRODUCT)
+        self._ratings = RatingTables(self.spark, folder, buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # A stateful query runs without adaptive execution, and could not split the join for a very large run.
-        return stream.writeStream.foreachBatch(self._rate)
-
-    def _rate(self, rows: DataFrame, _batch_id: int) -> None:
-        known = self._reviews.read()
-        arrived = select_values(having_product(self._store.committed(rows)), *known.columns)
-        rivals = known.join(arrived.select("review_id").distinct(), "review_id", "left_semi")
-        changed = self._reviews.upsert(last_per_key(rivals.unionByName(arrived), ["review_id"], LINEAGE))
-        self._ratings.upsert(
-            prefilter(self._reviews.read(), changed, PRODUCT)
-            .groupBy(*PRODUCT)
-            .agg(F.count("*").alias("review_count"), *star_totals(), F.max("review_date").alias("newest_review_date"))
-        )
+        return stream.writeStream.foreachBatch(lambda batch, _batch_id: self._ratings.merge(self._reviews_of(batch)))
+
+    def _reviews_of(self, batch: DataFrame) -> DataFrame:
+        marks = batch.where(F.isnull("revision")).groupBy("run_id").agg(F.max("attempt").alias("attempt"))
+        recent = within_span(self._store.written_rows(), marks, "attempt")
+        return lookup(recent, marks, ["run_id", "attempt"], "left_semi")
 
     def result(self) -> DataFrame:
         return self._ratings.read()
+
+
+class RatingCatchUp(LiveRatings):
+    """Builds the same ratings from a stream of written review rows, whose checkpoints must all be there already."""
+
+    def _reviews_of(self, batch: DataFrame) -> DataFrame:
+        return lookup(batch, self._store.marks(), ["run_id", "attempt"], "left_semi")

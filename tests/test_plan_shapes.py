@@ -5,17 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelftalk import schemas
 from shelftalk.collection.pages import index_pages, parse_pages
-from shelftalk.operators.joins import lookup, prefilter
+from shelftalk.operators.joins import lookup
 from shelftalk.operators.paging import explode_range
 from shelftalk.operators.partitions import task_slots
 from shelftalk.plans.monitoring.fetches import fetch_reliability
 from shelftalk.plans.ratings import buyers, complaints, highlights
+from shelftalk.plans.store import exchange, maintenance
 from shelftalk.plans.store.views import review_count
 from shelftalk.sites import ALL_SITES
 from shelftalk.sources import store
+from shelftalk.sources.captures import RUN_BUCKET, captures_of, run_bucket
 from shelftalk.sources.dataset import Dataset
 from shelftalk.workspace import materialize
+from tests.support.builders import capture
 from tests.support.cells import stored
 from tests.support.session import plan_of, settings
 from tests.support.tables import assert_rows
@@ -62,8 +66,7 @@ def test_counting_reads_no_text(spark, sample, job, column):
     assert column not in scanned(job(spark, sample.path), "ReadSchema")
 
 
-def test_reviews_are_not_shuffled_when_checkpoints_outgrow_a_broadcast(spark, sample, monkeypatch):
-    monkeypatch.setattr(store, "SMALL_CHECKPOINT_BYTES", 0)
+def test_reading_the_store_neither_joins_its_checkpoints_nor_shuffles_a_review(spark, sample):
     reviews = store.stored_reviews(spark, sample.path)
     assert_rows(reviews, stored(sample.rows))
     assert "checkpoints" not in scanned(reviews, "Location")
@@ -96,10 +99,32 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark):
     assert "skew=true" in plan_of(result)
 
 
-def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
-    kept = {row.id for row in prefilter(spark.range(100_000), spark.range(1000), ["id"]).collect()}
-    assert kept >= set(range(1000))
-    assert len(kept) < 1200
+def test_a_small_batch_of_runs_opens_only_its_own_capture_files(spark, tmp_path):
+    rows = spark.createDataFrame([capture(run_id, run_id=run_id) for run_id in range(300)], schemas.CAPTURES)
+    laid_out = rows.coalesce(1).withColumn(RUN_BUCKET, run_bucket())
+    laid_out.write.partitionBy(RUN_BUCKET).parquet(str(tmp_path / "captures.parquet"))
+    runs = spark.createDataFrame([(0,), (150,), (299,)], "run_id bigint")
+    needed = {f"{RUN_BUCKET}={row[0]}" for row in runs.select(run_bucket()).collect()}
+    others = [file for file in tmp_path.rglob("part-*.parquet") if file.parent.name not in needed]
+    for file in others:
+        file.write_text("deliberately corrupted, so that reading it would fail")
+    assert len(others) > 50
+    found = captures_of(Dataset(spark, str(tmp_path)).captures, runs)
+    assert sorted(row.run_id for row in found.collect()) == [0, 150, 299]
+
+
+def shuffles_of_text(frame):
+    moved = re.findall(r"^\(\d+\) \w*Exchange\nInput (.*)$", plan_of(frame, "formatted"), re.MULTILINE)
+    return sum("comment" in columns or "valueWithExtremumOrdering" in columns for columns in moved)
+
+
+def test_dedup_shuffles_review_text_once(spark, sample, monkeypatch):
+    monkeypatch.setattr(maintenance, "publish", lambda rows, *_place: rows)
+    assert shuffles_of_text(maintenance.store_dedup(spark, sample.path)) == 1
+
+
+def test_an_export_is_numbered_without_shuffling_it_again(spark, sample):
+    assert shuffles_of_text(exchange.store_export(spark, sample.path)) == 0
 
 
 def test_one_long_series_is_shared_by_the_tasks(spark):

@@ -24,7 +24,7 @@ from shelftalk.sources.landing import load_captures, read_loaded, read_outcomes
 from shelftalk.sources.sheets import import_sheets
 from shelftalk.sources.store import ReviewStore, stored_reviews
 from shelftalk.sources.tables import publish
-from shelftalk.workspace import Workspace, shared_root
+from shelftalk.workspace import Workspace, materialize, scratch_scope, shared_root
 from tests.support.awkward import HEADERS, ODD_TEXTS
 from tests.support.builders import capture, hb_feed, hb_page, numbered, review, review_frame
 from tests.support.session import settings
@@ -58,7 +58,7 @@ def test_a_second_call_appends_nothing_and_the_given_tables_stay(spark, tmp_path
 def test_a_restart_replaces_leftovers_even_with_nothing(spark, tmp_path):
     root = str(tmp_path / "store")
     before = hb_feed(tmp_path / "before", (5, [hb_page(4, 3)]), (9, [hb_page(8)]), reviews=numbered([review()]))
-    stopped = with_own_store(spark, before.path, root, copy_reviews=True)
+    stopped = with_own_store(spark, before.path, root, inherit_reviews=True)
     stage(Crawl(stopped, ["hb"]), stopped.store, stopped.store.begin())
     assert (stopped.store.written_rows().count(), stored_days(stopped.store)) == (4, [])
 
@@ -147,6 +147,23 @@ def test_keyed_table_survives_repeats_interruptions_and_snapshots(spark, tmp_pat
     assert len(list(tmp_path.glob("*-snapshot"))) == 2
 
 
+def test_a_bucketed_table_reads_and_rewrites_only_touched_buckets_and_retires_its_own_folders(spark, tmp_path):
+    def open_table(buckets=16):
+        return KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_changes=2, buckets=buckets)
+
+    open_table().replace(spark.range(200).selectExpr("id", "0 AS value"))
+    inherited, table = set(tmp_path.rglob("*.parquet")), open_table()
+    for value in range(1, 7):
+        table.upsert(spark.range(7, 8).selectExpr("id", f"{value} AS value"))
+    assert dict(table.read().collect()) == dict.fromkeys(range(200), 0) | {7: 6}
+    matching = table.read_matching(spark.range(7, 9))
+    assert (dict(matching.collect()), len(matching.inputFiles())) == ({7: 6, 8: 0}, 2)
+    remaining = set(tmp_path.rglob("*.parquet"))
+    assert (len(inherited), inherited <= remaining, len(remaining - inherited)) == (16, True, 4)
+    with pytest.raises(ValueError, match="buckets"):
+        open_table(buckets=4).read()
+
+
 def test_merging_the_same_reviews_again_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), f"review_id binary, {schemas.REVIEWS}, action string", ["review_id"])
     merge_reviews(table, review_frame(spark, [review(), review(votes_like="1")]))
@@ -176,6 +193,18 @@ def test_export_files_are_ordered_plain_csv_and_read_back_exactly(spark, tmp_pat
     assert_rows(read_csv(spark, str(folder)), [row | {"row_no": row["pos"] // 2 + 1} for row in rows])
 
 
+def test_export_order_holds_past_a_thousand_files_and_an_empty_site_gets_its_headers(spark, tmp_path):
+    reviews = review_frame(spark, [review(comment=str(number)) for number in range(1005)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_csv(reviews, str(tmp_path / "out"), rows_per_file=1)
+
+    def lines(site):
+        return [list(csv.reader(file.read_text().splitlines())) for file in sorted(tmp_path.glob(f"*/*={site}/*.csv"))]
+
+    assert [int(record[HEADERS.index("comment")]) for _, record in lines("hb")] == list(range(1005))
+    assert lines("az") == [[HEADERS]]
+
+
 def test_compaction_keeps_every_row_and_the_file_limit(spark, tmp_path):
     rows = numbered([review(date="2024-01-05")] * 25 + [review(date="2024-02-05"), review(date=None)])
     written = compact(spark.createDataFrame(rows, schemas.REVIEWS), str(tmp_path / "table"), rows_per_file=10)
@@ -204,20 +233,22 @@ def test_every_landed_line_gets_one_outcome(spark, tmp_path):
     good, early = capture(1, seconds=0.000123, body='a\r\n"😡"'), capture(2, None, run_id=9)
     line, early_line = (json.dumps(row | {"fetched_at": row["fetched_at"].isoformat()}) for row in (good, early))
     # Made-up broken uploads.
-    broken = [line[:30], line[:30], "", f"[{line}]", line + line, '{"capture_id": 3}']
-    (tmp_path / "landing.jsonl").write_text("\n".join([line, *broken, line, early_line, line]))
+    broken = [line[:30], line[:30], "", f"[{line}]", line + line]
+    incomplete = '{"capture_id": 3}'
+    (tmp_path / "landing.jsonl").write_text("\n".join([line, *broken, incomplete, line, early_line, line]))
     runs, folder = spark.createDataFrame([(1,)], "run_id bigint"), str(tmp_path / "loaded")
 
     counts = load_captures(spark, str(tmp_path / "landing.jsonl"), runs, folder)
     assert sorted(map(tuple, counts.collect())) == [
+        ("incomplete", "unknown", "unknown", 1, 0),
         ("loaded", "hb", "reviews", 1, 6),
         ("malformed", "unknown", "unknown", len(broken), 0),
         ("repeat", "hb", "reviews", 2, 12),
         ("unfinished", "hb", "reviews", 1, 0),
     ]
-    assert_rows(read_loaded(spark, folder), [good])
-    assert_rows(read_loaded(spark, folder, with_held_back=True), [good, early])
-    assert {row.raw_line for row in read_outcomes(spark, folder).collect()} == {None, *broken}
+    assert_rows(read_loaded(spark, folder).drop("run_bucket"), [good])
+    assert_rows(read_loaded(spark, folder, with_held_back=True).drop("run_bucket"), [good, early])
+    assert {row.raw_line for row in read_outcomes(spark, folder).collect()} == {None, *broken, incomplete}
 
 
 def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
@@ -229,6 +260,15 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert set(root.iterdir()) == before
 
 
+def test_a_scope_takes_the_tables_made_inside_it_along(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    outside = materialize(spark.range(2), "numbers")
+    before = set(root.iterdir())
+    with scratch_scope(spark):
+        assert materialize(spark.range(3), "numbers").count() == 3
+    assert (set(root.iterdir()), outside.count()) == (before, 2)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from shelftalk import schemas
 from shelftalk.plans.sql import sql_for
 from shelftalk.plans.streams import backfills
-from shelftalk.sources.dataset import Dataset
+from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.fetches import ErrorRates, OutageDetector, ResponseTracker
 from shelftalk.streaming.job import StreamJob
 from shelftalk.streaming.reviews import LiveRatings, LowStarAlerts, RunCollector
-from tests.support.builders import NOON, capture, hb_feed, hb_page, review, review_frame
+from tests.support.builders import NOON, capture, hb_feed, hb_page, numbered, review, review_frame
 from tests.support.cells import grouped, product
 from tests.support.sequential import hb_records, json_object
 from tests.support.tables import assert_rows, rows_of
@@ -98,7 +98,7 @@ def test_live_ratings_take_the_stars_of_the_highest_committed_lineage(spark, tmp
         store.append(attempt, review_frame(spark, [row | {"run_id": run_id} for row in reviews]))
         if commit:
             store.commit(attempt, spark.createDataFrame([(run_id, run_id, None)], schemas.CHECKPOINTS))
-        job.start(store.stream_rows()).awaitTermination()
+        job.start(store.stream_checkpoints()).awaitTermination()
         return sorted((row.review_count, row.mean_stars) for row in job.result().collect())
 
     assert collect(5, [review(stars=2), review("other", 3)]) == [(1, 2.0), (1, 3.0)]
@@ -107,13 +107,34 @@ def test_live_ratings_take_the_stars_of_the_highest_committed_lineage(spark, tmp
     assert collect(11, [review(stars=5), review()], commit=False) == [(1, 3.0), (1, 4.0)]
 
 
-@pytest.mark.parametrize("job", [backfills.stream_outages, backfills.stream_product_rating])
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, sample, tmp_path, monkeypatch, job):
+def test_a_batch_between_reviews_and_their_checkpoint_loses_nothing(spark, tmp_path):
+    given = hb_feed(tmp_path / "data", reviews=numbered([review(stars=1)]), checkpoints=[{"run_id": 1, "feed_id": 1}])
+    store = with_own_store(spark, given.path, str(tmp_path / "store"), inherit_reviews=True).store
+    job = LiveRatings(store, str(tmp_path / "job"))
+
+    def ratings():
+        job.start(store.stream_checkpoints()).awaitTermination()
+        return [(row.review_count, row.mean_stars) for row in job.result().collect()]
+
+    abandoned, attempt = store.begin(), store.begin()
+    store.append(abandoned, review_frame(spark, [review(run_id=2, comment="never committed")]))
+    store.append(attempt, review_frame(spark, [review(stars=3, run_id=2, comment="new")]))
+    assert ratings() == [(1, 1.0)]
+    store.commit(attempt, spark.createDataFrame([(2, 1, None)], schemas.CHECKPOINTS))
+    assert ratings() == [(2, 2.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "file_count"),
+    [(backfills.stream_first_success, 1), (backfills.stream_outages, 6), (backfills.stream_product_rating, 6)],
+)
+def test_a_backfill_stops_and_resumes_on_any_number_of_files(spark, sample, tmp_path, monkeypatch, job, file_count):
     for name in ("captures.parquet", "reviews.parquet", "checkpoints.parquet"):
-        spark.read.parquet(f"{sample.path}/{name}").repartition(6).write.parquet(str(tmp_path / name))
-    monkeypatch.delattr(StreamJob, "replay")
+        spark.read.parquet(f"{sample.path}/{name}").repartition(file_count).write.parquet(str(tmp_path / name))
+    start, queries = StreamJob.start, []
+    monkeypatch.setattr(StreamJob, "start", lambda *arguments: queries.append(start(*arguments)) or queries[-1])
     assert_rows(job(spark, str(tmp_path), str(tmp_path / "job")), sample.sql(sql_for(job)))
-    assert len(list((tmp_path / "job" / "progress" / "commits").glob("[0-9]*"))) == 3
+    assert [query.lastProgress["batchId"] for query in queries] == [0, 1, 2]
 
 
 def crash_once_after(monkeypatch, owner, method):
@@ -144,8 +165,8 @@ def test_ratings_catch_up_after_a_crash_between_their_two_tables(spark, tmp_path
     job = LiveRatings(store, str(tmp_path / "job"))
     crash_once_after(monkeypatch, KeyedTable, "upsert")
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        job.start(store.stream_rows()).awaitTermination()
-    job.start(store.stream_rows()).awaitTermination()
+        job.start(store.stream_checkpoints()).awaitTermination()
+    job.start(store.stream_checkpoints()).awaitTermination()
     assert [(row.review_count, row.mean_stars) for row in job.result().collect()] == [(1, 2.0)]
 
 
