@@ -72,7 +72,7 @@ def train_language_model(
     *,
     sample_rows: int = 4000,
     hidden: int = 12,
-    steps: int = 160,
+    steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from one random 400-character excerpt each of at most ``sample_rows`` texts, balanced by language.
@@ -101,7 +101,9 @@ def train_language_model(
     weights = initial_weights(hidden, len(languages), random)
     optimiser = Adam(weights, 0.04, steps)
     for lanes in random.choice(len(data), (steps, _TRAINING_LANES), p=chances):
-        optimiser.step(gradients(weights, data[lanes].T, counted[lanes].T, labels[lanes]))
+        # A third of the segments are cut short, as very short texts are.
+        shown = counted[lanes].T & (np.arange(_SEGMENT_BYTES)[:, None] <= random.choice(3 * _SEGMENT_BYTES, len(lanes)))
+        optimiser.step(gradients(weights, np.where(shown, data[lanes].T, ord(" ")), shown, labels[lanes]))
     return LanguageModel(tuple(languages), weights)
 
 
