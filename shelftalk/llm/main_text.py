@@ -17,6 +17,8 @@ from shelftalk.llm.page_lines import Box, Line, read_lines
 
 # Elements that can hold an article, as opposed to its paragraphs, lists and quotations.
 _CONTAINERS = frozenset(["", "article", "body", "center", "div", "form", "html", "main", "section", "td"])
+# How much more an element's votes count if the page declares it as content, and again if it holds the title.
+_HINT_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", *, sigma: float = 1.0) -> DataFrame:
@@ -68,7 +70,7 @@ def _settle_furniture(lines: list[Line], boxes: list[Box]) -> None:
     prose = offsets_of([line.prose for line in lines])
     around_article, around_title = set(), set()
     for box in reversed(boxes):
-        if box in around_article or box.tag == "main" or (box.article is box and box in around_title):
+        if box in around_article or box.main is box or (box.article is box and box in around_title):
             around_article.add(box.parent)
         if box in around_title or box.tag == "h1":
             around_title.add(box.parent)
@@ -90,16 +92,17 @@ def _content_region(lines: list[Line], boxes: list[Box], weights: np.ndarray) ->
         votes[lines[at].box.article or container[lines[at].box]] += int(weights[at])
     titles = [at for at, line in enumerate(lines) if line.box.tag == "h1" and line.prose and not line.box.furniture]
     titled = {lines[at].box.article or container[lines[at].box] for at in titles}
-    best = max(votes, key=lambda box: votes[box] * (4 if box.article else 1) * (4 if box in titled else 1))
+    best = max(votes, key=lambda box: votes[box] * _HINT_WEIGHT ** (bool(box.article or box.main) + (box in titled)))
 
     parent = container[best.parent]
-    if not best.article and best not in titled and parent in titled and parent in votes:
-        best, parent = parent, container[parent.parent]
+    if not best.article and best not in titled:
+        best = parent if parent in titled and parent in votes else best.main or best
+        parent = container[best.parent]
     inside = np.zeros(len(lines), bool)
     inside[best.first : best.stop] = True
-    if best.classes or best.tag == "section":
+    if best.classes or best.tag == "section" or parent in titled:
         for box in votes:
-            if (container[box.parent], box.tag, box.classes) == (parent, best.tag, best.classes):
+            if container[box.parent] is parent and _style(box) == _style(best):
                 inside[box.first : box.stop] = True
     if not inside[titles].any():
         start = inside.argmax()
@@ -107,6 +110,11 @@ def _content_region(lines: list[Line], boxes: list[Box], weights: np.ndarray) ->
     return inside
 
 
+def _style(box: Box) -> tuple[str, str]:
+    """What the parts of one article have in common, be they numbered or not."""
+    return box.tag, box.classes.rstrip("0123456789") if "-" in box.classes else box.classes
+
+
 def _link_lists(lines: list[Line], boxes: list[Box], dense: np.ndarray) -> np.ndarray:
     """Which lines are mostly links, and are either in the sparse cluster or in an element of such lines only."""
     linked = np.array([4 * line.prose < len(line.text) and line.box.tag not in ("h1", "h2", "h3") for line in lines])

@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# The names of these describe the whole page, or repeat the words of a heading.
+_NEVER_FURNITURE = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
 # First words of class names that describe a state or a subject, as in "has-sidebar" or "category-social".
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -44,7 +46,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Box:
-    """An element. Its text is in the page's lines from ``first`` to before ``stop``."""
+    """An element. Its text is in the page's lines from ``first`` to before ``stop``.
+
+    ``article`` and ``main`` are the outermost elements around it, or itself, that the page declares to be such.
+    """
 
     tag: str
     parent: "Box | None" = None
@@ -52,6 +57,7 @@ class Box:
     furniture: bool = False
     unseen: bool = False
     article: "Box | None" = None
+    main: "Box | None" = None
     first: int = 0
     stop: int = 0
 
@@ -75,13 +81,15 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return found
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
+def _is_furniture(tag: str, attributes: dict[str, str], outer: Box) -> bool:
+    if tag in _NEVER_FURNITURE:
         return False
     words = _name_words(attributes) if attributes else set()
-    if not in_article and (tag == "header" or "header" in words):
-        return True
-    return tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or bool(words & _FURNITURE_WORDS)
+    is_page_header = (tag == "header" or "header" in words) and not (outer.article or outer.main)
+    # In HTML, an article inside an article is a comment on it.
+    is_comment = tag == "article" and outer.article is not None
+    is_declared = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
+    return is_page_header or is_comment or is_declared or not words.isdisjoint(_FURNITURE_WORDS)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -132,13 +140,14 @@ class _LineReader(HTMLParser):
         if tag == "a" and "href" not in attributes:
             return
         outer = self._open[-1]
-        box = Box(tag, self._block, attributes.get("class", ""), article=outer.article, first=len(self.lines))
-        box.furniture = _is_furniture(tag, attributes, outer.article is not None)
+        box = Box(tag, self._block, attributes.get("class", ""), first=len(self.lines))
+        box.article, box.main = outer.article, outer.main
+        box.furniture = not self._open_tags["pre"] and _is_furniture(tag, attributes, outer)
         box.unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes) or (box.furniture and tag not in _BLOCKS)
         if tag in _BLOCKS:
-            declared = tag in ("article", "main") or attributes.get("role") in ("article", "main")
-            if declared and not (outer.article and outer.article.tag == "article"):
-                box.article = box
+            kinds = (tag, attributes.get("role"))
+            box.article = outer.article or (box if "article" in kinds else None)
+            box.main = outer.main or (box if "main" in kinds else None)
             self.boxes.append(box)
             self._block = box
         self._open.append(box)

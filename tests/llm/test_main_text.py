@@ -23,6 +23,8 @@ LAYOUTS = {
     "named": f'<div class="cookieNotice">{NOISE}</div><div class="page has-sidebar"><div class="post">{STORY}'
     f'<div class="ad-slot">{NOISE}</div><form><p>{NOISE}</p></form></div><div id="sidebar">{NOISE}</div></div>',
     "unnamed": f"<div>{MENU}</div><div><p>{NOISE}</p></div><div><div>{STORY}{MENU}</div><div>{REMARKS}</div></div>",
+    "unnamed in main": f"{MENU}<main><div>{STORY}</div><div>{REMARKS}</div></main>",
+    "nested comments": f"<article>{STORY}<section><article><p>{NOISE}</p></article></section></article>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}<tr><td>{NOISE}</table>",
     "wrapped in a form": f'<form><nav>{MENU}</nav><div class="content-sidebar-wrap"><div>{STORY}</div></div></form>',
     "unclosed menu": f"<nav>{MENU}<article>{STORY}</article>",
@@ -35,8 +37,11 @@ def test_the_article_is_found_whole_in_many_layouts(layout):
     assert article_of(f"<html><body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
-def test_an_article_in_several_sections_keeps_its_title_and_all_of_them():
-    page = f"{MENU}<div><h1>Title</h1><section><p>{A}<p>{B}</section><section><h2>Part</h2><p>{C}</section></div>"
+@pytest.mark.parametrize(("tag", "name"), [("section", ""), ("div", ""), ("div", "part-")])
+def test_an_article_in_several_parts_keeps_its_title_and_all_of_them(tag, name):
+    first, second = (f'<{tag} class="{name and name + number}">' for number in "12")
+    parts = f'{first}<p>{A}<p>{B}</{tag}>{MENU}{second}<h2 id="related-work">Part</h2><p>{C}</{tag}>'
+    page = f"{MENU}<div><h1>Title</h1>{parts}</div>"
     assert article_of(page) == "\n".join(["Title", A, B, "Part", C])
 
 
