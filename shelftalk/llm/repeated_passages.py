@@ -5,6 +5,7 @@ passage is a path that several walks follow. Four steps find those paths exactly
 
 1. Equal windows have the same minimizer, the least hash among their short word runs. Only stretches whose minimizer
    is in two documents can hold a repeat, so most of a corpus costs one row per twenty words and goes no further.
+   Nor does a whole copy of an earlier document, which loses all its stretches.
 2. The windows of those stretches are aggregated to edges, and edges of a single document are dropped.
 3. A self-join glues each edge to a successor that always follows it and nothing else. What stays unglued are the
    ends of the nonbranching paths, and only those are joined back to the documents.
@@ -90,7 +91,8 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         seeds = workspace.keep(_expand(texts, "minimizer long, first int, last int", stretches), "stretches")
         shared = seeds.groupBy("minimizer").agg(_in_several_documents()).where("shared")
         candidates = _ranges_by_document(lookup(seeds, shared, ["minimizer"], "left_semi"))
-        suspects = workspace.keep(lookup(texts, candidates, _DOCUMENT), "suspects")
+        candidates = workspace.keep(candidates.join(_copy_flags(texts, workspace), _DOCUMENT), "candidates")
+        suspects = workspace.keep(lookup(texts, candidates.where(~F.col("is_copy")), _DOCUMENT), "suspects")
 
         walks = _expand(suspects, "edge long, successor long, position int", occurrences)
         ends = workspace.keep(_path_ends(workspace.keep(_repeated_edges(walks), "edges")), "path-ends")
@@ -99,7 +101,14 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 
         located = lookup(suspects.select(*_DOCUMENT, "text"), workspace.keep(paths, "paths"), _DOCUMENT)
         spans = _expand(located, "digest binary, first int, last int", lambda rows: _digests(rows, window))
-        return materialize(_ranges_by_document(_later_occurrences(workspace.keep(spans, "spans"))), "repeats")
+        repeats = _ranges_by_document(_later_occurrences(workspace.keep(spans, "spans")))
+        return materialize(repeats.unionByName(candidates.where("is_copy").drop("is_copy")), "repeats")
+
+
+def _copy_flags(texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """Whether each document ``is_copy`` of an earlier one as a whole. It then adds nothing to the graph."""
+    digests = workspace.keep(texts.select(*_DOCUMENT, F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
+    return _with_sources(digests).groupBy(*_DOCUMENT).agg(F.bool_and(F.col("key") > F.col("source")).alias("is_copy"))
 
 
 def _in_several_documents() -> Column:
@@ -152,9 +161,13 @@ def _digests(rows: pa.RecordBatch, window: int) -> tuple:
     return owners, digests, firsts, lasts
 
 
+def _with_sources(spans: DataFrame) -> DataFrame:
+    """Add the smallest key that has each row's ``digest``, as ``source``."""
+    return lookup(spans, spans.groupBy("digest").agg(F.min("key").alias("source")), ["digest"])
+
+
 def _later_occurrences(spans: DataFrame) -> DataFrame:
-    sources = spans.groupBy("digest").agg(F.min("key").alias("source"))
-    return lookup(spans, sources, ["digest"]).where(F.col("key") > F.col("source"))
+    return _with_sources(spans).where(F.col("key") > F.col("source"))
 
 
 def _ranges_by_document(ranges: DataFrame) -> DataFrame:
