@@ -140,8 +140,9 @@ def _search(index: DataFrame, threshold: float, settings: GraphSettings) -> Data
         return pa.table({"node": names, "links": links, "root": trees}).filter(pa.array(links > 0))
 
     other_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    all_shards = F.col("places.shard").alias("shards")
     tiles = (
-        index.select("node", "vector", "copies", "neighbours", F.col("places.shard").alias("shards"), F.inline("places"))
+        index.select("node", "vector", "copies", "neighbours", all_shards, F.inline("places"))
         .withColumn("other", other_part)
         .withColumns({"host": F.least("part", "other"), "guest": F.greatest("part", "other")})
     )

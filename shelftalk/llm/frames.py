@@ -28,6 +28,11 @@ def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     return [column(name) for name in rows.columns if name.lower() not in names]
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns, to settle ties the same way in every run. Spark can hash a map only as text."""
+    return F.xxhash64(*(F.to_json(column(name)) if "map<" in kind else column(name) for name, kind in rows.dtypes))
+
+
 def annotate(rows: DataFrame, text: str, schema: str, describe: Callable[[pa.Array], list]) -> DataFrame:
     """Add the columns of ``schema``, in place of any of the same names, without a shuffle.
 

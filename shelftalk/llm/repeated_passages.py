@@ -63,7 +63,7 @@ def remove_repeated_passages(
 
     keyed = docs.select(
         column(key).alias("key"),
-        F.hash(text_or_empty(text)).alias("variant"),
+        F.xxhash64(text_or_empty(text)).alias("variant"),
         column(text).cast("string").alias("text"),
         F.struct(*other_columns(docs, text.lower(), *added)).alias("others"),
     )

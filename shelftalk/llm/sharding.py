@@ -7,7 +7,7 @@ takes an equal share of every other shard's keys, and no other key moves.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.llm.frames import column, other_columns
+from shelftalk.llm.frames import column, other_columns, row_hash
 from shelftalk.operators.ordering import with_row_numbers
 
 # The multiplier of the published algorithm's 64-bit linear congruential generator.
@@ -55,13 +55,12 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     and sorts first. Columns called ``shard`` or ``slot`` are replaced, and an empty table stays empty. Slots
     come from a range sort, so neither a shard nor a dominant key has to pass through one task.
     """
-    row = F.struct(*other_columns(rows, "shard", "slot"))
     keyed = rows.select(
         shard_of(key, shards).alias("shard"),
         column(key).alias("key"),
-        F.xxhash64(F.to_json(row)).alias("content"),
+        row_hash(rows).alias("content"),
         F.spark_partition_id().alias("origin"),
-        row.alias("row"),
+        F.struct(*other_columns(rows, "shard", "slot")).alias("row"),
     )
     numbered = with_row_numbers(keyed, "number", keys=["shard"], order=["key", "content", "origin"])
     return numbered.select("row.*", "shard", (F.col("number") - 1).alias("slot"))

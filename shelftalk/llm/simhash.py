@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelftalk.llm.arrays import utf8
-from shelftalk.llm.frames import annotate, column, other_columns, text_or_empty
+from shelftalk.llm.frames import annotate, column, other_columns, row_hash, text_or_empty
 from shelftalk.llm.link_groups import smallest_reachable
 from shelftalk.operators.groups import first_per_key, top_per_key
 from shelftalk.operators.joins import lookup
@@ -79,6 +79,7 @@ def drop_near_duplicates(
     keyed = docs.select(
         F.struct(column(key).alias("key"), F.xxhash64(text_or_empty(text)).alias("text_hash")).alias("identity"),
         column(text).alias("text"),
+        row_hash(docs).alias("content"),
         F.struct(*other_columns(docs)).alias("row"),
     )
     with Workspace(docs.sparkSession) as workspace:
@@ -86,7 +87,7 @@ def drop_near_duplicates(
         members = group_fingerprints(workspace.keep(prints, "fingerprints"), max_distance)
         ranked = members.select("root", "identity", F.col("key").isNull().alias("unnamed"))
         winners = materialize(first_per_key(ranked, ["root"], ["unnamed", "identity"]).select(identity), "winners")
-    once = top_per_key(keyed.drop("text"), identity, [F.xxhash64(F.to_json("row"))], 1)
+    once = top_per_key(keyed.drop("text"), identity, ["content"], 1)
     return once.join(winners, identity, "left_semi").select("row.*")
 
 

@@ -29,6 +29,7 @@ _LEARNED_SIZE = 4
 _PRIOR_TEXTS = 16
 _LEAST_TEXTS = 3
 _LANGUAGE_BUCKETS = 1 << 14
+_LEAST_TEXTS_PER_LANGUAGE = 20
 _TEXTS_PER_STEP = 24
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
@@ -110,6 +111,12 @@ def _threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, usua
     return float(usual + shifts[np.argmin(np.logaddexp(0, -margins) @ weights + shifts**2 / 4)])
 
 
+def _common_languages(stated: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The languages that get a threshold, and each text's number among them. Null and rare ones share ``und``."""
+    names, numbers, counts = np.unique(stated.fill_null("und").to_numpy(), return_inverse=True, return_counts=True)
+    return np.unique(np.where(counts < _LEAST_TEXTS_PER_LANGUAGE, "und", names)[numbers], return_inverse=True)
+
+
 class _Training:
     """The state of one fit to a sample."""
 
@@ -165,7 +172,7 @@ def _fit(sample: pa.Table, widths: tuple[int, ...], filters: int, steps: int, se
     for clean, toxic in zip(*batches, strict=True):
         fit.step(clean, toxic, optimiser)
 
-    languages, stated = np.unique(sample["language"].fill_null("und").to_numpy(), return_inverse=True)
+    languages, stated = _common_languages(sample["language"])
     cells = np.repeat(stated * _LANGUAGE_BUCKETS, fit.words.counts) + fit.words.language_buckets()
     usage = np.bincount(cells, minlength=len(languages) * _LANGUAGE_BUCKETS).reshape(len(languages), -1) + 0.1
     profiles = np.log(usage / usage.sum(axis=1, keepdims=True)).astype(np.float32)
@@ -199,8 +206,8 @@ def train_toxicity_model(
     """Learn from whole labelled texts: at most ``sample_rows`` and ``sample_bytes`` of them, balanced by class.
 
     ``labels`` has ``key`` and ``label``. Null keys and labels teach nothing, a key is toxic if any of its labels is
-    positive, and copies of a text count once. A fifth of the sample is spared to calibrate the thresholds; a null
-    language counts as one more language. Returns None unless there are examples of both classes.
+    positive, and copies of a text count once. A fifth of the sample is spared to calibrate the thresholds; null and
+    rare languages share one. Returns None unless there are examples of both classes.
     """
     content = text_or_empty(text)
     verdicts = labels.groupBy(column(key).alias("key")).agg(F.max((column(label).cast("int") > 0).cast("int")))

@@ -44,7 +44,7 @@ def test_one_more_shard_takes_its_share_and_moves_nothing_else(spark):
 
 def test_odd_rows_a_hot_row_and_clashing_columns_are_all_written(spark, tmp_path):
     rows = odd_docs() + [(7, "hot")] * 200
-    extras = {name: F.lit("x") for name in ("shard", "SLOT", "block", "key", "row", "a.b")}
+    extras = {name: F.lit("x") for name in ("shard", "SLOT", "block", "key", "a.b")} | {"row": F.expr("map(1, 2)")}
     write_shards(spark.createDataFrame(rows, DOCS).withColumns(extras), str(tmp_path / "out"), 5)
     found = spark.read.parquet(str(tmp_path / "out"))
     assert set(found.columns) == {"doc_id", "text", "block", "key", "row", "a.b", "shard", "slot"}
