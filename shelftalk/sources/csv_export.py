@@ -102,7 +102,7 @@ def _lines(spark: SparkSession, folder: str, **options) -> DataFrame:
         .select(
             "source",
             file_name.alias("block"),
-            F.substring(file_name, 1, _DIGITS).cast("int").alias("delivery"),
+            F.substring(file_name, 1, _DIGITS).try_cast("int").alias("delivery"),
             *(F.col(header).alias(name) for name, header in SHEET_HEADERS.items()),
         )
     )
