@@ -27,6 +27,7 @@ from shelftalk.workspace import materialize
 
 ROWS_PER_FILE = 2_000_000
 _MARK = ["run_id", "attempt"]
+_NO_ATTEMPT = -1
 _CHECKPOINTS = f"{schemas.CHECKPOINTS}, revision bigint"
 
 
@@ -69,21 +70,23 @@ class ReviewStore:
     def live_rows(self) -> DataFrame:
         """The written rows, less those that another attempt has replaced by committing their run."""
         marks = self.marks().select("run_id", F.col("attempt").alias("committed_by"))
-        rows = lookup(self.written_rows(), marks, ["run_id"], "left")
-        return rows.where(F.col("attempt") == F.coalesce("committed_by", "attempt")).drop("committed_by")
+        return _unless_replaced(self.written_rows(), marks)
 
     def reviews(self, attempt: int | None = None) -> DataFrame:
         """The stored reviews, which are the rows of committed runs; or only those that one attempt added.
 
-        Marks grow with history, and joining them would shuffle every review. The runs without a mark are looked up
-        first, from ids alone, and left out instead; they are only as many as have been stopped since the last vacuum.
+        Marks grow with history, and joining them would shuffle every review. Instead, the runs that have leftovers
+        are looked up first, from ids alone; they are only as many as were stopped or replayed since the last vacuum.
         """
         rows = self.written_rows()
         if attempt is not None:
             rows = rows.where(F.col("attempt") == attempt)
-        mentions = union_all([rows.select(*_MARK), self.marks().select(*_MARK, F.lit(True).alias("marked"))])
-        leftovers = mentions.groupBy(*_MARK).agg(F.count("marked").alias("marks")).where(F.col("marks") == 0)
-        return lookup(rows, materialize(leftovers, "leftovers"), _MARK, "left_anti").select(*schemas.REVIEW_COLUMNS)
+        marks = self.checkpoints().where(F.isnull("revision")).select("run_id", F.col("attempt").alias("marked"))
+        committed_by = F.coalesce(F.max("marked"), F.lit(_NO_ATTEMPT))
+        has_leftovers = (F.min("attempt") != committed_by) | (F.max("attempt") != committed_by)
+        runs = union_all([rows.select(*_MARK), marks]).groupBy("run_id")
+        untidy = runs.agg(F.when(has_leftovers, committed_by).alias("committed_by")).dropna()
+        return _unless_replaced(rows, materialize(untidy, "untidy-runs")).select(*schemas.REVIEW_COLUMNS)
 
     def reviews_with_feed(self) -> DataFrame:
         """The stored reviews, with the ``feed_id`` and ``attempt`` of their runs. Imported reviews have no feed."""
@@ -192,6 +195,12 @@ class ReviewStore:
         return _numbered(union_all([reader.parquet(path) for path in self._layers(table)] or [reader.parquet()]))
 
 
+def _unless_replaced(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Of the listed runs, keep only the rows of the attempt that they were ``committed_by``."""
+    kept = F.col("attempt") == F.coalesce("committed_by", "attempt")
+    return lookup(rows, runs, ["run_id"], "left").where(kept).drop("committed_by")
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """Plain tables have no attempt folders; all their rows count as attempt 0."""
     return rows.fillna(0, "attempt")
