@@ -14,7 +14,7 @@ from shelftalk.llm.language_id import identify_languages, train_language_model
 from shelftalk.llm.main_text import extract_main_text
 from shelftalk.llm.packing import pack_documents
 from shelftalk.llm.repeated_passages import remove_repeated_passages
-from shelftalk.llm.sentence_pieces import decode_pieces, encode_pieces
+from shelftalk.llm.sentence_pieces import encode_pieces
 from shelftalk.llm.sharding import assign_shards, shard_of
 from shelftalk.llm.simhash import near_duplicate_groups
 from shelftalk.llm.top_k import quantize, top_inner_products
@@ -37,7 +37,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece ids, and digests of those ids and of the text they decode to."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    pieces = decode_pieces(encode_pieces(spread(read_table(spark, data_dir, "documents")), model), model)
+    pieces = encode_pieces(spread(read_table(spark, data_dir, "documents")), model, round_trip=True)
     return pieces.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

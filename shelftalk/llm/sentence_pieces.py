@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -35,10 +36,18 @@ _BETWEEN_CHUNKS = b"\xff"
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", *, block_bytes: int = 16 << 20
+    docs: DataFrame,
+    model_path: str,
+    key: str = "doc_id",
+    text: str = "text",
+    *,
+    round_trip: bool = False,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """One row per input row: ``key``, and the ``ids`` that SentencePiece gives its whole text, without begin or end.
 
+    With ``round_trip`` the ids are also ``decoded`` on the spot, which spares them a second trip to Python.
+
     A null text encodes as the empty one, to no ids. Keys are only carried along, so they may be null or repeated.
     Other columns are ignored, and an empty table stays empty. A task holds about ``block_bytes`` of text at a time,
     or one longer text. The model file is read only where the application runs, and is refused if its pieces can
@@ -62,13 +71,14 @@ def encode_pieces(
         run = b"".join(map(zstandard.decompress, answers.sort_by("share")["run"].to_pylist()))
         slots = block["slots"].combine_chunks()
         ids = ids_by_position(run, np.frombuffer(b"".join(utf8(slots)), "<i4"), byte_lengths(slots) // 4)
-        return pa.table({"key": block["key"], "ids": ids})
+        decoded = {"decoded": _decode_all(SentencePieceProcessor(model_proto=model), ids)} if round_trip else {}
+        return pa.table({"key": block["key"], "ids": ids, **decoded})
 
     requests = blocks.select("block", F.inline("requests")).repartitionById(shares, "share")
     answers = requests.mapInArrow(answer, "block long, share int, run binary")
-    schema = StructType([texts.schema["key"], *StructType.fromDDL("ids array<int>")])
+    schema = StructType([texts.schema["key"], *StructType.fromDDL("ids array<int>" + ", decoded string" * round_trip)])
     paired = blocks.select("block", "key", "slots").groupBy("block").cogroup(answers.groupBy("block"))
-    return paired.applyInArrow(assemble, schema).toDF(key, "ids")
+    return paired.applyInArrow(assemble, schema).withColumnRenamed("key", key)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -82,11 +92,15 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFra
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
         for lists in batches:
-            yield pa.array([_decode(processor, own) for own in lists.to_numpy(zero_copy_only=False)], pa.string())
+            yield _decode_all(processor, lists)
 
     return rows.withColumn("decoded", decode(column(ids)))
 
 
+def _decode_all(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    return pa.array([_decode(processor, ids) for ids in lists.to_numpy(zero_copy_only=False)], pa.string())
+
+
 def _decode(processor: SentencePieceProcessor, ids: np.ndarray | None) -> str | None:
     if ids is None or not len(ids):
         return ""
@@ -133,7 +147,9 @@ def _cut_into_blocks(texts: DataFrame, model: bytes, shares: int, block_bytes: i
             chunks, starts = _chunks(processor, block["text"])
             distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
             share_of = np.fromiter(map(crc32, distinct), np.int64, len(distinct)) % shares
-            order = np.argsort(share_of, kind="stable")
+            # Sorted chunks, and their ids, compress much better.
+            order = pc.sort_indices(chunks.dictionary).to_numpy()
+            order = order[np.argsort(share_of[order], kind="stable")]
             used, firsts = np.unique(share_of[order], return_index=True)
             requests = [
                 (share, zstandard.compress(_BETWEEN_CHUNKS.join(own)))
