@@ -49,7 +49,8 @@ def _cosines(points: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.n
 
 
 def _without_repeats(nodes: np.ndarray) -> np.ndarray:
-    nodes = np.sort(nodes, axis=1)
+    """Each row's nodes once, in no more columns than the fullest row needs."""
+    nodes = np.sort(nodes, axis=1)[:, -np.count_nonzero(nodes >= 0, axis=1).max(initial=1) :]
     nodes[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = -1
     return nodes
 
@@ -59,25 +60,27 @@ def greedy_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, st
 
     Returns those nodes, best first, and all nodes that were expanded on the way.
     """
-    each = np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), len(graph) + 1), bool)
     seen[:, -1] = True
-    nodes, scores, unexpanded = (np.empty((len(queries), 0), kind) for kind in (int, points.dtype, bool))
-    reached, path = starts, []
-    while True:
-        reached = _without_repeats(reached)
-        reached[seen[each, reached]] = -1
-        seen[each, reached] = True
-        scores = np.hstack([scores, _cosines(points, queries, reached)])
-        best = np.argsort(-scores, axis=1)[:, :beam]
-        nodes, scores = np.hstack([nodes, reached])[each, best], scores[each, best]
-        unexpanded = np.hstack([unexpanded, reached >= 0])[each, best]
-        if not unexpanded.any():
-            return nodes, np.hstack(path)
-        chosen = np.argsort(~unexpanded, axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
-        path.append(np.where(unexpanded[each, chosen], nodes[each, chosen], -1))
-        unexpanded[each, chosen] = False
-        reached = np.where(path[-1][:, :, None] < 0, -1, graph[path[-1]]).reshape(len(queries), -1)
+    nodes, scores = np.full((len(queries), beam), -1), np.full((len(queries), beam), -np.inf, points.dtype)
+    unexpanded = np.zeros(nodes.shape, bool)
+    active, reached, path = np.arange(len(queries)), starts, []
+    while len(active):
+        each = np.arange(len(active))[:, None]
+        reached = _without_repeats(np.where(seen[active[:, None], reached], -1, reached))
+        seen[active[:, None], reached] = True
+        offered = np.hstack([scores[active], _cosines(points, queries[active], reached)])
+        best = np.argsort(-offered, axis=1)[:, :beam]
+        nodes[active], scores[active] = np.hstack([nodes[active], reached])[each, best], offered[each, best]
+        unexpanded[active] = np.hstack([unexpanded[active], reached >= 0])[each, best]
+
+        active = np.flatnonzero(unexpanded.any(axis=1))
+        chosen = active[:, None], np.argsort(~unexpanded[active], axis=1, kind="stable")[:, :_EXPANDED_AT_ONCE]
+        path.append(np.full((len(queries), chosen[1].shape[1]), -1))
+        path[-1][active] = expanded = np.where(unexpanded[chosen], nodes[chosen], -1)
+        unexpanded[chosen] = False
+        reached = np.hstack([np.where(node[:, None] < 0, -1, graph[node]) for node in expanded.T])
+    return nodes, np.hstack(path)
 
 
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
