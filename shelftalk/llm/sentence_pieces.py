@@ -28,6 +28,7 @@ from sentencepiece import SentencePieceProcessor
 from shelftalk.llm.arrays import byte_lengths, cut_bytes, offsets_of, regroup, utf8
 from shelftalk.llm.chunk_table import END_OF_CHUNK, ChunkTable, ids_by_position
 from shelftalk.llm.frames import column, text_or_empty
+from shelftalk.operators.partitions import shuffle_width
 from shelftalk.workspace import Workspace
 
 _MARKER = "▁"
@@ -55,7 +56,7 @@ def encode_pieces(
     """
     model = Path(model_path).read_bytes()
     _require_separate_words(SentencePieceProcessor(model_proto=model))
-    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = shuffle_width(docs)
     texts = docs.select(column(key).alias("key"), text_or_empty(text).alias("text"))
     blocks = _keep_bucketed(_cut_into_blocks(texts, model, shares, block_bytes), "block", shares)
 
