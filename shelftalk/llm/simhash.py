@@ -75,9 +75,11 @@ def drop_near_duplicates(
 
     It is a row with the smallest key, null keys coming last. Ties are settled by the rows' contents.
     """
+    # With the type that it has once written, the identity lets the window and the join share one shuffle of text.
+    identity_type = f"struct<key: {docs.select(column(key)).dtypes[0][1]}, text_hash: long>"
     identity = ["identity"]
     keyed = docs.select(
-        F.struct(column(key).alias("key"), F.xxhash64(text_or_empty(text)).alias("text_hash")).alias("identity"),
+        F.struct(column(key), F.xxhash64(text_or_empty(text))).cast(identity_type).alias("identity"),
         column(text).alias("text"),
         row_hash(docs).alias("content"),
         F.struct(*other_columns(docs)).alias("row"),

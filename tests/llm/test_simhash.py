@@ -10,6 +10,7 @@ from shelftalk.llm.link_groups import smallest_reachable
 from shelftalk.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from shelftalk.workspace import Workspace
 from tests.llm.corpus import DOCS, given_rows, in_order, odd_docs, prose, smallest_in_group
+from tests.support.session import plan_of, settings
 
 
 def plain_fingerprint(text):
@@ -64,6 +65,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert in_order(drop_near_duplicates(docs).collect()) == in_order((*rows[at], 1) for at in (1, 4, 5, 6))
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(drop_near_duplicates(spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")))
+    assert plan.count("Exchange") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).collect() == []
 
