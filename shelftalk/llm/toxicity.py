@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shelftalk.llm.arrays import byte_lengths, cut_bytes, offsets_of, utf8
-from shelftalk.llm.frames import annotate, column, text_or_empty
+from shelftalk.llm.arrays import byte_lengths, cut_bytes, offsets_of, slices_within, utf8
+from shelftalk.llm.frames import TEXT_BYTES_AT_ONCE, annotate, column, text_or_empty
 from shelftalk.llm.training import Adam, balanced_sample, sigmoid
 from shelftalk.llm.word_cnn import WordCnn
 from shelftalk.operators.joins import lookup
@@ -34,6 +34,13 @@ _TEXTS_PER_STEP = 24
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    """Each text's lower-case runs of letters and digits. A text without any has one empty word."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
+    spaced = cut_bytes(b"".join(utf8(plain)).translate(_PUNCTUATION_TO_SPACE), offsets_of(byte_lengths(plain)))
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced.view(pa.string())))
+
+
 @dataclass(frozen=True)
 class _Words:
     """Texts of ``counts`` words each. ``codes`` lists all their words, as rows of ``hashes``."""
@@ -44,10 +51,8 @@ class _Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Words":
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
-        spaced = cut_bytes(b"".join(utf8(plain)).translate(_PUNCTUATION_TO_SPACE), offsets_of(byte_lengths(plain)))
-        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced.view(pa.string())))
-        coded = words.flatten().dictionary_encode()
+        words = pa.chunked_array(_split(texts[part]) for part in slices_within(byte_lengths(texts), TEXT_BYTES_AT_ONCE))
+        coded = pc.list_flatten(words).dictionary_encode().combine_chunks()
         distinct = utf8(coded.dictionary)
         heads = np.array(distinct, "S8").view("<u8")
         keys = [heads & np.uint64(256**size - 1) | np.uint64(size << 56) for size in _STEM_BYTES]
@@ -122,9 +127,11 @@ class _Training:
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, network: WordCnn):
         self.words, self.labels, self.network = _Words.of(texts), labels, network
+        # Arrow would otherwise hold on to several times the sample's size while numpy allocates its own.
+        pa.default_memory_pool().release_unused()
         self._texts = self.words.by_text()
-        hashes, places = np.unique(self.words.hashes, return_inverse=True)
-        places = places.reshape(self.words.hashes.shape)
+        hashes = np.unique(self.words.hashes)
+        places = np.searchsorted(hashes, self.words.hashes)
         counts = np.zeros((2, len(hashes)), np.int32)
         for codes, label in zip(self._texts, labels, strict=True):
             counts[label][places[codes]] += 1
@@ -173,7 +180,8 @@ def _fit(sample: pa.Table, widths: tuple[int, ...], filters: int, steps: int, se
         fit.step(clean, toxic, optimiser)
 
     languages, stated = _common_languages(sample["language"])
-    cells = np.repeat(stated * _LANGUAGE_BUCKETS, fit.words.counts) + fit.words.language_buckets()
+    cells = np.repeat(stated * _LANGUAGE_BUCKETS, fit.words.counts)
+    cells += fit.words.language_buckets()
     usage = np.bincount(cells, minlength=len(languages) * _LANGUAGE_BUCKETS).reshape(len(languages), -1) + 0.1
     profiles = np.log(usage / usage.sum(axis=1, keepdims=True)).astype(np.float32)
 
