@@ -5,9 +5,10 @@ a learned vector, next to each hash's log-count ratio between toxic and other te
 where to look from the first step, which is what lets a few hundred labels suffice.
 
 The language that picks a text's threshold is guessed from the same hashes, so a score depends on the text alone.
+Only the network is fitted to a sample. The thresholds come from a tally of the log-odds of all other labelled texts.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from shelftalk.llm.frames import TEXT_BYTES_AT_ONCE, annotate, column, text_or_e
 from shelftalk.llm.training import Adam, balanced_sample, sigmoid
 from shelftalk.llm.word_cnn import WordCnn
 from shelftalk.operators.joins import lookup
+from shelftalk.operators.partitions import spread
 
 _STEM_BYTES = (3, 4, 5, 6)
 _HASHES_PER_WORD = len(_STEM_BYTES) + 1
@@ -31,6 +33,8 @@ _LEAST_TEXTS = 3
 _LANGUAGE_BUCKETS = 1 << 14
 _LEAST_TEXTS_PER_LANGUAGE = 20
 _TEXTS_PER_STEP = 24
+# Log-odds are tallied at the nearest of these, so the tally does not grow with the number of labels.
+_LEVELS = np.linspace(-32, 32, 1025)
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
@@ -88,13 +92,17 @@ class ToxicityModel:
     thresholds: dict[str, float]
     language_profiles: np.ndarray
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """Each text's probability of being toxic, shifted so that its language's threshold lies at one half."""
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's log-odds of being toxic, and the place of its likeliest language in ``thresholds``."""
         words = _Words.of(texts)
         table = _embed(_table_rows(self.hashes, words), self.ratios, self.learned)
         logits = self.network.logits(table, words.codes, words.counts).astype(float)
-        thresholds = np.array(list(self.thresholds.values()))
-        return sigmoid(logits - thresholds[words.likeliest_languages(self.language_profiles)])
+        return logits, words.likeliest_languages(self.language_profiles)
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Each text's probability of being toxic, shifted so that its language's threshold lies at one half."""
+        logits, guesses = self.judge(texts)
+        return sigmoid(logits - np.array(list(self.thresholds.values()))[guesses])
 
 
 def _table_rows(known: np.ndarray, words: _Words) -> np.ndarray:
@@ -109,11 +117,15 @@ def _log_count_ratios(clean: np.ndarray, toxic: np.ndarray, toxic_share: float)
     return np.append(ratios, 0).astype(np.float32)
 
 
-def _threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, usual: float) -> float:
-    """The shift of the log-odds with the least log loss, drawn towards ``usual`` where examples are few."""
-    shifts = np.linspace(-6, 6, 241)
-    margins = (logits - usual - shifts[:, None]) * (2 * labels - 1)
-    return float(usual + shifts[np.argmin(np.logaddexp(0, -margins) @ weights + shifts**2 / 4)])
+def _level_of(logits: np.ndarray) -> np.ndarray:
+    return np.searchsorted((_LEVELS[:-1] + _LEVELS[1:]) / 2, logits)
+
+
+def _threshold(tally: np.ndarray, usual: float) -> float:
+    """The level whose subtraction gives the least log loss, drawn towards ``usual`` where examples are few."""
+    (clean, toxic), margins = tally, _LEVELS - _LEVELS[:, None]
+    loss = np.logaddexp(0, margins) @ (clean + toxic) - margins @ toxic
+    return float(_LEVELS[np.argmin(loss + (_LEVELS - usual) ** 2 / 4)])
 
 
 def _common_languages(stated: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +178,8 @@ class _Training:
         return np.array(found, float).ravel()
 
 
-def _fit(sample: pa.Table, widths: tuple[int, ...], filters: int, steps: int, seed: int) -> ToxicityModel:
+def _fit(sample: pa.Table, widths: tuple[int, ...], filters: int, steps: int, seed: int) -> tuple:
+    """A model whose thresholds are still zero, and how it judges the fifth of the sample that it was spared."""
     random = np.random.default_rng(seed)
     labels = sample["label"].to_numpy()
     cues = np.repeat(np.float32([1, 0]), [_HASHES_PER_WORD, _LEARNED_SIZE])
@@ -185,15 +198,39 @@ def _fit(sample: pa.Table, widths: tuple[int, ...], filters: int, steps: int, se
     usage = np.bincount(cells, minlength=len(languages) * _LANGUAGE_BUCKETS).reshape(len(languages), -1) + 0.1
     profiles = np.log(usage / usage.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    # These weights undo the balancing of the sample.
-    weights = sample["population"].to_numpy() / np.bincount(labels)[labels]
-    examples = fit.logits(spared), labels[spared], (weights / weights.mean())[spared]
-    guessed, overall = fit.words.likeliest_languages(profiles)[spared], _threshold(*examples, 0.0)
-    thresholds = {
-        language: _threshold(*(values[guessed == number] for values in examples), overall)
-        for number, language in enumerate(languages)
-    }
-    return ToxicityModel(fit.hashes, fit.ratios, fit.learned, fit.network, thresholds, profiles)
+    model = ToxicityModel(fit.hashes, fit.ratios, fit.learned, fit.network, dict.fromkeys(languages, 0.0), profiles)
+    guesses = fit.words.likeliest_languages(profiles)[spared]
+    return model, pa.table({"guess": guesses, "label": labels[spared], "level": _level_of(fit.logits(spared))})
+
+
+def _tally(model: ToxicityModel, unsampled: DataFrame, verdicts: DataFrame, spared: pa.Table) -> np.ndarray:
+    """Count the different labelled texts that the network did not learn from, by language, label and level.
+
+    Texts are judged before they meet their labels, so that none of them is shuffled.
+    """
+
+    def place(texts: pa.Array) -> list[np.ndarray]:
+        logits, guesses = model.judge(texts)
+        return [guesses, _level_of(logits)]
+
+    judged = lookup(annotate(unsampled, "text", "guess long, level long", place).drop("text"), verdicts, ["key"])
+    cell = spared.column_names
+    distinct = judged.select("text_hash", *cell).distinct().select(cell)
+    counts = distinct.unionByName(judged.sparkSession.createDataFrame(spared)).groupBy(cell).count().toArrow()
+    tally = np.zeros((len(model.thresholds), 2, len(_LEVELS)))
+    tally[tuple(counts[name].to_numpy() for name in cell)] = counts["count"].to_numpy()
+    return tally
+
+
+def _calibrated(model: ToxicityModel, tally: np.ndarray, sample: pa.Table) -> ToxicityModel:
+    """The balanced sample took a greater share of the rarer class, so each class is first given its true weight."""
+    populations = np.zeros(2)
+    populations[sample["label"].to_numpy()] = sample["population"].to_numpy()
+    weights = tally.sum() * populations / populations.sum() / tally.sum(axis=(0, 2)).clip(1)
+    weighted = tally * weights[:, None]
+    overall = _threshold(weighted.sum(axis=0), 0.0)
+    thresholds = {name: _threshold(own, overall) for name, own in zip(model.thresholds, weighted, strict=True)}
+    return replace(model, thresholds=thresholds)
 
 
 def train_toxicity_model(
@@ -211,19 +248,26 @@ def train_toxicity_model(
     steps: int = 240,
     seed: int = 0,
 ) -> ToxicityModel | None:
-    """Learn from whole labelled texts: at most ``sample_rows`` and ``sample_bytes`` of them, balanced by class.
+    """Fit the network to at most ``sample_rows`` and ``sample_bytes`` of whole labelled texts, balanced by class.
 
-    ``labels`` has ``key`` and ``label``. Null keys and labels teach nothing, a key is toxic if any of its labels is
-    positive, and copies of a text count once. A fifth of the sample is spared to calibrate the thresholds; null and
-    rare languages share one. Returns None unless there are examples of both classes.
+    A fifth of that sample is spared, and calibrates the thresholds together with every labelled text outside it.
+    Null and rare languages share a threshold. ``labels`` has ``key`` and ``label``. Null keys and labels teach
+    nothing, a key is toxic if any of its labels is positive, and copies of a text count once. Returns None unless
+    there are examples of both classes.
     """
     content = text_or_empty(text)
     verdicts = labels.groupBy(column(key).alias("key")).agg(F.max((column(label).cast("int") > 0).cast("int")))
-    described = docs.select(column(key), F.xxhash64(content), F.octet_length(content), column(language).cast("string"))
-    examples = lookup(described.toDF("key", "text_hash", "size", "language"), verdicts.toDF("key", "label"), ["key"])
-    texts = docs.select(F.xxhash64(content), content).toDF("text_hash", "text")
-    sample = balanced_sample(examples.drop("key"), texts, sample_rows, sample_bytes)
-    return _fit(sample, widths, filters, steps, seed) if len(sample["label"].unique()) == 2 else None
+    verdicts = verdicts.toDF("key", "label")
+    texts = docs.select(column(key), F.xxhash64(content), column(language).cast("string"), content)
+    texts = texts.toDF("key", "text_hash", "language", "text")
+    examples = lookup(texts.withColumn("size", F.octet_length("text")).drop("text"), verdicts, ["key"])
+    sample = balanced_sample(examples.drop("key"), texts.select("text_hash", "text"), sample_rows, sample_bytes)
+    if len(sample["label"].unique()) < 2:
+        return None
+    model, spared = _fit(sample, widths, filters, steps, seed)
+    sampled = docs.sparkSession.createDataFrame(sample.select(["text_hash"]))
+    unsampled = spread(texts).join(F.broadcast(sampled), "text_hash", "left_anti")
+    return _calibrated(model, _tally(model, unsampled, verdicts, spared), sample)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,27 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     assert all(0 <= row.score <= 1 for row in scored)
 
 
+def test_labels_outside_the_sample_move_the_threshold_of_their_language(spark):
+    alphabets, sample_bytes = {"en": "abc", "fr": "klm"}, 40_000
+
+    def row(key, language, insults, padding=0):
+        return key, f"{prose(12, key, alphabets[language])} {INSULT * insults}{' ' * padding}", language
+
+    short = [row(key, ["en", "fr"][key % 2], key % 3 == 0) for key in range(300)]
+    # These are too long for the sample, and say that the word is harmless in one of the languages.
+    long = [row(key, "fr", True, sample_bytes) for key in range(300, 500)]
+    labels = spark.createDataFrame([(key, int(key < 300 and key % 3 == 0)) for key in range(500)], LABELS)
+    docs = spark.createDataFrame(short + long, f"{DOCS}, lang string")
+    model = train_toxicity_model(docs, labels, sample_bytes=sample_bytes)
+    english, french = model.scores(pa.array([row(-1, language, True)[1] for language in alphabets]))
+    assert french < 0.5 <= english
+
+
+def test_one_example_of_each_class_leaves_nothing_to_calibrate_on(spark):
+    docs = spark.createDataFrame([(1, "a", "en"), (2, INSULT, None)], f"{DOCS}, lang string")
+    assert train_toxicity_model(docs, spark.createDataFrame([(1, 0), (2, 1)], LABELS)).thresholds == {"und": 0}
+
+
 def test_without_both_classes_every_score_is_zero(spark):
     docs = spark.createDataFrame([(1, "a", "en")], f"{DOCS}, lang string")
     model = train_toxicity_model(docs, spark.createDataFrame([(1, 0)], LABELS))
