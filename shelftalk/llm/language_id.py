@@ -21,7 +21,6 @@ from shelftalk.llm.training import Adam, balanced_sample
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _SEGMENT_BYTES = 64
-_EXCERPT_CHARS = 400
 _TRAINING_LANES = 48
 _LANES_AT_ONCE = 512
 
@@ -71,22 +70,23 @@ def train_language_model(
     language: str = "lang",
     *,
     sample_rows: int = 4000,
+    excerpt_chars: int = 400,
     hidden: int = 12,
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn from one random 400-character excerpt each of at most ``sample_rows`` texts, balanced by language.
+    """Learn from one random run of ``excerpt_chars`` in each of at most ``sample_rows`` texts, balanced by language.
 
     Rows with a null language or without a letter teach nothing, and copies of a text count once. Without any other
     rows the model knows no language. Raise ``hidden`` and ``steps`` for more than a handful of languages.
     """
     content = text_or_empty(text)
     text_hash = F.xxhash64(content)
-    start = F.pmod(text_hash, F.greatest(F.length(content) - _EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    excerpt_bytes = 4 * _EXCERPT_CHARS
+    start = F.pmod(text_hash, F.greatest(F.length(content) - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
+    excerpt_bytes = 4 * excerpt_chars
     readable = docs.where(content.rlike(_LETTER.pattern))
     examples = readable.select(text_hash, F.lit(excerpt_bytes), column(language).cast("string"))
-    excerpts = docs.select(text_hash, F.substr(content, start, F.lit(_EXCERPT_CHARS))).toDF("text_hash", "text")
+    excerpts = docs.select(text_hash, F.substr(content, start, F.lit(excerpt_chars))).toDF("text_hash", "text")
     sample = balanced_sample(
         examples.toDF("text_hash", "size", "label"), excerpts, sample_rows, sample_rows * excerpt_bytes
     )
