@@ -99,10 +99,10 @@ def _content_region(lines: list[Line], boxes: list[Box], weights: np.ndarray) ->
         best = parent if parent in titled and parent in votes else best.main or best
         parent = container[best.parent]
     inside = np.zeros(len(lines), bool)
-    inside[best.first : best.stop] = True
+    inside[_extent(best, boxes, weights)] = True
     if best.classes or best.tag == "section" or parent in titled:
         for box in votes:
-            if container[box.parent] is parent and _style(box) == _style(best):
+            if box is not best and container[box.parent] is parent and _style(box) == _style(best):
                 inside[box.first : box.stop] = True
     if not inside[titles].any():
         start = inside.argmax()
@@ -110,6 +110,21 @@ def _content_region(lines: list[Line], boxes: list[Box], weights: np.ndarray) ->
     return inside
 
 
+def _extent(region: Box, boxes: list[Box], weights: np.ndarray) -> slice:
+    """The lines of the chosen element. If that is the whole page, only the stretch of its loose paragraphs.
+
+    A page that gives its article no element still puts notices, comments and footers into boxes around it.
+    """
+    loose = np.ones(len(weights), bool)
+    if region.stop - region.first == len(weights) and not (region.article or region.main):
+        for box in boxes:
+            if box.parent is region and (box.tag == "div" or box.furniture):
+                loose[box.first : box.stop] = False
+        if np.count_nonzero(weights[loose] >= weights[weights > 0].mean()) > 1:
+            return slice(loose.argmax(), len(loose) - loose[::-1].argmax())
+    return slice(region.first, region.stop)
+
+
 def _style(box: Box) -> tuple[str, str]:
     """What the parts of one article have in common, be they numbered or not."""
     return box.tag, box.classes.rstrip("0123456789") if "-" in box.classes else box.classes

@@ -23,6 +23,8 @@ LAYOUTS = {
     "named": f'<div class="cookieNotice">{NOISE}</div><div class="page has-sidebar"><div class="post">{STORY}'
     f'<div class="ad-slot">{NOISE}</div><form><p>{NOISE}</p></form></div><div id="sidebar">{NOISE}</div></div>',
     "unnamed": f"<div>{MENU}</div><div><p>{NOISE}</p></div><div><div>{STORY}{MENU}</div><div>{REMARKS}</div></div>",
+    "no element of its own": f"<div>{MENU}</div><div>{NOISE}</div>{STORY}<div>{REMARKS}</div><div>{NOISE}</div>",
+    "one wrapper for all": f"<div><div><p>{NOISE}</p></div>{STORY}{REMARKS}<footer>{NOISE}</footer></div>",
     "unnamed in main": f"{MENU}<main><div>{STORY}</div><div>{REMARKS}</div></main>",
     "nested comments": f"<article>{STORY}<section><article><p>{NOISE}</p></article></section></article>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}<tr><td>{NOISE}</table>",
@@ -45,6 +47,11 @@ def test_an_article_in_several_parts_keeps_its_title_and_all_of_them(tag, name):
     assert article_of(page) == "\n".join(["Title", A, B, "Part", C])
 
 
+def test_paragraphs_that_are_written_as_boxes_all_stay():
+    page = f"<body><h1>Title</h1><div>{A}</div><h2>Part</h2><div>{B}</div><div>{C}</div></body>"
+    assert article_of(page) == "\n".join(["Title", A, "Part", B, C])
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p> Fish &amp;\n\tch<b>ips</b>&nbsp;at <a href="/x">the</a> caf&#233; &lt;3 </p>'
     assert article_of(page) == "Fish & chips at the café <3"
