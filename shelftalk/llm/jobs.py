@@ -61,10 +61,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(spread(docs), model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 2,048 tokens."""
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, *, with_ids: bool = False) -> DataFrame:
+    """Where each piece of these documents lies in sequences of 2,048 tokens, and on request its token ``ids``."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    return pack_documents(docs, tokenizer, end_id=1, capacity=2048, with_ids=False)
+    return pack_documents(docs, tokenizer, end_id=1, capacity=2048, with_ids=with_ids)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
