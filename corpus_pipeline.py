@@ -56,8 +56,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence. A null text is just the end token."""
-    return packing_plan(spread(docs))
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence.
+
+    That is all that ``assemble_sequences`` needs to make training rows. A null text is just the end token.
+    """
+    return packing_plan(spread(docs), with_ids=True)
 
 
 STAGES = [
