@@ -51,9 +51,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_root, tmp
     pq.write_table(pa.Table.from_pylist(docs + added), tmp_path / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(labels), tmp_path / "labels.parquet")
 
-    tokens = {row.doc_id: row.doc_tokens for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    tokens = {row.doc_id: row.doc_tokens for row in pieces}
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file("word_bpe_49k.json"))
     assert tokens.keys() & planted.keys() == {9003}
     assert tokens[9003] == len(tokenizer.encode(fresh, add_special_tokens=False)) + 1
+    packed = [token for row in pieces if row.doc_id == 9003 for token in row.ids]
+    assert packed == [*tokenizer.encode(fresh, add_special_tokens=False).ids, 1]
     assert len(tokens.keys() & toxic) <= 0.1 * len(toxic)
     assert len(tokens.keys() & clean) >= 0.85 * len(clean)
