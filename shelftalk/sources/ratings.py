@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.operators.groups import last_per_key
+from shelftalk.operators.partitions import union_all
 from shelftalk.records import select_values, star_totals
 from shelftalk.schemas import LINEAGE, LINEAGE_FIELDS, PRODUCT
 from shelftalk.sources.keyed_table import KeyedTable
-from shelftalk.workspace import Workspace
 
 PRODUCT_BUCKETS = 8
-_COPY = ["review_id", *PRODUCT, "stars", "review_date", *LINEAGE]
-_COPIES = f"review_id binary, source string, product_key string, stars int, review_date date, {LINEAGE_FIELDS}"
+_REVIEW = ["review_id", *PRODUCT]
+_COPY_KEY = [*_REVIEW, *LINEAGE]
+_COPIES = (
+    f"review_id binary, source string, product_key string, {LINEAGE_FIELDS}, stars int, review_date date, "
+    "stored boolean"
+)
 _RATINGS = (
     "source string, product_key string, review_count bigint, rated_count bigint, mean_stars double, "
     "newest_review_date date"
@@ -20,34 +24,38 @@ _RATINGS = (
 
 def rating_inputs(reviews: DataFrame, *carried: str) -> DataFrame:
     """All that ratings need to know of the reviews of products; it includes no text."""
-    return select_values(reviews, *_COPY, *carried).where(F.isnotnull("product_key"))
+    return select_values(reviews, *_COPY_KEY, "stars", "review_date", *carried).where(F.isnotnull("product_key"))
 
 
 class RatingTables:
-    """Each product's rating, and the latest copy of each review as a few numbers under its fingerprint.
+    """Each product's rating, and every copy of a review as a few numbers under its fingerprint and lineage.
 
-    The copies are bucketed by product, so a merge reads only the buckets of the products that it touches. Choose
-    many more ``buckets`` than a merge usually has products, and keep to that number.
+    The copies are bucketed by product, so a merge reads only the buckets of the products that it touches, and those
+    once. Choose many more ``buckets`` than a merge usually has products, and keep to that number.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = PRODUCT_BUCKETS):
         layout = {"buckets": buckets, "bucket_keys": PRODUCT}
-        self._copies = KeyedTable(spark, f"{folder}/reviews", _COPIES, ["review_id", *PRODUCT], **layout)
+        self._copies = KeyedTable(spark, f"{folder}/copies", _COPIES, _COPY_KEY, **layout)
         self._ratings = KeyedTable(spark, f"{folder}/ratings", _RATINGS, PRODUCT, **layout)
 
-    def merge(self, reviews: DataFrame) -> DataFrame:
-        """Take in stored reviews, known ones too, and return the new ratings of their products."""
-        with Workspace(reviews.sparkSession) as workspace:
-            arrived = workspace.keep(rating_inputs(reviews), "arrived")
-            known = self._copies.read_matching(arrived)
-            rivals = known.join(arrived.select("review_id").distinct(), "review_id", "left_semi")
-            changed = self._copies.upsert(last_per_key(arrived.unionByName(rivals), ["review_id"], LINEAGE))
+    def merge(self, reviews: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+        """Take in stored reviews, known ones too, and return the new ratings of the products that are touched.
+
+        ``withdrawn`` rows have left the store. Unless they are among the ``reviews`` again, an earlier copy counts
+        in their place. A product that has lost all its reviews is returned with a count of zero.
+        """
+        arrived = [rating_inputs(reviews).withColumn("stored", F.lit(True))]
+        if withdrawn is not None:
+            arrived.append(rating_inputs(withdrawn).select(*_COPY_KEY, F.lit(False).alias("stored")))
+        copies = self._copies.read_matching(self._copies.upsert(union_all(arrived)))
+        newest = F.max("review_date").alias("newest_review_date")
         return self._ratings.upsert(
-            self._copies.read_matching(changed)
+            last_per_key(copies, _REVIEW, ["stored", *LINEAGE])
             .groupBy(*PRODUCT)
-            .agg(F.count("*").alias("review_count"), *star_totals(), F.max("review_date").alias("newest_review_date"))
+            .agg(F.count_if("stored").alias("review_count"), *star_totals(), newest)
         )
 
     def read(self) -> DataFrame:
-        """Every product's present rating."""
-        return self._ratings.read()
+        """The present rating of every product that has reviews."""
+        return self._ratings.read().where(F.col("review_count") > 0)

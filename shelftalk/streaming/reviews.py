@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +20,9 @@ from shelftalk.sources.dataset import Dataset
 from shelftalk.sources.ratings import PRODUCT_BUCKETS, RatingTables
 from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.job import StreamJob
+from shelftalk.workspace import Workspace
 
+_MARK = ["run_id", "attempt"]
 _ALERTS = "product_key string, buyer_name string, date string, comment string, capture_id bigint, stars int"
 
 
@@ -74,7 +76,7 @@ class LiveRatings(StreamJob):
     """Keeps every product's rating current over a store's ``stream_checkpoints``, while collection goes on.
 
     Reviews are written before their checkpoint, so the job follows the checkpoints and fetches each committed run's
-    rows. It only adds and updates reviews: after runs have been replayed, start it afresh in a new folder.
+    rows. When a run is replayed, the rows of its earlier attempts are taken out again.
     """
 
     def __init__(self, store: ReviewStore, folder: str, buckets: int = PRODUCT_BUCKETS):
@@ -84,12 +86,18 @@ class LiveRatings(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # A stateful query runs without adaptive execution, and could not split the join for a very large run.
-        return stream.writeStream.foreachBatch(lambda batch, _batch_id: self._ratings.merge(self._reviews_of(batch)))
+        return stream.writeStream.foreachBatch(self._merge)
 
-    def _reviews_of(self, batch: DataFrame) -> DataFrame:
-        marks = batch.where(F.isnull("revision")).groupBy("run_id").agg(F.max("attempt").alias("attempt"))
-        recent = within_span(self._store.written_rows(), marks, "attempt")
-        return lookup(recent, marks, ["run_id", "attempt"], "left_semi")
+    def _merge(self, batch: DataFrame, _batch_id: int) -> None:
+        is_mark = F.isnull("revision")
+        history = self._store.checkpoints().where(is_mark).join(batch.where(is_mark), "run_id", "left_semi")
+        is_last = F.col("attempt") == F.max("attempt").over(Window.partitionBy("run_id"))
+        with Workspace(self.spark) as workspace:
+            marks = workspace.keep(history.select(_MARK).distinct().withColumn("is_last", is_last), "marks")
+            self._ratings.merge(self._rows_of(marks.where("is_last")), self._rows_of(marks.where("NOT is_last")))
+
+    def _rows_of(self, marks: DataFrame) -> DataFrame:
+        return lookup(within_span(self._store.written_rows(), marks, "attempt"), marks, _MARK, "left_semi")
 
     def result(self) -> DataFrame:
         return self._ratings.read()
@@ -98,5 +106,5 @@ class LiveRatings(StreamJob):
 class RatingCatchUp(LiveRatings):
     """Builds the same ratings from a stream of written review rows, whose checkpoints must all be there already."""
 
-    def _reviews_of(self, batch: DataFrame) -> DataFrame:
-        return lookup(batch, self._store.marks(), ["run_id", "attempt"], "left_semi")
+    def _merge(self, batch: DataFrame, _batch_id: int) -> None:
+        self._ratings.merge(lookup(batch, self._store.marks(), _MARK, "left_semi"))

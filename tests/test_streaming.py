@@ -107,6 +107,24 @@ def test_live_ratings_take_the_stars_of_the_highest_committed_lineage(spark, tmp
     assert collect(11, [review(stars=5), review()], commit=False) == [(1, 3.0), (1, 4.0)]
 
 
+def test_live_ratings_forget_what_a_replay_removes(spark, tmp_path):
+    store = ReviewStore(spark, str(tmp_path / "store"))
+    job = LiveRatings(store, str(tmp_path / "job"))
+
+    def ratings():
+        job.start(store.stream_checkpoints()).awaitTermination()
+        return {row.product_key.split("/")[-1]: (row.review_count, row.mean_stars) for row in job.result().collect()}
+
+    copies = [review("copied", run_id, run_id=run_id, buyer_name="same") for run_id in (1, 2)]
+    rows = [review("mended", 3, run_id=2), review("gone", run_id=2), *copies]
+    store.load(spark.createDataFrame([(1, 1, None), (2, 1, None)], schemas.CHECKPOINTS), review_frame(spark, rows))
+    assert ratings() == {"mended": (1, 3.0), "gone": (1, 5.0), "copied": (1, 2.0)}
+    attempt = store.begin()
+    store.append(attempt, review_frame(spark, [review("mended", 4, run_id=2)]))
+    store.recommit(attempt, spark.createDataFrame([(2,)], "run_id bigint"))
+    assert ratings() == {"mended": (1, 4.0), "copied": (1, 1.0)}
+
+
 def test_a_batch_between_reviews_and_their_checkpoint_loses_nothing(spark, tmp_path):
     given = hb_feed(tmp_path / "data", reviews=numbered([review(stars=1)]), checkpoints=[{"run_id": 1, "feed_id": 1}])
     store = with_own_store(spark, given.path, str(tmp_path / "store"), inherit_reviews=True).store
