@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.operators.groups import top_per_key
-from shelftalk.records import HIGH_STARS, distinct_reviews, having_comment, having_product, product_titles
+from shelftalk.records import HIGH_STARS, distinct_reviews, having_comment, having_product, latest_title, titled_reviews
 from shelftalk.schemas import LINEAGE, PRODUCT
 from shelftalk.sources.store import stored_reviews
 
 
 def most_reviewed(reviews: DataFrame, limit: int = 24) -> DataFrame:
     """Each site's products with the most reviews, as on the first page of a listing sorted that way."""
-    reviewed = distinct_reviews(having_product(reviews), *PRODUCT)
-    counts = reviewed.groupBy(*PRODUCT).agg(F.count("*").alias("review_count"))
+    counts = titled_reviews(reviews).groupBy(*PRODUCT).agg(latest_title(), F.count("*").alias("review_count"))
     top = top_per_key(counts, ["source"], [F.desc("review_count"), "product_key"], limit)
-    return top.join(product_titles(reviews), PRODUCT, "left").select(
-        "source", "place", "product_key", "title", "review_count"
-    )
+    return top.select("source", "place", "product_key", "title", "review_count")
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,15 @@ from shelftalk.functions.text import fold
 from shelftalk.operators.groups import first_per_key, last_per_key
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordering import with_sum_before
-from shelftalk.records import STARS, distinct_reviews, having_product, product_titles, select_values, star_totals
+from shelftalk.records import (
+    STARS,
+    distinct_reviews,
+    having_product,
+    latest_title,
+    select_values,
+    star_totals,
+    titled_reviews,
+)
 from shelftalk.schemas import LINEAGE, PRODUCT
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.ratings import RatingTables
@@ -33,10 +41,11 @@ def _tally(rated: DataFrame, *within: Column) -> DataFrame:
 def rate_products(reviews: DataFrame) -> DataFrame:
     """Each product's title, star histogram and mean stars, overall and among verified purchases."""
     stars = F.col("stars")
-    ratings = (
-        distinct_reviews(having_product(reviews), *PRODUCT, "stars", "verified")
+    return (
+        titled_reviews(reviews, "stars", "verified")
         .groupBy(*PRODUCT)
         .agg(
+            latest_title(),
             F.count("*").alias("review_count"),
             F.count(stars).alias("rated_count"),
             *(F.count_if(stars == value).alias(f"stars_{value}") for value in STARS),
@@ -44,7 +53,6 @@ def rate_products(reviews: DataFrame) -> DataFrame:
             F.avg(F.when(F.col("verified"), stars)).alias("verified_mean"),
         )
     )
-    return product_titles(reviews).join(ratings, PRODUCT, "right")
 
 
 def product_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -76,11 +76,27 @@ def star_totals() -> tuple[Column, Column]:
     return F.count("stars").alias("rated_count"), F.avg("stars").alias("mean_stars")
 
 
+def _titled_row() -> Column:
+    """A row's lineage and title as one value that sorts by lineage. Null if the row gives no title."""
+    return F.when(is_given(F.col("product_title")), F.struct(*LINEAGE, "product_title"))
+
+
+def latest_title() -> Column:
+    """The aggregate ``title`` over a product's :func:`titled_reviews`."""
+    return F.max("titled")["product_title"].alias("title")
+
+
+def titled_reviews(reviews: DataFrame, *names: str) -> DataFrame:
+    """Each review of a product once, with the named values of its latest copy.
+
+    The latest title among all its copies comes along, which spares a report a second scan of the store.
+    """
+    copies = select_values(having_product(reviews), "review_id", *PRODUCT, *LINEAGE, "product_title", *names)
+    values = (F.max_by(name, F.struct(*LINEAGE)).alias(name) for name in names)
+    return copies.groupBy("review_id", *PRODUCT).agg(F.max(_titled_row()).alias("titled"), *values)
+
+
 def product_titles(reviews: DataFrame) -> DataFrame:
     """The latest ``title`` of each product that ever had one."""
-    titled = having_product(reviews).where(is_given(F.col("product_title")))
-    return (
-        select_values(titled, *PRODUCT, *LINEAGE, "product_title")
-        .groupBy(*PRODUCT)
-        .agg(F.max_by("product_title", F.struct(*LINEAGE)).alias("title"))
-    )
+    titled = having_product(reviews).where(is_given(F.col("product_title"))).withColumn("titled", _titled_row())
+    return select_values(titled, *PRODUCT, "titled").groupBy(*PRODUCT).agg(latest_title())

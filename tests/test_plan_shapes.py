@@ -11,7 +11,7 @@ from shelftalk.operators.joins import lookup
 from shelftalk.operators.paging import explode_range
 from shelftalk.operators.partitions import task_slots
 from shelftalk.plans.monitoring.fetches import fetch_reliability
-from shelftalk.plans.ratings import buyers, complaints, highlights
+from shelftalk.plans.ratings import buyers, complaints, highlights, products
 from shelftalk.plans.store import exchange, maintenance
 from shelftalk.plans.store.views import review_count
 from shelftalk.sites import ALL_SITES
@@ -73,6 +73,11 @@ def test_reading_the_store_neither_joins_its_checkpoints_nor_shuffles_a_review(s
     assert "hashpartitioning" not in plan_of(reviews)
 
 
+@pytest.mark.parametrize("report", [products.rate_products, highlights.most_reviewed])
+def test_counts_and_titles_come_from_one_scan(spark, sample, report):
+    assert scanned(report(store.stored_reviews(spark, sample.path)), "PushedFilters").count("(product_url)") == 1
+
+
 def test_a_site_filter_reaches_the_scan(spark, sample):
     assert "EqualTo(source,hb)" in scanned(buyers.buyer_segments(spark, sample.path), "PushedFilters")
 
