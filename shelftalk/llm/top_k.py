@@ -1,8 +1,9 @@
 """Exact top-k search by inner product: blocks of queries against shards of vectors, with a ball tree per shard.
 
-Each block of queries first searches one shard. The k-th score found there is a floor for the final result, and
-goes with the query to all other shards, which prune against it from their first ball and return only what reaches
-it. Shards and blocks are dealt at random, so no key or group of equal vectors can overload a task.
+Each block of queries visits the shards in waves of growing size. The k-th score so far is a floor for the final
+result, and goes with the query to the shards of the next wave, which prune against it from their first ball and
+return only what reaches it. A query's hits thus grow with the number of waves, the logarithm of the number of
+shards. Shards and blocks are dealt at random, so no key or group of equal vectors can overload a task.
 """
 
 import math
@@ -17,8 +18,12 @@ from shelftalk.llm.arrays import matrix_of
 from shelftalk.llm.ball_tree import NO_SCORE, search
 from shelftalk.llm.frames import column
 from shelftalk.operators.groups import first_per_key, top_per_key
+from shelftalk.operators.partitions import union_all
 from shelftalk.workspace import Workspace, materialize
 
+# Each wave multiplies the number of shards searched by this, and returns about as many times k hits per query.
+_WAVE_GROWTH = 8
+
 
 def quantize(vector: Column, scale: float) -> Column:
     """Each component times ``scale``, rounded down. One that is null, not finite or beyond a long becomes null."""
@@ -73,18 +78,29 @@ def top_inner_products(
         asked = workspace.keep(_drawn(first_per_key(_usable(queries, key, vector), ["key"], ["vector"])), "queries")
         shards = max(1, math.ceil(members.count() / shard_rows))
         blocks = max(1, math.ceil(asked.count() / block_queries))
-        members = members.withColumn("shard", _dealt(shards)).withColumn("block", _each_of(blocks))
+        members = members.withColumn("shard", _dealt(shards)).withColumn("block", _each_of(range(blocks)))
         asked = asked.withColumn("block", _dealt(blocks))
-        home = F.col("block") % shards
 
-        unprimed = asked.withColumns({"shard": home, "floor": F.lit(None).cast("long")})
-        first = workspace.keep(search_tiles(members.where(F.col("shard") == home), unprimed), "first-hits")
-        floors = first.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("key", "floor")
-        primed = asked.join(floors, "key", "left").withColumn("shard", _each_of(shards))
-        others = search_tiles(members.where(F.col("shard") != home), primed.where(F.col("shard") != home))
-        best = top_per_key(first.unionByName(others), ["query_id"], [F.desc("score"), "key"], k)
-        hits = materialize(best.select("query_id", "place", "key", "score"), "hits")
-    return hits.toDF("query_id", "rank", key, "score")
+        # Every block starts at another shard, so that even the first wave is spread over all of them.
+        turn = F.pmod(F.col("shard") - F.col("block"), F.lit(shards))
+        earlier, primed = [], asked.withColumn("floor", F.lit(None).cast("long"))
+        for wave in _waves(shards):
+            visitors = primed.withColumn("turn", _each_of(wave))
+            visitors = visitors.withColumn("shard", (F.col("block") + F.col("turn")) % shards)
+            hits = union_all([*earlier, search_tiles(members.where(turn.between(wave[0], wave[-1])), visitors)])
+            keep = materialize if wave.stop == shards else workspace.keep
+            best = keep(top_per_key(hits, ["query_id"], [F.desc("score"), "key"], k), "hits")
+            floors = best.where(F.col("place") == k).select("query_id", "score").toDF("key", "floor")
+            earlier, primed = [best.drop("place")], asked.join(floors, "key", "left")
+    return best.select("query_id", "place", "key", "score").toDF("query_id", "rank", key, "score")
+
+
+def _waves(shards: int) -> list[range]:
+    """The turns from 0 to ``shards - 1``, cut into runs that start with a single one and grow geometrically."""
+    waves = [range(1)]
+    while (searched := waves[-1].stop) < shards:
+        waves.append(range(searched, min(shards, searched * _WAVE_GROWTH)))
+    return waves
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -102,5 +118,5 @@ def _dealt(parts: int) -> Column:
     return F.pmod("draw", F.lit(parts)).cast("int")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))

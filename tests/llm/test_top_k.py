@@ -1,11 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelftalk.llm import ball_tree, jobs
+from shelftalk.llm import ball_tree, jobs, top_k
 from shelftalk.llm.top_k import quantize, top_inner_products
+from shelftalk.operators.groups import top_per_key
 from tests.llm.corpus import given_rows, in_order
 
 VECTORS = "vec_id long, embedding array<long>"
@@ -60,3 +62,20 @@ def test_the_given_embeddings_match_brute_force(spark, data_root):
     rows = [(r["vec_id"], [math.floor(64 * x) for x in r["embedding"]]) for r in given_rows(data_root, "embeddings")]
     expected = by_brute_force(rows, [row for row in rows if row[0] % 20 == 0], 20)
     assert in_order(jobs.nearest_by_inner_product(spark, str(data_root / "sf0.001")).collect()) == in_order(expected)
+
+
+def test_shared_scores_keep_most_shards_from_returning_anything(spark, monkeypatch):
+    points = np.random.default_rng(3).integers(-50, 50, (6000, 8))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": points.tolist()}))
+    queries, k, shards, merged = 10, 5, 120, []
+
+    def counting_merge(hits, *arguments):
+        merged.append(hits.count())
+        return top_per_key(hits, *arguments)
+
+    monkeypatch.setattr(top_k, "top_per_key", counting_merge)
+    asked = vectors.where(F.col("vec_id") < queries)
+    found = top_inner_products(vectors, asked, k, skip_own=False, shard_rows=len(points) // shards, block_queries=4)
+    best = np.argsort(-points[:queries] @ points.T, kind="stable")[:, :k]
+    assert [row.vec_id for row in found.orderBy("query_id", "rank").collect()] == best.ravel().tolist()
+    assert sum(merged) < queries * k * shards / 4
