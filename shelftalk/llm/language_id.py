@@ -2,6 +2,7 @@
 
 The network is fitted to a bounded sample and then travels to the texts, which are never shuffled. It labels every
 byte of a lower-cased text, reading it as consecutive segments side by side, and the mean over all bytes decides.
+The network must pick a language even for a script that it never saw, so letters of such scripts lower the score.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,8 @@ from shelftalk.llm.frames import annotate, column, text_or_empty
 from shelftalk.llm.training import Adam, balanced_sample
 
 UNDETERMINED = "und"
-_LETTER = regex.compile(r"\p{L}")
+_LETTERS = regex.compile(r"\p{L}+")
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _SEGMENT_BYTES = 64
 _TRAINING_LANES = 48
 _LANES_AT_ONCE = 512
@@ -38,10 +40,19 @@ def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages that were learned, in sorted order, and the network that tells them apart."""
+    """The languages that were learned, in sorted order, the network that tells them apart, and the bytes it saw."""
 
     languages: tuple[str, ...]
     weights: Weights
+    alphabet: bytes
+
+    def familiar_share(self, text: bytes) -> float:
+        """The share of a text's letters whose first byte, which tells their block of Unicode, occurred in training."""
+        familiar = self.alphabet + _CONTINUATION_BYTES
+        if not text.translate(None, familiar):
+            return 1.0
+        letters = "".join(_LETTERS.findall(text.decode(errors="ignore")))
+        return 1 - len(letters.encode().translate(None, familiar)) / max(1, len(letters))
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """For each non-empty text, every language's probability averaged over all its bytes."""
@@ -54,13 +65,14 @@ class LanguageModel:
         return totals / totals.sum(axis=1, keepdims=True)
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
-        """The likeliest language of each text, and its probability."""
+        """The likeliest language of each text, and its score."""
         contents = utf8(pc.utf8_lower(texts))
         names, scores = np.full(len(contents), UNDETERMINED, object), np.zeros(len(contents))
-        readable = [at for at, text in enumerate(contents) if _LETTER.search(text.decode(errors="ignore"))]
+        readable = [at for at, text in enumerate(contents) if _LETTERS.search(text.decode(errors="ignore"))]
         if readable and self.languages:
             pooled = self.probabilities([contents[at] for at in readable])
-            names[readable], scores[readable] = np.array(self.languages, object)[pooled.argmax(1)], pooled.max(1)
+            names[readable] = np.array(self.languages, object)[pooled.argmax(1)]
+            scores[readable] = pooled.max(1) * [self.familiar_share(contents[at]) for at in readable]
         return [names, scores]
 
 
@@ -84,14 +96,14 @@ def train_language_model(
     text_hash = F.xxhash64(content)
     start = F.pmod(text_hash, F.greatest(F.length(content) - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     excerpt_bytes = 4 * excerpt_chars
-    readable = docs.where(content.rlike(_LETTER.pattern))
+    readable = docs.where(content.rlike(_LETTERS.pattern))
     examples = readable.select(text_hash, F.lit(excerpt_bytes), column(language).cast("string"))
     excerpts = docs.select(text_hash, F.substr(content, start, F.lit(excerpt_chars))).toDF("text_hash", "text")
     sample = balanced_sample(
         examples.toDF("text_hash", "size", "label"), excerpts, sample_rows, sample_rows * excerpt_bytes
     )
     if not sample.num_rows:
-        return LanguageModel((), {})
+        return LanguageModel((), {}, b"")
 
     languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     data, counted, owners = _segments(utf8(pc.utf8_lower(sample["text"].combine_chunks())))
@@ -104,12 +116,13 @@ def train_language_model(
         # A third of the segments are cut short, as very short texts are.
         shown = counted[lanes].T & (np.arange(_SEGMENT_BYTES)[:, None] <= random.choice(3 * _SEGMENT_BYTES, len(lanes)))
         optimiser.step(gradients(weights, np.where(shown, data[lanes].T, ord(" ")), shown, labels[lanes]))
-    return LanguageModel(tuple(languages), weights)
+    return LanguageModel(tuple(languages), weights, np.unique(data).tobytes())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add each whole text's likeliest language ``lang_pred``, and its probability ``score``.
+    """Add each whole text's likeliest language ``lang_pred``, and a ``score`` from 0 to 1.
 
+    The score is that language's probability, times the share of the text's letters that are in a learned script.
     A null text, one without a letter, and any text under a model without languages get ``und`` and 0. Ties go to
     the language that sorts first. Every row, repeated or not, gives one row; columns of those names are replaced.
     """

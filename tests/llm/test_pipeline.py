@@ -39,6 +39,18 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_root, name, st
     assert stage(spark, docs.limit(0), folder).collect() == []
 
 
+def test_texts_in_unlearned_scripts_go_and_texts_that_only_quote_them_stay(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    docs = jobs.read_table(spark, folder, "documents")
+    readable = docs.where(F.col("text").rlike(r"\p{L}")).orderBy(F.desc("n_chars")).collect()
+    # Made-up words in Georgian, Hebrew, Thai and Korean letters.
+    foreign = [prose(40, 1, letters) for letters in ("აბგდევზთ", "אבגדהוזח", "กขคงจฉชซ", "가나다라마바사아")]
+    added = [(-1, f"{readable[0].text} {foreign[0]} 😀"), *((-2 - at, text) for at, text in enumerate(foreign))]
+    mixed = docs.unionByName(spark.createDataFrame(added, "doc_id long, text string"), allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, mixed, folder).collect()
+    assert {row.doc_id for row in kept} == {-1, *(row.doc_id for row in readable)}
+
+
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_root, tmp_path):
     docs, labels = given_rows(data_root, "documents", "sf0.01"), given_rows(data_root, "labels", "sf0.01")
     texts = {row["doc_id"]: row["text"] for row in docs}
