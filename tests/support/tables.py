@@ -54,8 +54,8 @@ class Tables:
 
     def sql(self, statement):
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{self.path}/{name}.parquet'")
+            for table in Path(self.path).glob("*.parquet"):
+                connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
             result = connection.execute(statement)
             columns = [column[0] for column in result.description]
             return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
