@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftalk.files import TemporaryFolder
+from shelftalk.settings import temporarily
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -37,17 +38,6 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/shelftalk-{name}-{uuid4().hex}"
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove all intermediate tables that are made inside the block when it ends. Use results before that."""
@@ -74,15 +64,20 @@ class Workspace:
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
         """Compute ``rows`` now and return them as a written table."""
         path = self.path(name)
-        with _releasing_shuffles(rows.sparkSession):
+        # Spark then frees the query's shuffle files as it ends, not at some later garbage collection.
+        with temporarily(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def remove(self) -> None:
+        """Remove the workspace with all its tables."""
+        self._folder.remove()
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error) -> None:
-        self._folder.remove()
+        self.remove()
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
