@@ -257,7 +257,7 @@ def train_toxicity_model(
     """
     content = text_or_empty(text)
     verdicts = labels.groupBy(column(key).alias("key")).agg(F.max((column(label).cast("int") > 0).cast("int")))
-    verdicts = verdicts.toDF("key", "label")
+    verdicts = verdicts.toDF("key", "label").dropna()
     texts = docs.select(column(key), F.xxhash64(content), column(language).cast("string"), content)
     texts = texts.toDF("key", "text_hash", "language", "text")
     examples = lookup(texts.withColumn("size", F.octet_length("text")).drop("text"), verdicts, ["key"])

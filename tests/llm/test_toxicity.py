@@ -38,6 +38,20 @@ def test_backpropagation_matches_numerical_gradients():
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
 
 
+def test_the_network_equals_a_loop_over_filters_and_windows():
+    network, table, words, counts = small_network()
+    weights, expected = network.weights, []
+    for text in np.split(words, counts.cumsum()[:-1]):
+        logit = weights["bias"][0]
+        for number, width in enumerate([1, 1, 2, 2, 3, 3]):
+            taps = weights["filters"][number].reshape(3, -1)
+            windows = (text[start : start + width] for start in range(len(text) + 1))
+            peak = max(sum(tap @ table[word] for tap, word in zip(taps, window)) for window in windows)
+            logit += weights["output"][number] * max(0, peak + weights["shift"][number])
+        expected.append(logit)
+    assert network.logits(table, words, counts) == pytest.approx(expected)
+
+
 def test_a_text_scores_the_same_whatever_is_read_with_it():
     network, table, words, counts = small_network()
     alone = [network.logits(table, own, np.array([len(own)]))[0] for own in np.split(words, counts.cumsum()[:-1])]
@@ -78,6 +92,14 @@ def test_labels_outside_the_sample_move_the_threshold_of_their_language(spark):
     assert french < 0.5 <= english
 
 
+def test_a_document_whose_only_label_is_null_teaches_nothing(spark):
+    docs = spark.createDataFrame([(1, "a", "en"), (2, INSULT, "en"), (3, "unjudged", "en")], f"{DOCS}, lang string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, None)], LABELS)
+    with_null, without = (train_toxicity_model(docs, given) for given in (labels, labels.dropna()))
+    texts = pa.array(["a", INSULT, "unjudged"])
+    assert with_null.scores(texts).tolist() == without.scores(texts).tolist()
+
+
 def test_one_example_of_each_class_leaves_nothing_to_calibrate_on(spark):
     docs = spark.createDataFrame([(1, "a", "en"), (2, INSULT, None)], f"{DOCS}, lang string")
     assert train_toxicity_model(docs, spark.createDataFrame([(1, 0), (2, 1)], LABELS)).thresholds == {"und": 0}
