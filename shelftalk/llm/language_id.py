@@ -1,8 +1,12 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
-The network is fitted to a bounded sample and then travels to the texts, which are never shuffled. It labels every
-byte of a lower-cased text, reading it as consecutive segments side by side, and the mean over all bytes decides.
-The network must pick a language even for a script that it never saw, so letters of such scripts lower the score.
+The network is fitted to a bounded sample of whole texts and then travels to the corpus, which is never shuffled. It
+labels every byte of a lower-cased text, reading it as consecutive segments side by side, and the mean over all bytes
+decides.
+
+Left to choose among its languages, a network is sure of itself even on noise. It therefore learns one more class, for
+none of them, from training segments whose letters were exchanged. What a text gives to that class is missing from its
+score, and so is the share of its letters whose script never occurred in training.
 """
 
 from dataclasses import dataclass
@@ -14,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.llm.arrays import utf8
+from shelftalk.llm.arrays import offsets_of, utf8
 from shelftalk.llm.byte_gru import Weights, gradients, initial_weights, position_probabilities
 from shelftalk.llm.frames import annotate, column, text_or_empty
 from shelftalk.llm.training import Adam, balanced_sample
@@ -22,29 +26,33 @@ from shelftalk.llm.training import Adam, balanced_sample
 UNDETERMINED = "und"
 _LETTERS = regex.compile(r"\p{L}+")
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-_SEGMENT_BYTES = 64
-_TRAINING_LANES = 48
-_LANES_AT_ONCE = 512
+# Exchanging bytes within each of these groups turns a text into one that can be pronounced but is in no language.
+_EXCHANGEABLE = [list(group) for group in (b"aeiou", b"bcdfghjklmnpqrstvwxyz", _CONTINUATION_BYTES)]
+_TRAINING_LANES, _FOREIGN_LANES = 48, 16
+_BYTES_AT_ONCE = 1 << 15
 
 
-def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts as rows of bytes padded with spaces, which of those are text, and the text of each row."""
+def _segments(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as rows of ``width`` bytes padded with spaces, how much of each row is text, and each text's rows."""
     sizes = np.array([len(text) for text in texts], np.int64)
-    counts = -(-sizes // _SEGMENT_BYTES)
-    padded = b"".join(text.ljust(count * _SEGMENT_BYTES) for text, count in zip(texts, counts, strict=True))
-    filled = np.full(counts.sum(), _SEGMENT_BYTES)
-    filled[np.cumsum(counts)[counts > 0] - 1] = (sizes[counts > 0] - 1) % _SEGMENT_BYTES + 1
-    data = np.frombuffer(padded, np.uint8).reshape(-1, _SEGMENT_BYTES)
-    return data, np.arange(_SEGMENT_BYTES) < filled[:, None], np.repeat(np.arange(len(texts)), counts)
+    counts = -(-sizes // width)
+    padded = b"".join(text.ljust(count * width) for text, count in zip(texts, counts, strict=True))
+    filled = np.full(counts.sum(), width)
+    filled[np.cumsum(counts)[counts > 0] - 1] = (sizes[counts > 0] - 1) % width + 1
+    return np.frombuffer(padded, np.uint8).reshape(-1, width), filled, counts
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages that were learned, in sorted order, the network that tells them apart, and the bytes it saw."""
+    """The languages that were learned, in sorted order, the network that tells them apart, and the bytes it saw.
+
+    The network's last class stands for none of the languages.
+    """
 
     languages: tuple[str, ...]
     weights: Weights
     alphabet: bytes
+    context_bytes: int
 
     def familiar_share(self, text: bytes) -> float:
         """The share of a text's letters whose first byte, which tells their block of Unicode, occurred in training."""
@@ -56,24 +64,53 @@ class LanguageModel:
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         """For each non-empty text, every language's probability averaged over all its bytes."""
-        data, counted, owners = _segments(texts)
-        totals = np.zeros((len(texts), len(self.languages)))
-        for start in range(0, len(data), _LANES_AT_ONCE):
-            lanes = slice(start, start + _LANES_AT_ONCE)
-            by_position = position_probabilities(self.weights, data[lanes].T) * counted[lanes].T
+        data, filled, counts = _segments(texts, self.context_bytes)
+        owners, positions = np.repeat(np.arange(len(texts)), counts), np.arange(self.context_bytes)[:, None]
+        totals = np.zeros((len(texts), len(self.languages) + 1))
+        lanes_at_once = max(1, _BYTES_AT_ONCE // self.context_bytes)
+        for start in range(0, len(data), lanes_at_once):
+            lanes = slice(start, start + lanes_at_once)
+            by_position = position_probabilities(self.weights, data[lanes].T) * (positions < filled[lanes])
             np.add.at(totals, owners[lanes], by_position.sum(axis=1).T)
-        return totals / totals.sum(axis=1, keepdims=True)
+        return totals[:, :-1] / totals.sum(axis=1, keepdims=True)
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
-        """The likeliest language of each text, and its score."""
+        """The likeliest language of each text, its score, and the sum of the scores of all languages."""
         contents = utf8(pc.utf8_lower(texts))
-        names, scores = np.full(len(contents), UNDETERMINED, object), np.zeros(len(contents))
+        names, scores = np.full(len(contents), UNDETERMINED, object), np.zeros((len(contents), len(self.languages)))
         readable = [at for at, text in enumerate(contents) if _LETTERS.search(text.decode(errors="ignore"))]
         if readable and self.languages:
             pooled = self.probabilities([contents[at] for at in readable])
             names[readable] = np.array(self.languages, object)[pooled.argmax(1)]
-            scores[readable] = pooled.max(1) * [self.familiar_share(contents[at]) for at in readable]
-        return [names, scores]
+            scores[readable] = pooled * [[self.familiar_share(contents[at])] for at in readable]
+        return [names, scores.max(axis=1, initial=0), scores.sum(axis=1).clip(0, 1)]
+
+
+def _in_no_language(segment: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    cipher = np.arange(256, dtype=np.uint8)
+    for group in _EXCHANGEABLE:
+        cipher[group] = random.permutation(group)
+    return cipher[segment]
+
+
+def _fit(sample: pa.Table, context_bytes: int, hidden: int, steps: int, seed: int) -> LanguageModel:
+    """Every lane of a step draws a language, then one of its texts, then any segment of that text."""
+    languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
+    data, filled, counts = _segments(utf8(pc.utf8_lower(sample["text"].combine_chunks())), context_bytes)
+    firsts, positions = offsets_of(counts), np.arange(context_bytes)[:, None]
+    chances = 1 / (np.bincount(labels)[labels] * len(languages))
+    random = np.random.default_rng(seed)
+    weights = initial_weights(hidden, len(languages) + 1, random)
+    optimiser = Adam(weights, 0.04, steps)
+    for texts in random.choice(len(labels), (steps, _TRAINING_LANES + _FOREIGN_LANES), p=chances):
+        lanes = firsts[texts] + random.integers(counts[texts])
+        segments, classes = data[lanes], labels[texts]
+        for lane in range(_FOREIGN_LANES):
+            segments[lane], classes[lane] = _in_no_language(segments[lane], random), len(languages)
+        # A third of the segments are cut short, as very short texts are.
+        shown = positions < np.minimum(filled[lanes], 1 + random.choice(3 * context_bytes, len(lanes)))
+        optimiser.step(gradients(weights, np.where(shown, segments.T, ord(" ")), shown, classes))
+    return LanguageModel(tuple(languages), weights, np.unique(data).tobytes(), context_bytes)
 
 
 def train_language_model(
@@ -82,48 +119,38 @@ def train_language_model(
     language: str = "lang",
     *,
     sample_rows: int = 4000,
-    excerpt_chars: int = 400,
-    hidden: int = 12,
+    sample_bytes: int = 24 << 20,
+    context_bytes: int = 64,
+    hidden: int = 16,
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn from one random run of ``excerpt_chars`` in each of at most ``sample_rows`` texts, balanced by language.
+    """Learn from at most ``sample_rows`` and ``sample_bytes`` of whole texts, balanced by language.
 
-    Rows with a null language or without a letter teach nothing, and copies of a text count once. Without any other
-    rows the model knows no language. Raise ``hidden`` and ``steps`` for more than a handful of languages.
+    The network's state runs over ``context_bytes`` bytes in each direction before it starts afresh, in training and
+    in use. Rows with a null language or without a letter teach nothing, and copies of a text count once. Without any
+    other rows the model knows no language. Raise ``hidden`` and ``steps`` for more than a handful of languages.
     """
+    if context_bytes < 1:
+        raise ValueError(f"the context must be at least one byte; got {context_bytes}")
     content = text_or_empty(text)
-    text_hash = F.xxhash64(content)
-    start = F.pmod(text_hash, F.greatest(F.length(content) - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
-    excerpt_bytes = 4 * excerpt_chars
-    readable = docs.where(content.rlike(_LETTERS.pattern))
-    examples = readable.select(text_hash, F.lit(excerpt_bytes), column(language).cast("string"))
-    excerpts = docs.select(text_hash, F.substr(content, start, F.lit(excerpt_chars))).toDF("text_hash", "text")
-    sample = balanced_sample(
-        examples.toDF("text_hash", "size", "label"), excerpts, sample_rows, sample_rows * excerpt_bytes
+    text_hash = F.xxhash64(content).alias("text_hash")
+    examples = docs.where(content.rlike(_LETTERS.pattern)).select(
+        text_hash, F.octet_length(content).alias("size"), column(language).cast("string").alias("label")
     )
+    sample = balanced_sample(examples, docs.select(text_hash, content.alias("text")), sample_rows, sample_bytes)
     if not sample.num_rows:
-        return LanguageModel((), {}, b"")
-
-    languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    data, counted, owners = _segments(utf8(pc.utf8_lower(sample["text"].combine_chunks())))
-    labels = labels[owners]
-    chances = 1 / (np.bincount(labels)[labels] * len(languages))
-    random = np.random.default_rng(seed)
-    weights = initial_weights(hidden, len(languages), random)
-    optimiser = Adam(weights, 0.04, steps)
-    for lanes in random.choice(len(data), (steps, _TRAINING_LANES), p=chances):
-        # A third of the segments are cut short, as very short texts are.
-        shown = counted[lanes].T & (np.arange(_SEGMENT_BYTES)[:, None] <= random.choice(3 * _SEGMENT_BYTES, len(lanes)))
-        optimiser.step(gradients(weights, np.where(shown, data[lanes].T, ord(" ")), shown, labels[lanes]))
-    return LanguageModel(tuple(languages), weights, np.unique(data).tobytes())
+        return LanguageModel((), {}, b"", context_bytes)
+    return _fit(sample, context_bytes, hidden, steps, seed)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add each whole text's likeliest language ``lang_pred``, and a ``score`` from 0 to 1.
+    """Add each whole text's likeliest language ``lang_pred``, its ``score`` from 0 to 1, and ``familiarity``.
+
+    The score is that language's probability, times the share of the text's letters that are in a learned script. The
+    familiarity adds up the scores of all languages: a text that mixes them has a high one, a text in none a low one.
 
-    The score is that language's probability, times the share of the text's letters that are in a learned script.
-    A null text, one without a letter, and any text under a model without languages get ``und`` and 0. Ties go to
+    A null text, one without a letter, and any text under a model without languages get ``und`` and zeros. Ties go to
     the language that sorts first. Every row, repeated or not, gives one row; columns of those names are replaced.
     """
-    return annotate(docs, text, "lang_pred string, score double", model.predict)
+    return annotate(docs, text, "lang_pred string, score double, familiarity double", model.predict)

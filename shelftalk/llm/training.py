@@ -1,5 +1,7 @@
 """What the classifiers share: a bounded sample of labelled texts, and the optimiser that fits them to it."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +24,7 @@ def balanced_sample(examples: DataFrame, texts: DataFrame, most_rows: int, most_
     ``examples`` has a ``text_hash``, the text's ``size`` and a ``label``, and ``texts`` has ``text_hash`` and
     ``text``; only chosen texts ever leave their task. The sample has the examples' columns, the ``text``, and
     the number of texts that its label has in all, as ``population``. It does not depend on the partitioning.
+    A drawn text for which ``most_bytes`` has no room left is passed over, and the later ones still get their turn.
     """
     details = [F.min(name).alias(name) for name in examples.columns if name not in ("text_hash", "label")]
     usable = examples.where(F.col("label").isNotNull() & (F.col("size") <= most_bytes))
@@ -32,12 +35,18 @@ def balanced_sample(examples: DataFrame, texts: DataFrame, most_rows: int, most_
         rank = F.shiftrightunsigned("text_hash", 11) / float(1 << 53) * F.col("population")
         ranked = lookup(distinct, populations, ["label"]).where(rank <= 2 * most_rows)
         chosen = ranked.orderBy(rank, "text_hash", "label").limit(most_rows).toArrow()
-    chosen = chosen.filter(pa.array(np.cumsum(chosen["size"].to_numpy()) <= most_bytes, pa.bool_()))
+    chosen = chosen.filter(pa.array(_first_fit(chosen["size"].to_pylist(), most_bytes), pa.bool_()))
     wanted = examples.sparkSession.createDataFrame(chosen.select(["text_hash"]))
     found = texts.join(F.broadcast(wanted), "text_hash", "left_semi").dropDuplicates(["text_hash"]).toArrow()
     return chosen.append_column("text", found["text"].take(pc.index_in(chosen["text_hash"], found["text_hash"])))
 
 
+def _first_fit(sizes: list[int], room: int) -> Iterator[bool]:
+    for size in sizes:
+        yield (fits := size <= room)
+        room -= size * fits
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     result = np.tanh(values * 0.5)

@@ -1,4 +1,7 @@
+from dataclasses import replace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +22,36 @@ def model(spark):
     return train_language_model(spark.createDataFrame(rows + odd + rows[:1] * 100, LABELLED), steps=40)
 
 
+def test_the_network_equals_a_loop_over_directions_and_bytes():
+    random = np.random.default_rng(0)
+    weights, data = byte_gru.initial_weights(4, 3, random), random.integers(0, 256, (7, 2))
+    found = byte_gru.position_probabilities(weights, data)
+    for lane, text in enumerate(data.T):
+        logits = np.tile(weights["bias"].ravel(), (len(text), 1))
+        for direction, positions in enumerate([range(len(text)), reversed(range(len(text)))]):
+            state = np.zeros(4)
+            for position in positions:
+                given = weights["input"][:, 256 * direction + text[position]]
+                remembered = [state @ gate[direction] for gate in weights["recurrent"]]
+                reset, update = (1 / (1 + np.exp(-given[gate] - remembered[gate])) for gate in (0, 1))
+                state = update * state + (1 - update) * np.tanh(given[2] + reset * remembered[2])
+                logits[position] += weights["output"][direction] @ state
+        assert found[:, :, lane].T == pytest.approx(np.exp(logits) / np.exp(logits).sum(1, keepdims=True), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    undecided = replace(model, weights={name: 0 * value for name, value in model.weights.items()})
+    assert undecided.predict(pa.array(["ßøжя"]))[0].tolist() == ["aa"]
+
+
+def test_what_only_the_ends_of_long_texts_hold_is_learned_with_any_context(spark):
+    endings = {"aa": "აბგდევზთ", "zz": "אבגדהוזח"}
+    rows = [(f"{prose(400, seed, 'abc')} {prose(40, seed, endings[lang])}", lang) for lang in endings for seed in "12"]
+    model = train_language_model(spark.createDataFrame(rows, LABELLED), context_bytes=96, steps=120)
+    names, scores, _ = model.predict(pa.array([prose(30, "new", letters) for letters in endings.values()]))
+    assert (model.context_bytes, names.tolist()) == (96, ["aa", "zz"]) and scores.min() > 0.5
+
+
 def test_backpropagation_matches_numerical_gradients():
     random = np.random.default_rng(0)
     weights = {name: value.astype(float) for name, value in byte_gru.initial_weights(3, 2, random).items()}
@@ -48,7 +81,8 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     empty = spark.createDataFrame([], LABELLED)
     untrained = train_language_model(empty)
     assert identify_languages(empty, untrained).collect() == []
-    assert identify_languages(spark.createDataFrame([("abc", "aa")], LABELLED), untrained).first()[2:] == ("und", 0)
+    readable = spark.createDataFrame([("abc", "aa")], LABELLED)
+    assert identify_languages(readable, untrained).first()[2:] == ("und", 0, 0)
 
 
 def test_the_sample_is_bounded_balanced_and_counts_copies_once(spark):
@@ -60,6 +94,13 @@ def test_the_sample_is_bounded_balanced_and_counts_copies_once(spark):
     assert [row["population"] for row in sample if row["text"].startswith("r")] == [8] * 8
 
 
+def test_a_text_that_does_not_fit_the_sample_pushes_no_other_out(spark):
+    table = spark.range(106).selectExpr("string(id) AS text", "xxhash64(id) AS text_hash", "'one' AS label", "id")
+    examples = table.select("text_hash", "label", F.when(F.col("id") < 6, 9000).otherwise(10).alias("size"))
+    sizes = balanced_sample(examples, table.select("text_hash", "text"), 200, 24_000)["size"].to_pylist()
+    assert sorted(sizes) == [10] * 100 + [9000] * 2
+
+
 def test_held_out_documents_get_their_language(spark, data_root):
     stated = {row["doc_id"]: row["lang"] for row in given_rows(data_root, "documents", "sf0.01")}
     found = jobs.document_languages(spark, str(data_root / "sf0.01")).collect()

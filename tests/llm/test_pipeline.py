@@ -51,6 +51,21 @@ def test_texts_in_unlearned_scripts_go_and_texts_that_only_quote_them_stay(spark
     assert {row.doc_id for row in kept} == {-1, *(row.doc_id for row in readable)}
 
 
+def test_noise_and_unlearned_or_unwanted_languages_go(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    docs = jobs.read_table(spark, folder, "documents")
+    # Made-up product reviews in Turkish, Finnish and Swahili.
+    unlearned = [
+        "Bu ürünü geçen hafta satın aldım ve çok memnun kaldım. Kargo hızlıydı, çamaşır makinesi sessiz çalışıyor.",
+        "Ostin tämän tuotteen viime viikolla ja olen ollut siihen erittäin tyytyväinen. Pesukone käy hiljaa.",
+        "Nilinunua bidhaa hii wiki iliyopita na nimeridhika sana. Mashine ya kufulia inafanya kazi kimya kimya.",
+    ]
+    added = [(-1 - at, text) for at, text in enumerate(unlearned + [prose(40, seed) for seed in range(100)])]
+    mixed = docs.unionByName(spark.createDataFrame(added, "doc_id long, text string"), allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, mixed, folder, languages=["en", "es", "fr"]).collect()
+    assert {row.doc_id for row in kept} == {row.doc_id for row in docs.collect() if row.lang != "de"}
+
+
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, data_root, tmp_path):
     docs, labels = given_rows(data_root, "documents", "sf0.01"), given_rows(data_root, "labels", "sf0.01")
     texts = {row["doc_id"]: row["text"] for row in docs}
