@@ -5,6 +5,8 @@ the stage before it kept. All but the last return exactly the columns of ``docum
 out, whatever their names. An empty table stays empty, and texts of any length are read whole.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +19,23 @@ from shelftalk.operators.partitions import spread
 from shelftalk.workspace import Workspace, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_FAMILIARITY = 1 / 3
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages that ``lang`` teaches.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter, or are for two thirds in none of the languages that ``lang`` teaches.
 
-    A null ``lang`` is no reason to go. If no row states a language, all texts with a letter stay.
+    Given ``languages``, texts predicted to be in another go too. A null ``lang`` is no reason to go. If no row states
+    a language, all texts with a letter stay.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(DOCUMENT_COLUMNS)
+    is_wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     identified = identify_languages(spread(docs), model)
-    return identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(DOCUMENT_COLUMNS)
+    return identified.where(is_wanted & (F.col("familiarity") >= LEAST_FAMILIARITY)).select(DOCUMENT_COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
