@@ -1,11 +1,14 @@
 """The main text of web pages, by text-to-tag ratios (after Weninger, Hsu and Han, WWW 2010).
 
-An article spends few tags on much text; menus and other page furniture do the opposite. The ratio of each line is
-smoothed over its neighbours, and clustering finds the threshold above which lines count as content. Those lines
-then choose the region of the page to keep, so that an article does not lose its headings and short paragraphs.
+An article spends few tags on much text; menus, adverts and comment threads do the opposite. The ratio of each line is
+smoothed over its neighbours, and clustering finds the threshold between sparse and dense lines. That happens twice.
+On the whole page, the dense lines choose the region that holds the article. Within that region, they tell its text
+from the boxes that were put into it. Class names only tip the scale for what is sparse already.
 """
 
 from collections import Counter
+from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,11 @@ from shelftalk.llm.page_lines import Box, Line, read_lines
 _CONTAINERS = frozenset(["", "article", "body", "center", "div", "form", "html", "main", "section", "td"])
 # How much more an element's votes count if the page declares it as content, and again if it holds the title.
 _HINT_WEIGHT = 4
+# Elements in which adverts, menus and comments get put into an article.
+_INSERTS = frozenset(["center", "div", "ol", "section", "ul"])
+_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# A box is built unlike the article if it spends this many more layout tags on a line.
+_MORE_LAYOUT = 0.5
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", *, sigma: float = 1.0) -> DataFrame:
@@ -41,13 +49,14 @@ def article_of(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines, boxes = read_lines(html)
     _settle_furniture(lines, boxes)
-    prose = np.array([0 if line.box.furniture else line.prose for line in lines])
+    prose = np.array([0 if line.box.furniture or _is_notice(line) else line.prose for line in lines])
     if not prose.any():
         return ""
-    ratios = smooth(np.log1p(prose / [max(1, line.tags) for line in lines]), sigma)
-    dense = ratios >= content_threshold(ratios[prose > 0])
-    inside = _content_region(lines, boxes, prose * dense) & ~_link_lists(lines, boxes, dense)
-    return "\n".join(line.text for line, wanted in zip(lines, inside, strict=True) if wanted and not line.box.furniture)
+    ratios = smooth(np.log1p(prose / [line.tags for line in lines]), sigma)
+    dense = ratios >= content_threshold(ratios[prose > 0], prose[prose > 0] ** 2.0)
+    inside = _content_region(lines, boxes, prose * dense)
+    inside &= [not (line.box.furniture or _is_notice(line)) for line in lines]
+    return "\n".join(line.text for line in _Region(lines, boxes, inside, sigma).article())
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -57,14 +66,73 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(values, kernel / kernel.sum())[radius:-radius]
 
 
-def content_threshold(ratios: np.ndarray) -> float:
-    """The border between two k-means clusters, of which the one for furniture stays centred on zero."""
-    content = ratios
-    while content.min() < (threshold := content.mean() / 2):
-        content = content[content >= threshold]
+def content_threshold(ratios: np.ndarray, weights: np.ndarray | None = None) -> float:
+    """The border between two k-means clusters, of which the sparse one stays centred on zero."""
+    weights = np.ones(len(ratios)) if weights is None else weights
+    while ratios.min() < (threshold := ratios @ weights / weights.sum() / 2):
+        ratios, weights = ratios[ratios >= threshold], weights[ratios >= threshold]
     return threshold
 
 
+def _is_notice(line: Line) -> bool:
+    """Whether the line is all that a box named as furniture holds, and is not even marked up as a paragraph."""
+    return line.box.suspect and line.box.tag == "div" and line.box.stop - line.box.first == 1
+
+
+class _Region:
+    """The lines of the part of a page that holds its article, with their ratios clustered among themselves."""
+
+    def __init__(self, lines: list[Line], boxes: list[Box], inside: np.ndarray, sigma: float):
+        self._lines, places = list(compress(lines, inside)), offsets_of(inside).tolist()
+        spans = ((box, slice(places[box.first], places[box.stop])) for box in boxes if box.tag in _INSERTS)
+        self._inserts = [(box, span) for box, span in spans if 0 < span.stop - span.start < len(self._lines)]
+        counts = [(len(line.text), line.prose, line.tags, line.layout_tags) for line in self._lines]
+        self._chars, self._prose, self._tags, self._layout_tags = np.array(counts).T
+        # Text and tags are smoothed apart, so a thicket of tags stays sparse even between two long paragraphs.
+        ratios = smooth(self._prose, sigma) / smooth(self._tags, sigma)
+        # Long lines weigh the most, lest a long thread of short comments become the measure of the article.
+        weights = (self._prose + 1.0) ** 2
+        self._threshold = content_threshold(ratios, weights)
+        self._dense = ratios >= self._threshold
+        self._usual_layout = np.quantile(self._layout_tags, 0.5, weights=weights, method="inverted_cdf")
+
+    def article(self) -> Iterator[Line]:
+        """The lines that lie in no inserted box."""
+        kept = np.ones(len(self._lines), bool)
+        for box, span in self._inserts:
+            if kept[span.start] and self._is_sparse(box, span) and self._is_foreign(box, span):
+                kept[span] = False
+        return compress(self._lines, kept)
+
+    def _is_sparse(self, box: Box, span: slice) -> bool:
+        """Whether a box as a whole is below the threshold, and has no dense paragraph nor mostly dense lines."""
+        prose, dense = self._prose[span], self._dense[span]
+        if prose.sum() >= self._threshold * self._tags[span].sum():
+            return False
+        if (dense & (prose >= 2 * self._threshold * self._tags[span])).any():
+            return False
+        return box.suspect or self._is_links(span) or 2 * prose[dense].sum() < prose.sum()
+
+    def _is_links(self, span: slice) -> bool:
+        return 4 * self._prose[span].sum() < self._chars[span].sum()
+
+    def _is_foreign(self, box: Box, span: slice) -> bool:
+        """Whether a sparse box is built unlike the article. Its headings, and lists amid its text, are not."""
+        kinds = {line.box.tag for line in self._lines[span]}
+        if kinds <= _HEADINGS or "h1" in kinds:
+            return False
+        if box.suspect:
+            return True
+        if kinds <= _HEADINGS | {"li"} and self._is_amid_text(box, span):
+            return False
+        return self._is_links(span) or self._layout_tags[span].mean() >= self._usual_layout + _MORE_LAYOUT
+
+    def _is_amid_text(self, box: Box, span: slice) -> bool:
+        """Whether the lines on both sides are paragraphs of the element that holds the box."""
+        sides = self._lines[span.start - 1 : span.start] + self._lines[span.stop : span.stop + 1]
+        return sum(line.prose > 0 and box.parent in (line.box, line.box.parent) for line in sides) == 2
+
+
 def _settle_furniture(lines: list[Line], boxes: list[Box]) -> None:
     """Clear the mark of elements that only wrap the article, then hand the other marks down to inner elements."""
     prose = offsets_of([line.prose for line in lines])
@@ -128,14 +196,3 @@ def _extent(region: Box, boxes: list[Box], weights: np.ndarray) -> slice:
 def _style(box: Box) -> tuple[str, str]:
     """What the parts of one article have in common, be they numbered or not."""
     return box.tag, box.classes.rstrip("0123456789") if "-" in box.classes else box.classes
-
-
-def _link_lists(lines: list[Line], boxes: list[Box], dense: np.ndarray) -> np.ndarray:
-    """Which lines are mostly links, and are either in the sparse cluster or in an element of such lines only."""
-    linked = np.array([4 * line.prose < len(line.text) and line.box.tag not in ("h1", "h2", "h3") for line in lines])
-    found = linked & (~dense | [line.box.tag == "div" for line in lines])
-    before = offsets_of(linked).tolist()
-    for box in boxes:
-        if before[box.stop] - before[box.first] == box.stop - box.first > 1:
-            found[box.first : box.stop] = True
-    return found

@@ -25,21 +25,23 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Tags, ARIA roles and words of class names or ids by which pages announce what surrounds an article.
+# Elements that mark up running text. All others are taken to lay out the page.
+_TEXT_MARKUP = frozenset(
+    "abbr b blockquote br caption cite code dd del dfn dl dt em figcaption figure h1 h2 h3 h4 h5 h6 hr i kbd li mark "
+    "ol p pre q s samp section strong sub sup table tbody td tfoot th thead tr u ul var wbr".split()
+)
+# Tags and ARIA roles that HTML defines for what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
+# Words of class names and ids that suggest the same, and words that add nothing to a name, as in "ad-slot".
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "consent cookie cookies copyright disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo replies reply sidebar signup sponsored subscribe toolbar topbar".split()
 )
-# The names of these describe the whole page, or repeat the words of a heading.
-_NEVER_FURNITURE = frozenset("html body main h1 h2 h3 h4 h5 h6".split())
-# First words of class names that describe a state or a subject, as in "has-sidebar" or "category-social".
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+_FILLER_WORDS = frozenset("area bar block bottom box container list page section site slot top wrap wrapper".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -49,12 +51,14 @@ class Box:
     """An element. Its text is in the page's lines from ``first`` to before ``stop``.
 
     ``article`` and ``main`` are the outermost elements around it, or itself, that the page declares to be such.
+    It is ``furniture`` by its tag or role, and ``suspect`` if only a name of it suggests that.
     """
 
     tag: str
     parent: "Box | None" = None
     classes: str = ""
     furniture: bool = False
+    suspect: bool = False
     unseen: bool = False
     article: "Box | None" = None
     main: "Box | None" = None
@@ -64,32 +68,27 @@ class Box:
 
 @dataclass
 class Line:
-    """The text of one block, how much of it is not link text, and the number of tags spent on it."""
+    """The text of one block, how much of it is not link text, the tags spent on it, and those for layout."""
 
     text: str
     prose: int
     tags: int
+    layout_tags: int
     box: Box
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    found = set()
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _QUALIFIERS:
-            found.update(words)
-    return found
+def _is_suspect(attributes: dict[str, str]) -> bool:
+    """Whether a class name or the id speaks of furniture and of nothing else."""
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    meanings = ({word.lower() for word in _NAME_WORD.findall(name)} - _FILLER_WORDS for name in names)
+    return any(words and words <= _FURNITURE_WORDS for words in meanings)
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], outer: Box) -> bool:
-    if tag in _NEVER_FURNITURE:
-        return False
-    words = _name_words(attributes) if attributes else set()
-    is_page_header = (tag == "header" or "header" in words) and not (outer.article or outer.main)
+    is_page_header = tag == "header" and not (outer.article or outer.main)
     # In HTML, an article inside an article is a comment on it.
     is_comment = tag == "article" and outer.article is not None
-    is_declared = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
-    return is_page_header or is_comment or is_declared or not words.isdisjoint(_FURNITURE_WORDS)
+    return is_page_header or is_comment or tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -104,19 +103,18 @@ class _LineReader(HTMLParser):
         self._open = self.boxes[:]
         self._block = self.boxes[0]
         self._open_tags = Counter()
-        self._parts, self._linked, self._tags = [], 0, 0
+        self._parts, self._linked, self._tags, self._layout_tags = [], 0, 0, 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self._end_line()
             while tag in _ENDED_BY.get(self._block.tag, ()):
                 self._close_innermost()
-        self._tags += 1
+        self._count(tag)
         if tag not in _VOID:
             self._open_element(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag):
-        self._tags += 1
         while self._open_tags[tag] and self._close_innermost() != tag:
             pass
 
@@ -136,15 +134,21 @@ class _LineReader(HTMLParser):
         for box in self._open:
             box.stop = len(self.lines)
 
+    def _count(self, tag: str) -> None:
+        """Only start tags count, as end tags may be left out. Highlighted code is not the less text for its tags."""
+        if not self._open_tags["pre"]:
+            self._tags += 1
+            self._layout_tags += tag not in _TEXT_MARKUP
+
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "a" and "href" not in attributes:
             return
         outer = self._open[-1]
         box = Box(tag, self._block, attributes.get("class", ""), first=len(self.lines))
         box.article, box.main = outer.article, outer.main
-        box.furniture = not self._open_tags["pre"] and _is_furniture(tag, attributes, outer)
-        box.unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes) or (box.furniture and tag not in _BLOCKS)
+        box.unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS:
+            box.furniture, box.suspect = _is_furniture(tag, attributes, outer), _is_suspect(attributes)
             kinds = (tag, attributes.get("role"))
             box.article = outer.article or (box if "article" in kinds else None)
             box.main = outer.main or (box if "main" in kinds else None)
@@ -163,8 +167,9 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, max(0, len(text) - self._linked), self._tags, self._block))
-            self._tags = 0
+            prose = max(0, len(text) - self._linked)
+            self.lines.append(Line(text, prose, max(1, self._tags), self._layout_tags, self._block))
+            self._tags = self._layout_tags = 0
         self._parts, self._linked = [], 0
 
 

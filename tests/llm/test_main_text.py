@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelftalk.llm import jobs
+from shelftalk.llm import jobs, main_text
 from shelftalk.llm.main_text import article_of, content_threshold, extract_main_text, smooth
 from tests.llm.corpus import given_rows, in_order, prose
 
@@ -17,6 +17,15 @@ MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("h
 STORY = f"<h1>Title</h1><p>{A}</p><p>Yes.</p><h2>Part</h2><ul><li>one<li>two</ul><p>{B}<p>{C}</p><p>End.</p>"
 STORY_TEXT = "\n".join(["Title", A, "Yes.", "Part", "one", "two", B, C, "End."])
 REMARKS = f"<div><span>reader</span><p>{NOISE}</p></div>" * 12
+BODY = STORY.removeprefix("<h1>Title</h1>")
+OFFER = '<div><a href="/buy"><img src="x"></a><span><b>Big</b> sale</span> <span>today</span> <i>only</i></div>'
+ADVERT = f'<div class="reklam">{OFFER * 2}</div>'
+BOXED = [f'<div class="k7"><div class="q2">{line}</div></div>' for line in STORY_TEXT.splitlines()]
+LINKS = "".join(f'<div><a href="/{name}">{name}</a></div>' for name in ("home", "news", "about"))
+BOXES_ONLY = (
+    f'<div class="x1">{LINKS}</div><div class="x2">{"".join(BOXED[:7])}{ADVERT}{"".join(BOXED[7:])}</div>'
+    f'<div class="x3">{OFFER * 100}</div>'
+)
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article><aside><p>{NOISE}</p></aside>"
     f'<section id="comments">{REMARKS}</section></main><footer>{NOISE}</footer>',
@@ -31,6 +40,15 @@ LAYOUTS = {
     "wrapped in a form": f'<form><nav>{MENU}</nav><div class="content-sidebar-wrap"><div>{STORY}</div></div></form>',
     "unclosed menu": f"<nav>{MENU}<article>{STORY}</article>",
     "unseen": f"<title>T</title><article>{STORY}<script>a='<p>x</p>'</script><!-- x --><p hidden>{NOISE}</article>",
+    "title outside": f'<h1>Title</h1><article class="post comments-open">{BODY}</article>',
+    "page builder": f'{MENU}<h1>Title</h1><div class="elementor-widget-container">{BODY}</div>',
+    "misleading name": f'{MENU}<div><h1>Title</h1><div class="comments">{BODY}</div></div>',
+    "named sections": f'<article><h1>Title</h1><p>{A}<p>Yes.<section id="social-history"><h2>Part</h2><ul><li>one'
+    f'<li>two</ul><p>{B}</section><section id="related-work"><p>{C}</section><section><p>End.</section></article>',
+    "advert inside": f"<article>{STORY.replace(f'<p>{C}', f'{ADVERT}<p>{C}')}</article>",
+    "comments inside": f"<article>{STORY}<div><h3>Views</h3>{REMARKS}</div></article>",
+    "loose comments inside": f"<article>{STORY}{REMARKS}</article>",
+    "only boxes": BOXES_ONLY,
 }
 
 
@@ -39,6 +57,25 @@ def test_the_article_is_found_whole_in_many_layouts(layout):
     assert article_of(f"<html><body>{LAYOUTS[layout]}</body></html>") == STORY_TEXT
 
 
+@pytest.mark.parametrize("layout", ["advert inside", "comments inside", "loose comments inside", "only boxes"])
+def test_without_the_threshold_clutter_stays(layout, monkeypatch):
+    monkeypatch.setattr(main_text, "content_threshold", lambda *_ratios: 0)
+    assert len(article_of(LAYOUTS[layout])) > len(STORY_TEXT)
+
+
+def test_smoothing_keeps_a_short_boxed_line_between_paragraphs(monkeypatch):
+    page = f"<div><p>{A}</p><div><span>Or so it seemed.</span></div><p>{B}</p></div>"
+    assert article_of(page) == f"{A}\nOr so it seemed.\n{B}"
+    monkeypatch.setattr(main_text, "smooth", lambda values, _sigma: values)
+    assert article_of(page) == f"{A}\n{B}"
+
+
+def test_links_between_paragraphs_and_named_phrases_are_part_of_the_text():
+    sources = '<ul><li><a href="/1">First source</a><li><a href="/2">Second source</a></ul>'
+    page = f'<article><p>{A}</p>{sources}<p>It closed at <span class="share-price ad">X</span> today.</p></article>'
+    assert article_of(page) == f"{A}\nFirst source\nSecond source\nIt closed at X today."
+
+
 @pytest.mark.parametrize(("tag", "name"), [("section", ""), ("div", ""), ("div", "part-")])
 def test_an_article_in_several_parts_keeps_its_title_and_all_of_them(tag, name):
     first, second = (f'<{tag} class="{name and name + number}">' for number in "12")
