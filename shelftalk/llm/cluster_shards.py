@@ -1,8 +1,8 @@
 """Divide vectors into overlapping shards of a bounded size, such that close vectors nearly always share one.
 
-A shard that is too large is clustered, and each vector joins its two nearest centres. That repeats for as many
-levels as the largest shard needs. Centres are fitted in tasks and joined to their vectors, so nothing is gathered.
-A clump of near-copies has no gap to divide it at; it stays one shard and is cut into parts at random.
+A shard that is too large is clustered, and each vector joins its few nearest centres. That repeats until every shard
+fits, however narrow the cone that its vectors lie in. Centres are fitted in tasks and joined to their vectors, so
+nothing is gathered. A clump of near-copies has no gap to divide it at; it stays one shard and is cut into parts.
 """
 
 import math
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from shelftalk.llm.arrays import matrix_of
 from shelftalk.llm.proximity_graph import cluster_centres
 from shelftalk.operators.joins import lookup
+from shelftalk.operators.partitions import union_all
 from shelftalk.workspace import Workspace
 
 _MOST_CENTRES = 256
 _SAMPLE_PER_CENTRE = 32
+# A cluster that keeps more than this share of its shard is a clump, and is not divided again.
+_LEAST_SHRINKING = 0.75
 
 
 def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -30,35 +33,48 @@ def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def clump_cosine(threshold: float) -> float:
-    """The cosine at twice the distance of a link; vectors closer than that may belong to one clump."""
-    return min(4 * threshold - 3, 1 - 1e-6)
+    """The cosine from which vectors belong to one clump: that of a link, with room for rounding."""
+    return min(threshold, 1 - 1e-6)
 
 
-def overlapping_shards(nodes: DataFrame, threshold: float, shard_rows: int, workspace: Workspace) -> DataFrame:
-    """Place each ``node`` with its ``vector`` in one or more shards inside its ``scope``.
+def overlapping_shards(
+    nodes: DataFrame, threshold: float, shard_rows: int, overlap: int, workspace: Workspace
+) -> DataFrame:
+    """Place each ``node`` with its ``vector`` in shards inside its ``scope``, up to ``overlap`` at every division.
 
     Returns a table of ``node``, ``vector``, ``shard``, and the node's ``part`` among the shard's ``parts``, each of
     which has about ``shard_rows`` nodes at most.
     """
+    placed = nodes.select("node", "vector", F.col("scope").alias("shard"), F.lit(None).cast("long").alias("before"))
+    has_shrunk = F.coalesce(F.col("count") < _LEAST_SHRINKING * F.col("before"), F.lit(True))
+    is_divisible, settled = (F.col("count") > shard_rows) & has_shrunk, []
+    while True:
+        sizes = workspace.keep(placed.groupBy("shard", "before").count(), "sizes")
+        sized = lookup(placed.drop("before"), sizes, ["shard"])
+        settled.append(sized.where(~is_divisible))
+        if sizes.where(is_divisible).isEmpty():
+            return _in_parts(union_all(settled), shard_rows)
+        placed = workspace.keep(_divide(sized.where(is_divisible), threshold, shard_rows, overlap), "shards")
+
+
+def whole_shards(nodes: DataFrame, shard_rows: int) -> DataFrame:
+    """Like :func:`overlapping_shards`, with each scope as a single shard, so that no pair of nodes is parted."""
     placed = nodes.select("node", "vector", F.col("scope").alias("shard"))
-    sizes = workspace.keep(placed.groupBy("shard").count(), "sizes")
-    largest = sizes.agg(F.max("count")).first()[0] or 1
-    for _ in range(math.ceil(math.log(max(1, largest / shard_rows), _MOST_CENTRES / 3))):
-        sized = lookup(placed, sizes, ["shard"])
-        oversized = F.col("count") > shard_rows
-        divided = _divide(sized.where(oversized), threshold, shard_rows)
-        placed = workspace.keep(sized.where(~oversized).select(placed.columns).unionByName(divided), "shards")
-        sizes = workspace.keep(placed.groupBy("shard").count(), "sizes")
+    return _in_parts(lookup(placed, placed.groupBy("shard").count(), ["shard"]), shard_rows)
+
+
+def _in_parts(sized: DataFrame, shard_rows: int) -> DataFrame:
     parts = F.ceil(F.col("count") / shard_rows)
-    return lookup(placed, sizes, ["shard"]).select(*placed.columns, _draw(parts).alias("part"), parts.alias("parts"))
+    return sized.select("node", "vector", "shard", _draw(parts).alias("part"), parts.alias("parts"))
 
 
 def _draw(choices: Column) -> Column:
     return F.pmod(F.xxhash64("shard", "node"), choices)
 
 
-def _divide(members: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
-    """Replace each shard by clusters. The number of its members is in ``count``."""
+def _divide(members: DataFrame, threshold: float, shard_rows: int, overlap: int) -> DataFrame:
+    """Replace each shard by clusters. The number of its members is in ``count``, and is returned as ``before``."""
+    carried = ["node", "vector", "shard", "count"]
 
     def fit(shard: tuple, sample: pa.Table) -> pa.Table:
         points = unit_vectors(sample.sort_by("order")["vector"])
@@ -68,10 +84,10 @@ def _divide(members: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
     def assign(block: pa.Table, fitted: pa.Table) -> pa.Table:
         points = unit_vectors(block["vector"])
         centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, points.shape[1])
-        rows, clusters = np.concatenate(list(_memberships(points, centres, threshold)), axis=1)
-        return block.select(["node", "vector", "shard"]).take(rows).append_column("cluster", [clusters])
+        rows, clusters = np.concatenate(list(_memberships(points, centres, threshold, overlap)), axis=1)
+        return block.select(carried).take(rows).append_column("cluster", [clusters])
 
-    wanted = F.least(F.ceil(3 * F.col("count") / shard_rows), F.lit(_MOST_CENTRES))
+    wanted = F.least(F.ceil(2 * overlap * F.col("count") / shard_rows), F.lit(_MOST_CENTRES))
     sample = members.where(_draw(F.col("count")) < _SAMPLE_PER_CENTRE * wanted)
     sample = sample.withColumns({"wanted": wanted, "order": F.xxhash64("node")})
     centres = sample.groupBy("shard").applyInArrow(fit, "shard long, count long, centres binary")
@@ -79,18 +95,18 @@ def _divide(members: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
     blocks = F.ceil(F.col("count") / (_SAMPLE_PER_CENTRE * _MOST_CENTRES))
     dealt = members.withColumn("block", _draw(blocks)).groupBy("shard", "block")
     copied = centres.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).groupBy("shard", "block")
-    schema = members.select("node", "vector", "shard", F.lit(None).cast("long").alias("cluster")).schema.toNullable()
+    schema = members.select(*carried, F.lit(None).cast("long").alias("cluster")).schema.toNullable()
     clustered = dealt.cogroup(copied).applyInArrow(assign, schema)
-    return clustered.select("node", "vector", F.xxhash64("shard", "cluster").alias("shard"))
+    shard = F.xxhash64("shard", "cluster").alias("shard")
+    return clustered.select("node", "vector", shard, F.col("count").alias("before"))
 
 
-def _memberships(points: np.ndarray, centres: np.ndarray, threshold: float) -> Iterator[tuple]:
-    """Rows and their clusters: the nearest, and the second nearest where a link could cross the border to it."""
+def _memberships(points: np.ndarray, centres: np.ndarray, threshold: float, overlap: int) -> Iterator[tuple]:
+    """Rows and their clusters: the nearest, and each next nearest where a link could cross the border to it."""
     rows, closeness = np.arange(len(points)), points @ centres.T
-    ranked = np.argsort(-closeness, axis=1)
-    yield rows, ranked[:, 0]
-    if len(centres) > 1:
-        first, second = ranked[:, :2].T
-        reach = math.sqrt(2 - 2 * threshold) * np.linalg.norm(centres[first] - centres[second], axis=1)
-        near_border = closeness[rows, first] - closeness[rows, second] <= reach
-        yield rows[near_border], second[near_border]
+    first, *others = np.argsort(-closeness, axis=1)[:, :overlap].T
+    yield rows, first
+    for other in others:
+        reach = math.sqrt(2 - 2 * threshold) * np.linalg.norm(centres[first] - centres[other], axis=1)
+        near_border = closeness[rows, first] - closeness[rows, other] <= reach
+        yield rows[near_border], other[near_border]

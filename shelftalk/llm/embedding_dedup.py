@@ -6,12 +6,12 @@ medoids, and what it finds is verified in double precision. Links are counted in
 a spanning forest of them leaves it, so a large clump of near-copies never turns into a table of pairs.
 
 A sample of nodes is also compared with all others. If the search missed too many of their links, it runs again
-with a wider beam.
+with more overlap and a wider beam. If that fails too, an exact pass compares all nodes of a label, block by block.
 """
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +20,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.llm.arrays import offsets_of
-from shelftalk.llm.cluster_shards import clump_cosine, overlapping_shards, unit_vectors
+from shelftalk.llm.cluster_shards import clump_cosine, overlapping_shards, unit_vectors, whole_shards
 from shelftalk.llm.frames import column
 from shelftalk.llm.link_groups import smallest_reachable, spanning_stars
 from shelftalk.llm.proximity_graph import as_rows, build_graph, medoids, pair_cosines, range_search
 from shelftalk.operators.joins import lookup
 from shelftalk.workspace import Workspace, materialize
 
-_BEAM_FACTORS = (1, 2, 4)
 _AUDITED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The size of shards, graphs and searches, and how many nodes are audited against what recall."""
+    """The size of shards, graphs and searches, and how many nodes are audited against what recall.
+
+    ``exact`` goes straight to the pass that misses no link, whose work grows with the square of a label's size.
+    """
 
     shard_rows: int = 2048
+    overlap: int = 2
     degree: int = 16
     beam: int = 32
     audit_rows: int = 2048
     least_recall: float = 0.9
+    exact: bool = False
 
 
 def embedding_groups(
@@ -55,7 +59,8 @@ def embedding_groups(
 
     Returns one row per input row: ``key``; ``n_links``, the other rows linked to it; ``component_id``, the smallest
     key that it reaches; ``kept``, whether that is its own; and the ``audited_recall`` of the run, 1 if the audit met
-    no link. No link is false, and equal vectors, repeated rows included, are always linked.
+    no link, and never below ``settings.least_recall``. No link is false, and equal vectors, repeated rows included,
+    are always linked.
 
     A row links with nothing if its label is null, or its vector is null, zero, or has a null or non-finite
     component; nor do vectors of different lengths. A null key is never kept and names no group. Other columns are
@@ -72,17 +77,7 @@ def embedding_groups(
 
     with Workspace(vectors.sparkSession) as workspace:
         nodes = workspace.keep(_distinct_vectors(rows), "nodes")
-        members = workspace.keep(overlapping_shards(nodes, threshold, settings.shard_rows, workspace), "members")
-        truth = workspace.keep(_audited_links(nodes, threshold, settings.audit_rows), "audit")
-        for factor in _BEAM_FACTORS:
-            wider = replace(settings, beam=settings.beam * factor)
-            index = workspace.keep(_united_graph(members, threshold, wider), "graph")
-            found = workspace.keep(_search(nodes.join(index, "node"), threshold, wider), "found")
-            if (recall := _recall(truth, found)) >= settings.least_recall:
-                break
-        else:
-            logging.getLogger(__name__).warning("The search found only %.1f%% of the audited links.", 100 * recall)
-
+        found, recall = _links(nodes, threshold, settings, workspace)
         outcomes = _outcomes(nodes, found, workspace)
         component = F.coalesce("component_id", "key")
         result = lookup(rows.select("key", "content"), outcomes, ["content"], "left").select(
@@ -95,6 +90,22 @@ def embedding_groups(
         return materialize(result, "embedding-groups").withColumnRenamed("key", key)
 
 
+def _links(nodes: DataFrame, threshold: float, settings: GraphSettings, workspace: Workspace) -> tuple:
+    """The links of the first search that passes the audit, as :func:`_in_tiles` gives them, and their recall."""
+    if not settings.exact:
+        truth = workspace.keep(_audited_links(nodes, threshold, settings.audit_rows), "audit")
+        for tried in (settings, replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)):
+            members = overlapping_shards(nodes, threshold, tried.shard_rows, tried.overlap, workspace)
+            index = workspace.keep(_united_graph(members, threshold, tried), "graph")
+            search = partial(_candidates, threshold=threshold, beam=tried.beam)
+            found = workspace.keep(_in_tiles(nodes.join(index, "node"), search, threshold), "found")
+            if (recall := _recall(truth, found)) >= settings.least_recall:
+                return found, recall
+    places = F.array(F.struct("shard", "part", "parts")).alias("places")
+    placed = nodes.join(whole_shards(nodes, settings.shard_rows).select("node", places), "node")
+    return workspace.keep(_in_tiles(placed, partial(_close_pairs, threshold=threshold), threshold), "found"), 1.0
+
+
 def _distinct_vectors(rows: DataFrame) -> DataFrame:
     """One ``node`` per vector and label, with the smallest key and the number of its ``copies``."""
     shared = (F.first(name).alias(name) for name in ("scope", "vector"))
@@ -121,16 +132,17 @@ def _united_graph(members: DataFrame, threshold: float, settings: GraphSettings)
     )
 
 
-def _search(index: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+def _in_tiles(index: DataFrame, candidates: Callable[[pa.Table, np.ndarray], tuple], threshold: float) -> DataFrame:
     """Rows of ``node``, a number of ``links`` to other vectors, and maybe the ``root`` of a tree that holds them.
 
-    A part's graph is searched by its own nodes and by those of each later part of the shard, in a task each.
+    A part is searched for ``candidates`` by its own nodes and by those of each later part of the shard, in a task each.
     """
 
     def search_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("part", "ascending"), ("node", "ascending")])
         exact, names, copies = unit_vectors(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
-        a, b = _candidates(tile, exact.astype(np.float32), threshold, settings.beam)
+        has_both_sides = tile["part"][0] == tile["host"][0] and tile["part"][-1] == tile["guest"][0]
+        a, b = candidates(tile, exact) if has_both_sides else np.empty((2, 0), int)
         verified = pair_cosines(exact, a, b) >= threshold
         a, b = a[verified], b[verified]
         links = (np.bincount(a, copies[b], len(names)) + np.bincount(b, copies[a], len(names))).astype(np.int64)
@@ -142,19 +154,26 @@ def _search(index: DataFrame, threshold: float, settings: GraphSettings) -> Data
     other_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     all_shards = F.col("places.shard").alias("shards")
     tiles = (
-        index.select("node", "vector", "copies", "neighbours", all_shards, F.inline("places"))
+        index.select("*", all_shards, F.inline("places"))
+        .drop("places", "content", "key", "scope")
         .withColumn("other", other_part)
         .withColumns({"host": F.least("part", "other"), "guest": F.greatest("part", "other")})
     )
     return tiles.groupBy("shard", "host", "guest").applyInArrow(search_tile, "node long, links long, root long")
 
 
-def _candidates(tile: pa.Table, points: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _close_pairs(tile: pa.Table, exact: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a tile's rows that could be linked, once each, by one product of matrices."""
+    size = tile.filter(pc.field("part") == pc.field("host")).num_rows
+    close = exact[size % len(exact) :] @ exact[:size].T >= threshold - 1e-9
+    askers, nodes = np.nonzero(np.tril(close, -1) if size == len(exact) else close)
+    return askers + size % len(exact), nodes
+
+
+def _candidates(tile: pa.Table, exact: np.ndarray, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that range search finds in a tile, once each, without those that another shard counts."""
-    hosts = tile.filter(pc.field("part") == pc.field("host"))
+    hosts, points = tile.filter(pc.field("part") == pc.field("host")), exact.astype(np.float32)
     size, adjacency = hosts.num_rows, hosts["neighbours"].combine_chunks()
-    if not size or tile["part"][-1] != tile["guest"][-1]:
-        return np.empty((2, 0), int)
     targets = pc.index_in(adjacency.flatten(), hosts["node"]).fill_null(-1).to_numpy()
     graph = as_rows(adjacency.value_parent_indices().to_numpy()[targets >= 0], targets[targets >= 0], size)
     queries = np.arange(size % len(points), len(points))

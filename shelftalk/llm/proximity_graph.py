@@ -14,14 +14,20 @@ _EXPANDED_AT_ONCE = 4
 _PAIRS_AT_ONCE = 1 << 20
 _SLACK = 1.2
 _ENTRY_POINTS = 8
+_CLUMP_WITNESSES = 64
 
 
 def cluster_centres(points: np.ndarray, most: int, alike: float, rounds: int = 4) -> np.ndarray:
-    """Spherical k-means. No two starting points have a cosine above ``alike``, so a tight clump keeps one centre."""
-    starts, nearest = [], np.full(len(points), -np.inf)
-    while len(starts) < most and nearest.min() < alike:
-        starts.append(np.argmax(nearest < alike))
-        nearest = np.maximum(nearest, points @ points[starts[-1]])
+    """Spherical k-means, in which a clump of points with cosines of ``alike`` or more keeps one centre.
+
+    A starting point rules out those that are alike to it, and those that are alike to some of these.
+    """
+    starts, is_free = [], np.ones(len(points), bool)
+    while len(starts) < most and is_free.any():
+        starts.append(is_free.argmax())
+        clump = np.append(np.flatnonzero(points @ points[starts[-1]] >= alike)[:_CLUMP_WITNESSES], starts[-1])
+        is_free &= (points @ points[clump].T < alike).all(axis=1)
+        is_free[clump] = False
     centres = points[starts]
     for _ in range(rounds):
         sums = centres * 1e-3

@@ -1,12 +1,16 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelftalk.llm import jobs
+from shelftalk.llm import embedding_dedup, jobs
+from shelftalk.llm.cluster_shards import overlapping_shards
 from shelftalk.llm.embedding_dedup import GraphSettings, embedding_groups
 from shelftalk.llm.proximity_graph import robust_prune
+from shelftalk.workspace import Workspace
 from tests.llm.corpus import given_rows, in_order, smallest_in_group
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -43,6 +47,36 @@ def test_pairs_near_the_threshold_and_a_clump_larger_than_a_shard(spark):
     assert np.mean([row.component_id == roots[row.vec_id] for row in found]) >= 0.99
 
 
+def assert_exact(found, vectors, labels):
+    linked = true_links(vectors, labels)
+    roots = smallest_in_group(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    assert linked.any()
+    assert [row[1:3] for row in sorted(found)] == list(zip(linked.sum(axis=1), roots.values()))
+
+
+def test_the_exact_pass_follows_two_failed_audits_or_is_asked_for(spark, monkeypatch):
+    random, recall, audits = np.random.default_rng(1), embedding_dedup._recall, []
+    singles = random.normal(size=(300, 64))
+    vectors = np.vstack([singles, singles + 0.19 * random.normal(size=singles.shape)]).astype(np.float32)
+    table = spark.createDataFrame([(key, vector, 0) for key, vector in enumerate(vectors.tolist())], VECTORS)
+    monkeypatch.setattr(embedding_dedup, "_recall", lambda *tables: audits.append(recall(*tables)) or audits[-1])
+    for settings in (GraphSettings(shard_rows=200, degree=1, beam=1), GraphSettings(shard_rows=100, exact=True)):
+        found = embedding_groups(table, settings=settings).collect()
+        assert_exact(found, vectors, np.zeros(len(vectors)))
+        assert (len(audits), found[0].audited_recall) == (2, 1) and max(audits) < 0.9
+
+
+def test_tiles_grow_in_proportion_to_vectors_in_a_narrow_cone(spark):
+    def tiles(count):
+        vectors = 1 + 0.23 * np.random.default_rng(count).normal(size=(count, 64))
+        nodes = pa.table({"node": np.arange(count), "vector": list(vectors), "scope": np.zeros(count, np.int64)})
+        with Workspace(spark) as workspace:
+            placed = overlapping_shards(spark.createDataFrame(nodes), 0.98, 500, 2, workspace)
+            return sum(parts * (parts + 1) // 2 for _, parts in placed.select("shard", "parts").distinct().collect())
+
+    assert tiles(16_000) < 5.5 * tiles(4_000)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     lonely = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [(key, vector, 1) for key, vector in enumerate(lonely)] + [(8, [1.0, 0.0], None), (9, [1.0, 0.0], 2)]
@@ -57,8 +91,11 @@ def test_an_empty_table_stays_empty(spark):
     assert embedding_groups(spark.createDataFrame([], VECTORS)).collect() == []
 
 
-def test_the_given_embeddings_match_brute_force(spark, data_root):
+def test_the_given_embeddings_with_planted_near_copies_match_brute_force(spark, data_root, tmp_path):
     rows = given_rows(data_root, "embeddings")
-    degrees = true_links(*(np.array([row[name] for row in rows]) for name in ("embedding", "label"))).sum(axis=1)
-    found = jobs.embedding_duplicates(spark, str(data_root / "sf0.001")).collect()
-    assert {row.vec_id: row.n_links for row in found} == dict(zip((row["vec_id"] for row in rows), degrees))
+    vectors, labels = (np.array([row[name] for row in rows + rows[:60] * 2]) for name in ("embedding", "label"))
+    vectors[len(rows) :] += 0.01 * np.random.default_rng(0).normal(size=(120, vectors.shape[1]))
+    labels[-20:] += 1
+    table = pa.table({"vec_id": np.arange(len(labels)), "embedding": list(vectors), "label": labels})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    assert_exact(jobs.embedding_duplicates(spark, str(tmp_path)).collect(), vectors, labels)
