@@ -39,6 +39,16 @@ def assert_packed(pieces, rows, tokenizer_name, capacity):
     return sizes
 
 
+@pytest.mark.parametrize("parts", [2, 3, 7, 40])
+def test_differencing_equals_a_loop_over_whole_tuples(parts):
+    sizes = np.random.default_rng(parts).integers(1, 10**9, 60).tolist()
+    partitions = [[size] + [0] * (parts - 1) for size in sizes]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda sums: max(sums) - min(sums))
+        partitions.append([light + heavy for light, heavy in zip(sorted(first), sorted(second, reverse=True))])
+    assert sorted(np.bincount(balance(sizes, parts), sizes)) == sorted(partitions[0])
+
+
 def test_differencing_gives_the_textbook_partitions():
     sizes = [8, 7, 6, 5, 4]
     assert sorted(np.bincount(balance(sizes, 2), sizes)) == [14, 16]

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from shelftalk.llm import jobs
 from shelftalk.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
@@ -62,3 +63,6 @@ def test_the_manifest_describes_every_document(spark, data_root):
     assert in_order(row[:3] for row in found) == in_order((k, len(t) + 16, zlib.crc32(t)) for k, t in texts.items())
     assert all(0 <= row.shard < 40 and row.grown_shard in (row.shard, 40) for row in found)
     assert_gapless(found)
+    for row in found:
+        key = xxh64_intdigest(str(row.doc_id).encode(), seed=42)
+        assert (row.shard, row.grown_shard) == (published_jump_hash(key, 40), published_jump_hash(key, 41))
