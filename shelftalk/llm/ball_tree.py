@@ -1,46 +1,49 @@
 """Exact maximum inner-product search in one shard, by branch and bound on a ball tree (Ram and Gray, KDD 2012)."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Sequence
 from heapq import heappop, heappush
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-NO_SCORE = np.iinfo(np.int64).min
-_NO_ROW = np.iinfo(np.int64).max
+from shelftalk.llm.exact_scores import inner_products
+
+_LARGEST_LONG = np.iinfo(np.int64).max
 # Bounds are computed in floating point, and widened by this share of their scale so that none is too tight.
 _ROUNDING = 1e-9
 
 
-@dataclass(frozen=True)
-class _Ball:
-    centre: np.ndarray
-    radius: float
-    rows: np.ndarray
-    halves: tuple["_Ball", ...]
+def upper_bounds(probes: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each probe and ball, a score that nothing in the ball exceeds. It is infinite where doubles overflow."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        reach = radii + _ROUNDING * (radii + np.linalg.norm(centres, axis=1))
+        bounds = probes @ centres.T + np.outer(np.linalg.norm(probes, axis=1), reach)
+    return np.where(np.isfinite(bounds), bounds, np.inf)
 
 
-def _build(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> _Ball:
-    """A ball around these rows, halved at the median along the line between two far-apart ones."""
-    members = points[rows]
-    centre = members.mean(axis=0)
-    members -= centre
-    squares = np.einsum("ij,ij->i", members, members)
-    halves = ()
-    if len(rows) > leaf_rows:
+def _ball(points: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """The centre and radius of a ball around the points, and their order along the line between two far-apart ones."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        members = points - (centre := points.mean(axis=0))
+        squares = np.einsum("ij,ij->i", members, members)
         towards_far = members @ members[squares.argmax()]
         position = towards_far - members @ members[(squares - 2 * towards_far).argmax()]
-        halves = tuple(_build(points, half, leaf_rows) for half in np.array_split(rows[position.argsort()], 2))
-    radius = np.sqrt(squares.max())
-    return _Ball(centre, radius + _ROUNDING * (radius + np.linalg.norm(centre)), rows, halves)
+    return centre, np.sqrt(squares.max()), position.argsort()
 
 
 class _Leaders:
-    """Each query's best rows so far, best first, and the score that a row must reach to matter."""
+    """Each query's best rows so far, best first, and the score that a row must reach to matter.
+
+    Scores are longs, or Python's ints if the ``largest`` could exceed those.
+    """
 
-    def __init__(self, floors: np.ndarray, k: int):
-        self.scores, self.rows = np.full((len(floors), k), NO_SCORE), np.full((len(floors), k), _NO_ROW)
-        self.bar = np.maximum(floors, NO_SCORE + 1)
+    def __init__(self, floors: Sequence[int | None], k: int, largest: float):
+        fits = max([largest, *(abs(floor) for floor in floors if floor)]) < _LARGEST_LONG / 2
+        self.kind, self.no_score = (np.int64, -_LARGEST_LONG) if fits else (object, -math.inf)
+        self.scores = np.full((len(floors), k), self.no_score, self.kind)
+        self.rows = np.full((len(floors), k), _LARGEST_LONG)
+        self.bar = np.array([self.no_score + 1 if floor is None else floor for floor in floors], self.kind)
 
     def offer(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
         """Merge the scores of a leaf, one line per query."""
@@ -54,45 +57,66 @@ class _Leaders:
         owners = np.concatenate([np.repeat(changed, k), queries[lines]])
         all_scores = np.concatenate([self.scores[changed].ravel(), scores[lines, columns]])
         all_rows = np.concatenate([self.rows[changed].ravel(), rows[columns]])
-        order = np.lexsort((all_rows, ~all_scores, owners))
+        order = np.lexsort((all_rows, -all_scores, owners))
         best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.rows[changed] = all_scores[best], all_rows[best]
         self.bar[changed] = np.maximum(self.bar[changed], self.scores[changed, -1])
 
 
-def search(
-    vectors: np.ndarray,
-    keys: np.ndarray,
-    queries: np.ndarray,
-    query_keys: np.ndarray | None,
-    floors: np.ndarray,
-    k: int,
-    leaf_rows: int = 256,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each integer query's ``k`` best vectors that score at least its floor, as query numbers, keys and scores.
+class BallTree(NamedTuple):
+    """Balls around a shard's vectors. Ball 0 holds all, and ball ``i`` is halved into ``2i + 1`` and ``2i + 2``.
 
-    ``keys`` are sorted, and ties go to the smaller one. A vector with a query's own key is passed over. Balls are
-    visited by falling upper bound, each with those queries for which it could still hold a result.
+    The leaves, which are the later half of the balls, hold equal consecutive shares of the rows in ``order``.
     """
-    points, probes = vectors.astype(float), queries.astype(float)
-    lengths = np.linalg.norm(probes, axis=1)
-    doubles_are_exact = lengths.max() * np.linalg.norm(points, axis=1).max() < 2**52
-    left, right = (probes, points) if doubles_are_exact else (queries, vectors)
-    leaders, arrival = _Leaders(floors, k), count()
-    root = _build(points, np.arange(len(points)), leaf_rows)
-    waiting = [(-np.inf, next(arrival), root, np.arange(len(queries)), np.inf)]
-    while waiting:
-        _, _, ball, active, bounds = heappop(waiting)
-        active = active[bounds >= leaders.bar[active]]
-        if not len(active):
-            continue
-        for half in ball.halves:
-            bounds = probes[active] @ half.centre + lengths[active] * half.radius
-            heappush(waiting, (-bounds.max(), next(arrival), half, active, bounds))
-        if not ball.halves:
-            scores = (left[active] @ right[ball.rows].T).astype(np.int64)
-            if query_keys is not None:
-                scores[query_keys[active, None] == keys[ball.rows]] = NO_SCORE
-            leaders.offer(active, ball.rows, scores)
-    found = leaders.scores != NO_SCORE
-    return np.nonzero(found)[0], keys[leaders.rows[found]], leaders.scores[found]
+
+    vectors: np.ndarray
+    keys: np.ndarray
+    order: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    leaf_ends: np.ndarray
+
+    @classmethod
+    def build(cls, vectors: np.ndarray, keys: np.ndarray, leaf_rows: int = 256) -> "BallTree":
+        """Halve all balls until none has more than ``leaf_rows``. The ``keys`` must be sorted."""
+        points, balls, centres, radii = vectors.astype(float), [np.arange(len(vectors))], [], []
+        leaves = 1 << (math.ceil(len(vectors) / max(2, leaf_rows)) - 1).bit_length()
+        for number in range(2 * leaves - 1):
+            centre, radius, order = _ball(points[balls[number]])
+            centres.append(centre)
+            radii.append(radius)
+            if number < leaves - 1:
+                balls += np.array_split(balls[number][order], 2)
+        leaf_ends = np.cumsum([len(rows) for rows in balls[-leaves:]])
+        return cls(vectors, keys, np.concatenate(balls[-leaves:]), np.array(centres), np.array(radii), leaf_ends)
+
+    def search(
+        self, queries: np.ndarray, query_keys: np.ndarray | None, floors: Sequence[int | None], k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``k`` best vectors that reach its floor, if it has one, as query numbers, keys and scores.
+
+        Ties go to the smaller key, and a vector with a query's own key is passed over. Balls are visited by falling
+        upper bound, each with those queries for which it could still hold a result.
+        """
+        probes, leaves = queries.astype(float), np.split(self.order, self.leaf_ends[:-1])
+        root = upper_bounds(np.vstack([probes, -probes]), self.centres[:1], self.radii[:1])[:, 0]
+        leaders = _Leaders(floors, k, float(root.max(initial=0)))
+        waiting = [(-np.inf, 0, np.arange(len(queries)), root[: len(queries)])]
+        while waiting:
+            _, ball, active, bounds = heappop(waiting)
+            active = active[bounds >= leaders.bar[active]]
+            if not len(active):
+                continue
+            if ball < len(leaves) - 1:
+                halves = [2 * ball + 1, 2 * ball + 2]
+                both = upper_bounds(probes[active], self.centres[halves], self.radii[halves])
+                for half, bounds in zip(halves, both.T, strict=True):
+                    heappush(waiting, (-bounds.max(), half, active, bounds))
+            else:
+                rows = leaves[ball - len(leaves) + 1]
+                scores = inner_products(queries[active], self.vectors[rows]).astype(leaders.kind, copy=False)
+                if query_keys is not None:
+                    scores[query_keys[active, None] == self.keys[rows]] = leaders.no_score
+                leaders.offer(active, rows, scores)
+        found = leaders.scores != leaders.no_score
+        return np.nonzero(found)[0], self.keys[leaders.rows[found]], leaders.scores[found]

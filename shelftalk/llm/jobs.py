@@ -8,8 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftalk.llm.decontamination import find_contamination
 from shelftalk.llm.embedding_dedup import embedding_groups
+from shelftalk.llm.exact_scores import quantize
+from shelftalk.llm.filter_audit import audit_filters, text_flaws
 from shelftalk.llm.frames import text_or_empty
+from shelftalk.llm.hard_negatives import mine_hard_negatives
 from shelftalk.llm.language_id import identify_languages, train_language_model
 from shelftalk.llm.main_text import extract_main_text
 from shelftalk.llm.packing import pack_documents
@@ -17,9 +21,10 @@ from shelftalk.llm.repeated_passages import remove_repeated_passages
 from shelftalk.llm.sentence_pieces import encode_pieces
 from shelftalk.llm.sharding import assign_shards, shard_of
 from shelftalk.llm.simhash import near_duplicate_groups
-from shelftalk.llm.top_k import quantize, top_inner_products
+from shelftalk.llm.top_k import top_inner_products
 from shelftalk.llm.toxicity import score_toxicity, train_toxicity_model
 from shelftalk.llm.training import is_held_out
+from shelftalk.operators.joins import lookup
 from shelftalk.operators.partitions import spread
 from shelftalk.workspace import materialize
 
@@ -114,3 +119,37 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     )
     placed = assign_shards(materialize(manifest, "manifest"), shards)
     return placed.withColumn("grown_shard", shard_of("doc_id", shards + 1))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word passages of the benchmark, and a digest of those items."""
+    docs, benchmark = spread(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten negatives for each of the five best positives of every embedding whose id is divisible by 100.
+
+    Components count in steps of 1/256. A row whose id is divisible by 7 counts for the next of the ten labels.
+    """
+    label, key = F.col("label").cast("long"), F.col("vec_id")
+    rows = read_table(spark, data_dir, "embeddings").withColumn("embedding", quantize(F.col("embedding"), 256))
+    rows = rows.withColumn("label", F.when(key % 7 == 0, (label + 1) % 10).otherwise(label))
+    return mine_hard_negatives(rows, rows.where(key % 100 == 0), positives=5, negatives=10, percents=(30, 90))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language in all their orders, good and toxic documents among it."""
+    is_good, is_toxic = (F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = read_table(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("key")).agg(is_good, is_toxic)
+    judged = lookup(text_flaws(spread(read_table(spark, data_dir, "documents"))), labels, ["key"], "left")
+    filters = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "shouting", "symbolic", "copied")), strict=True))
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(judged, filters, F.col("part"), losses).drop("filter")

@@ -1,38 +1,34 @@
-"""Exact top-k search by inner product: blocks of queries against shards of vectors, with a ball tree per shard.
+"""Exact top-k search by inner product, with a ball tree per shard and a k-th score that the shards share.
 
-Each block of queries visits the shards in waves of growing size. The k-th score so far is a floor for the final
-result, and goes with the query to the shards of the next wave, which prune against it from their first ball and
-return only what reaches it. A query's hits thus grow with the number of waves, the logarithm of the number of
-shards. Shards and blocks are dealt at random, so no key or group of equal vectors can overload a task.
+Vectors are divided into cells of like direction and length, and a cell into shards of bounded size, at random, so
+that no group of equal vectors can overload a task. Each shard's tree is built once. A query starts at its most
+promising shard and goes on in waves of growing size. Its k-th score so far is a floor for the result: the query is
+sent only to shards whose cell could reach that floor, and they prune against it from their first ball.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.llm.arrays import matrix_of
-from shelftalk.llm.ball_tree import NO_SCORE, search
-from shelftalk.llm.frames import column
+from shelftalk.llm.arrays import offsets_of, regroup
+from shelftalk.llm.ball_tree import BallTree, upper_bounds
+from shelftalk.llm.exact_scores import SCORE_FIELDS, read_exact, score_columns, usable_vectors, whole_matrix
+from shelftalk.llm.shard_index import ShardIndexes, waves
 from shelftalk.operators.groups import first_per_key, top_per_key
 from shelftalk.operators.partitions import union_all
 from shelftalk.workspace import Workspace, materialize
 
-# Each wave multiplies the number of shards searched by this, and returns about as many times k hits per query.
-_WAVE_GROWTH = 8
-
-
-def quantize(vector: Column, scale: float) -> Column:
-    """Each component times ``scale``, rounded down. One that is null, not finite or beyond a long becomes null."""
-
-    def rounded(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, rounded)
+_HITS = f"query_id long, key long, {SCORE_FIELDS}"
+_MOST_CELLS = 1024
+_SAMPLE_PER_CELL = 16
+_PAIRS_AT_ONCE = 1 << 17
+# Numbers are limited to this where they only choose cells, so that no square overflows.
+_FARTHEST = 1e100
 
 
 def top_inner_products(
@@ -44,79 +40,149 @@ def top_inner_products(
     *,
     skip_own: bool = True,
     shard_rows: int = 16_384,
-    block_queries: int = 4_096,
+    block_queries: int = 16_384,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank`` from 1, ``key``, ``score``.
 
-    Both tables have an integer ``key`` and a ``vector`` of integers (see :func:`quantize`); other columns are
-    ignored. Ties go to the smaller key, and with ``skip_own`` a query passes over the rows of its own key.
+    Both tables have an integer ``key`` and a ``vector`` of whole numbers (see ``exact_scores.quantize``); other
+    columns are ignored. Ties go to the smaller key, and with ``skip_own`` a query passes over the rows of its own key.
+    Ranks are exact at any magnitude; a score that does not fit a long is reported as null.
 
-    A row takes no part if its key, its vector or a component is null, or if its squared length exceeds a long.
-    Shorter vectors count as padded with zeros. Repeated rows of ``vectors`` are ranked one by one, while a repeated
-    query key asks once, with its smallest vector. If either table is empty, so is the result.
+    A row takes no part if its key or vector is null, or a component is null or not finite. Shorter vectors count as
+    padded with zeros. Repeated rows of ``vectors`` are ranked one by one, while a repeated query key asks once, with
+    its smallest vector. If either table is empty, so is the result. The cells are fitted to at most 16,384 vectors;
+    they decide how much is searched, never what is found.
     """
     if min(k, shard_rows, block_queries) < 1:
         raise ValueError("k and the sizes of shards and blocks must be positive")
+    members = usable_vectors(vectors, key, vector)
+    count, width = members.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    names = ["query_id", "rank", key, "score"]
+    if not count:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, key long, score long").toDF(*names)
+
+    def build(shard: pa.Table) -> BallTree:
+        shard = shard.sort_by("key")
+        return BallTree.build(whole_matrix(shard["vector"], width), shard["key"].to_numpy())
 
-    def search_tile(members: pa.Table, asked: pa.Table) -> pa.Table:
-        query_ids, found = asked["key"].to_numpy(), np.empty((3, 0), np.int64)
-        if members.num_rows and asked.num_rows:
-            members = members.sort_by("key")
-            width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (members, asked))
-            own = query_ids if skip_own else None
-            floors = asked["floor"].fill_null(NO_SCORE).to_numpy()
-            points, probes = matrix_of(members["vector"], width), matrix_of(asked["vector"], width)
-            found = search(points, members["key"].to_numpy(), probes, own, floors, k)
-        return pa.table({"query_id": query_ids[found[0]], "key": found[1], "score": found[2]})
-
-    def search_tiles(members: DataFrame, asked: DataFrame) -> DataFrame:
-        tiles = members.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-        return tiles.applyInArrow(search_tile, "query_id long, key long, score long")
+    def search(tree: dict, block: pa.Table) -> pa.Table:
+        ids, probes = block["key"].to_numpy(), whole_matrix(block["vector"], width)
+        askers, keys, scores = BallTree(**tree).search(probes, ids if skip_own else None, _floors(block), k)
+        return pa.table({"query_id": ids[askers], "key": keys} | score_columns(scores))
 
     with Workspace(vectors.sparkSession) as workspace:
-        members = workspace.keep(_drawn(_usable(vectors, key, vector)), "vectors")
-        asked = workspace.keep(_drawn(first_per_key(_usable(queries, key, vector), ["key"], ["vector"])), "queries")
-        shards = max(1, math.ceil(members.count() / shard_rows))
-        blocks = max(1, math.ceil(asked.count() / block_queries))
-        members = members.withColumn("shard", _dealt(shards)).withColumn("block", _each_of(range(blocks)))
-        asked = asked.withColumn("block", _dealt(blocks))
-
-        # Every block starts at another shard, so that even the first wave is spread over all of them.
-        turn = F.pmod(F.col("shard") - F.col("block"), F.lit(shards))
-        earlier, primed = [], asked.withColumn("floor", F.lit(None).cast("long"))
-        for wave in _waves(shards):
-            visitors = primed.withColumn("turn", _each_of(wave))
-            visitors = visitors.withColumn("shard", (F.col("block") + F.col("turn")) % shards)
-            hits = union_all([*earlier, search_tiles(members.where(turn.between(wave[0], wave[-1])), visitors)])
-            keep = materialize if wave.stop == shards else workspace.keep
-            best = keep(top_per_key(hits, ["query_id"], [F.desc("score"), "key"], k), "hits")
-            floors = best.where(F.col("place") == k).select("query_id", "score").toDF("key", "floor")
+        cells, placed = _divide(members, count, width, shard_rows, workspace)
+        trees = ShardIndexes(placed, build, workspace)
+        asked = first_per_key(usable_vectors(queries, key, vector), ["key"], ["vector"])
+        asked = workspace.keep(cells.with_homes(asked, k), "queries")
+        earlier, primed = [], asked.withColumn("floor", F.lit(None).cast("binary"))
+        for wave in waves(cells.shards):
+            hits = union_all([*earlier, trees.visit(cells.visitors(primed, wave), search, _HITS, block_queries)])
+            keep = materialize if wave.stop == cells.shards else workspace.keep
+            best = keep(top_per_key(hits, ["query_id"], [F.desc("exact"), "key"], k), "hits")
+            floors = best.where(F.col("place") == k).select("query_id", "exact").toDF("key", "floor")
             earlier, primed = [best.drop("place")], asked.join(floors, "key", "left")
-    return best.select("query_id", "place", "key", "score").toDF("query_id", "rank", key, "score")
+    return best.select("query_id", "place", "key", "score").toDF(*names)
+
+
+def _floors(queries: pa.Table | pa.RecordBatch) -> list[int | None]:
+    return [floor and read_exact(floor) for floor in queries["floor"].to_pylist()]
+
+
+def _as_double(floor: int | None) -> float:
+    """The floor, lowered if it is beyond the range of doubles."""
+    return -math.inf if floor is None or floor < -_FARTHEST else float(min(floor, _FARTHEST))
+
+
+def _points(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return whole_matrix(vectors, width).astype(float)
+
+
+def _bounded_batches(batches: Iterator[pa.RecordBatch], pairs_per_row: int) -> Iterator[pa.RecordBatch]:
+    return regroup(batches, lambda batch: np.full(batch.num_rows, pairs_per_row), _PAIRS_AT_ONCE)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Balls that hold ``sizes`` vectors each. Cell ``i`` has the shards from ``first_shards[i]`` to the next one's."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+    first_shards: np.ndarray
+
+    @property
+    def shards(self) -> int:
+        return int(self.first_shards[-1])
+
+    def with_homes(self, queries: DataFrame, k: int) -> DataFrame:
+        """Add the shard at which each query starts, in the best of the cells that are large enough to set a floor."""
+        worthy = np.flatnonzero(self.sizes >= min(k + 1, self.sizes.max()))
+
+        @F.arrow_udf("long")
+        def home(vectors: pa.Array, draws: pa.Array) -> pa.Array:
+            probes = _points(vectors, self.centres.shape[1]).clip(-_FARTHEST, _FARTHEST)
+            best = worthy[(probes @ self.centres[worthy].T).argmax(axis=1)]
+            return pa.array(self.first_shards[best] + draws.to_numpy() % np.diff(self.first_shards)[best])
+
+        return queries.withColumn("home", home("vector", F.hash("key")))
+
+    def visitors(self, queries: DataFrame, turns: range) -> DataFrame:
+        """A row for each query and each ``shard``, so many turns after its home, that could reach its ``floor``."""
 
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _bounded_batches(batches, len(turns) + len(self.centres)):
+                shards = (batch["home"].to_numpy()[:, None] + np.array(turns)) % self.shards
+                bounds = upper_bounds(_points(batch["vector"], self.centres.shape[1]), self.centres, self.radii)
+                reaches = bounds >= [[_as_double(floor)] for floor in _floors(batch)]
+                cells = np.searchsorted(self.first_shards, shards, "right") - 1
+                wanted = np.take_along_axis(reaches, cells, axis=1)
+                yield batch.take(np.nonzero(wanted)[0]).append_column("shard", pa.array(shards[wanted]))
 
-def _waves(shards: int) -> list[range]:
-    """The turns from 0 to ``shards - 1``, cut into runs that start with a single one and grow geometrically."""
-    waves = [range(1)]
-    while (searched := waves[-1].stop) < shards:
-        waves.append(range(searched, min(shards, searched * _WAVE_GROWTH)))
-    return waves
+        return queries.mapInArrow(route, queries.withColumn("shard", F.col("home")).schema)
 
 
-def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    typed = rows.select(column(key).cast("long").alias("key"), column(vector).cast("array<long>").alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, part: total + part.cast("double") * part)
-    return typed.where(F.col("key").isNotNull() & (squared_length < 2.0**63 * (1 - 1e-9)))
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) - 2 * points.clip(-_FARTHEST, _FARTHEST) @ centres.T).argmin(axis=1)
 
 
-def _drawn(rows: DataFrame) -> DataFrame:
-    """Give each row a random number. Once written, it deals the row the same way however often a task is run."""
-    return rows.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+def _fit_centres(points: np.ndarray, most: int, rounds: int = 3) -> np.ndarray:
+    """k-means, started from points that are each the farthest from those before, so that no cluster is overlooked."""
+    points, starts, gaps = points.clip(-_FARTHEST, _FARTHEST), [], np.full(len(points), np.inf)
+    while len(starts) < most and gaps.max() > 0:
+        starts.append(gaps.argmax())
+        gaps = np.minimum(gaps, ((points - points[starts[-1]]) ** 2).sum(axis=1))
+    centres = points[starts]
+    for _ in range(rounds):
+        _, cells, sizes = np.unique(_nearest(points, centres), return_inverse=True, return_counts=True)
+        centres = np.add.reduceat(points[np.argsort(cells)], offsets_of(sizes)[:-1]) / sizes[:, None]
+    return centres
 
 
-def _dealt(parts: int) -> Column:
-    return F.pmod("draw", F.lit(parts)).cast("int")
+def _divide(
+    members: DataFrame, count: int, width: int, shard_rows: int, workspace: Workspace
+) -> tuple[_Cells, DataFrame]:
+    """The cells, and the members with their ``shard``."""
+    wanted = min(2 * math.ceil(count / shard_rows) - 1, _MOST_CELLS)
+    drawn = members.withColumn("draw", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)))
+    sample_rows = wanted * _SAMPLE_PER_CELL
+    sample = drawn.where(F.col("draw") < 4 * sample_rows).orderBy("draw").limit(sample_rows).toArrow()
+    centres = _fit_centres(_points(sample["vector"], width), wanted)
 
+    @F.arrow_udf("cell int, distance double")
+    def locate(vectors: pa.Array) -> pa.Array:
+        points = _points(vectors, width)
+        cells = _nearest(points, centres).astype(np.int32)
+        with np.errstate(over="ignore"):
+            distances = np.linalg.norm(points - centres[cells], axis=1)
+        return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
 
-def _each_of(numbers: range) -> Column:
-    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
+    # Once written, a row's draw deals it the same way however often a task is run.
+    placed = workspace.keep(drawn.withColumn("at", locate("vector")).select(*drawn.columns, "at.*"), "vectors")
+    sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+        sizes[cell], radii[cell] = size, radius
+    first_shards = offsets_of(-(-sizes // shard_rows))
+    first, stop = (F.lit(first_shards)[F.col("cell") + step] for step in (0, 1))
+    shard = (first + F.col("draw") % (stop - first)).alias("shard")
+    return _Cells(centres, radii, sizes, first_shards), placed.select("key", "vector", shard)

@@ -1,20 +1,68 @@
+"""The jobs on whole tables: against their SQL, and with nulls in every column that may hold one."""
+
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from shelftalk.llm import jobs
 from shelftalk.plans.sql import sql_for
 from tests.llm.corpus import in_order
 
+TABLES = ["documents", "embeddings", "labels", "benchmark", "pages"]
+WITH_SQL = [
+    jobs.nearest_by_inner_product,
+    jobs.passage_dedup,
+    jobs.benchmark_overlap,
+    jobs.hard_negative_triples,
+    jobs.filter_interactions,
+]
+ROW_FOR_ROW = [
+    (jobs.sentencepiece_round_trip, "documents"),
+    (jobs.document_languages, "documents"),
+    (jobs.page_main_text, "pages"),
+    (jobs.packed_pieces, "documents"),
+    (jobs.simhash_groups, "documents"),
+    (jobs.document_shards, "documents"),
+    (jobs.toxicity_scores, "documents"),
+    (jobs.embedding_duplicates, "embeddings"),
+]
+
+
+@pytest.fixture(scope="module")
+def with_nulls(data_root, tmp_path_factory):
+    """The sample tables, with a tenth of the values of each column but the key made null."""
+    folder, random = tmp_path_factory.mktemp("nulls"), np.random.default_rng(0)
+    for name in TABLES:
+        table = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
+        key, *others = table.columns
+        holed = (values.take(pa.array(np.arange(len(key)), mask=random.random(len(key)) < 0.1)) for values in others)
+        pq.write_table(pa.table([key, *holed], table.column_names), folder / f"{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", WITH_SQL)
+def test_a_job_returns_what_its_sql_states(spark, data_root, with_nulls, job):
+    for folder in (data_root / "sf0.01", with_nulls):
+        with duckdb.connect() as database:
+            for table in TABLES:
+                database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+            stated = database.sql(sql_for(job))
+            columns, rows = stated.columns, stated.fetchall()
+        found = job(spark, str(folder))
+        assert found.columns == columns
+        assert rows and in_order(found.collect()) == in_order(rows)
+
+
+@pytest.mark.parametrize(("job", "table"), ROW_FOR_ROW)
+def test_nulls_cost_no_row(spark, with_nulls, job, table):
+    keys = pq.read_table(with_nulls / f"{table}.parquet").column(0).to_pylist()
+    assert {row[0] for row in job(spark, str(with_nulls)).collect()} == set(keys)
+
 
-@pytest.mark.parametrize(
-    ("job", "table"), [(jobs.nearest_by_inner_product, "embeddings"), (jobs.passage_dedup, "documents")]
-)
-def test_a_job_returns_what_its_sql_states(spark, data_root, job, table):
-    folder = data_root / "sf0.01"
-    with duckdb.connect() as database:
-        database.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
-        stated = database.sql(sql_for(job))
-        columns, rows = stated.columns, stated.fetchall()
-    found = job(spark, str(folder))
-    assert found.columns == columns
-    assert rows and in_order(found.collect()) == in_order(rows)
+def test_the_pipeline_keeps_most_texts_in_spite_of_nulls(spark, with_nulls):
+    with_text = {row["doc_id"] for row in pq.read_table(with_nulls / "documents.parquet").to_pylist() if row["text"]}
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, str(with_nulls)).collect()}
+    assert packed <= with_text and len(packed) > 0.7 * len(with_text)

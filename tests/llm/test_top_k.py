@@ -3,10 +3,15 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelftalk.llm import ball_tree, jobs, top_k
-from shelftalk.llm.top_k import quantize, top_inner_products
+from shelftalk.llm.ball_tree import BallTree
+from shelftalk.llm.exact_scores import quantize, read_exact, score_columns
+from shelftalk.llm.shard_index import ShardIndexes
+from shelftalk.llm.top_k import top_inner_products
 from shelftalk.operators.groups import top_per_key
 from tests.llm.corpus import given_rows, in_order
 
@@ -19,10 +24,10 @@ def by_brute_force(vectors, queries, k):
         yield from ((query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1))
 
 
-@pytest.mark.parametrize("spread", [2, 2**30])
+@pytest.mark.parametrize("spread", [2, 2**30, 2**62])
 def test_the_tree_is_exact_with_ties_and_with_huge_scores(spread):
     vectors, keys = np.random.default_rng(0).integers(-spread, spread, (400, 4)), np.arange(400)
-    found = ball_tree.search(vectors, keys, vectors[:30], keys[:30], np.full(30, ball_tree.NO_SCORE), 5, leaf_rows=8)
+    found = BallTree.build(vectors, keys, leaf_rows=8).search(vectors[:30], keys[:30], [None] * 30, 5)
     rows = list(enumerate(vectors.tolist()))
     expected = [[query, key, score] for query, _, key, score in by_brute_force(rows, rows[:30], 5)]
     assert np.transpose(found).tolist() == expected
@@ -33,20 +38,47 @@ def test_the_tree_skips_most_of_clustered_data(monkeypatch):
     vectors = np.repeat(random.integers(-1000, 1000, (32, 8)), 128, axis=0) + random.integers(-5, 5, (4096, 8))
     offer = ball_tree._Leaders.offer
     monkeypatch.setattr(ball_tree._Leaders, "offer", lambda *given: (scored.append(given[3].size), offer(*given)))
-    ball_tree.search(vectors, np.arange(4096), vectors[::128], None, np.full(32, ball_tree.NO_SCORE), 5, leaf_rows=16)
+    BallTree.build(vectors, np.arange(4096), leaf_rows=16).search(vectors[::128], None, [None] * 32, 5)
     assert sum(scored) < 0.35 * 32 * 4096
 
 
 def test_odd_rows_and_a_hot_vector_over_many_shards_and_blocks(spark):
     rows = list(enumerate(np.random.default_rng(1).integers(-3, 4, (200, 5)).tolist()))
     rows += [(key, [3, 3, 3, 0, 0]) for key in range(200, 300)] + [(300, []), (310, [1] * 9), (-10, [0] * 5)]
+    rows += [(341, [2**60])]
     queries = [row for row in rows if row[0] % 10 == 0]
-    useless = [(None, [9] * 5), (320, None), (330, [9, None]), (340, [2**62])]
+    useless = [(None, [9] * 5), (320, None), (330, [9, None])]
     table = spark.createDataFrame(rows + rows[:12] + useless, VECTORS).withColumn("score", F.lit("x"))
     found = top_inner_products(table, table.where("vec_id % 10 = 0"), 7, shard_rows=40, block_queries=12)
     assert in_order(found.collect()) == in_order(by_brute_force(rows + rows[:12], queries, 7))
 
 
+def test_very_long_vectors_are_ranked_exactly_and_a_score_beyond_a_long_is_null(spark):
+    vectors = [[1.0, 0.0], [5e7, 0.0], [0.5, 0.5], [1e30, 1.0], [1e30, 2.0], [-1e200, 0.0], [0.0, 0.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    table = table.withColumn("embedding", quantize(F.col("embedding"), 64))
+    rows = [(key, [math.floor(64 * part) for part in vector]) for key, vector in enumerate(vectors)]
+    expected = [(*hit, score if abs(score) < 2**63 else None) for *hit, score in by_brute_force(rows, rows, 3)]
+    assert (0, 3, 1, 64 * 64 * 50_000_000) in expected
+    assert in_order(top_inner_products(table, table, 3, shard_rows=4).collect()) == in_order(expected)
+
+
+@given(st.lists(st.integers(-300, 300) | st.integers(-(2**300), 2**300)))
+def test_exact_scores_sort_and_read_back(scores):
+    assert list(map(read_exact, sorted(score_columns(scores)["exact"].to_pylist()))) == sorted(scores)
+
+
+def test_on_clustered_vectors_a_query_visits_few_shards(spark, monkeypatch):
+    random, visit, visits = np.random.default_rng(2), ShardIndexes.visit, []
+    points = random.integers(-100, 100, (16, 16))[np.arange(4000) // 250] + random.integers(-4, 5, (4000, 16))
+    monkeypatch.setattr(ShardIndexes, "visit", lambda *given: visits.extend(given[1].collect()) or visit(*given))
+    rows = list(enumerate(points.tolist()))
+    table = spark.createDataFrame(rows, VECTORS)
+    found = top_inner_products(table, table.where("vec_id % 100 = 0"), 5, shard_rows=200).collect()
+    assert in_order(found) == in_order(by_brute_force(rows, rows[::100], 5))
+    assert len(visits) < 0.25 * len(rows[::100]) * len({row.shard for row in visits})
+
+
 def test_fewer_candidates_than_wanted_and_none(spark):
     table = spark.createDataFrame([(1, [2]), (2, [-3])], VECTORS)
     assert in_order(top_inner_products(table, table, 5, shard_rows=1).collect()) == [(1, 1, 2, -6), (2, 1, 1, -6)]
@@ -54,8 +86,8 @@ def test_fewer_candidates_than_wanted_and_none(spark):
 
 
 def test_quantizing_rounds_down_and_spoils_what_is_not_finite(spark):
-    table = spark.createDataFrame([([0.5, -0.001, None, math.nan, -math.inf, 1e30],)], "v array<float>")
-    assert table.select(quantize(F.col("v"), 64)).first()[0] == [32, -1, None, None, None, None]
+    table = spark.createDataFrame([([0.5, -0.001, None, math.nan, -math.inf, 2.0**100],)], "v array<float>")
+    assert table.select(quantize(F.col("v"), 64)).first()[0] == [32, -1, None, None, None, 2**106]
 
 
 def test_the_given_embeddings_match_brute_force(spark, data_root):
