@@ -1,8 +1,10 @@
 """Folder operations on whichever Hadoop file system a path belongs to (HDFS, object store or local)."""
 
-from contextlib import closing
+import os
+from contextlib import closing, suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,10 +45,41 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def create_if_absent(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole, unless it exists. Of callers that race, exactly one is told that it did.
+
+    That holds in local folders, and wherever a rename refuses an existing file in one step, as on HDFS.
+    """
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    write_text(spark, draft, text)
+    system, location = _locate(spark, path)
+    source, target = system.makeQualified(_locate(spark, draft)[1]), system.makeQualified(location)
+    is_created = False
+    with suppress(FileExistsError, Py4JJavaError):
+        if target.toUri().getScheme() == "file":
+            # A local rename would replace the file; a link never does.
+            os.link(source.toUri().getPath(), target.toUri().getPath())
+            is_created = True
+        else:
+            is_created = system.rename(source, target)
+    system.delete(source, False)
+    if not system.exists(target):
+        raise OSError(f"could not create {path}")
+    return is_created
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob, in name order."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    # One string crosses from the JVM much faster than its parts would.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")) if paths else []
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
