@@ -4,22 +4,31 @@ Files are UTF-8 with doubled quotes. A null is an empty field and the empty stri
 to be set aside as a null marker. Names have a fixed width, so name order is row order however many there are::
 
     <folder>/source=<site>/<delivery>-<task>-<file>.csv
-    <folder>/_deliveries/<delivery>/runs/      the runs that each delivery of a growing export brought
+    <folder>/_manifest/       the name and number of rows of each file of an export that was made in one go
+    <folder>/_deliveries/     the runs and the manifest of each delivery of a growing export
+
+Tasks write and move the files under those names, so the driver's work does not grow with their number.
 """
 
-import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk import files
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordering import number_placed_rows
+from shelftalk.operators.partitions import shuffle_width
 from shelftalk.schemas import LINEAGE, RECORD, SHEET_HEADERS
 from shelftalk.sites import SITE_CODES
+from shelftalk.sources.commit_log import CommitLog
 from shelftalk.sources.tables import publish
+from shelftalk.sources.task_files import Folder
 from shelftalk.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000  # what a spreadsheet program can still open
@@ -31,64 +40,94 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_SPARK_FILE = re.compile(r"/(source=[^/]+)/part-([0-9]+)-[^/]*[.-]c([0-9]+)\.csv\Z")
+_HEADER_LINE = ",".join(SHEET_HEADERS.values()) + "\n"
+_MANIFEST = "name string, rows bigint"
 _DIGITS = 10
-
-
-def _file_name(delivery: int, task: int, number: int) -> str:
-    return "-".join(f"{part:0{_DIGITS}d}" for part in (delivery, task, number)) + ".csv"
-
-
-def _write_sorted(reviews: DataFrame, folder: str, rows_per_file: int) -> None:
-    """The sort is by range, so a site that holds most reviews is still written by many tasks."""
-    cells = (F.col(name).alias(header) for name, header in SHEET_HEADERS.items())
-    writer = reviews.orderBy("source", *LINEAGE).select("source", *cells).write
-    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).partitionBy("source").csv(folder)
-
-
-def _hand_over(spark: SparkSession, written: str, folder: str, delivery: int) -> None:
-    """Give the files that still have Spark's names their place in the export."""
-    for path in files.glob(spark, f"{written}/source=*/part-*.csv"):
-        site, task, number = _SPARK_FILE.search(path).groups()
-        files.make_folder(spark, f"{folder}/{site}")
-        files.rename(spark, path, f"{folder}/{site}/{_file_name(delivery, int(task), int(number))}")
+_FILE_NAME = "-".join([f"{{:0{_DIGITS}d}}"] * 3) + ".csv"
+_HEADERS_ONLY = _FILE_NAME.format(0, 0, 0)
+
+
+def _write_sorted(reviews: DataFrame, folder: str, delivery: int, rows_per_file: int) -> None:
+    """Write the files and their manifest. The sort is by range, so many tasks share a site that has most reviews."""
+    address = files.absolute(reviews.sparkSession, folder)
+
+    def named_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+        task, site, count = TaskContext.get().partitionId(), None, 0
+        for batch in batches:
+            while batch.num_rows:
+                if batch["source"][0] != site:
+                    site, count = batch["source"][0], 0
+                number, filled = divmod(count, rows_per_file)
+                size = pc.sum(pc.equal(batch["source"][: rows_per_file - filled], site)).as_py()
+                yield f"source={site}/{_FILE_NAME.format(delivery, task, number)}", batch["line"][:size]
+                batch, count = batch[size:], count + size
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = Folder(address)
+        for name, parts in groupby(named_lines(batches), lambda part: part[0]):
+            lines = target.write(name, chain([pa.array([_HEADER_LINE])], (part[1] for part in parts)))
+            yield pa.record_batch({"name": [name], "rows": [lines - 1]})
+
+    line = F.concat(F.to_csv(F.struct(*RECORD), _DIALECT | {"header": False}), F.lit("\n")).alias("line")
+    manifest = reviews.orderBy("source", *LINEAGE).select("source", line).mapInArrow(write, _MANIFEST)
+    manifest.write.parquet(f"{folder}/_manifest")
+
+
+def _hand_over(spark: SparkSession, folder: str, staged: str) -> None:
+    """Move the files that a committed delivery still has in its ``staged`` subfolder into the export."""
+    address, done = files.absolute(spark, folder), f"{folder}/{staged}/handed-over"
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = Folder(address)
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                target.move(f"{staged}/{name}", name)
+            yield batch
+
+    if not files.exists(spark, done):
+        manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/{staged}/_manifest/*.parquet")
+        moved = manifest.repartition(shuffle_width(manifest), "name").mapInArrow(move, _MANIFEST)
+        moved.write.format("noop").mode("append").save()
+        files.create_if_absent(spark, done, "")
 
 
 def start_sites(spark: SparkSession, folder: str, sites: Iterable[str]) -> None:
     """Give each site that has no file yet one with only the headers."""
     for site in sites:
         if not files.exists(spark, f"{folder}/source={site}/*.csv"):
-            headers = ",".join(SHEET_HEADERS.values())
-            files.write_text(spark, f"{folder}/source={site}/{_file_name(0, 0, 0)}", f"{headers}\n")
+            files.create_if_absent(spark, f"{folder}/source={site}/{_HEADERS_ONLY}", _HEADER_LINE)
 
 
 def write_csv(
     reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, sites: Iterable[str] = SITE_CODES
 ) -> None:
     """Write a new export with the rows in lineage order. Any of ``sites`` without a review gets only the headers."""
-    _write_sorted(reviews, folder, rows_per_file)
-    _hand_over(reviews.sparkSession, folder, folder, 1)
+    if files.exists(reviews.sparkSession, folder):
+        raise FileExistsError(f"{folder} already exists")
+    _write_sorted(reviews, folder, 1, rows_per_file)
     start_sites(reviews.sparkSession, folder, sites)
 
 
 def append_csv(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Add the runs that a growing export lacks, as new files after all it holds.
 
-    A delivery's files and its note of runs are written aside and take effect together, by one rename. If a call
+    A delivery's files and its note of runs are written aside and take effect together, by one commit. If a call
     stops before that, it has delivered nothing; if after, the next call finishes moving the files.
     """
-    spark, notes = reviews.sparkSession, f"{folder}/_deliveries"
-    deliveries = files.glob(spark, f"{notes}/[0-9]*")
-    if not deliveries and files.exists(spark, f"{folder}/source=*/{1:0{_DIGITS}d}-*"):
+    spark = reviews.sparkSession
+    log = CommitLog(spark, f"{folder}/_deliveries")
+    earlier = [entry["staged"] for entry in log.entries()]
+    if files.exists(spark, f"{folder}/_manifest"):
         raise ValueError(f"{folder} was exported in one go and has no note of its runs; start a new folder")
-    if deliveries:
-        _hand_over(spark, f"{deliveries[-1]}/files", folder, len(deliveries))
-    delivered = spark.read.schema("run_id bigint").parquet(*(f"{delivery}/runs" for delivery in deliveries))
-    staged, number = f"{notes}/staged-{uuid4().hex}", len(deliveries) + 1
-    new_runs = publish(reviews.select("run_id").distinct().exceptAll(delivered), "runs", f"{staged}/runs")
-    _write_sorted(lookup(reviews, new_runs, ["run_id"], "left_semi"), f"{staged}/files", rows_per_file)
-    files.rename(spark, staged, f"{notes}/{number:0{_DIGITS}d}")
-    _hand_over(spark, f"{notes}/{number:0{_DIGITS}d}/files", folder, number)
+    if earlier:
+        _hand_over(spark, folder, earlier[-1])
+    delivered = spark.read.schema("run_id bigint").parquet(*(f"{folder}/{staged}/runs" for staged in earlier))
+    staged = f"_deliveries/{uuid4().hex}"
+    new_runs = publish(reviews.select("run_id").distinct().exceptAll(delivered), "runs", f"{folder}/{staged}/runs")
+    fresh = lookup(reviews, new_runs, ["run_id"], "left_semi")
+    _write_sorted(fresh, f"{folder}/{staged}", len(earlier) + 1, rows_per_file)
+    log.append({"staged": staged}, len(earlier))
+    _hand_over(spark, folder, staged)
 
 
 def _lines(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -122,5 +161,5 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The line of each header-only file, as row 0 in the shape of :func:`read_deliveries`."""
-    lines = _lines(spark, folder, header=False, pathGlobFilter=_file_name(0, 0, 0))
+    lines = _lines(spark, folder, header=False, pathGlobFilter=_HEADERS_ONLY)
     return lines.select("source", F.lit(0).cast("long").alias("row_no"), "delivery", *RECORD)
