@@ -14,7 +14,8 @@ from shelftalk.workspace import materialize
 def compare_brands(reviews: DataFrame) -> DataFrame:
     """Each brand's stars on each site, beside those of all other brands in the feeds that list it.
 
-    The reviews come with their ``feed_id``. A product's brand is the first word of its latest title.
+    The reviews come with their ``feed_id``. A product's brand is the first word of its latest title. A review
+    without a feed, such as an imported one, counts for its brand, but neither has nor is a rival.
     """
     brands = product_titles(reviews).select(*PRODUCT, F.get(words(F.col("title")), 0).alias("brand"))
     rated = distinct_reviews(having_product(reviews), *PRODUCT, "feed_id", "stars").dropna(subset="stars")
@@ -28,18 +29,20 @@ def compare_brands(reviews: DataFrame) -> DataFrame:
         F.sum("stars").alias("own_stars"),
     )
     totals = F.sum("ratings").alias("ratings"), F.sum("stars").alias("stars")
-    feeds = lookup(listed.select(*brand, "feed_id").distinct(), listed.groupBy("feed_id").agg(*totals), ["feed_id"])
-    field = feeds.groupBy(*brand).agg(F.count("*").alias("feed_count"), *totals)
-    rivals = F.col("ratings") - F.col("rated_count")
-    return own.join(field, brand).select(
+    in_feeds = listed.where(F.isnotnull("feed_id")).groupBy(*brand, "feed_id").agg(*totals)
+    feeds = in_feeds.groupBy("feed_id").agg(*totals).toDF("feed_id", "all_ratings", "all_stars")
+    rivals = (F.sum(F.col(f"all_{name}") - F.col(name)).alias(f"rival_{name}") for name in ("ratings", "stars"))
+    field = lookup(in_feeds, feeds, ["feed_id"]).groupBy(*brand).agg(F.count("*").alias("feed_count"), *rivals)
+    compared = own.join(field, brand, "left").fillna(0)
+    return compared.select(
         *brand,
         "rated_count",
         "product_count",
         "feed_count",
         (F.col("own_stars") / F.col("rated_count")).alias("mean_stars"),
-        rivals.alias("rival_count"),
-        F.try_divide(F.col("stars") - F.col("own_stars"), rivals).alias("rival_mean"),
-        (F.col("rated_count") / F.col("ratings")).alias("review_share"),
+        F.col("rival_ratings").alias("rival_count"),
+        F.try_divide("rival_stars", "rival_ratings").alias("rival_mean"),
+        (F.col("rated_count") / (F.col("rated_count") + F.col("rival_ratings"))).alias("review_share"),
     )
 
 
