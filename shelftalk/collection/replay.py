@@ -13,7 +13,7 @@ from shelftalk.workspace import Workspace
 def replay_runs(data: Dataset, runs: DataFrame, policy: Policy = STANDARD) -> int:
     """Replace the stored rows of these committed runs by what their captures give now; return the attempt's number.
 
-    Each run starts from the cutoff that the checkpoints before it give. One that would fail, as when its captures
+    Each run starts from the cutoff that its feed's history gives it. One that would fail, as when its captures
     are gone, keeps its rows. The new marks repeat the old cutoffs, and switch all of a run's rows at once.
     """
     store, attempt = data.store, data.store.begin()

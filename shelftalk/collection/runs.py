@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelftalk.functions.dates import iso_date
-from shelftalk.operators.joins import lookup
+from shelftalk.operators.joins import as_of_join, lookup
 
 COMMITTED, PENDING, ABANDONED = "committed", "pending", "abandoned"
 FIRST_CUTOFF = "1900-01-01"
+_CHANGE_ORDER = ["run_id", "revision"]
 
 
 def or_first_cutoff(cutoff: Column | str) -> Column:
@@ -48,21 +49,44 @@ def pending_runs(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
     )
 
 
+def _cutoff_changes(checkpoints: DataFrame) -> DataFrame:
+    """Each change of a feed's cutoff once. One by hand has a ``revision``, and any last ``run_id`` before it."""
+    changes = checkpoints.where(F.isnotnull("feed_id")).groupBy("feed_id", *_CHANGE_ORDER)
+    return changes.agg(F.max(read_cutoff(F.col("cutoff"))).alias("cutoff"))
+
+
+def cutoff_entries(checkpoints: DataFrame) -> DataFrame:
+    """Every feed's history: ``entry_no`` from 1, its ``cause`` and ``run_id``, and the cutoff before and after.
+
+    The cause is a committed ``run`` or a date set by ``hand``, which has no run. A replay makes no entry.
+    """
+    in_order, by_hand = Window.partitionBy("feed_id").orderBy(*_CHANGE_ORDER), F.isnotnull("revision")
+    return _cutoff_changes(checkpoints).select(
+        "feed_id",
+        F.row_number().over(in_order).alias("entry_no"),
+        F.when(by_hand, "hand").otherwise("run").alias("cause"),
+        F.when(~by_hand, F.col("run_id")).alias("run_id"),
+        or_first_cutoff(F.lag("cutoff").over(in_order)).alias("cutoff_before"),
+        "cutoff",
+    )
+
+
 def run_states(runs: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Every run's ``state``, with the last committed run before it and the ``cutoff`` which that one left."""
-    marks = checkpoints.groupBy("run_id").agg(_latest_cutoff())
-    mark = F.when(F.col("cutoff").isNotNull(), F.struct("run_id", "cutoff"))
-    whole_feed = earlier_runs().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    previous = F.last(mark, ignorenulls=True).over(earlier_runs())
+    """Every run's ``state``, the last committed run before it, and the ``cutoff`` that its feed had when it came.
+
+    That is the cutoff of the last entry of the feed's history before the run, be it set by a run or by hand.
+    """
+    committed = checkpoints.where(F.isnull("revision")).select("run_id", F.col("run_id").alias("mark")).distinct()
     state = (
-        F.when(mark.isNotNull(), COMMITTED)
-        .when(F.col("run_id") < F.max(mark["run_id"]).over(whole_feed), ABANDONED)
+        F.when(F.isnotnull("mark"), COMMITTED)
+        .when(F.col("run_id") < F.max("mark").over(Window.partitionBy("feed_id")), ABANDONED)
         .otherwise(PENDING)
     )
-    return runs.join(marks, "run_id", "left").select(
+    marked = runs.select("run_id", "feed_id").join(committed, "run_id", "left")
+    return as_of_join(marked, _cutoff_changes(checkpoints), "previous", ["feed_id"], _CHANGE_ORDER).select(
         "run_id",
         "feed_id",
         state.alias("state"),
-        previous["run_id"].alias("previous_run_id"),
-        or_first_cutoff(previous["cutoff"]).alias("cutoff"),
+        F.col("previous.run_id").alias("previous_run_id"),
+        or_first_cutoff("previous.cutoff").alias("cutoff"),
     )

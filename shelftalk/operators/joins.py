@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,20 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece_ro
     return repeated.join(salted.hint("merge"), [*keys, "pieces", "piece"]).drop("pieces", "piece")
 
 
+def as_of_join(rows: DataFrame, history: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add, as the struct ``name``, the last entry of each row's ``history`` that lies strictly before the row.
+
+    Both sides have ``keys`` and the first column of ``order``; the others order entries of one position. A null
+    sorts first, and is the result where no entry comes before. The two are merged by one sort, so no row meets all its
+    key's entries. One key's rows and entries stream through one task, which suits keys that a calendar bounds.
+    """
+    entries = history.select(*keys, order[0], F.struct("*").alias(name))
+    in_order = Window.partitionBy(*keys).orderBy(order[0], F.isnotnull(name), *(f"{name}.{part}" for part in order[1:]))
+    last_entry = F.last(name, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    merged = rows.unionByName(entries, allowMissingColumns=True)
+    return merged.withColumns({"is_row": F.isnull(name), name: last_entry}).where("is_row").drop("is_row")
+
+
 def within_span(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key lies between the lowest and the highest in ``table``, which is read now.
 
