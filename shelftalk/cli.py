@@ -12,13 +12,17 @@ from shelftalk import schemas
 from shelftalk.collection.ingest import ingest, summarize
 from shelftalk.collection.policy import Policy
 from shelftalk.collection.replay import replay_runs
+from shelftalk.collection.retention import thin_captures
+from shelftalk.plans.collection.repairs import explain_cutoffs
 from shelftalk.plans.registry import all_jobs
 from shelftalk.sites import SITE_CODES
+from shelftalk.sources.captures import CaptureTable
 from shelftalk.sources.csv_export import append_csv, start_sites, write_csv
 from shelftalk.sources.dataset import Dataset, with_own_store
-from shelftalk.sources.landing import load_captures, read_loaded
+from shelftalk.sources.row_numbers import SiteRowNumbers
 from shelftalk.sources.sheets import backfill_sheets
-from shelftalk.sources.store import stored_reviews
+from shelftalk.sources.store import ReviewStore, stored_reviews
+from shelftalk.streaming.landing import CaptureLoader, LandingCollector
 from shelftalk.streaming.reviews import RunCollector
 from shelftalk.workspace import scratch_scope
 
@@ -37,19 +41,29 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _dataset(options: Namespace) -> Dataset:
+    spark = _session()
+    data = Dataset(spark, options.data)
     if options.store:
-        return with_own_store(_session(), options.data, options.store, inherit_reviews=True)
-    return Dataset(_session(), options.data)
+        data = with_own_store(spark, options.data, options.store, inherit_reviews=True)
+    return data.using(captures=CaptureTable(spark, options.captures)) if options.captures else data
+
+
+def _capture_table(data: Dataset) -> CaptureTable:
+    return data.capture_table() or CaptureTable(data.spark, data.path("captures"))
 
 
 def _collect(options: Namespace) -> None:
-    spark, data = _session(), _dataset(options)
-    if options.loaded:
-        data = data.using(captures=read_loaded(spark, options.loaded, with_held_back=True))
-    policy = Policy(options.lossless, options.allow_rejects)
+    data, policy = _dataset(options), Policy(options.lossless, options.allow_rejects)
+    collector = RunCollector(data, options.sites, policy)
+    if options.landing:
+        loader = CaptureLoader(_capture_table(data), options.landing)
+        collector = LandingCollector(data, loader, options.sites, policy)
+        # The runs are listed before the uploads, so that each of them has all its pages.
+        data = data.using(captures=loader.table, runs=data.runs)
+        loader.catch_up()
     if options.follow:
-        announced = spark.readStream.schema(schemas.RUNS).parquet(f"{options.data}/runs.parquet")
-        RunCollector(data, options.sites, policy).start(announced, options.follow).awaitTermination()
+        announced = data.spark.readStream.schema(schemas.RUNS).parquet(data.path("runs"))
+        collector.start(announced, options.follow).awaitTermination()
     else:
         _deliver(summarize(data, ingest(data, options.sites, policy), options.sites), options.output)
 
@@ -74,8 +88,31 @@ def _backfill(options: Namespace) -> None:
 
 
 def _load(options: Namespace) -> None:
-    spark = _session()
-    _deliver(load_captures(spark, options.landing, Dataset(spark, options.data).runs, options.output), None)
+    loader = CaptureLoader(CaptureTable(_session(), options.table), options.landing)
+    loader.catch_up()
+    if options.follow:
+        loader.start(loader.uploads(), options.follow).awaitTermination()
+    _deliver(loader.quarantine(), options.output)
+
+
+def _thin(options: Namespace) -> None:
+    data = _dataset(options)
+    table = _capture_table(data)
+    table.require_writable()
+    thin_captures(table, data.runs, data.store, options.keep_runs)
+    _deliver(table.retired_files(), options.output)
+
+
+def _history(options: Namespace) -> None:
+    entries = explain_cutoffs(ReviewStore(_session(), options.store))
+    chosen = entries.where(F.col("feed_id").isin(options.feeds)) if options.feeds else entries
+    _deliver(chosen.orderBy("feed_id", "entry_no"), options.output)
+
+
+def _number(options: Namespace) -> None:
+    numbers = SiteRowNumbers(ReviewStore(_session(), options.store))
+    numbers.extend()
+    _deliver(numbers.read(), options.output)
 
 
 def _export(options: Namespace) -> None:
@@ -99,9 +136,11 @@ def _list_jobs(_options: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelftalk", description=__doc__)
+    parser.set_defaults(captures=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     data = {"help": "the folder of input tables"}
     store = {"help": "keep the store here; it continues the data folder's, which is read in place"}
+    captures = {"metavar": "TABLE", "help": "the capture table that 'load' fills, if it is not the data folder's"}
     sites = {"nargs": "+", "choices": SITE_CODES, "default": SITE_CODES, "help": "default: all"}
     output = {"help": f"write the result here as Parquet instead of showing {_ROWS_SHOWN} rows"}
 
@@ -112,9 +151,9 @@ def _parser() -> ArgumentParser:
     collect.add_argument("--lossless", action="store_true", help="keep same-day and out-of-order reviews too")
     collect.add_argument("--allow-rejects", action="store_true", help="commit runs in spite of bad pages")
     collect.add_argument("--output", **output)
-    arrival = collect.add_mutually_exclusive_group()
-    arrival.add_argument("--loaded", metavar="FOLDER", help="take the captures from the output of 'load'")
-    arrival.add_argument("--follow", metavar="INTERVAL", help="keep looking for new runs, e.g. '10 minutes'")
+    collect.add_argument("--captures", **captures)
+    collect.add_argument("--landing", metavar="FOLDER", help="first add the files uploaded here to the capture table")
+    collect.add_argument("--follow", metavar="INTERVAL", help="keep looking for new runs, e.g. '10 minutes'")
     collect.set_defaults(command=_collect)
 
     cutoff = commands.add_parser("cutoff", help="make feeds go on from a date of your choice")
@@ -129,6 +168,7 @@ def _parser() -> ArgumentParser:
     replay.add_argument("--runs", nargs="+", type=int, help="default: all")
     replay.add_argument("--lossless", action="store_true", help="for runs that were collected with this option")
     replay.add_argument("--store", **store)
+    replay.add_argument("--captures", **captures)
     replay.set_defaults(command=_replay)
 
     backfill = commands.add_parser("backfill", help="add the reviews of old spreadsheets to the store")
@@ -136,12 +176,32 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--store", **store)
     backfill.set_defaults(command=_backfill)
 
-    load = commands.add_parser("load", help="turn landed JSON-lines files into a capture table")
+    load = commands.add_parser("load", help="add newly landed JSON-lines files to a capture table; show bad lines")
     load.add_argument("landing", help="the folder of uploaded files")
-    load.add_argument("data", **data)
-    load.add_argument("output", help="a new folder for the table and the lines set aside")
+    load.add_argument("table", help="the folder of the capture table, which is created on first use")
+    load.add_argument("--follow", metavar="INTERVAL", help="keep looking for new files, e.g. '1 minute'")
+    load.add_argument("--output", **output)
     load.set_defaults(command=_load)
 
+    thin = commands.add_parser("thin", help="drop captures that no run needs any more; list the files to delete")
+    thin.add_argument("data", **data)
+    thin.add_argument("--keep-runs", type=int, default=1, help="committed runs per feed that stay replayable")
+    thin.add_argument("--store", **store)
+    thin.add_argument("--captures", **captures)
+    thin.add_argument("--output", **output)
+    thin.set_defaults(command=_thin)
+
+    history = commands.add_parser("history", help="show how the cutoffs of feeds came about")
+    history.add_argument("store", help="the folder of the store")
+    history.add_argument("--feeds", nargs="+", type=int, help="default: all")
+    history.add_argument("--output", **output)
+    history.set_defaults(command=_history)
+
+    number = commands.add_parser("number", help="give new reviews their lasting row numbers within their site")
+    number.add_argument("store", help="the folder of the store")
+    number.add_argument("--output", **output)
+    number.set_defaults(command=_number)
+
     export = commands.add_parser("export", help="write the stored reviews as CSV, one folder per site")
     export.add_argument("store", help="the folder of the store")
     export.add_argument("output", help="a new folder for the files")

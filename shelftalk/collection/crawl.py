@@ -50,7 +50,7 @@ class Catalog:
     def pages(self) -> DataFrame:
         """The index of responses. Of the review pages, only those that tell a page count are parsed."""
         tells_count = per_site(lambda site: site.declares_page_count(F.col("url")), self._sites)
-        captures = self._data.captures.where((F.col("kind") != REVIEWS) | tells_count)
+        captures = self._data.captures_holding(self.runs).where((F.col("kind") != REVIEWS) | tells_count)
         return self._keep(index_pages(parse_pages(captures, self.runs, self._sites)), "pages")
 
     @cached_property
@@ -85,7 +85,7 @@ class Crawl(Catalog):
     @cached_property
     def _parsed(self) -> DataFrame:
         # Repeated captures share their capture_id, so each written row gets an id of its own.
-        parsed = parse_pages(self._data.captures, self.runs, self._sites)
+        parsed = parse_pages(self._data.captures_holding(self.runs), self.runs, self._sites)
         return self._keep(parsed.withColumn("parse_id", F.monotonically_increasing_id()), "parsed")
 
     @cached_property

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelftalk.collection.crawl import Crawl
 from shelftalk.collection.ingest import ingest, summarize
 from shelftalk.collection.replay import replay_runs
-from shelftalk.collection.runs import FIRST_CUTOFF, feed_cutoffs, or_first_cutoff
+from shelftalk.collection.runs import FIRST_CUTOFF, cutoff_entries, feed_cutoffs, or_first_cutoff
 from shelftalk.functions.text import digest
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordering import with_row_numbers
@@ -17,7 +17,8 @@ from shelftalk.records import select_values
 from shelftalk.schemas import LINEAGE, PAGE, RECORD
 from shelftalk.sites.base import LISTING, PRODUCT_PAGE, REVIEWS
 from shelftalk.sources.dataset import Dataset, with_own_store
-from shelftalk.workspace import Workspace, materialize
+from shelftalk.sources.store import ReviewStore
+from shelftalk.workspace import Workspace
 
 # The day from which each site is collected again unless the caller names others.
 RESTART_DATES = {"hb": "2022-12-21", "az": FIRST_CUTOFF, "n11": "2022-12-22", "ty": FIRST_CUTOFF}
@@ -40,6 +41,11 @@ def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         return with_row_numbers(queue, "place", keys=[], order=["patience", *PAGE]).drop("patience")
 
 
+def _set_site_cutoffs(data: Dataset, dates: Mapping[str, str]) -> None:
+    site_dates = data.spark.createDataFrame(list(dates.items()), "source string, cutoff string")
+    data.store.set_cutoffs(data.feeds.join(F.broadcast(site_dates), "source"))  # one row per site
+
+
 def cutoff_rewind(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, dates: Mapping[str, str] = RESTART_DATES
 ) -> DataFrame:
@@ -47,12 +53,10 @@ def cutoff_rewind(
     data = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)
 
     def cutoffs(name: str) -> DataFrame:
-        # Within one plan, Spark takes two scans of a folder for the same even if files were added between them.
-        return materialize(feed_cutoffs(data.store.checkpoints()).select("feed_id", F.col("cutoff").alias(name)), name)
+        return feed_cutoffs(data.store.checkpoints()).select("feed_id", F.col("cutoff").alias(name))
 
     before, known = cutoffs("cutoff_before"), select_values(data.store.reviews(), "review_id").distinct()
-    site_dates = spark.createDataFrame(list(dates.items()), "source string, cutoff string")
-    data.store.set_cutoffs(data.feeds.join(F.broadcast(site_dates), "source"))  # one row per site
+    _set_site_cutoffs(data, dates)
     once_set = cutoffs("cutoff_set")
 
     attempt = ingest(Dataset(spark, data_dir, data.store.root))
@@ -75,6 +79,26 @@ def cutoff_rewind(
     )
 
 
+def cutoff_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, dates: Mapping[str, str] = RESTART_DATES
+) -> DataFrame:
+    """Set cutoffs by hand, collect, and replay the new runs; return every feed's history of cutoffs.
+
+    Each entry has the ``review_count`` that its run holds. The replay finds each run's cutoff in that same history.
+    """
+    data = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)
+    _set_site_cutoffs(data, dates)
+    replay_runs(data, data.store.checkpoints(ingest(data)))
+    return explain_cutoffs(data.store)
+
+
+def explain_cutoffs(store: ReviewStore) -> DataFrame:
+    """A store's :func:`cutoff_entries`, each with the ``review_count`` of its run, which is 0 for one by hand."""
+    sizes = store.run_sizes().groupBy("run_id").agg(F.sum("stored_rows").alias("review_count"))
+    entries = cutoff_entries(store.checkpoints())
+    return lookup(entries, sizes, ["run_id"], "left").select(*entries.columns, "review_count").fillna(0, "review_count")
+
+
 def run_replay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Collect all committed runs again from the captures they still have, and report how their rows changed."""
     data = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)

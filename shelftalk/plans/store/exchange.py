@@ -5,15 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftalk.collection.ingest import ingest
 from shelftalk.operators.joins import lookup
 from shelftalk.schemas import LINEAGE, RECORD
 from shelftalk.sources.csv_export import append_csv, read_csv, read_deliveries, read_headers, start_sites, write_csv
 from shelftalk.sources.dataset import Dataset, with_own_store
+from shelftalk.sources.row_numbers import SiteRowNumbers
 from shelftalk.sources.sheets import (
     IMPORTED,
     backfill_sheets,
     classify_rows,
     import_sheets,
+    is_imported,
     sheet_origin,
     with_records,
     with_stored_flag,
@@ -54,8 +57,23 @@ def sheet_backfill(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """Add the old spreadsheets' reviews to the store, and return it with each row's lineage or place in a sheet."""
     data = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)
     backfill_sheets(data.sheet_rows, data.store)
-    lineage = (F.when(F.isnull("sheet_id"), F.col(name)).alias(name) for name in LINEAGE)
-    return data.store.reviews().withColumns(sheet_origin()).select(*lineage, "sheet_id", "row_no", "source", *RECORD)
+    return _with_places(data.store.reviews()).select(*LINEAGE, "sheet_id", "row_no", "source", *RECORD)
+
+
+def site_row_numbers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Give every review a lasting number in its site: the old spreadsheets' first, then stored and new ones."""
+    data = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)
+    backfill_sheets(data.sheet_rows, data.store)
+    SiteRowNumbers(data.store).extend()
+    ingest(data)
+    numbers = SiteRowNumbers(data.store)
+    numbers.extend()
+    return _with_places(numbers.read()).select("source", "site_row_no", "origin", "sheet_id", "row_no", *LINEAGE)
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Give imported reviews their ``sheet_id`` and ``row_no`` in place of a lineage."""
+    return rows.withColumns(sheet_origin() | {name: F.when(~is_imported(), F.col(name)) for name in LINEAGE})
 
 
 def sheet_gaps(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

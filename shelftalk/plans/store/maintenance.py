@@ -1,15 +1,19 @@
-"""Upkeep of the store. Each job writes a new table and leaves its input as it is."""
+"""Upkeep of the store and the captures. Each job writes a new table and leaves its input as it is."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.collection.crawl import Crawl
+from shelftalk.collection.ingest import ingest
+from shelftalk.collection.responses import body_chars
+from shelftalk.collection.retention import thin_captures
 from shelftalk.collection.runs import ABANDONED, run_states
 from shelftalk.operators.groups import last_per_key
 from shelftalk.operators.joins import lookup
 from shelftalk.records import distinct_reviews, select_values
 from shelftalk.schemas import LINEAGE, RECORD, REVIEW_COLUMNS
-from shelftalk.sources.dataset import Dataset
+from shelftalk.sources.captures import CaptureTable
+from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.store import ROWS_PER_FILE, ReviewStore, stored_reviews
 from shelftalk.sources.tables import publish
@@ -83,6 +87,27 @@ def store_vacuum(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def capture_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_runs: int = 1
+) -> DataFrame:
+    """Collect from a working copy of the captures, then thin it out; report each run's captures before and after."""
+    folder = output_dir or new_location(spark, "retention")
+    given = with_own_store(spark, data_dir, f"{folder}/store", inherit_reviews=True)
+    table = CaptureTable(spark, f"{folder}/captures")
+    if not table.exists():
+        table.add(given.captures)
+
+    def sizes(when: str) -> DataFrame:
+        totals = F.count("*").alias(f"attempts_{when}"), F.sum(body_chars()).alias(f"chars_{when}")
+        return table.read().groupBy("run_id").agg(*totals)
+
+    before = materialize(sizes("before"), "capture-sizes")
+    ingest(given.using(captures=table))
+    states = thin_captures(table, given.runs, given.store, keep_runs)
+    report = states.join(before, "run_id").join(sizes("after"), "run_id", "left").fillna(0)
+    return report.select("run_id", "state", "attempts_before", "attempts_after", "chars_before", "chars_after")
+
+
 def compact(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite reviews into few files by ``source`` and ``review_month``, check the count, and return the table.
 

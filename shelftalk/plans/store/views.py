@@ -30,8 +30,7 @@ def review_count(spark: SparkSession, data_dir: str) -> DataFrame:
     Reviews imported from spreadsheets count for their site and for no feed.
     """
     data = Dataset(spark, data_dir)
-    runs = data.store.written_rows().groupBy("run_id", "attempt", "source").count()
-    stored = runs.join(data.store.marks(), ["run_id", "attempt"])
+    stored = data.store.run_sizes().withColumnRenamed("stored_rows", "count")
     feed_totals = stored.groupBy("feed_id").agg(F.sum("count").alias("feed_reviews"))
     site_totals = F.broadcast(stored.groupBy("source").agg(F.sum("count").alias("site_reviews")))  # one row per site
     counted = data.feeds.join(feed_totals, "feed_id", "left").join(site_totals, "source", "left").fillna(0)
@@ -39,7 +38,10 @@ def review_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored review's lasting row number in its feed, and how many rows the feed's earlier runs hold."""
+    """Each stored review's lasting row number in its feed, and how many rows the feed's earlier runs hold.
+
+    Reviews imported from spreadsheets belong to no feed and get no number here; ``site_row_numbers`` counts them.
+    """
     store = ReviewStore(spark, data_dir)
     rows_before = F.zeroifnull(F.sum("stored_rows").over(earlier_runs())).alias("rows_before")
     runs = store.run_sizes().dropna(subset="feed_id").select("run_id", "feed_id", rows_before)

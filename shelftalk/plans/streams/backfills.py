@@ -4,19 +4,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftalk.collection.responses import body_chars
+from shelftalk.collection.runs import pending_runs
+from shelftalk.sources.captures import CaptureTable, captures_of
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.ratings import rating_inputs
 from shelftalk.streaming.fetches import ErrorRates, OutageDetector, ResponseTracker
 from shelftalk.streaming.job import REPLAY_BATCHES
+from shelftalk.streaming.responses import SettlingResponseTracker, with_closings
 from shelftalk.streaming.reviews import LowStarAlerts, RatingCatchUp, RunCollector
-from shelftalk.workspace import new_location
+from shelftalk.workspace import Workspace, new_location
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Collect all sites as their runs are announced, and return every row that was appended."""
+    """Collect all sites as their runs are announced, and return every row that was appended.
+
+    Plain captures of the pending runs are indexed once beforehand, so that no batch has to scan them all.
+    """
     data = with_own_store(spark, data_dir, store_dir, inherit_reviews=False)
     in_feed_order = F.ntile(REPLAY_BATCHES).over(Window.partitionBy("feed_id").orderBy("run_id"))
-    return RunCollector(data).replay(data.runs, in_feed_order)
+    with Workspace(spark) as workspace:
+        if not data.capture_table():
+            indexed = CaptureTable(spark, workspace.path("captures"))
+            indexed.add(captures_of(data.captures, pending_runs(data.runs, data.store.checkpoints())))
+            data = data.using(captures=indexed)
+        return RunCollector(data).replay(data.runs, in_feed_order)
 
 
 def stream_first_success(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,6 +37,13 @@ def stream_first_success(spark: SparkSession, data_dir: str, output_dir: str | N
     return job.replay(data.captures.withColumn("body_chars", body_chars()).drop("body"))
 
 
+def stream_settled_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The response of every run and URL, from a stream that keeps no state for runs that have been announced."""
+    data = Dataset(spark, data_dir)
+    job = SettlingResponseTracker(spark, output_dir or new_location(spark, "responses"))
+    return job.replay(with_closings(data.captures.withColumn("body_chars", body_chars()).drop("body"), data.runs))
+
+
 def stream_fetch_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each site's error and blocking rate per hour, in windows that start every 15 minutes."""
     data = Dataset(spark, data_dir)

@@ -39,6 +39,7 @@ CAPTURES = (
     "capture_id bigint, source string, run_id bigint, kind string, url string, "
     "http_status int, fetched_at timestamp, body string"
 )
+CAPTURE_COLUMNS = [field.split()[0] for field in CAPTURES.split(", ")]
 LINEAGE_FIELDS = "run_id bigint, listing_page int, product_pos int, variant_pos int, page_no int, pos int"
 REVIEWS = ", ".join([LINEAGE_FIELDS, *(f"{name} string" for name in ("source", *RECORD))])
 REJECTS = "run_id bigint, url string, pos int, source string, reason string, fails_run boolean"

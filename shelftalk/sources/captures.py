@@ -1,29 +1,186 @@
-"""How a capture table is laid out, so that the captures of a few runs can be read without the rest."""
+"""The capture table: every fetch attempt once, in files that an index finds by run.
 
-from pyspark.sql import Column, DataFrame
+::
+
+    <root>/_commits/            the changes that count, in order
+    <root>/data/<change>/       captures, sorted by run and attempt
+    <root>/index/<change>/      one row for each run in each of those files
+    <root>/retired/<change>/    the files that a removal took out of the table
+
+Captures are nearly all of the data, and a job wants those of a few runs. Run ids rise only within a feed, so neither
+their ranges nor their hashes keep a batch of runs together. The index does not need them to: it names the very files,
+and since a run's pages arrive at about the same time, these are few. No folder of data is ever listed.
+"""
+
+from collections.abc import Iterable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelftalk import files, schemas
 from shelftalk.operators.joins import lookup
+from shelftalk.operators.partitions import union_all
+from shelftalk.schemas import CAPTURE_COLUMNS
+from shelftalk.sources.commit_log import CommitLog
+from shelftalk.workspace import Workspace
 
-RUN_BUCKET = "run_bucket"
-_RUN_BUCKETS = 64
+ROWS_PER_FILE = 50_000
+CAPTURE_KEY = ["run_id", "capture_id"]
+_INDEX = "run_id bigint, file string, captures bigint, first_id bigint, last_id bigint"
+_ADDITION, _REMOVAL, _SUMMARY = "addition", "removal", "summary"
 _MOST_BROADCAST_RUNS = 2_000_000
 
 
-def run_bucket() -> Column:
-    """The folder of a run's captures. Run ids rise only within a feed, so ranges of them would not do."""
-    return F.pmod(F.xxhash64(F.col("run_id").cast("long")), F.lit(_RUN_BUCKETS)).cast("int")
-
-
 def captures_of(captures: DataFrame, runs: DataFrame) -> DataFrame:
-    """Exactly the captures of these runs, which are read now.
-
-    Their span of ids reaches the scan, and so do their buckets if the table is laid out by ``run_bucket``.
-    """
+    """Exactly the captures of these runs, which are read now. Their span of ids reaches the scan."""
     ids = runs.select("run_id")
-    summary = F.count("*"), F.min("run_id"), F.max("run_id"), F.collect_set(run_bucket())
-    count, lowest, highest, buckets = ids.agg(*summary).first()
+    count, lowest, highest = ids.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
     pruned = captures.where(F.col("run_id").between(lowest, highest))
-    if RUN_BUCKET in captures.columns:
-        pruned = pruned.where(F.col(RUN_BUCKET).isin(buckets))
     return lookup(pruned, F.broadcast(ids) if count <= _MOST_BROADCAST_RUNS else ids, ["run_id"], "left_semi")
+
+
+def number_copies(rows: DataFrame, workspace: Workspace) -> DataFrame:
+    """The rows as a written table, in which a ``copy_id`` tells even equal ones apart."""
+    return workspace.keep(rows.withColumn("copy_id", F.monotonically_increasing_id()), "arrived")
+
+
+class CaptureTable:
+    """Captures under one root. A missing table reads as an empty one.
+
+    Captures may be added while others are removed; of two additions or two removals at a time, the later is refused.
+    After every ``summary_every`` changes the index is written as one table, so reading it does not slow down.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE, summary_every: int = 32):
+        self.spark = spark
+        self.root = root
+        self._rows_per_file, self._summary_every = rows_per_file, summary_every
+        self._log = CommitLog(spark, root)
+
+    def exists(self) -> bool:
+        """Whether anything has been committed here."""
+        return self._log.exists()
+
+    def require_writable(self) -> None:
+        """Refuse a root that holds a plain Parquet table, whose rows an index would hide."""
+        if files.is_file(self.spark, self.root) or files.exists(self.spark, f"{self.root}/{{*.parquet,*=*}}"):
+            raise ValueError(f"{self.root} is a plain table; add its rows to a capture table in another folder")
+
+    def index(self) -> DataFrame:
+        """For each ``run_id`` and ``file``: its number of ``captures``, and their ``first_id`` and ``last_id``."""
+        return self._index(self._log.entries())
+
+    def read(self) -> DataFrame:
+        """All captures."""
+        return self._open(self.index())
+
+    def files_holding(self, runs: DataFrame) -> DataFrame:
+        """The rows of just those files that hold a capture of these runs; :func:`captures_of` drops the rest."""
+        return self._open(lookup(self.index(), runs, ["run_id"], "left_semi"))
+
+    def notes(self) -> list[dict]:
+        """What each addition was committed with, in order."""
+        return [commit["note"] for commit in self._log.entries() if commit.get("note")]
+
+    def retired_files(self) -> DataFrame:
+        """The ``path`` of every file that has left the table. It may be deleted once no older reader is running."""
+        retired = self._layers("retired", "file string", self._log.entries(), _REMOVAL)
+        return retired.select(F.concat(F.lit(f"{self.root}/data/"), "file").alias("path"))
+
+    def add(self, captures: DataFrame, note: dict | None = None) -> None:
+        """Add the captures that the table lacks, each once. The ``note`` is committed with them, or not at all.
+
+        Repeats are looked for only among the ids in files of the same runs, and bodies are shuffled once. The rows
+        are written aside first, unless they come from :func:`number_copies`.
+        """
+        self.require_writable()
+        commits = self._log.entries()
+        with Workspace(self.spark) as workspace:
+            arrived = captures if "copy_id" in captures.columns else number_copies(captures, workspace)
+            chosen = arrived.groupBy(*CAPTURE_KEY).agg(F.min("copy_id").alias("copy_id"))
+            if commits:
+                chosen = chosen.join(self._possible_repeats(arrived, self._index(commits)), CAPTURE_KEY, "left_anti")
+            # A chosen copy meets its ticket in the sort that lays out the files, which saves joining the bodies.
+            place = [*CAPTURE_KEY, "copy_id"]
+            tickets = workspace.keep(chosen, "tickets").withColumn("is_ticket", F.lit(True))
+            merged = union_all([arrived.select(*CAPTURE_COLUMNS, "copy_id"), tickets]).repartitionByRange(*place)
+            has_ticket = F.max("is_ticket").over(Window.partitionBy(*place))
+            change = self._write(merged.withColumn("admitted", has_ticket & F.isnull("is_ticket")).where("admitted"))
+        self._commit({"kind": _ADDITION, "change": change, "note": note}, len(commits))
+
+    def remove(self, runs: DataFrame, captures: DataFrame) -> None:
+        """Take out these whole ``runs``, and the single ``captures`` with these run and capture ids, all at once.
+
+        A file that loses everything is not even opened. What the other affected files keep is written anew.
+        """
+        commits = self._log.entries()
+        index, single_runs = self._index(commits), _id_spans(captures)
+        with Workspace(self.spark) as workspace:
+            losing = union_all([lookup(index, runs, ["run_id"], "left_semi"), _overlapping(index, single_runs)])
+            retired = workspace.keep(losing.select("file").distinct(), "retired")
+            if retired.isEmpty():
+                return
+            survivors = lookup(index.join(retired, "file", "left_semi"), runs, ["run_id"], "left_anti")
+            kept = lookup(self._open(survivors), runs, ["run_id"], "left_anti").join(captures, CAPTURE_KEY, "left_anti")
+            change = self._write(kept.orderBy(*CAPTURE_KEY))
+            retired.write.parquet(f"{self.root}/retired/{change}")
+        self._commit({"kind": _REMOVAL, "change": change}, len(commits))
+
+    def _possible_repeats(self, arrived: DataFrame, index: DataFrame) -> DataFrame:
+        return self._open(_overlapping(index, _id_spans(arrived))).select(*CAPTURE_KEY)
+
+    def _open(self, index: DataFrame) -> DataFrame:
+        """Only file names reach the driver, which needs them to plan any scan."""
+        names = index.select("file").distinct().toArrow()["file"].to_pylist()
+        return self._scan(f"{self.root}/data/{name}" for name in sorted(names))
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schemas.CAPTURES).parquet(*paths)
+
+    def _write(self, ordered: DataFrame) -> str:
+        """Write captures and their index aside, and return the name of that change."""
+        change = uuid4().hex
+        folder = f"{self.root}/data/{change}"
+        ordered.select(*CAPTURE_COLUMNS).write.option("maxRecordsPerFile", self._rows_per_file).parquet(folder)
+        written = self._scan([folder]).withColumn("file", F.concat(F.lit(f"{change}/"), "_metadata.file_name"))
+        _id_spans(written, "file").write.parquet(f"{self.root}/index/{change}")
+        return change
+
+    def _commit(self, entry: dict, seen: int) -> None:
+        self._log.append(entry, seen, lambda others: any(other["kind"] == entry["kind"] for other in others))
+        commits = self._log.entries()
+        if len(_since_summary(commits)) > self._summary_every:
+            change = uuid4().hex
+            self._index(commits).hint("rebalance").write.parquet(f"{self.root}/index/{change}")
+            summary = {"kind": _SUMMARY, "change": change, "covers": len(commits)}
+            self._log.append(summary, len(commits), lambda _others: False)
+
+    def _index(self, commits: list[dict]) -> DataFrame:
+        recent = _since_summary(commits)
+        listed = self._layers("index", _INDEX, recent, _SUMMARY, _ADDITION, _REMOVAL)
+        if all(commit["kind"] != _REMOVAL for commit in recent):
+            return listed
+        return listed.join(self._layers("retired", "file string", recent, _REMOVAL), "file", "left_anti")
+
+    def _layers(self, table: str, schema: str, commits: list[dict], *kinds: str) -> DataFrame:
+        folders = (f"{self.root}/{table}/{commit['change']}" for commit in commits if commit["kind"] in kinds)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+def _since_summary(commits: list[dict]) -> list[dict]:
+    """The last summary of the index, if there is one, and the changes that it does not cover."""
+    last = [commit for commit in commits if commit["kind"] == _SUMMARY][-1:]
+    uncovered = commits[last[0]["covers"] :] if last else commits
+    return last + [commit for commit in uncovered if commit["kind"] != _SUMMARY]
+
+
+def _id_spans(captures: DataFrame, *keys: str) -> DataFrame:
+    ends = F.min("capture_id").alias("first_id"), F.max("capture_id").alias("last_id")
+    return captures.groupBy("run_id", *keys).agg(F.count("*").alias("captures"), *ends)
+
+
+def _overlapping(index: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows of the index whose ids reach into their run's span."""
+    wanted = spans.select("run_id", F.col("first_id").alias("low"), F.col("last_id").alias("high"))
+    return lookup(index, wanted, ["run_id"]).where("first_id <= high AND last_id >= low")

@@ -6,8 +6,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftalk import files, schemas
-from shelftalk.sources.captures import RUN_BUCKET
+from shelftalk import schemas
+from shelftalk.sources.captures import CaptureTable
 from shelftalk.sources.store import ReviewStore
 from shelftalk.workspace import new_location
 
@@ -25,15 +25,16 @@ _SCHEMAS = {
 class Dataset:
     """A folder of Parquet tables named ``<table>.parquet``, each read with its declared schema.
 
-    The review store lies in the same folder unless ``store_dir`` names another.
+    The review store lies in the same folder unless ``store_dir`` names another. The captures may be a plain table or a
+    :class:`CaptureTable`, of which a job opens only the files of its runs.
     """
 
     spark: SparkSession
     data_dir: str
     store_dir: str | None = None
-    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    substitutes: Mapping[str, DataFrame | CaptureTable] = field(default_factory=dict)
 
-    def using(self, **tables: DataFrame) -> Self:
+    def using(self, **tables: DataFrame | CaptureTable) -> Self:
         """The same dataset with some tables taken from elsewhere, such as a catalog or a micro-batch."""
         if unknown := tables.keys() - _SCHEMAS.keys():
             raise ValueError(f"only {', '.join(_SCHEMAS)} can be substituted; got {sorted(unknown)}")
@@ -65,8 +66,20 @@ class Dataset:
 
     @property
     def captures(self) -> DataFrame:
-        """Every fetch attempt, with its status and body, and its ``run_bucket`` if the table is laid out by that."""
-        return self._table("captures")
+        """Every fetch attempt, with its status and body."""
+        indexed = self.capture_table()
+        return indexed.read() if indexed else self._table("captures")
+
+    def captures_holding(self, runs: DataFrame) -> DataFrame:
+        """The captures of these runs, among as few others as the table's layout allows."""
+        indexed = self.capture_table()
+        return indexed.files_holding(runs) if indexed else self._table("captures")
+
+    def capture_table(self) -> CaptureTable | None:
+        """The captures, if they are an indexed table."""
+        if "captures" in self.substitutes:
+            return table if isinstance(table := self.substitutes["captures"], CaptureTable) else None
+        return table if (table := CaptureTable(self.spark, self.path("captures"))).exists() else None
 
     @property
     def sheet_rows(self) -> DataFrame:
@@ -81,8 +94,7 @@ class Dataset:
     def _table(self, name: str) -> DataFrame:
         if name in self.substitutes:
             return self.substitutes[name]
-        layout = f", {RUN_BUCKET} int" if files.exists(self.spark, f"{self.path(name)}/{RUN_BUCKET}=*") else ""
-        return self.spark.read.schema(_SCHEMAS[name] + layout).parquet(self.path(name))
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
 
 
 def with_own_store(spark: SparkSession, data_dir: str, store_dir: str | None, *, inherit_reviews: bool) -> Dataset:

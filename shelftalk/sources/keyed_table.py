@@ -9,8 +9,10 @@ upsert that was interrupted or is repeated does no harm::
     <root>/<version>-changes/bucket_of_<n>=<b>/    the rows of one upsert
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,21 +20,43 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelftalk import files
+from shelftalk.operators.groups import first_per_key
 from shelftalk.operators.joins import lookup
 
 _WHOLE, _SNAPSHOT, _CHANGES = "whole", "snapshot", "changes"
+_HASH, _HASH_BITS = "bucket_hash", 40
+_MOST_BUCKETS = 1 << 14
+_ROWS_PER_PAGE = 1024
+# Beyond so many keys, a filter that names each would cost more than it saves, and their buckets are read whole.
+_MOST_NAMED_KEYS = 1024
 
 
 def _holds_changes(layer: str) -> bool:
     return layer.rpartition("/")[0].endswith(_CHANGES)
 
 
+def _bucket(key_hash: Column, buckets: int) -> Column:
+    """Buckets are ranges of hashes, so a file's statistics rule out the keys of all other buckets."""
+    return F.shiftright(key_hash * buckets, _HASH_BITS)
+
+
+def _is_among(hashes: list[int]) -> str:
+    """A condition that Parquet can test on every page. Of one long list it would use only the lowest and highest."""
+    if len(hashes) <= 8:
+        return f"{_HASH} IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})"
+    return f"({_is_among(hashes[::2])} OR {_is_among(hashes[1::2])})"
+
+
 class KeyedTable:
     """A table with one writer, in which an upsert replaces all rows of the non-null keys that it holds.
 
-    ``bucket_keys``, by default all keys, spread the rows over ``buckets`` that can be read apart. A bucket gets a
-    new snapshot after ``max_changes`` upserts have touched it, which bounds the work of reading. What this object
-    wrote is removed once two later snapshots cover it; what earlier writers left is never touched.
+    With ``lowest``, a key keeps the one row that is lowest in that column instead, whenever it was written.
+
+    ``bucket_keys``, by default all keys, spread the rows over ``buckets`` that can be read apart. If that is None,
+    their number grows with the table, to keep each under ``bucket_bytes``. Files are sorted by the keys' hash, so a
+    reader also skips most pages of a bucket. A bucket gets a new snapshot after ``max_changes`` upserts have touched
+    it, which bounds the work of reading. What this object wrote is removed once two later snapshots cover it; what
+    earlier writers left is never touched.
     """
 
     def __init__(
@@ -43,40 +67,51 @@ class KeyedTable:
         keys: Sequence[str],
         max_changes: int = 16,
         *,
-        buckets: int = 1,
+        buckets: int | None = 1,
         bucket_keys: Sequence[str] | None = None,
+        bucket_bytes: int = 16 << 20,
+        lowest: str | None = None,
     ):
         self._spark = spark
         self._root = root
-        self._schema = schema
-        self._keys = list(keys)
+        self._schema = f"{schema if isinstance(schema, str) else schema.toNullable().toDDL()}, {_HASH} bigint"
+        self._keys, self._lowest = list(keys), lowest
         self._max_changes = max_changes
-        self._buckets, self._bucket_keys = buckets, list(bucket_keys or keys)
-        self._bucket_column = f"bucket_of_{buckets}"
+        self._buckets, self._bucket_keys, self._bucket_bytes = buckets, list(bucket_keys or keys), bucket_bytes
         self._own_layers: dict[str, set[str]] = {}
 
     def read(self) -> DataFrame:
         """The rows as they are now, readable until two more snapshots are written. Empty before the first write."""
-        return self._merge(generations[-1] for generations in self._history().values())
+        return self._merge(self._current()[1].values())
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows whose bucket keys are in ``wanted``. No file of any other bucket is opened."""
-        touched = {row[0] for row in wanted.select(self._bucket()).distinct().collect()}
-        rows = self._merge(generations[-1] for bucket, generations in self._history().items() if bucket in touched)
+        buckets, current = self._current()
+        hashes = [row[0] for row in wanted.select(self._hash()).distinct().take(_MOST_NAMED_KEYS + 1)]
+        if len(hashes) <= _MOST_NAMED_KEYS:
+            touched = {value * buckets >> _HASH_BITS for value in hashes}
+            condition = F.expr(f"{_HASH} IN ({', '.join(map(str, [*hashes, 0]))}) AND {_is_among(hashes)}")
+        else:
+            touched = {row[0] for row in wanted.select(_bucket(self._hash(), buckets)).distinct().collect()}
+            condition = None
+        rows = self._merge((layers for bucket, layers in current.items() if bucket in touched), condition)
         return lookup(rows, wanted.select(self._bucket_keys).distinct(), self._bucket_keys, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        written = self._write(rows, _WHOLE)
+        written = self._write(rows, _WHOLE, self._current()[0])
         self._retire()
         return written
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add ``rows`` in place of any with the same keys, and return them as written."""
-        written = self._write(rows, _CHANGES)
-        current = [generations[-1] for generations in self._history().values()]
-        if worn := [layers for layers in current if sum(map(_holds_changes, layers)) >= self._max_changes]:
-            self._write(self._merge(worn), _SNAPSHOT)
+        written = self._write(rows, _CHANGES, self._current()[0])
+        buckets, current = self._current()
+        if (wanted := self._fitting_buckets(buckets, current)) > buckets:
+            self._write(self._merge(current.values()), _WHOLE, wanted)
+            self._retire()
+        elif worn := [layers for layers in current.values() if sum(map(_holds_changes, layers)) >= self._max_changes]:
+            self._write(self._merge(worn), _SNAPSHOT, buckets)
             self._retire()
         return written
 
@@ -84,65 +119,83 @@ class KeyedTable:
         """A sink that upserts the rows of a streaming aggregate which each batch has changed."""
         return aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: self.upsert(changed))
 
-    def _bucket(self) -> Column:
-        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self._bucket_keys))
-        return F.pmod(key_hash, F.lit(self._buckets))
-
-    def _history(self) -> dict[int, list[list[str]]]:
-        """Each bucket's complete folders in generations, oldest first: a snapshot, and the changes that follow it."""
+    def _hash(self) -> Column:
+        whole = F.xxhash64(*(F.col(key).cast("string") for key in self._bucket_keys))
+        return F.shiftrightunsigned(whole, 64 - _HASH_BITS)
+
+    def _fitting_buckets(self, buckets: int, current: dict[int, list[str]]) -> int:
+        """Once buckets are full, enough to leave them half empty. The median of three ignores that of a hot key."""
+        if self._buckets or not current:
+            return buckets
+        sizes = [sum(files.size(self._spark, layer) for layer in layers) for layers in list(current.values())[:3]]
+        excess = median_low(sizes) * len(current) / buckets / self._bucket_bytes
+        return min(buckets << math.ceil(math.log2(2 * excess)), _MOST_BUCKETS) if excess > 1 else buckets
+
+    def _current(self) -> tuple[int, dict[int, list[str]]]:
+        """The number of buckets, and the folders that make up each bucket that has any."""
+        buckets, history = self._history()
+        return buckets, {bucket: generations[-1] for bucket, generations in history.items() if generations[-1]}
+
+    def _history(self) -> tuple[int, dict[int, list[list[str]]]]:
+        """The number of buckets, and each one's complete folders in generations: a snapshot and the later changes."""
         layers = defaultdict(list)
         for layer in files.glob(self._spark, f"{self._root}/[0-9]*/bucket_of_*"):
             layers[layer.rpartition("/")[0]].append(layer)
-        history = defaultdict(lambda: [[]])
+        buckets, history = self._buckets or 1, defaultdict(lambda: [[]])
         for mark in files.glob(self._spark, f"{self._root}/[0-9]*/_SUCCESS"):
             folder = mark.removesuffix("/_SUCCESS")
             if folder.endswith(_WHOLE):
                 for generations in history.values():
                     generations.append([])
             for layer in layers[folder]:
-                layout, _, bucket = layer.rpartition("=")
-                if not layout.endswith(f"/{self._bucket_column}"):
+                buckets, bucket = map(int, layer.rpartition("bucket_of_")[2].split("="))
+                if self._buckets not in (None, buckets):
                     raise ValueError(f"{self._root} was not written with {self._buckets} buckets")
                 if folder.endswith(_SNAPSHOT):
-                    history[int(bucket)].append([])
-                history[int(bucket)][-1].append(layer)
-        return history
+                    history[bucket].append([])
+                history[bucket][-1].append(layer)
+        return buckets, history
 
-    def _merge(self, generations: Iterable[list[str]]) -> DataFrame:
+    def _merge(self, generations: Iterable[list[str]], condition: Column | None = None) -> DataFrame:
         layers = [layer for generation in generations for layer in generation]
         changes = list(filter(_holds_changes, layers))
         snapshots = [layer for layer in layers if not _holds_changes(layer)]
         if not changes:
-            return self._scan(snapshots)
+            return self._scan(snapshots, condition)
+        if self._lowest:
+            return first_per_key(self._scan(layers, condition), self._keys, [self._lowest])
         if not snapshots:
-            return self._latest(changes)
-        untouched = self._scan(snapshots).join(self._scan(changes), self._keys, "left_anti")
-        return self._latest(changes).unionByName(untouched)
+            return self._latest(changes, condition)
+        untouched = self._scan(snapshots, condition).join(self._scan(changes, condition), self._keys, "left_anti")
+        return self._latest(changes, condition).unionByName(untouched)
 
-    def _latest(self, changes: list[str]) -> DataFrame:
+    def _latest(self, changes: list[str], condition: Column | None) -> DataFrame:
+        rows = self._scan(changes, condition)
         if len({layer.rpartition("/")[0] for layer in changes}) == 1:
-            return self._scan(changes)
+            return rows
         version = F.regexp_extract("_metadata.file_path", rf"([0-9]+)-{_CHANGES}/[^/]+/[^/]+\z", 1).cast("long")
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("table_version")))
-        ranked = self._scan(changes).withColumn("table_version", version).withColumn("version_age", age)
+        ranked = rows.withColumn("table_version", version).withColumn("version_age", age)
         return ranked.where(F.col("version_age") == 1).drop("table_version", "version_age")
 
-    def _scan(self, layers: Iterable[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*layers)
+    def _scan(self, layers: Iterable[str], condition: Column | None = None) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*layers)
+        return (rows if condition is None else rows.where(condition)).drop(_HASH)
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, buckets: int) -> DataFrame:
         names = [path.rpartition("/")[2] for path in files.glob(self._spark, f"{self._root}/[0-9]*-*")]
         version = 1 + max((int(name.partition("-")[0]) for name in names), default=0)
-        folder = f"{self._root}/{version:010d}-{kind}"
-        rows = rows.withColumn(self._bucket_column, self._bucket())
-        gathered = rows.hint("rebalance", self._bucket_column) if self._buckets > 1 else rows
+        folder, bucket = f"{self._root}/{version:010d}-{kind}", f"bucket_of_{buckets}"
+        rows = rows.withColumn(_HASH, self._hash()).withColumn(bucket, _bucket(F.col(_HASH), buckets))
+        gathered = (rows.hint("rebalance", bucket) if buckets > 1 else rows).sortWithinPartitions(bucket, _HASH)
         writer = gathered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(self._bucket_column).parquet(folder)
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).partitionBy(bucket).parquet(folder)
         self._own_layers[folder] = set(files.glob(self._spark, f"{folder}/bucket_of_*"))
         return self._scan(self._own_layers[folder])
 
     def _retire(self) -> None:
-        recent = {layer for history in self._history().values() for generation in history[-2:] for layer in generation}
+        histories = self._history()[1].values()
+        recent = {layer for history in histories for generation in history[-2:] for layer in generation}
         for folder, layers in list(self._own_layers.items()):
             for layer in layers - recent:
                 files.remove(self._spark, layer)

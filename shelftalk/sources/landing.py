@@ -1,9 +1,9 @@
-"""Load the JSON-lines files that crawlers upload into a capture table.
+"""Read the JSON-lines files that crawlers upload, and account for every line of a finished delivery.
 
-One pass sorts every line into a folder by its outcome, and within it by site, page kind and run bucket::
+For uploads that keep coming, see :mod:`shelftalk.streaming.landing`. Here, one pass sorts every line into a folder by
+its outcome, and within it by site and page kind::
 
-    <folder>/outcome=loaded/source=<site>/kind=<kind>/run_bucket=<n>/
-                                                         the capture table
+    <folder>/outcome=loaded/source=<site>/kind=<kind>/   the captures
     <folder>/outcome=unfinished/...                      held back until their run is announced
     <folder>/outcome=repeat/...                          a tally of the extra copies of each capture
     <folder>/outcome=malformed/...                       no JSON object; quarantined with their raw text
@@ -19,30 +19,33 @@ from pyspark.sql import functions as F
 from shelftalk import schemas
 from shelftalk.functions.payloads import json_object
 from shelftalk.operators.joins import lookup
-from shelftalk.sources.captures import RUN_BUCKET, run_bucket
+from shelftalk.schemas import CAPTURE_COLUMNS
 
 MALFORMED, REPEAT, UNFINISHED, LOADED = "malformed", "repeat", "unfinished", "loaded"
 INCOMPLETE, UNKNOWN = "incomplete", "unknown"
 _REQUIRED = ["capture_id", "source", "run_id", "kind", "url", "fetched_at"]
-_CAPTURE = ["capture_id", "source", "run_id", "kind", "url", "http_status", "fetched_at", "body"]
-_TALLY = "raw_line string, line_count bigint, body_chars bigint, outcome string"
-_WRITTEN = f"{schemas.CAPTURES}, {_TALLY}, {RUN_BUCKET} int"
+_WRITTEN = f"{schemas.CAPTURES}, raw_line string, line_count bigint, body_chars bigint, outcome string"
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per capture or unusable text, with its number of ``copies``."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The capture in each line of the column ``value``; or else nulls, with the line's ``flaw`` and ``raw_line``."""
     capture = F.col("capture")
     is_capture = reduce(and_, (capture[name].isNotNull() for name in _REQUIRED))
     return (
         lines.select("value", json_object(F.col("value"), schemas.CAPTURES).alias("capture"))
         .withColumn("flaw", F.when(capture.isNull(), MALFORMED).when(~is_capture, INCOMPLETE))
         .withColumns({"capture": F.when(is_capture, capture), "raw_line": F.when(~is_capture, F.col("value"))})
-        .groupBy(capture["capture_id"], "raw_line", "flaw")
-        .agg(F.any_value(capture).alias("capture"), F.count("*").alias("copies"))
-        .select("capture.*", "raw_line", "flaw", "copies")
+        .select("capture.*", "raw_line", "flaw")
     )
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per capture or unusable text, with its number of ``copies``."""
+    equal = parse_lines(lines).groupBy("capture_id", "raw_line", "flaw")
+    counted = equal.agg(F.any_value(F.struct(*CAPTURE_COLUMNS)).alias("capture"), F.count("*").alias("copies"))
+    return counted.select("capture.*", "raw_line", "flaw", "copies")
+
+
 def sort_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Give every line of the column ``value`` an outcome. A row stands for ``line_count`` equal lines."""
     finished = runs.select("run_id", F.lit(True).alias("finished"))
@@ -52,18 +55,17 @@ def sort_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:
     outcomes = F.stack(F.lit(2), first_copy, copies - repeats, F.lit(REPEAT), repeats).alias("outcome", "line_count")
     return (
         lookup(_distinct_lines(lines), finished, ["run_id"], "left")
-        .select(*_CAPTURE, "raw_line", outcomes)
+        .select(*CAPTURE_COLUMNS, "raw_line", outcomes)
         .where(F.col("line_count") > 0)
         .withColumn("body_chars", F.zeroifnull(F.length("body")) * F.col("line_count"))
         .withColumn("body", F.when(F.col("outcome") != REPEAT, F.col("body")))
-        .withColumn(RUN_BUCKET, F.when(F.col("outcome").isin(LOADED, UNFINISHED), run_bucket()))
         .fillna(UNKNOWN, ["source", "kind"])
     )
 
 
 def load_captures(spark: SparkSession, landing: str, runs: DataFrame, folder: str) -> DataFrame:
     """Load the files under ``landing`` into the new ``folder``, and count what it holds by outcome and page."""
-    layout = ["outcome", "source", "kind", RUN_BUCKET]
+    layout = ["outcome", "source", "kind"]
     sort_lines(spark.read.text(landing), runs).hint("rebalance", *layout).write.partitionBy(*layout).parquet(folder)
     return (
         read_outcomes(spark, folder)
@@ -84,4 +86,4 @@ def read_loaded(spark: SparkSession, folder: str, *, with_held_back: bool = Fals
     as their run is announced.
     """
     outcomes = [LOADED, UNFINISHED] if with_held_back else [LOADED]
-    return read_outcomes(spark, folder).where(F.col("outcome").isin(outcomes)).select(*_CAPTURE, RUN_BUCKET)
+    return read_outcomes(spark, folder).where(F.col("outcome").isin(outcomes)).select(*CAPTURE_COLUMNS)

@@ -9,7 +9,6 @@ from shelftalk.records import select_values, star_totals
 from shelftalk.schemas import LINEAGE, LINEAGE_FIELDS, PRODUCT
 from shelftalk.sources.keyed_table import KeyedTable
 
-PRODUCT_BUCKETS = 8
 _REVIEW = ["review_id", *PRODUCT]
 _COPY_KEY = [*_REVIEW, *LINEAGE]
 _COPIES = (
@@ -30,11 +29,11 @@ def rating_inputs(reviews: DataFrame, *carried: str) -> DataFrame:
 class RatingTables:
     """Each product's rating, and every copy of a review as a few numbers under its fingerprint and lineage.
 
-    The copies are bucketed by product, so a merge reads only the buckets of the products that it touches, and those
-    once. Choose many more ``buckets`` than a merge usually has products, and keep to that number.
+    The copies are bucketed and sorted by product, so a merge reads only the parts of the table that hold the products
+    which it touches. The number of ``buckets`` grows with the table unless it is given.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = PRODUCT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         layout = {"buckets": buckets, "bucket_keys": PRODUCT}
         self._copies = KeyedTable(spark, f"{folder}/copies", _COPIES, _COPY_KEY, **layout)
         self._ratings = KeyedTable(spark, f"{folder}/ratings", _RATINGS, PRODUCT, **layout)

@@ -99,8 +99,12 @@ def backfill_sheets(sheet_rows: DataFrame, store: ReviewStore) -> None:
             store.commit(attempt, spark.range(1).withColumns(mark))
 
 
+def is_imported() -> Column:
+    """Whether a stored review came from a spreadsheet."""
+    return F.col("run_id") < _FIRST_IMPORT_RUN // 2
+
+
 def sheet_origin() -> dict[str, Column]:
     """The ``sheet_id`` and ``row_no`` that the lineage of an imported review spells; null for collected ones."""
-    is_imported = F.col("run_id") < _FIRST_IMPORT_RUN // 2
     sheet_id = F.shiftleft(F.col("listing_page").cast("long"), 32) + (F.col("product_pos") + F.lit(2**31))
-    return {"sheet_id": F.when(is_imported, sheet_id), "row_no": F.when(is_imported, F.col("pos"))}
+    return {"sheet_id": F.when(is_imported(), sheet_id), "row_no": F.when(is_imported(), F.col("pos"))}

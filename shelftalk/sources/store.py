@@ -2,20 +2,22 @@
 
 ::
 
-    <root>/reviews.parquet/attempt=<n>/source=<site>/   review rows
-    <root>/checkpoints.parquet/attempt=<n>/             one mark per run that attempt <n> stored
-    <root>/rejects.parquet/attempt=<n>/                 pages, entries and reviews that were set aside
-    <root>/<table>.base                                 the root of an older store whose table this one continues
+    <root>/_commits/                              the attempts that count, in order
+    <root>/reviews/attempt=<n>/source=<site>/     review rows
+    <root>/checkpoints/attempt=<n>/               one mark per run that attempt <n> stored
+    <root>/ledger/attempt=<n>/part=sizes/         how many rows it stored for each run
+    <root>/ledger/attempt=<n>/part=hidden/        the runs whose rows it replaced, or wrote without marking them
+    <root>/rejects.parquet/attempt=<n>/           pages, entries and reviews that were set aside
 
-Every attempt to add reviews writes folders of its own, and a run's rows are those of the last attempt that marked
-it. A restart therefore replaces whatever a stopped attempt left, even with nothing, and no file is ever rewritten
-or removed. Use one writer per site at a time; one that was overtaken is refused its commit.
+Every attempt to change the store writes folders of its own, and then one entry in the commit log. Readers open only
+the folders of committed attempts and leave out what the ledger hides, so they never search for leftovers. No file is
+ever rewritten or removed. Writers may work at the same time; of two that touch one feed, the later is refused.
 
 A checkpoint with a ``revision`` marks nothing: it is a cutoff that was set by hand after the feed's last run.
 Plain ``reviews.parquet`` and ``checkpoints.parquet`` tables read as a store that cannot be appended to.
 """
 
-import time
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,40 +25,50 @@ from pyspark.sql import functions as F
 from shelftalk import files, schemas
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.partitions import union_all
-from shelftalk.workspace import materialize
+from shelftalk.sources.commit_log import CommitLog
 
 ROWS_PER_FILE = 2_000_000
 _MARK = ["run_id", "attempt"]
-_NO_ATTEMPT = -1
-_CHECKPOINTS = f"{schemas.CHECKPOINTS}, revision bigint"
+_REVIEWS, _CHECKPOINTS, _SIZES, _HIDDEN = "reviews", "checkpoints", "sizes", "hidden"
+_SCHEMAS = {
+    _REVIEWS: f"{schemas.REVIEWS}, attempt bigint",
+    _CHECKPOINTS: f"{schemas.CHECKPOINTS}, revision bigint, attempt bigint",
+    _SIZES: "run_id bigint, attempt bigint, source string, stored_rows bigint",
+    _HIDDEN: "run_id bigint, attempt bigint",
+}
+# An attempt's number is this many times the commits that it has seen, plus a random part. It needs no clock.
+_NUMBERS_PER_COMMIT = 10**9
 
 
 class ReviewStore:
-    """The reviews, checkpoints and quarantine under one root. A missing store reads as an empty one."""
+    """The reviews, checkpoints and quarantine under one root. A missing store reads as an empty one.
+
+    A DataFrame that the store returns goes on showing the commits that there were when it was asked for.
+    """
 
     def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.root = root
         self._rows_per_file = rows_per_file
+        self._log = CommitLog(spark, root)
 
     def is_started(self) -> bool:
         """Whether any attempt has been committed here, or the store continues another."""
-        own_marks = f"{self._path('checkpoints')}/attempt=*/*.parquet"
-        return files.exists(self.spark, own_marks) or files.exists(self.spark, self._pointer("checkpoints"))
-
-    def checkpoints(self) -> DataFrame:
-        """The marks of committed runs and the cutoffs set by hand, each with the ``attempt`` that wrote it."""
-        return self._read("checkpoints", _CHECKPOINTS)
-
-    def stream_checkpoints(self) -> DataFrame:
-        """The :meth:`checkpoints` of a started store as a stream. A run's rows are complete when its mark arrives."""
-        if not files.exists(self.spark, self._path("checkpoints")):
-            files.make_folder(self.spark, self._path("checkpoints"))
-        reader = self.spark.readStream.schema(_CHECKPOINTS).option("recursiveFileLookup", True)
-        attempt = F.regexp_extract("_metadata.file_path", r"/attempt=([0-9]+)/[^/]+\z", 1).try_cast("long")
-        # Only as a pattern may a stream's path name a plain table of a single file.
-        streams = (reader.parquet(f"{path[:-1]}[{path[-1]}]") for path in self._layers("checkpoints"))
-        return _numbered(union_all(stream.withColumn("attempt", attempt) for stream in streams))
+        return self._log.exists()
+
+    def attempts(self) -> list[int]:
+        """The committed attempts, in order. In a store that continues another, the first stands for all of that."""
+        return [commit["attempt"] for commit in self._log.entries()]
+
+    def stream_commits(self) -> DataFrame:
+        """Each committed ``attempt`` as a stream. Its rows and checkpoints are complete when it arrives."""
+        return self._log.stream("attempt bigint")
+
+    def checkpoints(self, *attempts: int) -> DataFrame:
+        """The marks of committed runs and the cutoffs set by hand, by ``attempt``: of all attempts, or of some."""
+        if not attempts:
+            return self._whole(_CHECKPOINTS)
+        return self._table(_CHECKPOINTS, [commit for commit in self._log.entries() if commit["attempt"] in attempts])
 
     def marks(self) -> DataFrame:
         """Each committed run with its ``feed_id``, and the ``attempt`` whose rows count."""
@@ -65,58 +77,61 @@ class ReviewStore:
 
     def written_rows(self) -> DataFrame:
         """Every review row on disk with its ``attempt``, leftovers of stopped attempts included."""
-        return self._read("reviews", schemas.REVIEWS)
+        own = self._scan(_REVIEWS, files.glob(self.spark, f"{self.root}/{_REVIEWS}"))
+        if not (commits := self._log.entries()):
+            return self._whole(_REVIEWS).unionByName(own)
+        return union_all([*(base.written_rows() for base in self._bases(_REVIEWS, commits)), own])
 
     def live_rows(self) -> DataFrame:
         """The written rows, less those that another attempt has replaced by committing their run."""
         marks = self.marks().select("run_id", F.col("attempt").alias("committed_by"))
-        return _unless_replaced(self.written_rows(), marks)
+        kept = F.col("attempt") == F.coalesce("committed_by", "attempt")
+        return lookup(self.written_rows(), marks, ["run_id"], "left").where(kept).drop("committed_by")
 
-    def reviews(self, attempt: int | None = None) -> DataFrame:
-        """The stored reviews, which are the rows of committed runs; or only those that one attempt added.
+    def reviews(self, *attempts: int) -> DataFrame:
+        """The stored reviews, which are the rows of committed runs; or only those that some attempts added.
 
-        Marks grow with history, and joining them would shuffle every review. Instead, the runs that have leftovers
-        are looked up first, from ids alone; they are only as many as were stopped or replayed since the last vacuum.
+        Nothing is read until the result is used. It is joined only with the hidden runs, which are as many as were
+        stopped or replayed since the last vacuum. Plain tables have no such record and are joined with all their marks.
         """
-        rows = self.written_rows()
-        if attempt is not None:
-            rows = rows.where(F.col("attempt") == attempt)
-        marks = self.checkpoints().where(F.isnull("revision")).select("run_id", F.col("attempt").alias("marked"))
-        committed_by = F.coalesce(F.max("marked"), F.lit(_NO_ATTEMPT))
-        has_leftovers = (F.min("attempt") != committed_by) | (F.max("attempt") != committed_by)
-        runs = union_all([rows.select(*_MARK), marks]).groupBy("run_id")
-        untidy = runs.agg(F.when(has_leftovers, committed_by).alias("committed_by")).dropna()
-        return _unless_replaced(rows, materialize(untidy, "untidy-runs")).select(*schemas.REVIEW_COLUMNS)
+        commits = self._log.entries()
+        if not commits and not attempts:
+            marks = _runs_marked(self.checkpoints())
+            return lookup(self._whole(_REVIEWS), marks, _MARK, "left_semi").select(*schemas.REVIEW_COLUMNS)
+        chosen = [commit for commit in commits if not attempts or commit["attempt"] in attempts]
+        rows, since = self._table(_REVIEWS, chosen), commits[chosen[0]["number"] - 1 :] if chosen else []
+        if any(_HIDDEN in commit["written"] + commit["inherited"] for commit in since):
+            rows = lookup(rows, self._table(_HIDDEN, since), _MARK, "left_anti")
+        return rows.select(*schemas.REVIEW_COLUMNS)
 
     def reviews_with_feed(self) -> DataFrame:
         """The stored reviews, with the ``feed_id`` and ``attempt`` of their runs. Imported reviews have no feed."""
-        return lookup(self.written_rows(), self.marks(), _MARK)
+        marks = self.marks()
+        return lookup(self._whole(_REVIEWS), marks, _MARK)
 
     def run_sizes(self) -> DataFrame:
-        """Each committed run with its ``feed_id``, ``attempt`` and number of ``stored_rows``."""
-        sizes = self.written_rows().groupBy(*_MARK).agg(F.count("*").alias("stored_rows"))
-        return self.marks().join(sizes, _MARK, "left").fillna(0, "stored_rows")
+        """Each committed run with its ``feed_id``, ``attempt``, and ``stored_rows`` for each ``source`` that it has."""
+        return self.marks().join(self._whole(_SIZES), _MARK, "left").fillna(0, "stored_rows")
 
     def rejects(self) -> DataFrame:
         """The quarantine, each problem with the ``attempt`` that first met it."""
-        return self._read("rejects", schemas.REJECTS)
+        reader = self.spark.read.schema(f"{schemas.REJECTS}, attempt bigint")
+        return reader.parquet(*files.glob(self.spark, f"{self.root}/rejects.parquet"))
 
     def begin(self) -> int:
-        """Number a new attempt to write."""
-        table = self._path("reviews")
-        if files.is_file(self.spark, table) or files.exists(self.spark, f"{table}/*.parquet"):
+        """Number a new attempt to write. Call this before reading what the attempt is based on."""
+        if files.exists(self.spark, table := f"{self.root}/reviews.parquet"):
             raise ValueError(f"{table} is a plain table; continue it in a new store before adding to it")
-        return time.time_ns() // 1000
+        return _new_attempt(_depth(self._log.entries()))
 
     def append(self, attempt: int, reviews: DataFrame) -> None:
         """Write an attempt's review rows. Readers do not see them until :meth:`commit`."""
         writer = reviews.select(*schemas.REVIEW_COLUMNS).write.option("maxRecordsPerFile", self._rows_per_file)
-        writer.partitionBy("source").parquet(self._path("reviews", attempt))
+        writer.partitionBy("source").parquet(self._folder(_REVIEWS, attempt))
 
     def commit(self, attempt: int, checkpoints: DataFrame) -> None:
-        """Mark an attempt's runs as stored, all at once. They must be later than their feeds' committed runs."""
-        marks = checkpoints.select("run_id", "feed_id", F.col("cutoff").cast("string"))
-        self._publish(attempt, marks, must_be_new=True)
+        """Mark an attempt's runs as stored, all at once, unless one of their feeds has changed since it began."""
+        self._publish(attempt, checkpoints.select("run_id", "feed_id", F.col("cutoff").cast("string")))
 
     def recommit(self, attempt: int, runs: DataFrame) -> None:
         """Let an attempt's rows replace those of these committed runs, all at once. No cutoff changes."""
@@ -130,80 +145,128 @@ class ReviewStore:
         if not wanted.groupBy("feed_id").agg(unclear.alias("unclear")).where("unclear").isEmpty():
             raise ValueError("give every feed exactly one calendar date")
         attempt = self.begin()
-        revised = wanted.join(self._last_runs(), "feed_id", "left").withColumnRenamed("last_run_id", "run_id")
-        columns = {"cutoff": F.col("cutoff").cast("string"), "revision": F.lit(attempt)}
-        self._publish(attempt, revised.withColumns(columns))
+        last_runs = self.checkpoints().groupBy("feed_id").agg(F.max("run_id").alias("run_id"))
+        columns = {"cutoff": F.col("cutoff").cast("string"), "revision": F.lit(attempt).cast("long")}
+        self._publish(attempt, wanted.join(last_runs, "feed_id", "left").withColumns(columns))
 
     def quarantine(self, attempt: int, rejects: DataFrame) -> None:
         """Record the problems that are not on record yet; a failing run meets the same ones on every retry."""
-        if files.exists(self.spark, self._path("rejects")):
+        if files.exists(self.spark, table := f"{self.root}/rejects.parquet"):
             rejects = rejects.join(self.rejects(), ["run_id", "url", "pos", "reason"], "left_anti")
-        rejects.write.parquet(self._path("rejects", attempt))
+        rejects.write.parquet(f"{table}/attempt={attempt}")
 
     def continue_from(self, base: "ReviewStore", *, with_reviews: bool = True) -> None:
-        """Start a new store on top of another, which is read where it lies and must not change any more."""
+        """Start a new store on top of another, which is read where it lies and must not change any more.
+
+        Plain tables get their ledger now, from one scan of their run ids.
+        """
         self._require_new()
-        base_root = files.absolute(self.spark, base.root)
-        if base_root != files.absolute(self.spark, self.root):
-            for table in ["reviews"] * with_reviews + ["checkpoints"]:
-                files.write_text(self.spark, self._pointer(table), base_root)
+        base_root, commits = files.absolute(self.spark, base.root), base._log.entries()
+        if base_root == files.absolute(self.spark, self.root):
+            return
+        attempt, inherited = _new_attempt(_depth(commits)), {_CHECKPOINTS}
+        if with_reviews:
+            inherited |= {_REVIEWS, *(table for commit in commits for table in commit["written"] + commit["inherited"])}
+        if with_reviews and not commits:
+            self._write_ledger(attempt, _ledger(base._whole(_REVIEWS), base.marks()))
+        origin = {"base": base_root, "base_depth": _depth(commits), "inherited": sorted(inherited)}
+        self._log.append(self._entry(attempt) | origin, seen=0)
 
     def load(self, checkpoints: DataFrame, reviews: DataFrame) -> None:
         """Start a new store as a copy of checkpoints and review rows that were kept elsewhere."""
         self._require_new()
-        attempt = self.begin()
+        # Cutoffs that are set from now on must sort after the copied ones.
+        revision = checkpoints.agg(F.max("revision")).first()[0] if "revision" in checkpoints.columns else None
+        depth = (revision or 0) // _NUMBERS_PER_COMMIT
+        attempt = self.begin() + depth * _NUMBERS_PER_COMMIT
         self.append(attempt, reviews)
-        self._publish(attempt, checkpoints.drop("attempt"))
+        self._write_marks(attempt, checkpoints.drop("attempt").distinct())
+        self._log.append(self._entry(attempt) | {"base_depth": depth}, seen=0)
 
     def _require_new(self) -> None:
         if self.is_started():
             raise ValueError(f"{self.root} already holds a store")
 
-    def _publish(self, attempt: int, checkpoints: DataFrame, *, must_be_new: bool = False) -> None:
-        """Add checkpoints by renaming a folder that readers ignore.
+    def _publish(self, attempt: int, checkpoints: DataFrame) -> None:
+        feeds = self._write_marks(attempt, checkpoints).select("feed_id")
 
-        Object stores rename file by file. A feed's marks share one file, so even there a commit that is cut
-        short takes all of a feed's runs or none.
-        """
-        staged = f"{self._path('checkpoints')}/_staged-{attempt}"
-        checkpoints.repartition("feed_id").write.parquet(staged)
-        if must_be_new and self.is_started() and self._is_overtaken(checkpoints):
-            raise RuntimeError(f"another writer committed some of these runs to {self.root} first; collect again")
-        files.rename(self.spark, staged, self._path("checkpoints", attempt))
+        def share_a_feed(others: list[dict]) -> bool:
+            return not self._table(_CHECKPOINTS, others).select("feed_id").intersect(feeds).isEmpty()
+
+        commits = self._log.entries()
+        missed = _depth(commits) - attempt // _NUMBERS_PER_COMMIT
+        self._log.append(self._entry(attempt), max(0, len(commits) - missed), share_a_feed)
+
+    def _write_marks(self, attempt: int, checkpoints: DataFrame) -> DataFrame:
+        """Write an attempt's checkpoints, and its ledger if it has rows. Returns the checkpoints as written."""
+        checkpoints.write.parquet(self._folder(_CHECKPOINTS, attempt))
+        entry = self._entry(attempt)
+        written = self._table(_CHECKPOINTS, [entry])
+        if _REVIEWS in entry["written"]:
+            marks = _runs_marked(written).distinct()
+            replaced = _runs_marked(self.checkpoints()).join(marks, "run_id", "left_semi")
+            ledger = _ledger(self._table(_REVIEWS, [entry]), marks)
+            self._write_ledger(attempt, union_all([ledger, replaced.withColumn("part", F.lit(_HIDDEN))]))
+        return written
+
+    def _write_ledger(self, attempt: int, ledger: DataFrame) -> None:
+        ledger.write.partitionBy("part").parquet(self._folder(_SIZES, attempt).rpartition("/")[0])
+
+    def _entry(self, attempt: int) -> dict:
+        written = [table for table in _SCHEMAS if files.exists(self.spark, self._folder(table, attempt))]
+        return {"attempt": attempt, "written": written, "inherited": []}
+
+    def _folder(self, table: str, attempt: int) -> str:
+        if table in (_SIZES, _HIDDEN):
+            return f"{self.root}/ledger/attempt={attempt}/part={table}"
+        return f"{self.root}/{table}/attempt={attempt}"
+
+    def _bases(self, table: str, commits: list[dict]) -> list["ReviewStore"]:
+        return [ReviewStore(self.spark, commit["base"]) for commit in commits if table in commit["inherited"]]
+
+    def _whole(self, table: str) -> DataFrame:
+        """What all commits have added to a table. The rows of plain tables count as attempt 0."""
+        if commits := self._log.entries():
+            return self._table(table, commits)
+        if table == _SIZES:
+            return _sizes(self._whole(_REVIEWS))
+        return self._scan(table, files.glob(self.spark, f"{self.root}/{table}.parquet")).fillna(0, "attempt")
+
+    def _table(self, table: str, commits: list[dict]) -> DataFrame:
+        """What these commits have added to a table."""
+        layers = [base._whole(table) for base in self._bases(table, commits)]
+        folders = [self._folder(table, commit["attempt"]) for commit in commits if table in commit["written"]]
+        if folders or not layers:
+            is_named_by_folder = folders and table in (_REVIEWS, _CHECKPOINTS)
+            layers.append(self._scan(table, folders, f"{self.root}/{table}" if is_named_by_folder else None))
+        return union_all(layers)
+
+    def _scan(self, table: str, paths: list[str], base_path: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(_SCHEMAS[table])
+        return (reader.option("basePath", base_path) if base_path else reader).parquet(*paths)
 
-    def _last_runs(self) -> DataFrame:
-        return self.checkpoints().groupBy("feed_id").agg(F.max("run_id").alias("last_run_id"))
 
-    def _is_overtaken(self, marks: DataFrame) -> bool:
-        return not marks.join(self._last_runs(), "feed_id").where(F.col("run_id") <= F.col("last_run_id")).isEmpty()
+def _depth(commits: list[dict]) -> int:
+    """How many commits a store has behind it, those of the stores that it came from included."""
+    return len(commits) + (commits[0].get("base_depth", 0) if commits else 0)
 
-    def _path(self, table: str, attempt: int | None = None) -> str:
-        return f"{self.root}/{table}.parquet" + ("" if attempt is None else f"/attempt={attempt}")
 
-    def _pointer(self, table: str) -> str:
-        return f"{self.root}/{table}.base"
+def _new_attempt(depth: int) -> int:
+    return depth * _NUMBERS_PER_COMMIT + 1 + randbelow(_NUMBERS_PER_COMMIT - 1)
 
-    def _layers(self, table: str) -> list[str]:
-        """Where a table's rows lie: in the stores that this one continues, and here."""
-        own = [self._path(table)] if files.exists(self.spark, self._path(table)) else []
-        if not files.exists(self.spark, self._pointer(table)):
-            return own
-        return ReviewStore(self.spark, files.read_text(self.spark, self._pointer(table)))._layers(table) + own
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{schema}, attempt bigint")
-        return _numbered(union_all([reader.parquet(path) for path in self._layers(table)] or [reader.parquet()]))
+def _runs_marked(checkpoints: DataFrame) -> DataFrame:
+    return checkpoints.where(F.isnull("revision")).select(_MARK)
 
 
-def _unless_replaced(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Of the listed runs, keep only the rows of the attempt that they were ``committed_by``."""
-    kept = F.col("attempt") == F.coalesce("committed_by", "attempt")
-    return lookup(rows, runs, ["run_id"], "left").where(kept).drop("committed_by")
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_MARK, "source").agg(F.count("*").alias("stored_rows"))
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Plain tables have no attempt folders; all their rows count as attempt 0."""
-    return rows.fillna(0, "attempt")
+def _ledger(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The sizes of the rows' runs, in the ``part`` for hidden ones unless they are among the distinct ``marks``."""
+    counted = marks.select(*_MARK, F.lit(_SIZES).alias("part"))
+    return _sizes(rows).join(counted, _MARK, "left").fillna(_HIDDEN, "part")
 
 
 def stored_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Follow fetch attempts as they arrive: late, repeated and in any order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,27 +11,31 @@ from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.streaming.job import StreamJob
 
 BLOCKING_STATUSES = (403, 429)
-RUN_BUCKETS = 8
-
-_RESPONSES = "run_id bigint, url string, capture_id bigint, http_status int, fetched_at timestamp, body_chars bigint"
+RESPONSES = "run_id bigint, url string, capture_id bigint, http_status int, fetched_at timestamp, body_chars bigint"
 _RATES = "source string, window_start timestamp, attempts bigint, failures bigint, blocked bigint, failure_rate double"
 _FAILURES = "run_id bigint, capture_id bigint, source string, url string, fetched_at timestamp"
 _SPELLS = "run_id bigint, started_at timestamp, source string, ended_at timestamp, failures bigint, url_count bigint"
 
 
+def measured_answers(attempts: DataFrame, or_else: Column | bool = False) -> DataFrame:
+    """The attempts that can be responses, ``or_else`` meet a condition, with the length of their bodies."""
+    measured = attempts if "body_chars" in attempts.columns else attempts.withColumn("body_chars", body_chars())
+    return measured.where(is_answer() | or_else)
+
+
 class ResponseTracker(StreamJob):
     """Keeps each run's response per URL. An earlier attempt that arrives later takes over the row.
 
-    Attempts come with their ``body``, or with just its length as ``body_chars``.
+    Attempts come with their ``body``, or with just its length as ``body_chars``. Every URL stays in the state; for a
+    job that never ends, see :class:`shelftalk.streaming.responses.SettlingResponseTracker`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._responses = KeyedTable(spark, f"{folder}/responses", _RESPONSES, PAGE)
+        self._responses = KeyedTable(spark, f"{folder}/responses", RESPONSES, PAGE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        measured = stream if "body_chars" in stream.columns else stream.withColumn("body_chars", body_chars())
-        answers = measured.where(is_answer()).select(*PAGE, "capture_id", "http_status", "fetched_at", "body_chars")
+        answers = measured_answers(stream).select(*PAGE, "capture_id", "http_status", "fetched_at", "body_chars")
         return self._responses.stream_writer(first_answers(answers))
 
     def result(self) -> DataFrame:
@@ -107,14 +111,14 @@ class OutageDetector(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, gap_seconds: int = 60, min_failures: int = 3, buckets: int = RUN_BUCKETS
+        self, spark: SparkSession, folder: str, gap_seconds: int = 60, min_failures: int = 3, buckets: int | None = None
     ):
         super().__init__(spark, folder)
         self._gap_seconds, self._min_failures = gap_seconds, min_failures
         layout = {"buckets": buckets, "bucket_keys": ["run_id"]}
         self._failures = KeyedTable(spark, f"{folder}/failures", _FAILURES, ["run_id", "capture_id"], **layout)
         # Spells only grow and merge, so replacing all of a run's rows never leaves a stale one behind.
-        self._spells = KeyedTable(spark, f"{folder}/spells", _SPELLS, ["run_id"])
+        self._spells = KeyedTable(spark, f"{folder}/spells", _SPELLS, ["run_id"], **layout)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         failures = stream.where(is_failure()).select("run_id", "capture_id", "source", "url", "fetched_at")

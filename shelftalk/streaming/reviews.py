@@ -17,7 +17,7 @@ from shelftalk.schemas import DATED_REVIEW_COLUMNS
 from shelftalk.sites import ALL_SITES, SITE_CODES
 from shelftalk.sites.base import REVIEWS
 from shelftalk.sources.dataset import Dataset
-from shelftalk.sources.ratings import PRODUCT_BUCKETS, RatingTables
+from shelftalk.sources.ratings import RatingTables
 from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.job import StreamJob
 from shelftalk.workspace import Workspace
@@ -73,13 +73,13 @@ class LowStarAlerts(StreamJob):
 
 
 class LiveRatings(StreamJob):
-    """Keeps every product's rating current over a store's ``stream_checkpoints``, while collection goes on.
+    """Keeps every product's rating current over a store's ``stream_commits``, while collection goes on.
 
-    Reviews are written before their checkpoint, so the job follows the checkpoints and fetches each committed run's
+    Reviews are written before they count, so the job follows the commits and fetches each committed run's
     rows. When a run is replayed, the rows of its earlier attempts are taken out again.
     """
 
-    def __init__(self, store: ReviewStore, folder: str, buckets: int = PRODUCT_BUCKETS):
+    def __init__(self, store: ReviewStore, folder: str, buckets: int | None = None):
         super().__init__(store.spark, folder)
         self._store = store
         self._ratings = RatingTables(self.spark, folder, buckets)
@@ -89,8 +89,11 @@ class LiveRatings(StreamJob):
         return stream.writeStream.foreachBatch(self._merge)
 
     def _merge(self, batch: DataFrame, _batch_id: int) -> None:
+        if not (attempts := [commit.attempt for commit in batch.collect()]):
+            return
         is_mark = F.isnull("revision")
-        history = self._store.checkpoints().where(is_mark).join(batch.where(is_mark), "run_id", "left_semi")
+        arrived = self._store.checkpoints(*attempts).where(is_mark)
+        history = self._store.checkpoints().where(is_mark).join(arrived, "run_id", "left_semi")
         is_last = F.col("attempt") == F.max("attempt").over(Window.partitionBy("run_id"))
         with Workspace(self.spark) as workspace:
             marks = workspace.keep(history.select(_MARK).distinct().withColumn("is_last", is_last), "marks")

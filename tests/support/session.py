@@ -1,7 +1,8 @@
-"""Temporary session settings, and a look at executed plans."""
+"""Temporary session settings, a look at what Spark does, and made-up failures."""
 
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from uuid import uuid4
 
 
 @contextmanager
@@ -24,3 +25,44 @@ def plan_of(frame, mode="simple"):
     with redirect_stdout(StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
+
+
+@contextmanager
+def jobs_started(spark):
+    """Yields a function that counts the Spark jobs which the block started."""
+    context, group = spark.sparkContext, uuid4().hex
+
+    def count():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def rows_scanned(frame):
+    """Run the frame, and count the rows that its file scans delivered."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()) if "parquet" in leaves.apply(at).nodeName())
+    return sum(scan.longMetric("numOutputRows").value() for scan in scans)
+
+
+def spoil(files):
+    for file in files:
+        file.write_text("deliberately corrupted for a test, so that reading it would fail")
+
+
+def crash_once_after(monkeypatch, owner, method):
+    original = getattr(owner, method)
+
+    def crashing(*arguments):
+        original(*arguments)
+        monkeypatch.undo()
+        raise ConnectionError("a made-up crash")
+
+    monkeypatch.setattr(owner, method, crashing)

@@ -15,11 +15,14 @@ def test_load_collect_rate_and_export(tmp_path):
     landing, loaded, store, report, rating, export = (
         str(tmp_path / name) for name in ("landing", "loaded", "store", "report", "rating", "export")
     )
-    (tmp_path / "landing").write_text("\n".join(json.dumps(row, default=str) for row in tables.rows["captures"]))
-
-    main(["load", landing, tables.path, loaded])
-    choices = ["--sites", "hb", "--lossless"]
-    main(["collect", tables.path, "--loaded", loaded, "--store", store, *choices, "--output", report])
+    listing, page = (json.dumps(row, default=str) for row in tables.rows["captures"])
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "first").write_text(listing)
+    main(["load", landing, loaded])
+
+    (tmp_path / "landing" / "second").write_text(f"{listing}\n{page}")
+    choices = ["--sites", "hb", "--lossless", "--landing", landing]
+    main(["collect", tables.path, "--captures", loaded, "--store", store, *choices, "--output", report])
     main(["run", "product_rating", store, "--output", rating])
     main(["export", store, export])
 
@@ -28,6 +31,14 @@ def test_load_collect_rate_and_export(tmp_path):
     (file,) = (tmp_path / "export" / "source=hb").glob("*.csv")
     assert len(file.read_text().splitlines()) == 3
 
+    main(["history", store, "--feeds", "1", "--output", str(tmp_path / "history")])
+    main(["number", store, "--output", str(tmp_path / "numbers")])
+    places = ["--captures", loaded, "--store", store, "--output", str(tmp_path / "retired")]
+    main(["thin", tables.path, "--keep-runs", "0", *places])
+    assert pq.read_table(tmp_path / "history")["review_count"].to_pylist() == [2]
+    assert sorted(pq.read_table(tmp_path / "numbers")["site_row_no"].to_pylist()) == [1, 2]
+    assert pq.read_table(tmp_path / "retired").num_rows == 2
+
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])

@@ -5,7 +5,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelftalk import schemas
 from shelftalk.collection.pages import index_pages, parse_pages
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.paging import explode_range
@@ -16,12 +15,11 @@ from shelftalk.plans.store import exchange, maintenance
 from shelftalk.plans.store.views import review_count
 from shelftalk.sites import ALL_SITES
 from shelftalk.sources import store
-from shelftalk.sources.captures import RUN_BUCKET, captures_of, run_bucket
-from shelftalk.sources.dataset import Dataset
+from shelftalk.sources.dataset import Dataset, with_own_store
+from shelftalk.sources.ratings import RatingTables
 from shelftalk.workspace import materialize
-from tests.support.builders import capture
 from tests.support.cells import stored
-from tests.support.session import plan_of, settings
+from tests.support.session import plan_of, rows_scanned, settings
 from tests.support.tables import assert_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -66,8 +64,8 @@ def test_counting_reads_no_text(spark, sample, job, column):
     assert column not in scanned(job(spark, sample.path), "ReadSchema")
 
 
-def test_reading_the_store_neither_joins_its_checkpoints_nor_shuffles_a_review(spark, sample):
-    reviews = store.stored_reviews(spark, sample.path)
+def test_reading_the_store_neither_joins_its_checkpoints_nor_shuffles_a_review(spark, sample, tmp_path):
+    reviews = with_own_store(spark, sample.path, str(tmp_path), inherit_reviews=True).store.reviews()
     assert_rows(reviews, stored(sample.rows))
     assert "checkpoints" not in scanned(reviews, "Location")
     assert "hashpartitioning" not in plan_of(reviews)
@@ -104,18 +102,13 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark):
     assert "skew=true" in plan_of(result)
 
 
-def test_a_small_batch_of_runs_opens_only_its_own_capture_files(spark, tmp_path):
-    rows = spark.createDataFrame([capture(run_id, run_id=run_id) for run_id in range(300)], schemas.CAPTURES)
-    laid_out = rows.coalesce(1).withColumn(RUN_BUCKET, run_bucket())
-    laid_out.write.partitionBy(RUN_BUCKET).parquet(str(tmp_path / "captures.parquet"))
-    runs = spark.createDataFrame([(0,), (150,), (299,)], "run_id bigint")
-    needed = {f"{RUN_BUCKET}={row[0]}" for row in runs.select(run_bucket()).collect()}
-    others = [file for file in tmp_path.rglob("part-*.parquet") if file.parent.name not in needed]
-    for file in others:
-        file.write_text("deliberately corrupted, so that reading it would fail")
-    assert len(others) > 50
-    found = captures_of(Dataset(spark, str(tmp_path)).captures, runs)
-    assert sorted(row.run_id for row in found.collect()) == [0, 150, 299]
+def test_200_products_read_a_small_share_of_a_large_rating_table(spark, tmp_path):
+    copies, size = RatingTables(spark, str(tmp_path))._copies, 3_000_000
+    key = ["unhex(sha2(string(id), 256)) AS review_id", "'hb' AS source", "string(id DIV 10) AS product_key"]
+    copies.upsert(spark.range(size).selectExpr(*key))
+    matching = copies.read_matching(spark.range(0, size, size // 200).selectExpr(*key))
+    assert rows_scanned(matching) < size / 10 and matching.count() == 2000
+    assert len({file.rpartition("/")[0] for file in copies.read().inputFiles()}) > 8
 
 
 def shuffles_of_text(frame):

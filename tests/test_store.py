@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,14 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from shelftalk import schemas
+from shelftalk import files, schemas
 from shelftalk.collection.crawl import Crawl
 from shelftalk.collection.ingest import ingest, stage
 from shelftalk.collection.policy import LOSSLESS, STANDARD
 from shelftalk.plans.collection.ingestion import ingest_all_sites
 from shelftalk.plans.store.maintenance import compact, merge_reviews, store_vacuum
 from shelftalk.plans.store.views import review_count
-from shelftalk.sources.csv_export import read_csv, write_csv
+from shelftalk.sources.commit_log import CommitLog
+from shelftalk.sources.csv_export import append_csv, read_csv, write_csv
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.landing import load_captures, read_loaded, read_outcomes
@@ -27,7 +29,7 @@ from shelftalk.sources.tables import publish
 from shelftalk.workspace import Workspace, materialize, scratch_scope, shared_root
 from tests.support.awkward import HEADERS, ODD_TEXTS
 from tests.support.builders import capture, hb_feed, hb_page, numbered, review, review_frame
-from tests.support.session import settings
+from tests.support.session import crash_once_after, settings
 from tests.support.tables import assert_rows
 
 
@@ -164,6 +166,20 @@ def test_a_bucketed_table_reads_and_rewrites_only_touched_buckets_and_retires_it
         open_table(buckets=4).read()
 
 
+def test_a_table_gets_more_buckets_as_it_grows_and_the_next_writer_finds_them(spark, tmp_path):
+    def open_table():
+        return KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], buckets=None, bucket_bytes=20_000)
+
+    layouts = []
+    for value, size in enumerate([100, 3000, 10, 12_000, 5]):
+        open_table().upsert(spark.range(0, size, 1, 1).selectExpr("id", f"{value} AS value"))
+        layouts.append(len({file.split("/")[-2] for file in open_table().read().inputFiles()}))
+    assert 1 == layouts[0] < layouts[1] == layouts[2] < layouts[3] == layouts[4]
+    for wanted in (3, 2000):
+        matching = open_table().read_matching(spark.range(4, 4 + wanted))
+        assert dict(matching.collect()) == dict.fromkeys(range(5, 4 + wanted), 3) | {4: 4}
+
+
 def test_merging_the_same_reviews_again_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), f"review_id binary, {schemas.REVIEWS}, action string", ["review_id"])
     merge_reviews(table, review_frame(spark, [review(), review(votes_like="1")]))
@@ -176,7 +192,7 @@ def test_merging_the_same_reviews_again_changes_nothing(spark, tmp_path):
 
 def test_export_files_are_ordered_plain_csv_and_read_back_exactly(spark, tmp_path):
     texts = [None, "\0", "\ufeffx", "#x", "\\N", '""', "productTitle", *ODD_TEXTS]
-    cells = [{"product_title": text, "comment": text} for text in texts * 4]
+    cells = [{"product_title": text, "comment": text, "product_url": text} for text in texts * 4]
     rows = numbered(review(source=source, **pair) for pair in cells for source in ("hb", "az"))
     folder = tmp_path / "export"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -205,6 +221,30 @@ def test_export_order_holds_past_a_thousand_files_and_an_empty_site_gets_its_hea
     assert lines("az") == [[HEADERS]]
 
 
+@pytest.mark.parametrize("export", [write_csv, append_csv])
+def test_the_calls_that_an_export_makes_outside_tasks_do_not_grow_with_its_files(spark, tmp_path, monkeypatch, export):
+    reviews = review_frame(spark, [review(comment=str(at)) for at in range(300)])
+    locate, calls = files._locate, Counter()
+    monkeypatch.setattr(files, "_locate", lambda *given: calls.update([rows_per_file]) or locate(*given))
+    for rows_per_file in (300, 1):
+        export(reviews, str(tmp_path / str(rows_per_file)), rows_per_file)
+    assert calls[1] == calls[300] and len(list(tmp_path.glob("1/source=hb/*"))) == 300
+
+
+def test_a_delivery_whose_files_were_moved_in_part_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    reviews = review_frame(spark, [review(comment=str(at)) for at in range(4)])
+    crash_once_after(monkeypatch, CommitLog, "append")
+    with pytest.raises(ConnectionError):
+        append_csv(reviews, str(tmp_path), 1)
+    (tmp_path / "source=hb").mkdir()
+    moved = max(tmp_path.glob("_deliveries/*/source=hb/*.csv"))
+    moved.rename(tmp_path / "source=hb" / moved.name)
+    append_csv(reviews, str(tmp_path))
+    assert [row.comment for row in read_csv(spark, str(tmp_path)).orderBy("row_no").collect()] == list("0123")
+    with pytest.raises(FileExistsError):
+        write_csv(reviews, str(tmp_path))
+
+
 def test_compaction_keeps_every_row_and_the_file_limit(spark, tmp_path):
     rows = numbered([review(date="2024-01-05")] * 25 + [review(date="2024-02-05"), review(date=None)])
     written = compact(spark.createDataFrame(rows, schemas.REVIEWS), str(tmp_path / "table"), rows_per_file=10)
@@ -246,8 +286,8 @@ def test_every_landed_line_gets_one_outcome(spark, tmp_path):
         ("repeat", "hb", "reviews", 2, 12),
         ("unfinished", "hb", "reviews", 1, 0),
     ]
-    assert_rows(read_loaded(spark, folder).drop("run_bucket"), [good])
-    assert_rows(read_loaded(spark, folder, with_held_back=True).drop("run_bucket"), [good, early])
+    assert_rows(read_loaded(spark, folder), [good])
+    assert_rows(read_loaded(spark, folder, with_held_back=True), [good, early])
     assert {row.raw_line for row in read_outcomes(spark, folder).collect()} == {None, *broken, incomplete}
 
 

@@ -14,10 +14,12 @@ from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.fetches import ErrorRates, OutageDetector, ResponseTracker
 from shelftalk.streaming.job import StreamJob
+from shelftalk.streaming.responses import SettlingResponseTracker
 from shelftalk.streaming.reviews import LiveRatings, LowStarAlerts, RunCollector
 from tests.support.builders import NOON, capture, hb_feed, hb_page, numbered, review, review_frame
 from tests.support.cells import grouped, product
-from tests.support.sequential import hb_records, json_object
+from tests.support.sequential import hb_records, json_object, responses
+from tests.support.session import crash_once_after
 from tests.support.tables import assert_rows, rows_of
 
 
@@ -32,6 +34,38 @@ def test_an_earlier_attempt_that_arrives_later_takes_over(spark, tmp_path):
     assert (row["capture_id"], row["body_chars"]) == (3, 0)
 
 
+def state_sizes_while_fed(job, monkeypatch, batches):
+    """Check the job's responses against the batch rule, and return its number of state rows after each batch."""
+    start, queries = StreamJob.start, []
+    monkeypatch.setattr(StreamJob, "start", lambda *arguments: queries.append(start(*arguments)) or queries[-1])
+    batches = [[{"closes": False} | row for row in batch] for batch in batches]
+    feed(job, f"{schemas.CAPTURES}, closes boolean", *batches)
+    chosen = responses(row for batch in batches for row in batch if not row["closes"])
+    assert_rows(job.result(), [row | {"body_chars": 0} for row in chosen.values()])
+    return [query.lastProgress["stateOperators"][0]["numRowsTotal"] for query in queries]
+
+
+def test_state_stays_flat_over_finished_runs_and_late_attempts_still_count(spark, tmp_path, monkeypatch):
+    def runs(day):
+        return range(10 * day, 10 * day + 10)
+
+    batches = [
+        [capture(2**60 + 5, run_id=run_id, url=f"u{page}") for run_id in runs(day) for page in range(12)]
+        + [{"run_id": run_id, "closes": True} for run_id in runs(day - 1)]
+        for day in range(4)
+    ]
+    late = [capture(2**60 + 4, url="u1"), capture(2**60 + 6, url="u2"), capture(1, 503, url="u3"), batches[0][0]]
+    batches.append(late + [{"run_id": run_id, "closes": True} for run_id in range(40)])
+    job = SettlingResponseTracker(spark, str(tmp_path), pieces=2, most_urls=3)
+    assert state_sizes_while_fed(job, monkeypatch, batches) == [20, 20, 20, 20, 0]
+
+
+def test_a_timer_releases_a_run_that_is_never_announced(spark, tmp_path, monkeypatch):
+    batches = [[capture(5, run_id=1)], [capture(5, run_id=2)], [capture(7, run_id=1)]]
+    job = SettlingResponseTracker(spark, str(tmp_path), idle="1 millisecond")
+    assert state_sizes_while_fed(job, monkeypatch, batches) == [1, 1, 1]
+
+
 def test_error_rates_count_repeats_once_and_keep_very_late_rows(spark, tmp_path):
     year = 365 * 86_400
     batches = [capture(1, 429), capture(2, seconds=year)], [capture(1, 429), capture(3, None, seconds=899)]
@@ -98,7 +132,7 @@ def test_live_ratings_take_the_stars_of_the_highest_committed_lineage(spark, tmp
         store.append(attempt, review_frame(spark, [row | {"run_id": run_id} for row in reviews]))
         if commit:
             store.commit(attempt, spark.createDataFrame([(run_id, run_id, None)], schemas.CHECKPOINTS))
-        job.start(store.stream_checkpoints()).awaitTermination()
+        job.start(store.stream_commits()).awaitTermination()
         return sorted((row.review_count, row.mean_stars) for row in job.result().collect())
 
     assert collect(5, [review(stars=2), review("other", 3)]) == [(1, 2.0), (1, 3.0)]
@@ -112,7 +146,7 @@ def test_live_ratings_forget_what_a_replay_removes(spark, tmp_path):
     job = LiveRatings(store, str(tmp_path / "job"))
 
     def ratings():
-        job.start(store.stream_checkpoints()).awaitTermination()
+        job.start(store.stream_commits()).awaitTermination()
         return {row.product_key.split("/")[-1]: (row.review_count, row.mean_stars) for row in job.result().collect()}
 
     copies = [review("copied", run_id, run_id=run_id, buyer_name="same") for run_id in (1, 2)]
@@ -131,7 +165,7 @@ def test_a_batch_between_reviews_and_their_checkpoint_loses_nothing(spark, tmp_p
     job = LiveRatings(store, str(tmp_path / "job"))
 
     def ratings():
-        job.start(store.stream_checkpoints()).awaitTermination()
+        job.start(store.stream_commits()).awaitTermination()
         return [(row.review_count, row.mean_stars) for row in job.result().collect()]
 
     abandoned, attempt = store.begin(), store.begin()
@@ -155,17 +189,6 @@ def test_a_backfill_stops_and_resumes_on_any_number_of_files(spark, sample, tmp_
     assert [query.lastProgress["batchId"] for query in queries] == [0, 1, 2]
 
 
-def crash_once_after(monkeypatch, owner, method):
-    original = getattr(owner, method)
-
-    def crashing(*arguments):
-        original(*arguments)
-        monkeypatch.undo()
-        raise ConnectionError("a made-up crash")
-
-    monkeypatch.setattr(owner, method, crashing)
-
-
 def test_a_batch_that_is_upserted_twice_counts_once(spark, tmp_path, monkeypatch):
     spark.createDataFrame([capture(1, 503)], schemas.CAPTURES).write.parquet(str(tmp_path / "landing"))
     stream = spark.readStream.schema(schemas.CAPTURES).parquet(str(tmp_path / "landing"))
@@ -183,8 +206,8 @@ def test_ratings_catch_up_after_a_crash_between_their_two_tables(spark, tmp_path
     job = LiveRatings(store, str(tmp_path / "job"))
     crash_once_after(monkeypatch, KeyedTable, "upsert")
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        job.start(store.stream_checkpoints()).awaitTermination()
-    job.start(store.stream_checkpoints()).awaitTermination()
+        job.start(store.stream_commits()).awaitTermination()
+    job.start(store.stream_commits()).awaitTermination()
     assert [(row.review_count, row.mean_stars) for row in job.result().collect()] == [(1, 2.0)]
 
 
