@@ -61,7 +61,8 @@ def test_the_text_filters_at_their_borders_and_on_odd_rows(spark):
     def numbered(count, distinct):
         return " \n".join(f"w{number % distinct}" for number in range(count))
 
-    borders = [numbered(99, 99), numbered(100, 80), numbered(100, 79), "A" + "😀" * 9, "A" + "😀" * 8, "a A a\xa0a", "a|b"]
+    borders = [numbered(99, 99), numbered(100, 80), numbered(100, 79)]
+    borders += ["A" + "😀" * 9, "A" + "😀" * 8, "a A a\xa0a", "a|b"]
     rows = odd_docs() + list(enumerate([*borders, "twice", "no key", prose(120_000, "long") + "#"], 100))
 
     def flaws(key, text):
