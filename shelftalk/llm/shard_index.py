@@ -3,6 +3,7 @@
 An index is a named tuple of arrays. It is stored in small pieces, so that no row of the table is large.
 """
 
+import math
 from collections.abc import Callable
 from io import BytesIO
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.operators.joins import lookup
-from shelftalk.operators.partitions import shuffle_width
+from shelftalk.operators.partitions import shuffle_width, task_slots
 from shelftalk.workspace import Workspace
 
 _PIECE_BYTES = 1 << 15
@@ -48,7 +49,8 @@ class ShardIndexes:
     ) -> DataFrame:
         """Call ``search`` with the arrays of each index and the ``visitors`` of its ``shard``.
 
-        An index without visitors stays where it is. One with many is copied, so that a task gets about ``block_rows``.
+        An index without visitors stays where it is. One with many is copied, so that a task gets about ``block_rows``,
+        or fewer if cores would otherwise idle.
         """
 
         def meet(pieces: pa.Table, block: pa.Table) -> pa.Table:
@@ -59,9 +61,9 @@ class ShardIndexes:
             # Few bytes stand for much work here, so adaptive execution must not merge these partitions.
             return rows.drop("blocks").repartition(shuffle_width(rows), "shard", "block").groupBy("shard", "block")
 
-        blocks = F.col("blocks")
-        sizes = visitors.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-        sizes = self._workspace.keep(sizes, "visits")
+        visits, blocks = self._workspace.keep(visitors.groupBy("shard").count(), "visits"), F.col("blocks")
+        per_core = math.ceil((visits.agg(F.sum("count")).first()[0] or 1) / task_slots(visits))
+        sizes = visits.select("shard", F.ceil(F.col("count") / min(block_rows, per_core)).alias("blocks"))
         dealt = lookup(visitors, sizes, ["shard"]).withColumn("block", F.pmod(F.xxhash64("key"), blocks))
         copied = lookup(self._pieces, sizes, ["shard"]).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         return by_task(copied).cogroup(by_task(dealt)).applyInArrow(meet, schema)

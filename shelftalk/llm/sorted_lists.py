@@ -14,7 +14,7 @@ import numpy as np
 
 from shelftalk.llm.exact_scores import inner_products
 
-_FIRST_DEPTH = 4
+_FIRST_DEPTH = 16
 
 
 @dataclass
@@ -55,18 +55,20 @@ class SortedLists(NamedTuple):
         The depth doubles from one test of the threshold to the next, so it is at most twice what was needed.
         """
         # An anchor of zeros ties all rows, and any one list leads to them all.
-        dimensions = np.flatnonzero(anchor) if anchor.any() else np.zeros(1, np.intp)
-        from_top, weights = anchor[dimensions] > 0, anchor[None, dimensions]
+        from_top, from_bottom = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0 if anchor.any() else [True])
+        dimensions = np.append(from_top, from_bottom)
         unseen, met = eligible.copy(), np.zeros(len(eligible), bool)
         depth, unsettled = 0, [window for window in windows if window.low <= window.high]
         while unsettled and unseen.any():
-            ahead = slice(depth, depth := min(len(unseen), max(_FIRST_DEPTH, 2 * depth)))
-            read = np.where(from_top[:, None], self.lists[:, ::-1][dimensions, ahead], self.lists[dimensions, ahead])
+            ahead = slice(depth, min(len(unseen), max(_FIRST_DEPTH, 2 * depth)))
+            tops, bottoms = self.lists[:, ::-1][from_top, ahead], self.lists[from_bottom, ahead]
+            read, depth = np.concatenate([tops, bottoms], dtype=np.intp), ahead.stop
             met[read] = True
             fresh = np.flatnonzero(met & unseen)
             unseen[fresh] = False
-            (scores,) = inner_products(anchor[None], self.vectors[fresh])
-            threshold = int(inner_products(weights, self.vectors[read[:, -1], dimensions][None])[0, 0])
+            (scores,) = inner_products(anchor[None], self.vectors.take(fresh, axis=0))
+            last_read = self.vectors[read[:, -1], dimensions]
+            threshold = int(inner_products(anchor[None, dimensions], last_read[None])[0, 0])
             for window in unsettled:
                 window.offer(fresh, scores)
             unsettled = [window for window in unsettled if threshold >= window.low]
