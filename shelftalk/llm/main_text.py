@@ -24,9 +24,10 @@ _CONTAINERS = frozenset(["", "article", "body", "center", "div", "form", "html",
 _HINT_WEIGHT = 4
 # Elements in which adverts, menus and comments get put into an article.
 _INSERTS = frozenset(["center", "div", "ol", "section", "ul"])
-_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
-# A box is built unlike the article if it spends this many more layout tags on a line.
-_MORE_LAYOUT = 0.5
+_HEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+_SET_PIECES = frozenset(["blockquote", "dl", "figure", "pre", "table", "tr"])
+# How many more layout tags on a line set a box apart from the article; and one of a kind that articles have too.
+_MORE_LAYOUT, _MUCH_MORE_LAYOUT = 0.5, 1.5
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", *, sigma: float = 1.0) -> DataFrame:
@@ -49,13 +50,12 @@ def article_of(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
     lines, boxes = read_lines(html)
     _settle_furniture(lines, boxes)
-    prose = np.array([0 if line.box.furniture or _is_notice(line) else line.prose for line in lines])
+    prose = _candidate_prose(lines, boxes)
     if not prose.any():
         return ""
     ratios = smooth(np.log1p(prose / [line.tags for line in lines]), sigma)
     dense = ratios >= content_threshold(ratios[prose > 0], prose[prose > 0] ** 2.0)
-    inside = _content_region(lines, boxes, prose * dense)
-    inside &= [not (line.box.furniture or _is_notice(line)) for line in lines]
+    inside = _content_region(lines, boxes, prose * dense) & [not line.box.furniture for line in lines]
     return "\n".join(line.text for line in _Region(lines, boxes, inside, sigma).article())
 
 
@@ -74,9 +74,11 @@ def content_threshold(ratios: np.ndarray, weights: np.ndarray | None = None) ->
     return threshold
 
 
-def _is_notice(line: Line) -> bool:
-    """Whether the line is all that a box named as furniture holds, and is not even marked up as a paragraph."""
-    return line.box.suspect and line.box.tag == "div" and line.box.stop - line.box.first == 1
+def _candidate_prose(lines: list[Line], boxes: list[Box]) -> np.ndarray:
+    """The prose of each line that could be content. An ``article`` with a title and paragraphs rules out the rest."""
+    titled, written = ({box.article for box in boxes if box.tag == tag and not box.furniture} for tag in ("h1", "p"))
+    is_open = not (titled & written) - {None}
+    return np.array([line.prose if (is_open or line.box.article) and not line.box.furniture else 0 for line in lines])
 
 
 class _Region:
@@ -90,24 +92,38 @@ class _Region:
         self._chars, self._prose, self._tags, self._layout_tags = np.array(counts).T
         # Text and tags are smoothed apart, so a thicket of tags stays sparse even between two long paragraphs.
         ratios = smooth(self._prose, sigma) / smooth(self._tags, sigma)
-        # Long lines weigh the most, lest a long thread of short comments become the measure of the article.
+        # Clutter must not become the measure of the article: long lines weigh the most, and half by their own ratio.
         weights = (self._prose + 1.0) ** 2
-        self._threshold = content_threshold(ratios, weights)
-        self._dense = ratios >= self._threshold
+        self._threshold = content_threshold(np.sqrt(ratios * self._prose / self._tags), weights)
+        self._dense, self._is_long = ratios >= self._threshold, self._prose >= self._threshold * self._tags
         self._usual_layout = np.quantile(self._layout_tags, 0.5, weights=weights, method="inverted_cdf")
 
     def article(self) -> Iterator[Line]:
-        """The lines that lie in no inserted box."""
+        """The lines that lie in no inserted box.
+
+        The headings of a box that has lost all else go too, and so does loose text that such a box cuts off from all
+        dense lines, as a menu does the footer.
+        """
         kept = np.ones(len(self._lines), bool)
         for box, span in self._inserts:
             if kept[span.start] and self._is_sparse(box, span) and self._is_foreign(box, span):
                 kept[span] = False
+        for _, span in self._inserts:
+            if not kept[span].all() and {line.box.tag for line in compress(self._lines[span], kept[span])} <= _HEADINGS:
+                kept[span] = False
+        dense = np.flatnonzero(self._dense & kept)
+        for margin in [slice(dense[0], None, -1), slice(dense[-1], None)] if len(dense) else []:
+            is_marked_up = np.array([line.box.tag != "div" for line in self._lines[margin]])
+            kept[margin] &= np.logical_and.accumulate(kept[margin]) | is_marked_up | self._is_long[margin]
         return compress(self._lines, kept)
 
     def _is_sparse(self, box: Box, span: slice) -> bool:
-        """Whether a box as a whole is below the threshold, and has no dense paragraph nor mostly dense lines."""
+        """Whether a box as a whole is below the threshold, and has no dense paragraph nor mostly dense lines.
+
+        One that is named as furniture must reach the centre of the dense cluster, which is twice the threshold.
+        """
         prose, dense = self._prose[span], self._dense[span]
-        if prose.sum() >= self._threshold * self._tags[span].sum():
+        if prose.sum() >= (1 + box.suspect) * self._threshold * self._tags[span].sum():
             return False
         if (dense & (prose >= 2 * self._threshold * self._tags[span])).any():
             return False
@@ -125,7 +141,12 @@ class _Region:
             return True
         if kinds <= _HEADINGS | {"li"} and self._is_amid_text(box, span):
             return False
-        return self._is_links(span) or self._layout_tags[span].mean() >= self._usual_layout + _MORE_LAYOUT
+        is_set_piece = all({line.box.tag, line.box.parent.tag} & _SET_PIECES for line in self._lines[span])
+        is_passage = box.tag == "section" or "h2" in kinds or kinds <= _HEADINGS | {"li"} or is_set_piece
+        buttons = np.count_nonzero(self._prose[span] == 0)
+        layout = self._layout_tags[span].sum() - box.outer_tags + buttons
+        excess = layout / (span.stop - span.start) - self._usual_layout
+        return self._is_links(span) or excess >= (_MUCH_MORE_LAYOUT if is_passage else _MORE_LAYOUT)
 
     def _is_amid_text(self, box: Box, span: slice) -> bool:
         """Whether the lines on both sides are paragraphs of the element that holds the box."""

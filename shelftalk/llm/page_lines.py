@@ -27,8 +27,8 @@ _ENDED_BY = {
 }
 # Elements that mark up running text. All others are taken to lay out the page.
 _TEXT_MARKUP = frozenset(
-    "abbr b blockquote br caption cite code dd del dfn dl dt em figcaption figure h1 h2 h3 h4 h5 h6 hr i kbd li mark "
-    "ol p pre q s samp section strong sub sup table tbody td tfoot th thead tr u ul var wbr".split()
+    "a abbr b blockquote br caption cite code dd del dfn dl dt em figcaption figure h1 h2 h3 h4 h5 h6 hr i kbd li "
+    "mark ol p pre q s samp section strong sub sup table tbody td tfoot th thead tr u ul var wbr".split()
 )
 # Tags and ARIA roles that HTML defines for what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -51,7 +51,8 @@ class Box:
     """An element. Its text is in the page's lines from ``first`` to before ``stop``.
 
     ``article`` and ``main`` are the outermost elements around it, or itself, that the page declares to be such.
-    It is ``furniture`` by its tag or role, and ``suspect`` if only a name of it suggests that.
+    It is ``furniture`` by its tag or role, and ``suspect`` if only a name of it suggests that. Of the layout tags of
+    its first line, ``outer_tags`` came before its own.
     """
 
     tag: str
@@ -64,6 +65,7 @@ class Box:
     main: "Box | None" = None
     first: int = 0
     stop: int = 0
+    outer_tags: int = 0
 
 
 @dataclass
@@ -110,9 +112,9 @@ class _LineReader(HTMLParser):
             self._end_line()
             while tag in _ENDED_BY.get(self._block.tag, ()):
                 self._close_innermost()
-        self._count(tag)
         if tag not in _VOID:
             self._open_element(tag, {name: value or "" for name, value in attrs})
+        self._count(tag)
 
     def handle_endtag(self, tag):
         while self._open_tags[tag] and self._close_innermost() != tag:
@@ -144,7 +146,7 @@ class _LineReader(HTMLParser):
         if tag == "a" and "href" not in attributes:
             return
         outer = self._open[-1]
-        box = Box(tag, self._block, attributes.get("class", ""), first=len(self.lines))
+        box = Box(tag, self._block, attributes.get("class", ""), first=len(self.lines), outer_tags=self._layout_tags)
         box.article, box.main = outer.article, outer.main
         box.unseen = outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS:

@@ -76,6 +76,47 @@ def test_links_between_paragraphs_and_named_phrases_are_part_of_the_text():
     assert article_of(page) == f"{A}\nFirst source\nSecond source\nIt closed at X today."
 
 
+def test_pages_of_nothing_but_unnamed_boxes():
+    def box(*parts):
+        return "".join(f"<div>{part}</div>" for part in parts)
+
+    text, remark = ["Title", A, "Yes.", B, C, "End."], box("Al", "today", NOISE[:90], '<a href="/re">Answer</a>')
+    for page in [
+        LINKS + box(*text) + LINKS + box("All rights reserved"),
+        box(LINKS, box(*text), LINKS + box("All rights reserved")),
+        box(NOISE, LINKS, box(*text, box(*[remark] * 5))),
+    ]:
+        assert article_of(page).splitlines() == text
+
+
+CLUTTER = {
+    "small advert": '<div class="reklam"><a href="/buy"><img src="x"></a><span>Buy</span> <span>now</span></div>',
+    "share bar": '<div><a href="/1">Mail</a> | <a href="/2">Print</a></div>',
+    "listed comments": "<ol>" + f"<li><b>Al</b> <time>today</time><p>{NOISE}</p><span>2 likes</span>" * 3 + "</ol>",
+    "comment section": "<section><h2>Your say</h2>" + f"<div><b>Al</b><p>{NOISE[:60]}</p></div>" * 3 + "</section>",
+    "named comments": f'<div id="comments"><p>{NOISE[:80]}</p><p>{NOISE[80:]}</p></div>',
+}
+LIGHT_TEXT = {
+    "section": '<section id="related-work"><h2>Earlier</h2><p>See <a href="/x">Li</a> and <span>Oz</span>.</section>',
+    "boxed section": "<div><h2>Outlook</h2><p>More will follow.</p></div>",
+    "list": '<ul><li>Read <a href="/x">this</a> first<li>Then try <span>that</span> one</ul>',
+    "table": "<div><table><tr><th>Year<th>Sales<tr><td>2023<td>12<tr><td>2024<td>15</table></div>",
+    "code": "<div><pre><span>x</span> <span>=</span> <span>1</span></pre></div>",
+    "quotation": "<div><blockquote><p>Never again.</p></blockquote></div>",
+}
+
+
+@pytest.mark.parametrize("name", CLUTTER | LIGHT_TEXT)
+@pytest.mark.parametrize("page", ["<article><h1>Title</h1><p>{A}</p>{part}<p>{B}</p>", "<p>{A}<p>{B}<p>{C}{part}"])
+def test_within_an_article_clutter_goes_and_light_text_stays(page, name):
+    def words_of(markup):
+        return re.sub("<[^>]*>", " ", markup).replace(" .", ".").split()
+
+    parts = (CLUTTER | LIGHT_TEXT)[name], LIGHT_TEXT.get(name, "")
+    whole, wanted = (page.format(A=A, B=B, C=C, part=part) for part in parts)
+    assert article_of(f"<div>{LINKS}</div><div>{whole}</div>").split() == words_of(wanted)
+
+
 @pytest.mark.parametrize(("tag", "name"), [("section", ""), ("div", ""), ("div", "part-")])
 def test_an_article_in_several_parts_keeps_its_title_and_all_of_them(tag, name):
     first, second = (f'<{tag} class="{name and name + number}">' for number in "12")
@@ -120,3 +161,5 @@ def test_the_given_pages_yield_their_articles(spark, data_root):
     pages = [(row["page_id"], row["url"], article(row["html"])) for row in given_rows(data_root, "pages", "sf0.1")]
     found = jobs.page_main_text(spark, str(data_root / "sf0.1")).collect()
     assert in_order(found) == in_order((*page, len(page[2])) for page in pages)
+    for row in given_rows(data_root, "pages", "sf0.01"):
+        assert article_of(re.sub(' class="[^"]*"', "", row["html"])) == article(row["html"])
