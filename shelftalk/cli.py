@@ -100,6 +100,8 @@ def _thin(options: Namespace) -> None:
     table = _capture_table(data)
     table.require_writable()
     thin_captures(table, data.runs, data.store, options.keep_runs)
+    if options.compact:
+        table.compact()
     _deliver(table.retired_files(), options.output)
 
 
@@ -186,6 +188,7 @@ def _parser() -> ArgumentParser:
     thin = commands.add_parser("thin", help="drop captures that no run needs any more; list the files to delete")
     thin.add_argument("data", **data)
     thin.add_argument("--keep-runs", type=int, default=1, help="committed runs per feed that stay replayable")
+    thin.add_argument("--compact", action="store_true", help="also merge the small files that uploads leave")
     thin.add_argument("--store", **store)
     thin.add_argument("--captures", **captures)
     thin.add_argument("--output", **output)

@@ -38,7 +38,7 @@ def thin_captures(table: CaptureTable, runs: DataFrame, store: ReviewStore, keep
         raise ValueError(f"the number of runs to keep cannot be negative; got {keep_runs}")
     states = materialize(retention_states(table.index(), runs, store.checkpoints(), keep_runs), "retention")
     recent, expired = (states.where(F.col("state") == state).select("run_id") for state in (RECENT, EXPIRED))
-    attempts = lookup(table.files_holding(recent), recent, ["run_id"], "left_semi")
+    attempts = lookup(table.holding(recent), recent, ["run_id"], "left_semi")
     responses = attempts.where(is_answer()).groupBy(*PAGE).agg(F.min("capture_id").alias("capture_id"))
     with Workspace(table.spark) as workspace:
         needless = attempts.select(*CAPTURE_KEY).join(responses, CAPTURE_KEY, "left_anti")

@@ -1,17 +1,17 @@
 """Upkeep of the store and the captures. Each job writes a new table and leaves its input as it is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.collection.crawl import Crawl
 from shelftalk.collection.ingest import ingest
-from shelftalk.collection.responses import body_chars
-from shelftalk.collection.retention import thin_captures
+from shelftalk.collection.responses import body_chars, is_answer
+from shelftalk.collection.retention import EXPIRED, RECENT, retention_states, thin_captures
 from shelftalk.collection.runs import ABANDONED, run_states
 from shelftalk.operators.groups import last_per_key
 from shelftalk.operators.joins import lookup
 from shelftalk.records import distinct_reviews, select_values
-from shelftalk.schemas import LINEAGE, RECORD, REVIEW_COLUMNS
+from shelftalk.schemas import LINEAGE, PAGE, RECORD, REVIEW_COLUMNS
 from shelftalk.sources.captures import CaptureTable
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.keyed_table import KeyedTable
@@ -108,6 +108,34 @@ def capture_retention(
     return report.select("run_id", "state", "attempts_before", "attempts_after", "chars_before", "chars_after")
 
 
+def retention_plan(spark: SparkSession, data_dir: str, keep_runs: int = 1) -> DataFrame:
+    """A dry run of thinning out the captures: per site and state of runs, what there is and what would stay."""
+    data = Dataset(spark, data_dir)
+    measured = data.captures.select(*PAGE, "capture_id", "source", body_chars().alias("chars"), is_answer().alias("ok"))
+    response_chars = F.min_by("chars", F.when(F.col("ok"), F.col("capture_id"))).alias("response_chars")
+    pages = measured.distinct().groupBy(*PAGE, "source")
+    pages = pages.agg(F.count("*").alias("attempts"), F.sum("chars").alias("chars"), response_chars)
+    sums = (F.sum(name).alias(name) for name in ("attempts", "chars", "response_chars"))
+    responses = F.count("response_chars").alias("responses")
+    runs = materialize(pages.groupBy("run_id", "source").agg(*sums, responses), "capture-sizes")
+
+    def kept(whole: str, if_recent: str) -> Column:
+        state = F.col("state")
+        return F.zeroifnull(F.sum(F.when(state == RECENT, F.col(if_recent)).when(state != EXPIRED, F.col(whole))))
+
+    return (
+        runs.join(retention_states(runs, data.runs, data.store.checkpoints(), keep_runs), "run_id")
+        .groupBy("source", "state")
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum("attempts").alias("attempts"),
+            kept("attempts", "responses").alias("attempts_kept"),
+            F.sum("chars").alias("chars"),
+            kept("chars", "response_chars").alias("chars_kept"),
+        )
+    )
+
+
 def compact(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite reviews into few files by ``source`` and ``review_month``, check the count, and return the table.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk.collection.runs import feed_cutoffs, or_first_cutoff, pending_runs
+from shelftalk.collection.runs import cutoff_entries, feed_cutoffs, or_first_cutoff, pending_runs
 from shelftalk.functions.cells import MISSING, NOT_COLLECTED, given, is_given
 from shelftalk.operators.joins import lookup
 from shelftalk.records import MAX_AGE, select_values
@@ -62,6 +62,29 @@ def store_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_rules(data.store.reviews(), data.runs)
 
 
+def cutoff_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of cutoff histories that no collection would have made, with the days they skip or open again.
+
+    A run leaves its own date or the day before, and reviews count as collected up to there. Any other cutoff was
+    edited or set by hand: an earlier one lets reviews be stored twice, and a later one loses those in between.
+    """
+    data = Dataset(spark, data_dir)
+    run_dates = data.runs.select("run_id", "run_date")
+    entries = lookup(cutoff_entries(data.store.checkpoints()), run_dates, ["run_id"], "left")
+    expected = F.coalesce("run_date", "cutoff_before")
+    shift = F.datediff("cutoff", expected)
+    return entries.where((shift != 0) & ((shift != -1) | (F.col("cause") == "hand"))).select(
+        "feed_id",
+        "entry_no",
+        "cause",
+        "run_id",
+        expected.alias("collected_until"),
+        "cutoff",
+        F.greatest(shift, F.lit(0)).alias("days_skipped"),
+        F.greatest(-shift, F.lit(0)).alias("days_reopened"),
+    )
+
+
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far behind each feed is: its last commit, its waiting runs and its newest plausible review.
 

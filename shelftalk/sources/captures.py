@@ -5,20 +5,21 @@
     <root>/_commits/            the changes that count, in order
     <root>/data/<change>/       captures, sorted by run and attempt
     <root>/index/<change>/      one row for each run in each of those files
-    <root>/retired/<change>/    the files that a removal took out of the table
+    <root>/retired/<change>/    the files that a rewrite took out of the table
 
 Captures are nearly all of the data, and a job wants those of a few runs. Run ids rise only within a feed, so neither
 their ranges nor their hashes keep a batch of runs together. The index does not need them to: it names the very files,
 and since a run's pages arrive at about the same time, these are few. No folder of data is ever listed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelftalk import files, schemas
+from shelftalk.functions.pruning import MOST_NAMED_VALUES, is_among
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.partitions import union_all
 from shelftalk.schemas import CAPTURE_COLUMNS
@@ -28,8 +29,9 @@ from shelftalk.workspace import Workspace
 ROWS_PER_FILE = 50_000
 CAPTURE_KEY = ["run_id", "capture_id"]
 _INDEX = "run_id bigint, file string, captures bigint, first_id bigint, last_id bigint"
-_ADDITION, _REMOVAL, _SUMMARY = "addition", "removal", "summary"
+_ADDITION, _REWRITE, _SUMMARY = "addition", "rewrite", "summary"
 _MOST_BROADCAST_RUNS = 2_000_000
+_ROWS_PER_PAGE = 128
 
 
 def captures_of(captures: DataFrame, runs: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def number_copies(rows: DataFrame, workspace: Workspace) -> DataFrame:
 class CaptureTable:
     """Captures under one root. A missing table reads as an empty one.
 
-    Captures may be added while others are removed; of two additions or two removals at a time, the later is refused.
+    Captures may be added while files are rewritten; of two additions or two rewrites at a time, the later is refused.
     After every ``summary_every`` changes the index is written as one table, so reading it does not slow down.
     """
 
@@ -75,9 +77,15 @@ class CaptureTable:
         """All captures."""
         return self._open(self.index())
 
-    def files_holding(self, runs: DataFrame) -> DataFrame:
-        """The rows of just those files that hold a capture of these runs; :func:`captures_of` drops the rest."""
-        return self._open(lookup(self.index(), runs, ["run_id"], "left_semi"))
+    def holding(self, runs: DataFrame) -> DataFrame:
+        """The captures of these runs, from just the files that hold them.
+
+        For a small batch of runs, the other pages of those files are skipped too. For a large one, all their rows come
+        along, and :func:`captures_of` drops the rest.
+        """
+        rows = self._open(lookup(self.index(), runs, ["run_id"], "left_semi"))
+        ids = [row[0] for row in runs.select("run_id").dropna().take(MOST_NAMED_VALUES + 1)]
+        return rows.where(is_among("run_id", ids)) if len(ids) <= MOST_NAMED_VALUES else rows
 
     def notes(self) -> list[dict]:
         """What each addition was committed with, in order."""
@@ -85,7 +93,7 @@ class CaptureTable:
 
     def retired_files(self) -> DataFrame:
         """The ``path`` of every file that has left the table. It may be deleted once no older reader is running."""
-        retired = self._layers("retired", "file string", self._log.entries(), _REMOVAL)
+        retired = self._layers("retired", "file string", self._log.entries(), _REWRITE)
         return retired.select(F.concat(F.lit(f"{self.root}/data/"), "file").alias("path"))
 
     def add(self, captures: DataFrame, note: dict | None = None) -> None:
@@ -115,17 +123,32 @@ class CaptureTable:
         A file that loses everything is not even opened. What the other affected files keep is written anew.
         """
         commits = self._log.entries()
-        index, single_runs = self._index(commits), _id_spans(captures)
+        index = self._index(commits)
+        losing = union_all([lookup(index, runs, ["run_id"], "left_semi"), _overlapping(index, _id_spans(captures))])
+
+        def remaining(retired: DataFrame) -> DataFrame:
+            survivors = lookup(index.join(retired, "file", "left_semi"), runs, ["run_id"], "left_anti")
+            return lookup(self._open(survivors), runs, ["run_id"], "left_anti").join(captures, CAPTURE_KEY, "left_anti")
+
+        self._rewrite(losing, remaining, len(commits))
+
+    def compact(self) -> None:
+        """Merge the files that are under a quarter full, as small uploads leave them, and so bring runs together."""
+        commits = self._log.entries()
+        sizes = self._index(commits).groupBy("file").agg(F.sum("captures").alias("captures"))
+        self._rewrite(sizes.where(4 * F.col("captures") < self._rows_per_file), self._open, len(commits), least_files=2)
+
+    def _rewrite(
+        self, chosen: DataFrame, remaining: Callable[[DataFrame], DataFrame], seen: int, least_files: int = 1
+    ) -> None:
+        """Replace every chosen ``file`` by new ones with the rows that are ``remaining`` of them."""
         with Workspace(self.spark) as workspace:
-            losing = union_all([lookup(index, runs, ["run_id"], "left_semi"), _overlapping(index, single_runs)])
-            retired = workspace.keep(losing.select("file").distinct(), "retired")
-            if retired.isEmpty():
+            retired = workspace.keep(chosen.select("file").distinct(), "retired")
+            if retired.count() < least_files:
                 return
-            survivors = lookup(index.join(retired, "file", "left_semi"), runs, ["run_id"], "left_anti")
-            kept = lookup(self._open(survivors), runs, ["run_id"], "left_anti").join(captures, CAPTURE_KEY, "left_anti")
-            change = self._write(kept.orderBy(*CAPTURE_KEY))
+            change = self._write(remaining(retired).orderBy(*CAPTURE_KEY))
             retired.write.parquet(f"{self.root}/retired/{change}")
-        self._commit({"kind": _REMOVAL, "change": change}, len(commits))
+        self._commit({"kind": _REWRITE, "change": change}, seen)
 
     def _possible_repeats(self, arrived: DataFrame, index: DataFrame) -> DataFrame:
         return self._open(_overlapping(index, _id_spans(arrived))).select(*CAPTURE_KEY)
@@ -142,7 +165,8 @@ class CaptureTable:
         """Write captures and their index aside, and return the name of that change."""
         change = uuid4().hex
         folder = f"{self.root}/data/{change}"
-        ordered.select(*CAPTURE_COLUMNS).write.option("maxRecordsPerFile", self._rows_per_file).parquet(folder)
+        writer = ordered.select(*CAPTURE_COLUMNS).write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
         written = self._scan([folder]).withColumn("file", F.concat(F.lit(f"{change}/"), "_metadata.file_name"))
         _id_spans(written, "file").write.parquet(f"{self.root}/index/{change}")
         return change
@@ -158,10 +182,10 @@ class CaptureTable:
 
     def _index(self, commits: list[dict]) -> DataFrame:
         recent = _since_summary(commits)
-        listed = self._layers("index", _INDEX, recent, _SUMMARY, _ADDITION, _REMOVAL)
-        if all(commit["kind"] != _REMOVAL for commit in recent):
+        listed = self._layers("index", _INDEX, recent, _SUMMARY, _ADDITION, _REWRITE)
+        if all(commit["kind"] != _REWRITE for commit in recent):
             return listed
-        return listed.join(self._layers("retired", "file string", recent, _REMOVAL), "file", "left_anti")
+        return listed.join(self._layers("retired", "file string", recent, _REWRITE), "file", "left_anti")
 
     def _layers(self, table: str, schema: str, commits: list[dict], *kinds: str) -> DataFrame:
         folders = (f"{self.root}/{table}/{commit['change']}" for commit in commits if commit["kind"] in kinds)

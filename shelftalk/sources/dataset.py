@@ -73,7 +73,7 @@ class Dataset:
     def captures_holding(self, runs: DataFrame) -> DataFrame:
         """The captures of these runs, among as few others as the table's layout allows."""
         indexed = self.capture_table()
-        return indexed.files_holding(runs) if indexed else self._table("captures")
+        return indexed.holding(runs) if indexed else self._table("captures")
 
     def capture_table(self) -> CaptureTable | None:
         """The captures, if they are an indexed table."""

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelftalk import files
+from shelftalk.functions.pruning import MOST_NAMED_VALUES, is_among
 from shelftalk.operators.groups import first_per_key
 from shelftalk.operators.joins import lookup
 
@@ -27,8 +28,6 @@ _WHOLE, _SNAPSHOT, _CHANGES = "whole", "snapshot", "changes"
 _HASH, _HASH_BITS = "bucket_hash", 40
 _MOST_BUCKETS = 1 << 14
 _ROWS_PER_PAGE = 1024
-# Beyond so many keys, a filter that names each would cost more than it saves, and their buckets are read whole.
-_MOST_NAMED_KEYS = 1024
 
 
 def _holds_changes(layer: str) -> bool:
@@ -40,13 +39,6 @@ def _bucket(key_hash: Column, buckets: int) -> Column:
     return F.shiftright(key_hash * buckets, _HASH_BITS)
 
 
-def _is_among(hashes: list[int]) -> str:
-    """A condition that Parquet can test on every page. Of one long list it would use only the lowest and highest."""
-    if len(hashes) <= 8:
-        return f"{_HASH} IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})"
-    return f"({_is_among(hashes[::2])} OR {_is_among(hashes[1::2])})"
-
-
 class KeyedTable:
     """A table with one writer, in which an upsert replaces all rows of the non-null keys that it holds.
 
@@ -87,10 +79,10 @@ class KeyedTable:
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows whose bucket keys are in ``wanted``. No file of any other bucket is opened."""
         buckets, current = self._current()
-        hashes = [row[0] for row in wanted.select(self._hash()).distinct().take(_MOST_NAMED_KEYS + 1)]
-        if len(hashes) <= _MOST_NAMED_KEYS:
+        hashes = [row[0] for row in wanted.select(self._hash()).distinct().take(MOST_NAMED_VALUES + 1)]
+        if len(hashes) <= MOST_NAMED_VALUES:
             touched = {value * buckets >> _HASH_BITS for value in hashes}
-            condition = F.expr(f"{_HASH} IN ({', '.join(map(str, [*hashes, 0]))}) AND {_is_among(hashes)}")
+            condition = is_among(_HASH, hashes)
         else:
             touched = {row[0] for row in wanted.select(_bucket(self._hash(), buckets)).distinct().collect()}
             condition = None

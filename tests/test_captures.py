@@ -22,7 +22,7 @@ from shelftalk.streaming.landing import CaptureLoader, LandingCollector
 from tests.support.builders import capture, hb_feed, hb_page
 from tests.support.cells import grouped
 from tests.support.sequential import responses
-from tests.support.session import crash_once_after, settings, spoil
+from tests.support.session import crash_once_after, rows_scanned, settings, spoil
 from tests.support.tables import assert_rows
 
 
@@ -62,6 +62,24 @@ def test_500_of_50000_interleaved_runs_open_only_the_files_that_hold_them(spark,
     assert keys_of(captures_of(opened, runs)) == [(run_id, 2 * run_id + page) for run_id in wanted for page in (0, 1)]
 
 
+def test_scattered_runs_skip_most_pages_of_their_files(spark, tmp_path):
+    table = CaptureTable(spark, str(tmp_path))
+    pages = spark.range(10**6).selectExpr("id AS capture_id", "id % 50000 AS run_id")
+    table.add(pages.unionByName(attempts(spark), allowMissingColumns=True))
+    found = table.holding(spark.range(0, 50_000, 100).toDF("run_id"))
+    assert rows_scanned(found) < 10**5 and found.count() == 10**4
+
+
+def test_compaction_merges_small_files_and_leaves_full_ones(spark, tmp_path):
+    table, uploads = CaptureTable(spark, str(tmp_path), rows_per_file=12), [range(12), [12, 13], [14], [15, 16]]
+    for ids in uploads:
+        table.add(attempts(spark, *((capture_id % 2, capture_id) for capture_id in ids)))
+    for _ in range(2):
+        table.compact()
+        assert (len(files_of(table.read())), table.retired_files().count()) == (2, 3)
+    assert keys_of(table.read()) == sorted((capture_id % 2, capture_id) for capture_id in range(17))
+
+
 def test_a_dominant_run_and_a_line_repeated_throughout_are_shared_by_the_tasks(spark, tmp_path):
     table = CaptureTable(spark, str(tmp_path))
     rows = spark.range(0, 9000, 1, 4).selectExpr("IF(id % 3 = 0, 0, id) AS capture_id", "7L AS run_id")
@@ -77,7 +95,7 @@ def test_repeats_removals_and_summaries_of_the_index(spark, tmp_path):
     table.add(attempts(spark, (1, 1), (1, 1), (1, 3), (2, 1)))
     table.add(attempts(spark, (1, 2), (1, 3)))
     table.add(attempts(spark, (3, 1)))
-    only_run_3 = files_of(table.files_holding(attempts(spark, (3, 1))))
+    only_run_3 = files_of(table.holding(attempts(spark, (3, 1))))
     spoil(only_run_3)
     table.add(attempts(spark, (2, 1)))
     table.remove(attempts(spark, (3, 0)), attempts(spark, (1, 3)))

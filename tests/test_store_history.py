@@ -16,7 +16,7 @@ from shelftalk.plans.collection import repairs
 from shelftalk.plans.ratings import brands
 from shelftalk.plans.registry import all_jobs
 from shelftalk.plans.sql import sql_for
-from shelftalk.plans.store import exchange
+from shelftalk.plans.store import exchange, quality
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.row_numbers import SiteRowNumbers
 from shelftalk.sources.sheets import backfill_sheets
@@ -58,6 +58,9 @@ def test_a_replay_keeps_to_a_cutoff_that_was_set_before_the_first_run(spark, tmp
         (1, 3, "run", 1, fifth, ninth, 2),
         (1, 4, "run", 2, ninth, twelfth, 1),
     ]
+    data.runs.write.parquet(f"{data.store.root}/runs.parquet")
+    edits = quality.cutoff_edits(spark, data.store.root).select("entry_no", "days_skipped", "days_reopened")
+    assert sorted(edits.collect()) == [(1, (third - FIRST).days, 0), (2, 2, 0)]
 
 
 def test_cutoff_history(spark, tables):
