@@ -26,8 +26,8 @@ from shelftalk.llm.training import Adam, balanced_sample
 UNDETERMINED = "und"
 _LETTERS = regex.compile(r"\p{L}+")
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-# Exchanging bytes within each of these groups turns a text into one that can be pronounced but is in no language.
-_EXCHANGEABLE = [list(group) for group in (b"aeiou", b"bcdfghjklmnpqrstvwxyz", _CONTINUATION_BYTES)]
+# Exchanging letters within each of these groups turns a text into one that can be pronounced but is in no language.
+_LATIN_GROUPS = [list(b"aeiou"), list(b"bcdfghjklmnpqrstvwxyz")]
 _TRAINING_LANES, _FOREIGN_LANES = 48, 16
 _BYTES_AT_ONCE = 1 << 15
 
@@ -87,8 +87,9 @@ class LanguageModel:
 
 
 def _in_no_language(segment: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """In Latin script, accented letters stay as they are, or any text that has them would pass as a known language."""
     cipher = np.arange(256, dtype=np.uint8)
-    for group in _EXCHANGEABLE:
+    for group in _LATIN_GROUPS if np.mean(segment > 127) < 0.25 else [*_LATIN_GROUPS, list(_CONTINUATION_BYTES)]:
         cipher[group] = random.permutation(group)
     return cipher[segment]
 
