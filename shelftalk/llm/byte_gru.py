@@ -6,8 +6,6 @@ all lanes advance together, so a step is a handful of array operations.
 
 import numpy as np
 
-from shelftalk.llm.training import sigmoid
-
 Weights = dict[str, np.ndarray]
 
 
@@ -29,19 +27,42 @@ def _both_ways(data: np.ndarray) -> np.ndarray:
     return np.stack([codes, codes[::-1] + 256], axis=1)
 
 
+def _squash(values: np.ndarray, spare: np.ndarray) -> None:
+    """The softsign ``x / (1 + |x|)``, in place. It has the shape of tanh at a fraction of the cost."""
+    np.abs(values, out=spare)
+    spare += 1
+    values /= spare
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    return (1 - np.abs(squashed)) ** 2
+
+
 def _states(weights: Weights, codes: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """The state after every step, as (direction, step, lane, unit). ``trace`` gets what gradients need."""
+    """The state after every step, as (direction, step, lane, unit). ``trace`` gets what gradients need.
+
+    All steps share their working arrays, since allocating those would cost as much as the arithmetic.
+    """
     steps, _, lanes = codes.shape
     states = np.empty((2, steps, lanes, weights["input"].shape[-1]), weights["input"].dtype)
     state = np.zeros_like(states[:, 0])
+    sums, memory, spare = np.empty((3, 3, *state.shape), state.dtype)
+    gates, (reset, update, candidate) = sums[:2], sums
     for step in range(steps):
-        inputs = weights["input"].take(codes[step], axis=1, mode="clip")
-        memory = state @ weights["recurrent"]
-        reset, update = sigmoid(inputs[:2] + memory[:2])
-        candidate = np.tanh(inputs[2] + reset * memory[2])
+        weights["input"].take(codes[step], axis=1, out=sums, mode="clip")
+        np.matmul(state, weights["recurrent"], out=memory)
+        gates += memory[:2]
+        _squash(gates, spare[:2])
+        gates *= 0.5
+        gates += 0.5
+        candidate += np.multiply(reset, memory[2], out=spare[0])
+        _squash(candidate, spare[0])
         if trace is not None:
-            trace.append((state, reset, update, candidate, memory[2]))
-        states[:, step] = state = candidate + update * (state - candidate)
+            trace.append((state.copy(), *sums.copy(), memory[2].copy()))
+        state -= candidate
+        state *= update
+        state += candidate
+        states[:, step] = state
     return states
 
 
@@ -73,9 +94,9 @@ def gradients(weights: Weights, data: np.ndarray, counted: np.ndarray, labels: n
     d_recurrent, d_state = np.zeros_like(weights["recurrent"]), 0
     for step, (before, reset, update, candidate, memory) in reversed(list(enumerate(trace))):
         d_state = d_state + d_states[:, step]
-        d_candidate = d_state * (1 - update) * (1 - candidate**2)
-        d_reset = d_candidate * memory * reset * (1 - reset)
-        d_update = d_state * (before - candidate) * update * (1 - update)
+        d_candidate = d_state * (1 - update) * _slope(candidate)
+        d_reset = d_candidate * memory * _slope(2 * reset - 1) / 2
+        d_update = d_state * (before - candidate) * _slope(2 * update - 1) / 2
         d_inputs[:, step] = d_memory = np.stack([d_reset, d_update, d_candidate])
         d_memory[2] *= reset
         d_recurrent += before.swapaxes(1, 2) @ d_memory

@@ -23,6 +23,9 @@ def model(spark):
 
 
 def test_the_network_equals_a_loop_over_directions_and_bytes():
+    def softsign(value):
+        return value / (1 + abs(value))
+
     random = np.random.default_rng(0)
     weights, data = byte_gru.initial_weights(4, 3, random), random.integers(0, 256, (7, 2))
     found = byte_gru.position_probabilities(weights, data)
@@ -33,8 +36,8 @@ def test_the_network_equals_a_loop_over_directions_and_bytes():
             for position in positions:
                 given = weights["input"][:, 256 * direction + text[position]]
                 remembered = [state @ gate[direction] for gate in weights["recurrent"]]
-                reset, update = (1 / (1 + np.exp(-given[gate] - remembered[gate])) for gate in (0, 1))
-                state = update * state + (1 - update) * np.tanh(given[2] + reset * remembered[2])
+                reset, update = ((1 + softsign(given[gate] + remembered[gate])) / 2 for gate in (0, 1))
+                state = update * state + (1 - update) * softsign(given[2] + reset * remembered[2])
                 logits[position] += weights["output"][direction] @ state
         assert found[:, :, lane].T == pytest.approx(np.exp(logits) / np.exp(logits).sum(1, keepdims=True), abs=1e-5)
 
