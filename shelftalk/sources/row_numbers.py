@@ -44,6 +44,8 @@ class SiteRowNumbers:
         Only what the store has committed since the last call is read. The new numbers take effect all at once.
         """
         entries, attempts = self._log.entries(), self._store.attempts()
+        if not attempts:
+            raise ValueError(f"{self._store.root} has no commits; collect into it, or continue its tables in a store")
         covered, totals = (entries[-1]["covers"], entries[-1]["totals"]) if entries else (0, {})
         if covered == len(attempts):
             return

@@ -24,8 +24,8 @@ _RECEIPT = "run_id bigint, flaw string, raw_line string, line_count bigint"
 class CaptureLoader(StreamJob):
     """Adds the JSON-lines files that appear under a ``landing`` folder to a capture table, each capture once.
 
-    The table itself tells which captures it has, so the job keeps no state that could grow or expire, and a repeat is
-    dropped however late it comes. Upload a file under a name that starts with ``_`` or ``.``, and rename it when done.
+    The table itself tells which captures it has, so the job keeps no state per capture, and a repeat is dropped
+    however late it comes. Upload a file under a name that starts with ``_`` or ``.``, and rename it when done.
     """
 
     def __init__(self, table: CaptureTable, landing: str, most_bytes_per_batch: int = 1 << 40):
