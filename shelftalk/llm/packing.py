@@ -65,6 +65,8 @@ def pack_documents(
             for part in slices_within(byte_lengths(batch["text"]), 2 * TEXT_BYTES_AT_ONCE):
                 pieces = _pieces(batch["key"][part], encode(batch["text"][part]), end_id, capacity, grain)
                 yield pieces.select(schema.names)
+        # Workers are reused, and Arrow would keep what this task needed at its peak.
+        pa.default_memory_pool().release_unused()
 
     # The draw is written down, so a repeated task cannot deal a piece into another pool.
     drawn = texts.mapInArrow(cut, schema).withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
@@ -73,6 +75,7 @@ def pack_documents(
 
     def pack(pool: tuple, members: pa.Table) -> pa.Table:
         members = members.sort_by("draw").select(schema.names)
+        pa.default_memory_pool().release_unused()
         windows, offsets = _place(members["length"].to_numpy(), capacity)
         sequence_ids = windows * pools + pool[0].as_py()
         return members.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
