@@ -5,28 +5,23 @@ size, and in each pool Karmarkar-Karp differencing spreads them over nearly equa
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from shelftalk.llm.arrays import byte_lengths, offsets_of, slices_within, utf8
-from shelftalk.llm.chunk_table import END_OF_CHUNK, ChunkTable, ids_by_position
+from shelftalk.llm.arrays import byte_lengths, offsets_of, slices_within
 from shelftalk.llm.differencing import fill_windows
 from shelftalk.llm.frames import TEXT_BYTES_AT_ONCE, column, text_or_empty
+from shelftalk.llm.word_encoder import WordEncoder
 from shelftalk.workspace import materialize
 
-# A rare word that is put between others, so that one call to the tokenizer can serve many.
-_SEPARATOR = "`"
-_WORDS_PER_CALL = 64
-
 
 def pack_documents(
     docs: DataFrame,
@@ -60,12 +55,13 @@ def pack_documents(
     schema = StructType([texts.schema["key"], *StructType.fromDDL(columns)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(Tokenizer.from_str(definition))
+        encode = WordEncoder(Tokenizer.from_str(definition)).encode
         for batch in batches:
             for part in slices_within(byte_lengths(batch["text"]), 2 * TEXT_BYTES_AT_ONCE):
                 pieces = _pieces(batch["key"][part], encode(batch["text"][part]), end_id, capacity, grain)
                 yield pieces.select(schema.names)
         # Workers are reused, and Arrow would keep what this task needed at its peak.
+        del encode
         pa.default_memory_pool().release_unused()
 
     # The draw is written down, so a repeated task cannot deal a piece into another pool.
@@ -100,41 +96,6 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048)
     )
 
 
-def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to ids. If white space only separates words, each different word is encoded once."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    first, second, both, separator = encode(["a", "b.", " a \t\n\v\f\r b. ", _SEPARATOR])
-    if first + second != both or len(separator) != 1:
-        return lambda texts: pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
-
-    def segment_some(words: list[bytes]) -> np.ndarray:
-        run = np.array(encode([f" {_SEPARATOR} ".encode().join([*words, b""]).decode(errors="replace")])[0])
-        ends = run == separator[0]
-        if np.count_nonzero(ends) == len(words):
-            return np.where(ends, END_OF_CHUNK, run)
-        singly = encode([word.decode(errors="replace") for word in words])
-        return np.concatenate([[*ids, END_OF_CHUNK] for ids in singly])
-
-    def segment(words: list[bytes]) -> np.ndarray:
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        return np.concatenate([segment_some(words[start : start + _WORDS_PER_CALL]) for start in starts])
-
-    table = ChunkTable(segment)
-
-    def encode_by_word(texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        counts = pc.list_value_length(words).to_numpy()
-        return ids_by_position(table.look_up(utf8(coded.dictionary)), coded.indices, counts)
-
-    return encode_by_word
-
-
 def _pieces(keys: pa.Array, encoded: pa.ListArray, end_id: int, capacity: int, grain: int) -> pa.RecordBatch:
     bounds = encoded.offsets.to_numpy().astype(np.int64)
     ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id).astype("<i4", copy=False)
