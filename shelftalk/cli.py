@@ -117,6 +117,10 @@ def _number(options: Namespace) -> None:
     _deliver(numbers.read(), options.output)
 
 
+def _merge(options: Namespace) -> None:
+    ReviewStore(_session(), options.store).merge_small_commits(options.fan_in)
+
+
 def _export(options: Namespace) -> None:
     reviews = stored_reviews(_session(), options.store).where(F.col("source").isin(*options.sites))
     if options.append:
@@ -205,6 +209,11 @@ def _parser() -> ArgumentParser:
     number.add_argument("--output", **output)
     number.set_defaults(command=_number)
 
+    merge = commands.add_parser("merge", help="copy a store's many small commits into few files, for quicker reading")
+    merge.add_argument("store", help="the folder of the store")
+    merge.add_argument("--fan-in", type=int, default=16, help="how many commits, or earlier copies, make one copy")
+    merge.set_defaults(command=_merge)
+
     export = commands.add_parser("export", help="write the stored reviews as CSV, one folder per site")
     export.add_argument("store", help="the folder of the store")
     export.add_argument("output", help="a new folder for the files")

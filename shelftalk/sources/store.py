@@ -8,6 +8,7 @@
     <root>/ledger/attempt=<n>/part=sizes/         how many rows it stored for each run
     <root>/ledger/attempt=<n>/part=hidden/        the runs whose rows it replaced, or wrote without marking them
     <root>/rejects.parquet/attempt=<n>/           pages, entries and reviews that were set aside
+    <root>/merged/                                copies of many small attempts in few files
 
 Every attempt to change the store writes folders of its own, and then one entry in the commit log. Readers open only
 the folders of committed attempts and leave out what the ledger hides, so they never search for leftovers. No file is
@@ -17,6 +18,7 @@ A checkpoint with a ``revision`` marks nothing: it is a cutoff that was set by h
 Plain ``reviews.parquet`` and ``checkpoints.parquet`` tables read as a store that cannot be appended to.
 """
 
+from itertools import accumulate
 from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from shelftalk import files, schemas
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.partitions import union_all
 from shelftalk.sources.commit_log import CommitLog
+from shelftalk.sources.merges import Merges
 
 ROWS_PER_FILE = 2_000_000
 _MARK = ["run_id", "attempt"]
@@ -51,6 +54,7 @@ class ReviewStore:
         self.root = root
         self._rows_per_file = rows_per_file
         self._log = CommitLog(spark, root)
+        self._merges = Merges(spark, f"{root}/merged")
 
     def is_started(self) -> bool:
         """Whether any attempt has been committed here, or the store continues another."""
@@ -183,6 +187,24 @@ class ReviewStore:
         self._write_marks(attempt, checkpoints.drop("attempt").distinct())
         self._log.append(self._entry(attempt) | {"base_depth": depth}, seen=0)
 
+    def merge_small_commits(self, fan_in: int = 16, most_bytes: int = 256 << 20) -> None:
+        """Copy every ``fan_in`` commits, and then every ``fan_in`` such copies, into one folder per table.
+
+        What exceeds ``most_bytes`` together is left as it is, so the bulk of a large store is never copied. Only spans
+        that were completed since the last call are read. Other jobs may go on reading and writing meanwhile.
+        """
+        commits = self._log.entries()
+
+        def is_scattered(table: str, members: list[dict]) -> bool:
+            merged, single = self._folders(table, members)
+            totals = accumulate(files.size(self.spark, folder) for folder in merged + single)
+            return len(merged + single) > 1 and all(total <= most_bytes for total in totals)
+
+        for span in self._merges.open_spans(len(commits), fan_in):
+            members = [commits[number - 1] for number in span]
+            scattered = (table for table in _SCHEMAS if is_scattered(table, members))
+            self._merges.add(span, {table: union_all(self._own_layers(table, members)) for table in scattered})
+
     def _require_new(self) -> None:
         if self.is_started():
             raise ValueError(f"{self.root} already holds a store")
@@ -234,12 +256,18 @@ class ReviewStore:
 
     def _table(self, table: str, commits: list[dict]) -> DataFrame:
         """What these commits have added to a table."""
-        layers = [base._whole(table) for base in self._bases(table, commits)]
-        folders = [self._folder(table, commit["attempt"]) for commit in commits if table in commit["written"]]
-        if folders or not layers:
-            is_named_by_folder = folders and table in (_REVIEWS, _CHECKPOINTS)
-            layers.append(self._scan(table, folders, f"{self.root}/{table}" if is_named_by_folder else None))
-        return union_all(layers)
+        layers = [base._whole(table) for base in self._bases(table, commits)] + self._own_layers(table, commits)
+        return union_all(layers) if layers else self._scan(table, [])
+
+    def _own_layers(self, table: str, commits: list[dict]) -> list[DataFrame]:
+        merged, single = self._folders(table, commits)
+        base_path = f"{self.root}/{table}" if table in (_REVIEWS, _CHECKPOINTS) else None
+        return [self._scan(table, paths, base) for paths, base in ((single, base_path), (merged, None)) if paths]
+
+    def _folders(self, table: str, commits: list[dict]) -> tuple[list[str], list[str]]:
+        """Where to read what these commits wrote to a table: merged copies, and the folders of single attempts."""
+        merged, left = self._merges.cover(table, commits)
+        return merged, [self._folder(table, commit["attempt"]) for commit in left if table in commit["written"]]
 
     def _scan(self, table: str, paths: list[str], base_path: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(_SCHEMAS[table])

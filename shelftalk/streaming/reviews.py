@@ -30,7 +30,8 @@ class RunCollector(StreamJob):
     """Collects runs into a dataset's store as they are announced, each feed's in ``run_id`` order.
 
     It follows runs and not captures, because a run is announced only once all its pages are there. The store's
-    checkpoints carry the cutoffs from batch to batch and make a repeated batch find nothing pending.
+    checkpoints carry the cutoffs from batch to batch and make a repeated batch find nothing pending. Every batch is a
+    commit, so small ones are merged as they pile up.
     """
 
     def __init__(self, data: Dataset, sites: Iterable[str] = SITE_CODES, policy: Policy = STANDARD):
@@ -42,6 +43,7 @@ class RunCollector(StreamJob):
 
     def _collect(self, runs: DataFrame, _batch_id: int) -> None:
         ingest(self._data.using(runs=runs.distinct()), self._sites, self._policy)
+        self._data.store.merge_small_commits()
 
     def result(self) -> DataFrame:
         return select_values(self._data.store.reviews(), *DATED_REVIEW_COLUMNS)

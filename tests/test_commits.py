@@ -8,6 +8,7 @@ from threading import Barrier
 import pytest
 
 from shelftalk import files, schemas
+from shelftalk.cli import main
 from shelftalk.collection.runs import feed_cutoffs
 from shelftalk.plans.ratings.products import rate_products
 from shelftalk.settings import temporarily
@@ -100,6 +101,43 @@ def test_leftovers_stay_hidden_without_anyone_looking_for_them(spark, tmp_path):
     assert {row.run_id: row.stored_rows for row in sizes.collect()} == {11: 1, 12: 1, 13: 0}
 
 
+def test_merged_commits_read_the_same_from_one_folder_while_a_writer_goes_on(spark, tmp_path):
+    plain = hb_feed(tmp_path / "plain", reviews=numbered([review()]), checkpoints=[{"run_id": 1, "feed_id": 0}])
+    store = ReviewStore(spark, str(tmp_path / "store"))
+    store.continue_from(ReviewStore(spark, plain.path))
+    store.commit(first := staged(store, "first", 11, 12, 13), marks(spark, 11, 12))
+    store.recommit(staged(store, "replayed", 11), marks(spark, 11))
+    set_cutoff(store, 1, "2020-02-02")
+    under_way, checkpoints = staged(store, "later", 21), set(store.checkpoints().collect())
+    for _ in range(2):
+        main(["merge", store.root, "--fan-in", "2"])
+    assert len(CommitLog(spark, f"{store.root}/merged").entries()) == 3
+    assert contents(store.reviews(first)) == [(12, "first")]
+
+    merged = (f"store/[rc]*/attempt={attempt}/**/*.parquet" for attempt in store.attempts())
+    spoil(file for pattern in merged for file in tmp_path.glob(pattern))
+    assert set(store.checkpoints().collect()) == checkpoints
+    store.commit(under_way, marks(spark, 21))
+    assert contents(store.reviews()) == [(1, None), (11, "replayed"), (12, "first"), (21, "later")]
+    assert sorted(store.run_sizes().select("run_id", "stored_rows").collect()) == [(1, 1), (11, 1), (12, 1), (21, 1)]
+    assert len({file.rpartition("/")[0] for file in store.checkpoints().inputFiles() if "/merged/" in file}) == 1
+
+
+def test_a_stopped_merge_changes_nothing_and_large_commits_are_not_copied(spark, tmp_path, monkeypatch):
+    def crash(*_arguments):
+        raise ConnectionError("a made-up crash")
+
+    store = ReviewStore(spark, str(tmp_path))
+    for run_id in (11, 21):
+        store.commit(staged(store, "large", run_id), marks(spark, run_id))
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(CommitLog, "append", crash)
+        store.merge_small_commits(fan_in=2)
+    store.merge_small_commits(fan_in=2, most_bytes=100)
+    assert not any("/merged/" in file for file in store.reviews().inputFiles())
+    assert contents(store.reviews()) == [(11, "large"), (21, "large")]
+
+
 def test_a_cutoff_set_in_a_copy_of_the_store_comes_after_the_copied_ones(spark, tmp_path):
     original, copy = (ReviewStore(spark, str(tmp_path / name)) for name in ("original", "copy"))
     for day in ("2021-01-01", "2022-01-01", "2023-01-01"):
