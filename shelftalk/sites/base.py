@@ -59,6 +59,8 @@ class Site(ABC):
     code: ClassVar[str]
     # Per kind of page, the DDL schema of its JSON or the layout of its HTML.
     formats: ClassVar[dict[str, str | Layout]]
+    # Per name of a map in those schemas, the DDL schema of the keys that are read of it.
+    map_formats: ClassVar[dict[str, str]] = {}
     # The record cells that this site's reviews inherit from their listing entry.
     inherited_cells: ClassVar[tuple[str, ...]] = ()
     first_review_page: ClassVar[int]

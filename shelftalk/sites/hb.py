@@ -56,6 +56,10 @@ class Hb(Site):
 
     code = "hb"
     formats = {LISTING: _LISTING, REVIEWS: _REVIEWS}
+    map_formats = {
+        "properties": f"{COLOR_PROPERTY} struct<displayValue string>",
+        "reactions": "clap string, thumbsdown string",
+    }
     inherited_cells = ("color", "total_rating")
     first_review_page = 0
     pads_listings = True

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from tests.support.sequential import json_object, responses
 
-_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
+TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", int: "number", float: "number"}
 
 
 def _walk(value, path, objects):
@@ -15,7 +15,7 @@ def _walk(value, path, objects):
     elif isinstance(value, dict):
         members = objects[path]
         for key, member in value.items():
-            members[f"{path}.{key}"].append(_TYPES.get(type(member)))
+            members[f"{path}.{key}"].append(TYPES.get(type(member)))
             _walk(member, f"{path}.{key}", objects)
 
 
