@@ -16,7 +16,7 @@ from shelftalk.plans.collection import repairs
 from shelftalk.plans.ratings import brands
 from shelftalk.plans.registry import all_jobs
 from shelftalk.plans.sql import sql_for
-from shelftalk.plans.store import exchange, quality
+from shelftalk.plans.store import coverage, exchange, quality
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.row_numbers import SiteRowNumbers
 from shelftalk.sources.sheets import backfill_sheets
@@ -31,7 +31,7 @@ FIRST = date(1900, 1, 1)
 REPORTS = [
     name
     for name, job in all_jobs().items()
-    if (".ratings." in job.__module__ or job.__module__.endswith(("views", "quality")))
+    if (".ratings." in job.__module__ or job.__module__.endswith(("views", "quality", "coverage")))
     and name not in ("rating_refresh", "approx_collection_delay")
 ]
 
@@ -63,6 +63,24 @@ def test_a_replay_keeps_to_a_cutoff_that_was_set_before_the_first_run(spark, tmp
     assert sorted(edits.collect()) == [(1, (third - FIRST).days, 0), (2, 2, 0)]
 
 
+def test_a_rewind_heals_part_of_a_gap_and_takes_other_days_twice(spark):
+    def day(number):
+        return date(2024, 1, number)
+
+    runs = [(1, day(5)), (2, day(20)), (3, day(25)), (4, day(28))]
+    by_runs = [(1, 1, "2024-01-05", None), (2, 1, "2024-01-20", None), (3, 1, "2024-01-24", None)]
+    by_hand = [(1, 1, "2024-01-15", 1), (2, 1, "2024-01-10", 2)]
+    checkpoints = spark.createDataFrame(by_runs * 2 + by_hand, f"{schemas.CHECKPOINTS}, revision long")
+    spans = coverage.collected_spans(spark.createDataFrame(runs, "run_id long, run_date date"), checkpoints)
+    assert sorted(spans.drop("feed_id").collect()) == [
+        (date(1900, 1, 2), day(5), 1),
+        (day(6), day(10), 0),
+        (day(11), day(15), 1),
+        (day(16), day(20), 2),
+        (day(21), day(24), 1),
+    ]
+
+
 def test_cutoff_history(spark, tables):
     rows, sizes = tables.rows, Counter(row["run_id"] for row in stored(tables.rows))
     distinct = {mark["run_id"]: mark for mark in sorted(rows["checkpoints"], key=lambda mark: mark["run_id"])}
