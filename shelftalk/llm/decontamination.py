@@ -26,6 +26,8 @@ _RESULT_COLUMNS = ("n_words", "n_hit", "spans", "items")
 _SPACE, _BORDER = b" ", b"\n"
 # Digits, letters and all that is not ASCII make up words. Only A to Z are lower-cased.
 _SPELLING = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(_SPACE) for byte in range(256)).lower()
+# The ASCII characters that are neither digits nor letters.
+_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
 class _Words:
@@ -167,3 +169,41 @@ def find_contamination(
 def drop_contaminated(found: DataFrame, most_share: float = 0.0) -> DataFrame:
     """Of the result of :func:`find_contamination`, the documents in which at most this share of words is hit."""
     return found.where(F.col("n_hit") <= most_share * F.col("n_words")).drop(*_RESULT_COLUMNS)
+
+
+def split_contaminated(found: DataFrame, text: str = "text", *, margin: int = 0, least_words: int = 1) -> DataFrame:
+    """Of the result of :func:`find_contamination`, the clean pieces of each text, so that no book goes for one quote.
+
+    Hit words are cut out with ``margin`` more on each side, where an answer tends to stand. Each stretch of at least
+    ``least_words`` that is left becomes a row, with the document's other columns and a ``piece_no`` from 0, in place
+    of any column of that name. Pieces are not joined, since that could make a new occurrence. A word keeps its case
+    and what follows it. A text without a hit, be it null, empty or short, stays as it is, as piece 0; one without a
+    piece goes. Texts of any length and repeated rows are split like all others, and nothing is shuffled.
+    """
+    if margin < 0 or least_words < 1:
+        raise ValueError("the margin must not be negative, and a piece needs at least one word")
+    starts = F.array_prepend(F.transform("spans.stop", lambda stop: stop + margin), F.lit(0).cast("long"))
+    stops = F.array_append(F.transform("spans.start", lambda start: start - margin), F.col("n_words"))
+    gaps = F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), (stop - start).alias("size")))
+    kept = F.filter(gaps, lambda gap: gap["size"] >= least_words)
+
+    def pieces_of(words: Column) -> Column:
+        return F.transform(kept, lambda gap: F.array_join(F.slice(words, gap["start"] + 1, gap["size"]), ""))
+
+    words = F.regexp_extract_all(column(text), F.lit(f"[^{_BETWEEN_WORDS}]+[{_BETWEEN_WORDS}]*"), 0)
+    # As the argument of a function the words are found once, and not once for each piece.
+    pieces = F.when(F.col("n_hit") == 0, F.array(column(text))).otherwise(F.transform(F.array(words), pieces_of)[0])
+    others = other_columns(found, text.lower(), "piece_no", *_RESULT_COLUMNS)
+    return found.select(*others, F.posexplode(pieces).alias("piece_no", text))
+
+
+def item_exposure(found: DataFrame, benchmark: DataFrame, item_key: str = "item_id") -> DataFrame:
+    """Each ``item`` of the benchmark, as text, and in how many ``documents`` :func:`find_contamination` found it.
+
+    A model that was trained on the corpus as it is can still be judged on the items with none. Items with one key count
+    as one, and those with a null key are left out. Repeated documents all count. The counts are added up before they
+    are shuffled, so an item may be in most of the corpus.
+    """
+    items = benchmark.select(column(item_key).cast("string").alias("item"), F.lit(0).alias("documents")).dropna()
+    sightings = found.select(F.explode("items").alias("item"), F.lit(1).alias("documents"))
+    return items.unionByName(sightings).groupBy("item").agg(F.sum("documents").alias("documents"))

@@ -1,4 +1,5 @@
 import re
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.llm import decontamination, wu_manber
 from shelftalk.llm.arrays import offsets_of
-from shelftalk.llm.decontamination import drop_contaminated, find_contamination
+from shelftalk.llm.decontamination import drop_contaminated, find_contamination, item_exposure, split_contaminated
 from shelftalk.llm.wu_manber import PatternSet
 from tests.llm.corpus import DOCS, ODD_TEXTS, in_order, odd_docs, prose, words
 from tests.support.session import plan_of
@@ -107,6 +108,35 @@ def test_documents_are_dropped_by_their_share_of_hit_words_without_a_shuffle(spa
     assert "Exchange" not in plan_of(found) and plan_of(drop_contaminated(found)).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(("margin", "least_words"), [(0, 1), (2, 3)])
+def test_clean_pieces_are_those_of_brute_force_and_hold_no_passage(spark, margin, least_words):
+    items = [(1, "a b c"), (2, "twice"), (3, " ".join(words(120_000, "long")[5000:5004]))]
+    docs = odd_docs() + [(100, "a b A, B, C c"), (101, "a b c"), (102, prose(3000, 1, "abc") + " a b c x y z" * 500)]
+    expected = []
+    for (key, text), (_, count, hit, spans, _) in zip(docs, by_brute_force(docs, items, 3), strict=True):
+        gone = {at for start, stop in spans for at in range(start - margin, stop + margin)}
+        own, runs = split(text), (list(run) for cut, run in groupby(range(count), gone.__contains__) if not cut)
+        pieces = [own[run[0] : run[-1] + 1] for run in runs if len(run) >= least_words] if hit else [own]
+        expected += [(key, number, piece) for number, piece in enumerate(pieces)]
+
+    table, benchmark = (spark.createDataFrame(*given) for given in [(docs, DOCS), (items, ITEMS)])
+    found = find_contamination(table.withColumn("PIECE_NO", F.lit("x")), benchmark, window=3)
+    clean = split_contaminated(found, margin=margin, least_words=least_words)
+    assert in_order((key, number, split(text)) for key, number, text in clean.collect()) == in_order(expected)
+    assert find_contamination(clean, benchmark, window=3).where("n_hit > 0").count() == 0
+    assert "Exchange" not in plan_of(clean)
+
+
+def test_pieces_keep_their_spelling_and_items_count_their_documents(spark):
+    docs = [(1, "Ünlü Söz: A-b, c! Then\n\n😀 more."), (2, None), (3, " ... "), *[(4, "a b c a b c")] * 2]
+    benchmark = spark.createDataFrame([(7, "a b c"), (7, "a b c"), (8, "unseen"), (9, None), (None, "q")], ITEMS)
+    found = find_contamination(spark.createDataFrame(docs, DOCS), benchmark)
+    pieces = [(1, 0, "Ünlü Söz: "), (1, 1, "Then\n\n😀 more."), (2, 0, None), (3, 0, " ... ")]
+    assert split_contaminated(found).collect() == pieces
+    assert split_contaminated(found.limit(0)).collect() == []
+    assert sorted(item_exposure(found, benchmark).collect()) == [("7", 3), ("8", 0), ("9", 0)]
+
+
 def test_empty_tables(spark):
     docs, benchmark = spark.createDataFrame([(1, "a b")], DOCS), spark.createDataFrame([(1, "a")], ITEMS)
     assert as_tuples(find_contamination(docs, benchmark.limit(0))) == [(1, 2, 0, [], [])]
