@@ -120,6 +120,21 @@ def audit_filters(
     )
 
 
+def order_costs(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """From the result of :func:`audit_filters`, each ``filter_order`` with its ``cost`` in all parts, cheapest first.
+
+    All orders keep the same documents, but a filter pays its entry in ``costs`` for each one that reaches it. As the
+    audit knows how filters overlap, the first order is the true optimum, which sorting the filters by cost per removal
+    can miss. Costs count to nine decimal places and must be under 10**8, and ties go by name. A filter without a cost
+    is an error when the result is used. An empty audit gives no row.
+    """
+    prices = (F.when(F.col("filter") == name, float(cost)) for name, cost in costs.items())
+    price = F.coalesce(*prices, F.raise_error(F.concat(F.lit("no cost was given for filter "), "filter")))
+    # Decimals add up to the same sum in any order, so equal costs tie.
+    paid = F.sum((F.col("kept") + F.col("removed")) * price.cast("decimal(17, 9)"))
+    return audit.groupBy("filter_order").agg(paid.cast("double").alias("cost")).orderBy("cost", "filter_order")
+
+
 def _removal_game(tallies: Column, count: str, players: int) -> Column:
     def worth(coalition: Column) -> Column:
         caught = F.filter(tallies, lambda tally: tally["failed"].bitwiseAND(coalition) != 0)

@@ -5,7 +5,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from shelftalk.llm.filter_audit import audit_filters, text_flaws
+from shelftalk.llm.filter_audit import audit_filters, order_costs, text_flaws
 from tests.llm.corpus import in_order, odd_docs, prose
 from tests.support.session import plan_of
 
@@ -46,6 +46,23 @@ def test_the_game_and_its_potential_equal_running_every_order(spark):
     assert "Join" not in plan_of(found) and "EvalPython" not in plan_of(found)
 
 
+def test_the_cheapest_order_allows_for_filters_that_overlap(spark):
+    failures, costs = ["WX"] * 50 + ["W"] + ["Y"] * 30 + [""] * 19, {"W": 1, "X": 1, "Y": 1.5, "Z": 0.25}
+    rows = [{"shelf": str(at % 3)} | {name: name in failed for name in FILTERS} for at, failed in enumerate(failures)]
+
+    def cost(order):
+        return sum(costs[name] for failed in failures for at, name in enumerate(order) if not {*failed} & {*order[:at]})
+
+    audited = audit(spark.createDataFrame(rows, JUDGED))
+    found = [(row.cost, row.filter_order) for row in order_costs(audited, costs).collect()]
+    assert found == sorted((cost(order), "".join(order)) for order in permutations(FILTERS))
+    # By cost per removal alone, the order would be WXYZ.
+    assert found[0][1] == "WYXZ"
+    assert order_costs(audited.limit(0), costs).collect() == []
+    with pytest.raises(Exception, match="no cost was given for filter Z"):
+        order_costs(audited, dict.fromkeys("WXY", 1)).collect()
+
+
 def test_an_empty_table_has_no_part(spark):
     assert audit(spark.createDataFrame([], JUDGED)).collect() == []
     assert text_flaws(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
