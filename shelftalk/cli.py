@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk import schemas
+from shelftalk import files, schemas
 from shelftalk.collection.ingest import ingest, summarize
 from shelftalk.collection.policy import Policy
 from shelftalk.collection.replay import replay_runs
@@ -17,11 +17,12 @@ from shelftalk.plans.collection.repairs import explain_cutoffs
 from shelftalk.plans.registry import all_jobs
 from shelftalk.sites import SITE_CODES
 from shelftalk.sources.captures import CaptureTable
-from shelftalk.sources.csv_export import append_csv, start_sites, write_csv
+from shelftalk.sources.changes import changes_since, version_history
+from shelftalk.sources.csv_export import append_store, write_csv
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.row_numbers import SiteRowNumbers
 from shelftalk.sources.sheets import backfill_sheets
-from shelftalk.sources.store import ReviewStore, stored_reviews
+from shelftalk.sources.store import ReviewStore
 from shelftalk.streaming.landing import CaptureLoader, LandingCollector
 from shelftalk.streaming.reviews import RunCollector
 from shelftalk.workspace import scratch_scope
@@ -48,6 +49,14 @@ def _dataset(options: Namespace) -> Dataset:
     return data.using(captures=CaptureTable(spark, options.captures)) if options.captures else data
 
 
+def _existing_store(options: Namespace) -> ReviewStore:
+    """The store at the version asked for. Its folder must exist, lest a wrong path give an empty result."""
+    if not files.exists(_session(), options.store):
+        raise FileNotFoundError(options.store)
+    store = ReviewStore(_session(), options.store)
+    return store.at(store.version() if options.version is None else options.version)
+
+
 def _capture_table(data: Dataset) -> CaptureTable:
     return data.capture_table() or CaptureTable(data.spark, data.path("captures"))
 
@@ -106,11 +115,25 @@ def _thin(options: Namespace) -> None:
 
 
 def _history(options: Namespace) -> None:
-    entries = explain_cutoffs(ReviewStore(_session(), options.store))
+    entries = explain_cutoffs(_existing_store(options))
     chosen = entries.where(F.col("feed_id").isin(options.feeds)) if options.feeds else entries
     _deliver(chosen.orderBy("feed_id", "entry_no"), options.output)
 
 
+def _versions(options: Namespace) -> None:
+    _deliver(version_history(_existing_store(options)).orderBy(F.desc("version")), options.output)
+
+
+def _changes(options: Namespace) -> None:
+    store = _existing_store(options)
+    _deliver(changes_since(store, options.since), options.output)
+    print(f"changes from version {options.since} to version {store.version()}")
+
+
+def _branch(options: Namespace) -> None:
+    ReviewStore(_session(), options.new_store).continue_from(_existing_store(options))
+
+
 def _number(options: Namespace) -> None:
     numbers = SiteRowNumbers(ReviewStore(_session(), options.store))
     numbers.extend()
@@ -122,12 +145,11 @@ def _merge(options: Namespace) -> None:
 
 
 def _export(options: Namespace) -> None:
-    reviews = stored_reviews(_session(), options.store).where(F.col("source").isin(*options.sites))
+    store = _existing_store(options)
     if options.append:
-        start_sites(_session(), options.output, options.sites)
-        append_csv(reviews, options.output)
+        append_store(store, options.output, options.sites)
     else:
-        write_csv(reviews, options.output, sites=options.sites)
+        write_csv(store.reviews().where(F.col("source").isin(*options.sites)), options.output, sites=options.sites)
 
 
 def _run(options: Namespace) -> None:
@@ -142,13 +164,14 @@ def _list_jobs(_options: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelftalk", description=__doc__)
-    parser.set_defaults(captures=None)
+    parser.set_defaults(captures=None, version=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     data = {"help": "the folder of input tables"}
     store = {"help": "keep the store here; it continues the data folder's, which is read in place"}
     captures = {"metavar": "TABLE", "help": "the capture table that 'load' fills, if it is not the data folder's"}
     sites = {"nargs": "+", "choices": SITE_CODES, "default": SITE_CODES, "help": "default: all"}
     output = {"help": f"write the result here as Parquet instead of showing {_ROWS_SHOWN} rows"}
+    version = {"type": int, "help": "read the store as it was after this many commits; default: all"}
 
     collect = commands.add_parser("collect", help="store the new reviews of pending runs")
     collect.add_argument("data", **data)
@@ -201,9 +224,28 @@ def _parser() -> ArgumentParser:
     history = commands.add_parser("history", help="show how the cutoffs of feeds came about")
     history.add_argument("store", help="the folder of the store")
     history.add_argument("--feeds", nargs="+", type=int, help="default: all")
+    history.add_argument("--version", **version)
     history.add_argument("--output", **output)
     history.set_defaults(command=_history)
 
+    versions = commands.add_parser("versions", help="show what each commit of a store added and replaced, newest first")
+    versions.add_argument("store", help="the folder of the store")
+    versions.add_argument("--output", **output)
+    versions.set_defaults(command=_versions)
+
+    changes = commands.add_parser("changes", help="list the reviews inserted, updated and deleted since a version")
+    changes.add_argument("store", help="the folder of the store")
+    changes.add_argument("--since", type=int, required=True, help="the version that your copy has reached")
+    changes.add_argument("--version", **version)
+    changes.add_argument("--output", **output)
+    changes.set_defaults(command=_changes)
+
+    branch = commands.add_parser("branch", help="start a new store from a version of another, without copying reviews")
+    branch.add_argument("store", help="the folder of the store, which must stay where it is")
+    branch.add_argument("new_store", help="the folder of the new store")
+    branch.add_argument("--version", **version)
+    branch.set_defaults(command=_branch)
+
     number = commands.add_parser("number", help="give new reviews their lasting row numbers within their site")
     number.add_argument("store", help="the folder of the store")
     number.add_argument("--output", **output)
@@ -218,6 +260,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("store", help="the folder of the store")
     export.add_argument("output", help="a new folder for the files")
     export.add_argument("--sites", **sites)
+    export.add_argument("--version", **version)
     export.add_argument("--append", action="store_true", help="start a growing export, or add the runs that it lacks")
     export.set_defaults(command=_export)
 

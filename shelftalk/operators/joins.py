@@ -1,4 +1,4 @@
-"""Joins and key filters that hold up when one key has a large share of all rows."""
+"""Joins that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -51,12 +51,3 @@ def as_of_join(rows: DataFrame, history: DataFrame, name: str, keys: Sequence[st
     last_entry = F.last(name, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     merged = rows.unionByName(entries, allowMissingColumns=True)
     return merged.withColumns({"is_row": F.isnull(name), name: last_entry}).where("is_row").drop("is_row")
-
-
-def within_span(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key lies between the lowest and the highest in ``table``, which is read now.
-
-    Unlike a join, this reaches the scan, which can then skip whole files where the key rises with time.
-    """
-    lowest, highest = table.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))

@@ -27,6 +27,7 @@ from shelftalk.operators.partitions import shuffle_width
 from shelftalk.schemas import LINEAGE, RECORD, SHEET_HEADERS
 from shelftalk.sites import SITE_CODES
 from shelftalk.sources.commit_log import CommitLog
+from shelftalk.sources.store import ReviewStore
 from shelftalk.sources.tables import publish
 from shelftalk.sources.task_files import Folder
 from shelftalk.workspace import materialize
@@ -108,11 +109,11 @@ def write_csv(
     start_sites(reviews.sparkSession, folder, sites)
 
 
-def append_csv(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def append_csv(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, origin: dict | None = None) -> None:
     """Add the runs that a growing export lacks, as new files after all it holds.
 
-    A delivery's files and its note of runs are written aside and take effect together, by one commit. If a call
-    stops before that, it has delivered nothing; if after, the next call finishes moving the files.
+    A delivery's files, its note of runs and its ``origin`` are written aside and take effect together, by one commit.
+    If a call stops before that, it has delivered nothing; if after, the next call finishes moving the files.
     """
     spark = reviews.sparkSession
     log = CommitLog(spark, f"{folder}/_deliveries")
@@ -126,10 +127,30 @@ def append_csv(reviews: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FI
     new_runs = publish(reviews.select("run_id").distinct().exceptAll(delivered), "runs", f"{folder}/{staged}/runs")
     fresh = lookup(reviews, new_runs, ["run_id"], "left_semi")
     _write_sorted(fresh, f"{folder}/{staged}", len(earlier) + 1, rows_per_file)
-    log.append({"staged": staged}, len(earlier))
+    log.append({"staged": staged, "origin": origin}, len(earlier))
     _hand_over(spark, folder, staged)
 
 
+def append_store(store: ReviewStore, folder: str, sites: Iterable[str] = SITE_CODES) -> None:
+    """Bring a growing export up to date, reading only what the store has committed since its sites were delivered.
+
+    Each delivery records the store's last attempt. A site that is new to the export, a store that lacks that attempt,
+    as a vacuumed copy does, and plain tables are read whole. Runs that the export holds stay as they were delivered.
+    """
+    sites, attempts = sorted(sites), store.attempts()
+    versions = {attempt: version for version, attempt in enumerate(attempts, 1)}
+    deliveries, reached = CommitLog(store.spark, f"{folder}/_deliveries").entries(), {}
+    for origin in filter(None, (delivery.get("origin") for delivery in deliveries)):
+        reached |= dict.fromkeys(origin["sites"], versions.get(origin["attempt"], 0))
+    delivered = min((reached.get(site, 0) for site in sites), default=0)
+    if attempts and delivered == len(attempts):
+        _hand_over(store.spark, folder, deliveries[-1]["staged"])
+        return
+    start_sites(store.spark, folder, sites)
+    reviews = store.at(len(attempts)).reviews(*attempts[delivered:]).where(F.col("source").isin(sites))
+    append_csv(reviews, folder, origin={"attempt": attempts[-1], "sites": sites} if attempts else None)
+
+
 def _lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in (*SHEET_HEADERS.values(), "source"))
     # Spark reads an empty field as null in any case; a marker that no cell holds keeps "" from joining it.

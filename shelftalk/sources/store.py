@@ -13,11 +13,13 @@
 Every attempt to change the store writes folders of its own, and then one entry in the commit log. Readers open only
 the folders of committed attempts and leave out what the ledger hides, so they never search for leftovers. No file is
 ever rewritten or removed. Writers may work at the same time; of two that touch one feed, the later is refused.
+The first ``n`` commits are *version* ``n`` of the store, which stays readable for good.
 
 A checkpoint with a ``revision`` marks nothing: it is a cutoff that was set by hand after the feed's last run.
 Plain ``reviews.parquet`` and ``checkpoints.parquet`` tables read as a store that cannot be appended to.
 """
 
+from copy import copy
 from itertools import accumulate
 from secrets import randbelow
 
@@ -60,6 +62,16 @@ class ReviewStore:
         """Whether any attempt has been committed here, or the store continues another."""
         return self._log.exists()
 
+    def version(self) -> int:
+        """How many commits the store has. Those of a store that it continues count as one."""
+        return self._log.length()
+
+    def at(self, version: int) -> "ReviewStore":
+        """The store as it was after that many commits, read-only. All its tables agree, whatever is committed later."""
+        snapshot = copy(self)
+        snapshot._log = self._log.until(version)
+        return snapshot
+
     def attempts(self) -> list[int]:
         """The committed attempts, in order. In a store that continues another, the first stands for all of that."""
         return [commit["attempt"] for commit in self._log.entries()]
@@ -74,11 +86,19 @@ class ReviewStore:
             return self._whole(_CHECKPOINTS)
         return self._table(_CHECKPOINTS, [commit for commit in self._log.entries() if commit["attempt"] in attempts])
 
-    def marks(self) -> DataFrame:
-        """Each committed run with its ``feed_id``, and the ``attempt`` whose rows count."""
-        commits = self.checkpoints().where(F.isnull("revision"))
+    def marks(self, *attempts: int) -> DataFrame:
+        """Each committed run with its ``feed_id``, and the ``attempt`` whose rows count: among all, or among some."""
+        commits = self.checkpoints(*attempts).where(F.isnull("revision"))
         return commits.groupBy("run_id", "feed_id").agg(F.max("attempt").alias("attempt"))
 
+    def rows_marked(self, marks: DataFrame) -> DataFrame:
+        """The rows that each committed ``attempt`` wrote for its ``run_id``, even if another has replaced them since.
+
+        The marks are read now. Only the folders of their attempts are listed, here or in a store that this continues.
+        """
+        attempts = {mark.attempt for mark in marks.select("attempt").distinct().collect()}  # at most one per commit
+        return lookup(self._written_by(attempts), marks.select(_MARK), _MARK, "left_semi")
+
     def written_rows(self) -> DataFrame:
         """Every review row on disk with its ``attempt``, leftovers of stopped attempts included."""
         own = self._scan(_REVIEWS, files.glob(self.spark, f"{self.root}/{_REVIEWS}"))
@@ -117,6 +137,11 @@ class ReviewStore:
         """Each committed run with its ``feed_id``, ``attempt``, and ``stored_rows`` for each ``source`` that it has."""
         return self.marks().join(self._whole(_SIZES), _MARK, "left").fillna(0, "stored_rows")
 
+    def run_history(self) -> DataFrame:
+        """Every ``attempt`` that has committed a ``run_id``, be it replaced or not, with its ``stored_rows``."""
+        sizes = _runs_marked(self.checkpoints()).distinct().join(self._whole(_SIZES), _MARK, "left")
+        return sizes.groupBy(*_MARK).agg(F.zeroifnull(F.sum("stored_rows")).alias("stored_rows"))
+
     def rejects(self) -> DataFrame:
         """The quarantine, each problem with the ``attempt`` that first met it."""
         reader = self.spark.read.schema(f"{schemas.REJECTS}, attempt bigint")
@@ -124,6 +149,7 @@ class ReviewStore:
 
     def begin(self) -> int:
         """Number a new attempt to write. Call this before reading what the attempt is based on."""
+        self._log.require_open()
         if files.exists(self.spark, table := f"{self.root}/reviews.parquet"):
             raise ValueError(f"{table} is a plain table; continue it in a new store before adding to it")
         return _new_attempt(_depth(self._log.entries()))
@@ -160,9 +186,10 @@ class ReviewStore:
         rejects.write.parquet(f"{table}/attempt={attempt}")
 
     def continue_from(self, base: "ReviewStore", *, with_reviews: bool = True) -> None:
-        """Start a new store on top of another, which is read where it lies and must not change any more.
+        """Start a new store on top of another, or of a version of it, which is read where it lies.
 
-        Plain tables get their ledger now, from one scan of their run ids.
+        What the other commits later does not show here. Plain tables have no versions and so must not change any more;
+        they get their ledger now, from one scan of their run ids.
         """
         self._require_new()
         base_root, commits = files.absolute(self.spark, base.root), base._log.entries()
@@ -173,8 +200,8 @@ class ReviewStore:
             inherited |= {_REVIEWS, *(table for commit in commits for table in commit["written"] + commit["inherited"])}
         if with_reviews and not commits:
             self._write_ledger(attempt, _ledger(base._whole(_REVIEWS), base.marks()))
-        origin = {"base": base_root, "base_depth": _depth(commits), "inherited": sorted(inherited)}
-        self._log.append(self._entry(attempt) | origin, seen=0)
+        origin = {"base": base_root, "base_version": len(commits), "base_depth": _depth(commits)}
+        self._log.append(self._entry(attempt) | origin | {"inherited": sorted(inherited)}, seen=0)
 
     def load(self, checkpoints: DataFrame, reviews: DataFrame) -> None:
         """Start a new store as a copy of checkpoints and review rows that were kept elsewhere."""
@@ -244,7 +271,23 @@ class ReviewStore:
         return f"{self.root}/{table}/attempt={attempt}"
 
     def _bases(self, table: str, commits: list[dict]) -> list["ReviewStore"]:
-        return [ReviewStore(self.spark, commit["base"]) for commit in commits if table in commit["inherited"]]
+        def base_of(commit: dict) -> ReviewStore:
+            base = ReviewStore(self.spark, commit["base"])
+            return base.at(commit["base_version"]) if "base_version" in commit else base
+
+        return [base_of(commit) for commit in commits if table in commit["inherited"]]
+
+    def _written_by(self, attempts: set[int]) -> DataFrame:
+        """All review rows of these committed attempts. Without any, the planner can tell that there is no row."""
+        nothing = self._scan(_REVIEWS, []).limit(0)
+        if not attempts:
+            return nothing
+        if not (commits := self._log.entries()):
+            return self._whole(_REVIEWS)
+        own = [commit for commit in commits if commit["attempt"] in attempts]
+        others = attempts - {commit["attempt"] for commit in own}
+        inherited = (base._written_by(others) for base in self._bases(_REVIEWS, commits))
+        return union_all([nothing, *inherited, *self._own_layers(_REVIEWS, own)])
 
     def _whole(self, table: str) -> DataFrame:
         """What all commits have added to a table. The rows of plain tables count as attempt 0."""

@@ -11,7 +11,7 @@ from shelftalk.collection.ingest import ingest
 from shelftalk.collection.pages import PageType, decode_pages
 from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.responses import is_answer
-from shelftalk.operators.joins import lookup, within_span
+from shelftalk.operators.joins import lookup
 from shelftalk.records import LOW_STARS, having_product, select_values
 from shelftalk.schemas import DATED_REVIEW_COLUMNS
 from shelftalk.sites import ALL_SITES, SITE_CODES
@@ -78,7 +78,7 @@ class LiveRatings(StreamJob):
     """Keeps every product's rating current over a store's ``stream_commits``, while collection goes on.
 
     Reviews are written before they count, so the job follows the commits and fetches each committed run's
-    rows. When a run is replayed, the rows of its earlier attempts are taken out again.
+    rows. When a run is replayed, the rows of its earlier attempts are taken out again. No other folder is listed.
     """
 
     def __init__(self, store: ReviewStore, folder: str, buckets: int | None = None):
@@ -99,10 +99,7 @@ class LiveRatings(StreamJob):
         is_last = F.col("attempt") == F.max("attempt").over(Window.partitionBy("run_id"))
         with Workspace(self.spark) as workspace:
             marks = workspace.keep(history.select(_MARK).distinct().withColumn("is_last", is_last), "marks")
-            self._ratings.merge(self._rows_of(marks.where("is_last")), self._rows_of(marks.where("NOT is_last")))
-
-    def _rows_of(self, marks: DataFrame) -> DataFrame:
-        return lookup(within_span(self._store.written_rows(), marks, "attempt"), marks, _MARK, "left_semi")
+            self._ratings.merge(*map(self._store.rows_marked, (marks.where("is_last"), marks.where("NOT is_last"))))
 
     def result(self) -> DataFrame:
         return self._ratings.read()
