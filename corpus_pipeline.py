@@ -10,6 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftalk.llm.frames import TEXT_BYTES_AT_ONCE
 from shelftalk.llm.jobs import packing_plan, read_table
 from shelftalk.llm.language_id import identify_languages, train_language_model
 from shelftalk.llm.repeated_passages import remove_repeated_passages
@@ -20,6 +21,17 @@ from shelftalk.workspace import Workspace, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_FAMILIARITY = 1 / 3
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Hand Python no more at a time than the operators work on, unless the session has chosen a size itself.
+
+    The JVM builds each batch outside its heap and keeps that memory, and the worker holds a second copy. The setting
+    stays, because a stage runs only when its result is written.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, TEXT_BYTES_AT_ONCE)
 
 
 def keep_known_languages(
@@ -30,6 +42,7 @@ def keep_known_languages(
     Given ``languages``, texts predicted to be in another go too. A null ``lang`` is no reason to go. If no row states
     a language, all texts with a letter stay.
     """
+    _bound_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(DOCUMENT_COLUMNS)
@@ -40,12 +53,14 @@ def keep_known_languages(
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from ``labels`` calls toxic. Without labels of both kinds, all rows stay."""
+    _bound_batches(spark)
     model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(spread(docs), model).where(F.col("predicted") == 0).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, repeated rows included, keep one row with the smallest ``doc_id``."""
+    _bound_batches(spark)
     return drop_near_duplicates(spread(docs.select(DOCUMENT_COLUMNS)), shingle_words=3, max_distance=2)
 
 
@@ -54,6 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows a shortened text. All other rows stay exactly as they are.
     """
+    _bound_batches(spark)
     cut = remove_repeated_passages(spread(docs.select(DOCUMENT_COLUMNS)), window=50)
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -66,6 +82,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     That is all that ``assemble_sequences`` needs to make training rows. A null text is just the end token.
     """
+    _bound_batches(spark)
     return packing_plan(spread(docs), with_ids=True)
 
 
