@@ -7,6 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelftalk.llm import jobs
 from tests.llm.corpus import given_rows, in_order, prose
+from tests.support.session import settings
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LONG = prose(30_000, 1)
@@ -39,6 +40,16 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_root, name, st
     assert stage(spark, docs.limit(0), folder).collect() == []
 
 
+def test_batches_are_bounded_unless_the_session_has_its_own_size(spark):
+    docs, name = spark.createDataFrame([], DOCUMENTS), corpus_pipeline.BATCH_BYTES
+    with settings(spark, {name: "5m"}):
+        corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert spark.conf.get(name) == "5m"
+        spark.conf.unset(name)
+        corpus_pipeline.keep_known_languages(spark, docs, "")
+        assert int(spark.conf.get(name)) == 2 << 20
+
+
 def test_texts_in_unlearned_scripts_go_and_texts_that_only_quote_them_stay(spark, data_root):
     folder = str(data_root / "sf0.001")
     docs = jobs.read_table(spark, folder, "documents")
