@@ -70,10 +70,11 @@ def pack_documents(
     pools = max(1, math.ceil(pieces.count() / pool_pieces))
 
     def pack(pool: tuple, members: pa.Table) -> pa.Table:
-        members = members.sort_by("draw").select(schema.names)
-        pa.default_memory_pool().release_unused()
-        windows, offsets = _place(members["length"].to_numpy(), capacity)
-        sequence_ids = windows * pools + pool[0].as_py()
+        # Only the lengths are sorted. The ids are not copied, and leave in the batches in which they came.
+        order = np.argsort(members["draw"].to_numpy(), kind="stable")
+        windows, offsets = np.empty((2, len(order)), np.int64)
+        windows[order], offsets[order] = _place(members["length"].to_numpy()[order], capacity)
+        members, sequence_ids = members.select(schema.names), windows * pools + pool[0].as_py()
         return members.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
     placed = StructType([*schema, *StructType.fromDDL("sequence_id long, offset long")])
