@@ -17,6 +17,8 @@ from shelftalk.streaming.job import StreamJob
 
 # Times cross to Python as numbers, which no time zone can shift.
 _NEWS = RESPONSES.replace("fetched_at timestamp", "fetched_at bigint")
+# The best attempt at each page, and the time at which something of each run last arrived.
+_STATE = "run_ids array<bigint>, urls array<string>, ids array<bigint>, open_runs array<bigint>, seen_at array<bigint>"
 
 
 def with_closings(captures: DataFrame, runs: DataFrame) -> DataFrame:
@@ -31,31 +33,49 @@ class SettlingResponseTracker(StreamJob):
     It is released when the run is announced, or by a timer when nothing of the run has arrived for ``idle``. The table
     keeps the lowest ``capture_id`` of all that reach it, so an attempt that comes after that is still judged rightly.
 
-    A run is dealt into ``pieces`` by URL. A piece that has seen over ``most_urls`` starts afresh, at the same cost.
+    Every row of state costs a call into Python, so runs share rows: they are dealt into ``run_groups`` by id, and each
+    group into ``pieces`` by URL. The calls of a batch are bounded by the pieces, however many runs it holds. A prime
+    number of groups also spreads ids that rise in steps. A piece that has seen over ``most_urls`` starts afresh, which
+    only lets more attempts through to the table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, idle: str = "1 day", pieces: int = 8, most_urls: int = 50_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        idle: str = "1 day",
+        pieces: int = 8,
+        most_urls: int = 50_000,
+        run_groups: int = 127,
+    ):
         super().__init__(spark, folder)
-        self._idle, self._pieces, self._most_urls = idle, pieces, most_urls
+        self._idle, self._pieces, self._most_urls, self._run_groups = idle, pieces, most_urls, run_groups
         self._responses = KeyedTable(spark, f"{folder}/responses", RESPONSES, PAGE, buckets=None, lowest="capture_id")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         most_urls, columns = self._most_urls, [field.split()[0] for field in _NEWS.split(", ")]
 
         def follow(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            best, is_over = dict(zip(*state.get)) if state.exists else {}, state.hasTimedOut
-            for frame in () if is_over else frames:
-                is_over |= frame["closes"].any()
-                answers = frame[~frame["closes"]].sort_values("capture_id").drop_duplicates("url")
-                offers = dict(zip(answers["url"], answers["capture_id"].tolist()))
-                news = {url: number for url, number in offers.items() if number < best.get(url, math.inf)}
+            run_ids, urls, ids, open_runs, times = state.get if state.exists else [()] * 5
+            best, seen_at, announced = dict(zip(zip(run_ids, urls), ids)), dict(zip(open_runs, times)), set()
+            for frame in () if state.hasTimedOut else frames:
+                announced.update(frame["run_id"][frame["closes"]].tolist())
+                answers = frame[~frame["closes"]].sort_values("capture_id").drop_duplicates(PAGE)
+                runs = answers["run_id"].tolist()
+                offers = dict(zip(zip(runs, answers["url"]), answers["capture_id"].tolist()))
+                news = {page: number for page, number in offers.items() if number < best.get(page, math.inf)}
                 best = best | news if len(best) <= most_urls else news
-                yield answers.loc[answers["url"].isin(news), columns]
-            if is_over:
-                state.remove()
+                seen_at |= dict.fromkeys(runs, state.getCurrentProcessingTimeMs())
+                yield answers.loc[[page in news for page in offers], columns]
+            idle_before = state.getCurrentWatermarkMs()
+            running = {run_id for run_id, at in seen_at.items() if at >= idle_before} - announced
+            if remembered := [(*page, number) for page, number in best.items() if page[0] in running]:
+                run_ids, urls, ids = map(list, zip(*remembered))
+                seen_at = {run_id: seen_at[run_id] for run_id in set(run_ids)}
+                state.update((run_ids, urls, ids, list(seen_at), list(seen_at.values())))
+                state.setTimeoutTimestamp(min(seen_at.values()))
             else:
-                state.update((list(best), list(best.values())))
-                state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs())
+                state.remove()
 
         closes, own_piece = F.col("closes"), F.pmod(F.hash("url"), F.lit(self._pieces))
         pieces = F.when(closes, F.sequence(F.lit(0), F.lit(self._pieces - 1))).otherwise(F.array(own_piece))
@@ -65,11 +85,10 @@ class SettlingResponseTracker(StreamJob):
             .withColumns({"fetched_at": F.unix_micros("fetched_at"), "arrived_at": F.current_timestamp()})
             .select(*columns, "closes", "arrived_at", F.explode(pieces).alias("piece"))
             .fillna(0)
+            .withColumn("run_group", F.pmod("run_id", F.lit(self._run_groups)))
             .withWatermark("arrived_at", self._idle)
-            .groupBy("run_id", "piece")
-            .applyInPandasWithState(
-                follow, _NEWS, "urls array<string>, ids array<bigint>", "update", GroupStateTimeout.EventTimeTimeout
-            )
+            .groupBy("run_group", "piece")
+            .applyInPandasWithState(follow, _NEWS, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
         )
         return self._responses.stream_writer(news.withColumn("fetched_at", F.timestamp_micros("fetched_at")))
 

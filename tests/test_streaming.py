@@ -66,6 +66,21 @@ def test_a_timer_releases_a_run_that_is_never_announced(spark, tmp_path, monkeyp
     assert state_sizes_while_fed(job, monkeypatch, batches) == [1, 1, 1]
 
 
+def test_many_runs_share_a_bounded_number_of_state_rows(spark, tmp_path, monkeypatch):
+    batches = [[capture(run_id, run_id=3 * run_id) for run_id in range(first, first + 400)] for first in (0, 400)]
+    job = SettlingResponseTracker(spark, str(tmp_path), pieces=1)
+    assert state_sizes_while_fed(job, monkeypatch, batches) == [127, 127]
+
+
+def test_an_announcement_releases_only_its_own_run_of_a_shared_state_row(spark, tmp_path, monkeypatch):
+    first = [capture(1, run_id=1), capture(2, run_id=2), {"run_id": 1, "closes": True}]
+    retries = [capture(3, run_id=1), capture(4, run_id=2)]
+    job = SettlingResponseTracker(spark, str(tmp_path), pieces=1, run_groups=1)
+    assert state_sizes_while_fed(job, monkeypatch, [first, retries]) == [1, 1]
+    reached = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "responses"))
+    assert sorted(row.capture_id for row in reached.collect()) == [1, 2, 3]
+
+
 def test_error_rates_count_repeats_once_and_keep_very_late_rows(spark, tmp_path):
     year = 365 * 86_400
     batches = [capture(1, 429), capture(2, seconds=year)], [capture(1, 429), capture(3, None, seconds=899)]
