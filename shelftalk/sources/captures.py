@@ -24,7 +24,7 @@ from shelftalk.operators.joins import lookup
 from shelftalk.operators.partitions import union_all
 from shelftalk.schemas import CAPTURE_COLUMNS
 from shelftalk.sources.commit_log import CommitLog
-from shelftalk.workspace import Workspace
+from shelftalk.workspace import COMPRESSED, Workspace
 
 ROWS_PER_FILE = 50_000
 CAPTURE_KEY = ["run_id", "capture_id"]
@@ -165,7 +165,7 @@ class CaptureTable:
         """Write captures and their index aside, and return the name of that change."""
         change = uuid4().hex
         folder = f"{self.root}/data/{change}"
-        writer = ordered.select(*CAPTURE_COLUMNS).write.option("maxRecordsPerFile", self._rows_per_file)
+        writer = ordered.select(*CAPTURE_COLUMNS).write.options(maxRecordsPerFile=self._rows_per_file, **COMPRESSED)
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
         written = self._scan([folder]).withColumn("file", F.concat(F.lit(f"{change}/"), "_metadata.file_name"))
         _id_spans(written, "file").write.parquet(f"{self.root}/index/{change}")

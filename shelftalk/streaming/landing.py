@@ -26,6 +26,7 @@ class CaptureLoader(StreamJob):
 
     The table itself tells which captures it has, so the job keeps no state per capture, and a repeat is dropped
     however late it comes. Upload a file under a name that starts with ``_`` or ``.``, and rename it when done.
+    Pages are many times smaller as gzip files, which are read as they are if their names end in ``.gz``.
     """
 
     def __init__(self, table: CaptureTable, landing: str, most_bytes_per_batch: int = 1 << 40):

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftalk.files import TemporaryFolder
 from shelftalk.settings import temporarily
 
+# Writer options for tables of text. At its fastest level, zstd leaves about a third less of it than snappy.
+COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -66,7 +68,7 @@ class Workspace:
         path = self.path(name)
         # Spark then frees the query's shuffle files as it ends, not at some later garbage collection.
         with temporarily(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-            rows.write.parquet(path)
+            rows.write.options(**COMPRESSED).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:

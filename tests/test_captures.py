@@ -1,5 +1,6 @@
 """The capture table from landing to retention."""
 
+import gzip
 import json
 from pathlib import Path
 from urllib.parse import urlparse
@@ -149,6 +150,16 @@ def test_a_batch_of_uploads_that_is_loaded_again_counts_once(spark, tmp_path, mo
     ]
 
 
+def test_gzip_uploads_are_loaded_into_compressed_files(spark, tmp_path):
+    rows, landing = [capture(1, body="ığ" * 100), capture(2)], tmp_path / "landing"
+    upload(landing, "plain", rows[1:])
+    (landing / "packed.gz").write_bytes(gzip.compress(json.dumps(rows[0], default=str).encode()))
+    loader = CaptureLoader(CaptureTable(spark, str(tmp_path / "table")), str(landing))
+    loader.catch_up()
+    assert_rows(loader.result(), rows)
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files_of(loader.result())} == {"ZSTD"}
+
+
 def test_files_that_land_while_the_stream_runs_are_collected_once_across_a_restart(spark, tmp_path):
     given = hb_feed(tmp_path / "data", (5, [hb_page(4)]), (9, [hb_page(8), hb_page(7, 4)]), (12, [hb_page(11, 8)]))
     pages = grouped(given.rows["captures"], lambda row: row["run_id"])
