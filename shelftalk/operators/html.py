@@ -4,7 +4,12 @@ Spark has no tolerant HTML function, so this is the one place where rows visit P
 It needs no shuffle, and only the extracted values come back.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +23,8 @@ from shelftalk.operators.partitions import spread
 # Workers then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
+_BYTES_AT_ONCE = 256 << 10
+
 
 def text(*path: Element) -> Field:
     """An element's text: untrimmed, entities decoded, without comments, scripts and styles. Null if absent."""
@@ -43,27 +50,52 @@ def _struct_of(fields: dict[str, Field]) -> StructType:
     )
 
 
+def _schema_of(layout: Layout) -> StructType:
+    schema = _struct_of(layout.fields)
+    return schema.add("records", ArrayType(_struct_of(layout.record_fields))) if layout.record else schema
+
+
+def _slice_reader(layout: Layout) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """A function that reads batches of pages in slices, each of about ``_BYTES_AT_ONCE`` or up to a page more.
+
+    As Python objects, pages and their values take many times their size, so only one slice is ever held that way.
+    """
+    arrow_type, most_bytes = to_arrow_type(_schema_of(layout)), _BYTES_AT_ONCE
+
+    def read_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reader = PageReader(layout)
+        for pages in batches:
+            sizes = pc.binary_length(pages).fill_null(0).to_numpy()
+            slice_numbers = (sizes.cumsum(dtype=np.int64) - sizes) // most_bytes
+            for start, end in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(pages)]):
+                texts = pages[start:end].to_numpy(zero_copy_only=False)
+                yield pa.array([None if page is None else reader.read(page) for page in texts], arrow_type)
+
+    return read_slices
+
+
 def html_struct(html: Column, layout: Layout) -> Column:
     """A struct of the layout's fields, with its records as the array ``records``. Null for null HTML.
 
     Spark serves all such columns of one projection in a single trip to Python.
     """
-    schema = _struct_of(layout.fields)
-    if layout.record:
-        schema.add("records", ArrayType(_struct_of(layout.record_fields)))
-    arrow_type = to_arrow_type(schema)
+    read_slices = _slice_reader(layout)
 
-    @F.arrow_udf(schema)
+    @F.arrow_udf(_schema_of(layout))
     def read_html(pages: pa.Array) -> pa.Array:
-        reader = PageReader(layout)
-        return pa.array([None if page is None else reader.read(page) for page in pages.to_pylist()], arrow_type)
+        return pa.concat_arrays(list(read_slices(iter([pages]))))
 
     return read_html(html)
 
 
+def _streamed_struct(html: Column, layout: Layout) -> Column:
+    """Like :func:`html_struct`, but every slice leaves Python at once. Such a column takes a trip of its own."""
+    return F.arrow_udf(_slice_reader(layout), _schema_of(layout))(html)
+
+
 def extract_fields(pages: DataFrame, key: str, fields: dict[str, Field], html: str = "html") -> DataFrame:
     """One row per page: its ``key`` and one column per field. Null HTML is an empty page."""
-    page = html_struct(F.coalesce(html, F.lit("")), Layout(fields))
+    page = _streamed_struct(F.coalesce(html, F.lit("")), Layout(fields))
     return spread(pages.select(key, html), key).select(key, page.alias("page")).select(key, "page.*")
 
 
@@ -71,7 +103,7 @@ def extract_records(
     pages: DataFrame, key: str, record: Element, fields: dict[str, Field], html: str = "html"
 ) -> DataFrame:
     """One row per ``record`` element, nested ones too: ``key``, ``pos`` in document order, and its fields."""
-    records = html_struct(F.col(html), Layout({}, record, fields))["records"]
+    records = _streamed_struct(F.col(html), Layout({}, record, fields))["records"]
     return (
         spread(pages.select(key, html), key)
         .select(key, F.posexplode(records).alias("pos", "record"))
