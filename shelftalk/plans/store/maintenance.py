@@ -8,16 +8,17 @@ from shelftalk.collection.ingest import ingest
 from shelftalk.collection.responses import body_chars, is_answer
 from shelftalk.collection.retention import EXPIRED, RECENT, retention_states, thin_captures
 from shelftalk.collection.runs import ABANDONED, run_states
+from shelftalk.operators.bitmaps import ROW_ID, chosen_rows, number_rows, split_candidates
 from shelftalk.operators.groups import last_per_key
 from shelftalk.operators.joins import lookup
 from shelftalk.records import distinct_reviews, select_values
-from shelftalk.schemas import LINEAGE, PAGE, RECORD, REVIEW_COLUMNS
+from shelftalk.schemas import LINEAGE, PAGE, REVIEW_COLUMNS
 from shelftalk.sources.captures import CaptureTable
 from shelftalk.sources.dataset import Dataset, with_own_store
 from shelftalk.sources.keyed_table import KeyedTable
 from shelftalk.sources.store import ROWS_PER_FILE, ReviewStore, stored_reviews
 from shelftalk.sources.tables import publish
-from shelftalk.workspace import materialize, new_location
+from shelftalk.workspace import Workspace, materialize, new_location
 
 # The cells that change after a review is posted.
 _MUTABLE_CELLS = ["votes_like", "votes_dislike", "rating"]
@@ -34,33 +35,44 @@ def store_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return publish(latest.join(feeds.hint("merge"), "review_id").drop("review_id"), "distinct-reviews", output_dir)
 
 
+def _whole_reviews(copies: DataFrame, chosen: DataFrame, action: str) -> DataFrame:
+    return select_values(chosen_rows(copies, chosen), "review_id", *REVIEW_COLUMNS).withColumn("action", F.lit(action))
+
+
 def merge_reviews(table: KeyedTable, incoming: DataFrame) -> None:
     """Add unknown reviews to a table keyed by ``review_id``, and refresh the votes and rating of known ones.
 
-    Only rows that change are written, each with the ``action`` taken.
+    Only rows that change are written, each with the ``action`` taken. That is decided from ids, votes and ratings, so
+    text is shuffled only for the known reviews that may have to be updated.
     """
-    fresh = distinct_reviews(incoming, "source", *RECORD)
-    known = table.read().select("review_id", F.struct(*REVIEW_COLUMNS).alias("known"))
-    is_new = F.col("known").isNull()
-    unchanged = F.struct(*_MUTABLE_CELLS) == F.struct(*(f"known.{name}" for name in _MUTABLE_CELLS))
-    merged = (
-        name if name in _MUTABLE_CELLS else F.when(is_new, F.col(name)).otherwise(F.col(f"known.{name}")).alias(name)
-        for name in REVIEW_COLUMNS
-    )
-    table.upsert(
-        fresh.join(known, "review_id", "left")
-        .where(is_new | ~unchanged)
-        .select("review_id", *merged, F.when(is_new, "inserted").otherwise("updated").alias("action"))
-    )
+    votes = F.struct(*_MUTABLE_CELLS)
+    known, is_new = table.read(), F.isnull("known_votes")
+    with Workspace(incoming.sparkSession) as workspace:
+        copies = number_rows(incoming.select(*REVIEW_COLUMNS), workspace)
+        differing = (
+            distinct_reviews(copies, ROW_ID, *_MUTABLE_CELLS)
+            .join(known.select("review_id", votes.alias("known_votes")), "review_id", "left")
+            .where(is_new | (votes != F.col("known_votes")))
+            .select(ROW_ID, F.when(~is_new, F.struct("review_id", *_MUTABLE_CELLS)).alias("update"))
+        )
+        changes = workspace.keep(differing, "changes")
+        updates = changes.where(F.isnotnull("update")).select("update.*")
+        candidates, _ = split_candidates(known.drop(*_MUTABLE_CELLS), updates, ["review_id"])
+        # The planner sizes the candidates by their well-compressed files, which could recommend them for a broadcast.
+        updated = candidates.join(updates.hint("merge"), "review_id").select("review_id", *REVIEW_COLUMNS)
+        inserted = _whole_reviews(copies, changes.where(F.isnull("update")), "inserted")
+        table.upsert(inserted.unionByName(updated.withColumn("action", F.lit("updated"))))
 
 
 def review_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the table of distinct reviews, merge in all that the pending runs saw, and return the table."""
     data = Dataset(spark, data_dir)
-    stored = distinct_reviews(data.store.reviews(), "source", *RECORD).withColumn("action", F.lit("unchanged"))
-    table = KeyedTable(spark, output_dir or new_location(spark, "reviews"), stored.schema, ["review_id"])
-    table.replace(stored)
-    merge_reviews(table, Crawl(data).reviews())
+    with Workspace(spark) as workspace:
+        copies = number_rows(data.store.reviews(), workspace)
+        stored = _whole_reviews(copies, distinct_reviews(copies, ROW_ID), "unchanged")
+        table = KeyedTable(spark, output_dir or new_location(spark, "reviews"), stored.schema, ["review_id"])
+        table.replace(stored)
+        merge_reviews(table, Crawl(data, workspace=workspace).reviews())
     return table.read().drop("review_id")
 
 

@@ -21,8 +21,10 @@ from pyspark.sql.types import StructType
 
 from shelftalk import files
 from shelftalk.functions.pruning import MOST_NAMED_VALUES, is_among
+from shelftalk.operators.bitmaps import split_candidates
 from shelftalk.operators.groups import first_per_key
 from shelftalk.operators.joins import lookup
+from shelftalk.workspace import COMPRESSED
 
 _WHOLE, _SNAPSHOT, _CHANGES = "whole", "snapshot", "changes"
 _HASH, _HASH_BITS = "bucket_hash", 40
@@ -158,8 +160,13 @@ class KeyedTable:
             return first_per_key(self._scan(layers, condition), self._keys, [self._lowest])
         if not snapshots:
             return self._latest(changes, condition)
-        untouched = self._scan(snapshots, condition).join(self._scan(changes, condition), self._keys, "left_anti")
-        return self._latest(changes, condition).unionByName(untouched)
+        older, changed = self._scan(snapshots, condition), self._scan(changes, condition)
+        settled = self._latest(changes, condition)
+        # Whole snapshots are large and mostly untouched, so only the rows that may have changed are joined.
+        if condition is None:
+            older, untouched = split_candidates(older, changed, self._keys)
+            settled = settled.unionByName(untouched)
+        return settled.unionByName(older.join(changed, self._keys, "left_anti"))
 
     def _latest(self, changes: list[str], condition: Column | None) -> DataFrame:
         rows = self._scan(changes, condition)
@@ -180,7 +187,7 @@ class KeyedTable:
         folder, bucket = f"{self._root}/{version:010d}-{kind}", f"bucket_of_{buckets}"
         rows = rows.withColumn(_HASH, self._hash()).withColumn(bucket, _bucket(F.col(_HASH), buckets))
         gathered = (rows.hint("rebalance", bucket) if buckets > 1 else rows).sortWithinPartitions(bucket, _HASH)
-        writer = gathered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = gathered.write.options(**COMPRESSED).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).partitionBy(bucket).parquet(folder)
         self._own_layers[folder] = set(files.glob(self._spark, f"{folder}/bucket_of_*"))
         return self._scan(self._own_layers[folder])
