@@ -7,18 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.collection import walk
-from shelftalk.collection.pages import index_pages, parse_pages
+from shelftalk.collection.pages import index_pages, parse_pages, with_flaws
 from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.rejects import find_rejects
-from shelftalk.collection.runs import pending_runs
+from shelftalk.collection.runs import earlier_runs, pending_runs
 from shelftalk.functions.dates import age_on
 from shelftalk.operators.joins import lookup
+from shelftalk.operators.partitions import task_slots
 from shelftalk.schemas import LINEAGE, RECORD
+from shelftalk.settings import by_default
 from shelftalk.sites import SITE_CODES, per_site, sites_named
 from shelftalk.sites.base import ENTRY_CELLS, REVIEWS
+from shelftalk.sources.captures import MOST_BROADCAST_RUNS
 from shelftalk.sources.dataset import Dataset
 from shelftalk.workspace import Workspace
 
+# Spark aims at one split per core and often gets a few more, during which the other cores would stand idle.
+_LEAST_SPLITS, _SPLITS_PER_CORE = "spark.sql.files.minPartitionNum", 8
+
 
 class Catalog:
     """The listings and products that a dataset's pending runs saw on the chosen sites.
@@ -51,7 +57,7 @@ class Catalog:
         """The index of responses. Of the review pages, only those that tell a page count are parsed."""
         tells_count = per_site(lambda site: site.declares_page_count(F.col("url")), self._sites)
         captures = self._data.captures_holding(self.runs).where((F.col("kind") != REVIEWS) | tells_count)
-        return self._keep(index_pages(parse_pages(captures, self.runs, self._sites)), "pages")
+        return self._keep_parsed(index_pages(parse_pages(captures, self.runs, self._sites)), "pages")
 
     @cached_property
     def listing_pages(self) -> DataFrame:
@@ -63,6 +69,10 @@ class Catalog:
         """The variants of all listing entries, with what leads to their reviews."""
         return self._keep(walk.products(self.listing_pages, self.pages, self._sites), "products")
 
+    def _keep_parsed(self, parsed: DataFrame, name: str) -> DataFrame:
+        with by_default(parsed.sparkSession, _LEAST_SPLITS, _SPLITS_PER_CORE * task_slots(parsed)):
+            return self._keep(parsed, name)
+
 
 class Crawl(Catalog):
     """A catalog that goes on to the review pages and their reviews.
@@ -85,8 +95,10 @@ class Crawl(Catalog):
     @cached_property
     def _parsed(self) -> DataFrame:
         # Repeated captures share their capture_id, so each written row gets an id of its own.
-        parsed = parse_pages(self._data.captures_holding(self.runs), self.runs, self._sites)
-        return self._keep(parsed.withColumn("parse_id", F.monotonically_increasing_id()), "parsed")
+        return self._keep_parsed(self._parse().withColumn("parse_id", F.monotonically_increasing_id()), "parsed")
+
+    def _parse(self) -> DataFrame:
+        return parse_pages(self._data.captures_holding(self.runs), self.runs, self._sites)
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -115,7 +127,7 @@ class Crawl(Catalog):
 
     def reviews(self, policy: Policy = STANDARD) -> DataFrame:
         """Every review on the pages that the policy reads, old or new, also in runs that fail."""
-        return _review_rows(self._with_reviews(self.review_pages(policy)))
+        return _review_rows(_with_reviews(self.review_pages(policy), self._parsed))
 
     def new_reviews(self, policy: Policy = STANDARD) -> DataFrame:
         """The reviews that the policy keeps."""
@@ -123,14 +135,45 @@ class Crawl(Catalog):
 
     def reviews_after(self, runs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
         """The reviews that the policy would keep in these runs, each from its given ``cutoff``."""
-        pages = self._with_reviews(lookup(self.review_pages(policy), runs.select("run_id", "cutoff"), ["run_id"]))
+        needed = lookup(self.review_pages(policy), runs.select("run_id", "cutoff"), ["run_id"])
+        pages = _with_reviews(needed, _up_to_last_new(self._parsed, runs))
         looked_at = pages.withColumn("reviews", F.slice("reviews", 1, policy.reviews_to_read()))
         return _review_rows(looked_at, "cutoff").where(policy.is_new()).drop("cutoff")
 
-    def _with_reviews(self, review_pages: DataFrame) -> DataFrame:
-        contents = self._parsed.where(F.isnotnull("reviews")).select("parse_id", "reviews")
-        # Review text compresses so well that its file size would wrongly recommend it for a broadcast.
-        return lookup(review_pages.where("is_read"), contents.hint("merge"), ["parse_id"])
+
+class RecentCrawl(Crawl):
+    """A crawl for collecting. Every review is parsed and checked, but those that no policy could find new are not kept.
+
+    Its :meth:`reviews_after` suits only the cutoffs of its own :meth:`outcomes`.
+    """
+
+    def reviews(self, policy: Policy = STANDARD) -> DataFrame:
+        raise NotImplementedError("old reviews are not kept here; use a Crawl to read them")
+
+    def _parse(self) -> DataFrame:
+        # A run starts from its feed's cutoff or from an earlier run's date, which may lie before that cutoff.
+        earliest = F.least("cutoff", F.min("run_date").over(earlier_runs()))
+        return _up_to_last_new(with_flaws(super()._parse()), self.runs.withColumn("cutoff", earliest))
+
+
+def _up_to_last_new(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Cut each page's ``reviews`` after the last that is newer than its run's ``cutoff``; null if none is.
+
+    Most reviews on a page are old, and this spares moving them. With too many runs to broadcast it would cost a
+    shuffle itself, so the pages then stay whole.
+    """
+    if runs.count() > MOST_BROADCAST_RUNS:
+        return parsed
+    cutoffs = runs.groupBy("run_id").agg(F.min("cutoff").alias("cutoff"))
+    last_new = F.array_max(F.transform("reviews.review_date", lambda day, pos: F.when(day > F.col("cutoff"), pos + 1)))
+    cut = parsed.join(F.broadcast(cutoffs), "run_id").withColumn("reviews", F.slice("reviews", 1, last_new))
+    return cut.drop("cutoff")
+
+
+def _with_reviews(review_pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    contents = parsed.where(F.isnotnull("reviews")).select("parse_id", "reviews")
+    # Review text compresses so well that its file size would wrongly recommend it for a broadcast.
+    return lookup(review_pages.where("is_read"), contents.hint("merge"), ["parse_id"])
 
 
 def _review_rows(pages: DataFrame, *carried: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.collection.crawl import Crawl
+from shelftalk.collection.crawl import Crawl, RecentCrawl
 from shelftalk.collection.policy import STANDARD, Policy
 from shelftalk.collection.runs import feed_cutoffs, or_first_cutoff, pending_runs
 from shelftalk.sites import SITE_CODES
@@ -31,7 +31,7 @@ def ingest(data: Dataset, sites: Iterable[str] = SITE_CODES, policy: Policy = ST
     store = data.store
     attempt = store.begin()
     with Workspace(data.spark) as workspace:
-        crawl = Crawl(data, sites, workspace)
+        crawl = RecentCrawl(data, sites, workspace)
         if not crawl.runs.isEmpty():
             store.commit(attempt, stage(crawl, store, attempt, policy))
     return attempt

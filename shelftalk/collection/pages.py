@@ -72,6 +72,11 @@ def parse_pages(captures: DataFrame, runs: DataFrame, sites: Sequence[Site]) ->
     return decoded.select(*_CAPTURE_KEYS, *(field(name).alias(name) for name in PageContent._fields))
 
 
+def with_flaws(parsed: DataFrame) -> DataFrame:
+    """The pages with the ``flaws`` of their reviews, which are looked for only once."""
+    return parsed if "flaws" in parsed.columns else parsed.withColumn("flaws", review_flaws(F.col("reviews")))
+
+
 def index_pages(parsed: DataFrame) -> DataFrame:
     """Each run's response for each URL. Of its reviews only the ``flaws`` are kept, so the index is small."""
-    return first_answers(parsed.withColumn("flaws", review_flaws(F.col("reviews"))).drop("reviews"))
+    return first_answers(with_flaws(parsed).drop("reviews"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk.collection.crawl import Crawl
+from shelftalk.collection.crawl import Crawl, RecentCrawl
 from shelftalk.collection.ingest import ingest, stage, summarize
 from shelftalk.collection.policy import ALLOW_REJECTS, LOSSLESS, STANDARD, Policy
 from shelftalk.records import select_values
@@ -82,7 +82,7 @@ def ingest_restart(spark: SparkSession, data_dir: str, store_dir: str | None = N
     """A recovery drill: stop between reviews and checkpoints, start again, and return all stored reviews."""
     stopped = with_own_store(spark, data_dir, store_dir, inherit_reviews=True)
     with Workspace(spark) as workspace:
-        stage(Crawl(stopped, workspace=workspace), stopped.store, stopped.store.begin())
+        stage(RecentCrawl(stopped, workspace=workspace), stopped.store, stopped.store.begin())
     restarted = Dataset(spark, data_dir, stopped.store.root)
     ingest(restarted)
     return restarted.store.reviews()

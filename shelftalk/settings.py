@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -35,3 +35,8 @@ def temporarily(spark: SparkSession, name: str, value: str) -> Iterator[None]:
                     spark.conf.unset(name)
                 else:
                     spark.conf.set(name, original)
+
+
+def by_default(spark: SparkSession, name: str, value: object) -> AbstractContextManager[None]:
+    """Like :func:`temporarily`, unless the session has chosen a value itself."""
+    return temporarily(spark, name, spark.conf.get(name, None) or str(value))

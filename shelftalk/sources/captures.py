@@ -30,7 +30,7 @@ ROWS_PER_FILE = 50_000
 CAPTURE_KEY = ["run_id", "capture_id"]
 _INDEX = "run_id bigint, file string, captures bigint, first_id bigint, last_id bigint"
 _ADDITION, _REWRITE, _SUMMARY = "addition", "rewrite", "summary"
-_MOST_BROADCAST_RUNS = 2_000_000
+MOST_BROADCAST_RUNS = 2_000_000
 _ROWS_PER_PAGE = 128
 
 
@@ -39,7 +39,7 @@ def captures_of(captures: DataFrame, runs: DataFrame) -> DataFrame:
     ids = runs.select("run_id")
     count, lowest, highest = ids.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
     pruned = captures.where(F.col("run_id").between(lowest, highest))
-    return lookup(pruned, F.broadcast(ids) if count <= _MOST_BROADCAST_RUNS else ids, ["run_id"], "left_semi")
+    return lookup(pruned, F.broadcast(ids) if count <= MOST_BROADCAST_RUNS else ids, ["run_id"], "left_semi")
 
 
 def number_copies(rows: DataFrame, workspace: Workspace) -> DataFrame:
