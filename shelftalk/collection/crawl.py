@@ -24,6 +24,8 @@ from shelftalk.workspace import Workspace
 
 # Spark aims at one split per core and often gets a few more, during which the other cores would stand idle.
 _LEAST_SPLITS, _SPLITS_PER_CORE = "spark.sql.files.minPartitionNum", 8
+# A table that is sorted by run keeps a site's large pages together, and they would fill batches of 64 MiB.
+_BATCH_SIZE, _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 class Catalog:
@@ -70,7 +72,8 @@ class Catalog:
         return self._keep(walk.products(self.listing_pages, self.pages, self._sites), "products")
 
     def _keep_parsed(self, parsed: DataFrame, name: str) -> DataFrame:
-        with by_default(parsed.sparkSession, _LEAST_SPLITS, _SPLITS_PER_CORE * task_slots(parsed)):
+        spark, splits = parsed.sparkSession, _SPLITS_PER_CORE * task_slots(parsed)
+        with by_default(spark, _LEAST_SPLITS, splits), by_default(spark, _BATCH_SIZE, _BYTES_PER_BATCH):
             return self._keep(parsed, name)
 
 
